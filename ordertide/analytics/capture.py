@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions import orders
-from ordertide.functions.times import SECONDS_PER_HOUR, day_of, seconds_between, utc_literal
+from ordertide.functions.times import SECONDS_PER_HOUR, day_of, in_seconds, utc_literal
 from ordertide.operators.curation import valid_rows
 from ordertide.operators.latest import version_rank
 from ordertide.operators.skew import broadcast_if_small
@@ -34,7 +34,7 @@ def batch_statistics(changes: DataFrame) -> DataFrame:
 
 def late_versions(changes: DataFrame, lookback: timedelta) -> DataFrame:
     """The versions that first arrived at or behind the watermark, and whether ``lookback`` helps."""
-    lag = seconds_between(F.col("updated_at"), F.col("watermark"))
+    lag = F.col("watermark") - F.col("updated_at")
     return (
         _arrivals(changes)
         .join(broadcast_if_small(_watermarks(changes)), "batch_ts")
@@ -44,8 +44,8 @@ def late_versions(changes: DataFrame, lookback: timedelta) -> DataFrame:
             "updated_at",
             "batch_ts",
             "watermark",
-            lag.cast("double").alias("behind_seconds"),
-            (lag < lookback.total_seconds()).alias("caught_by_lookback"),
+            in_seconds(lag).cast("double").alias("behind_seconds"),
+            (lag < F.lit(lookback)).alias("caught_by_lookback"),
         )
     )
 
@@ -57,39 +57,35 @@ def lookback_tradeoff(changes: DataFrame, lookback_hours: Sequence[int]) -> Data
     listed under the few days that its longest lookback covers and versions are joined by day, so
     a version meets only the batches that might read it.
     """
+    lookbacks = {hours: F.lit(timedelta(hours=hours)) for hours in lookback_hours}
+    watermark, lag, is_late = F.col("watermark"), F.col("lag"), F.col("is_late")
     arrivals, watermarks = _arrivals(changes), broadcast_if_small(_watermarks(changes))
-    watermark, updated_at = F.col("watermark"), F.col("updated_at")
 
-    def reach(hours: int) -> Column:
-        return watermark - F.lit(timedelta(hours=hours))
-
-    days_covered = F.sequence(reach(max(lookback_hours)).cast("date"), day_of("watermark"))
-    readers = broadcast_if_small(
-        watermarks.select(F.col("batch_ts").alias("read_at"), watermark, F.explode(days_covered).alias("day"))
-    )
-    late = arrivals.join(watermarks, "batch_ts").where(updated_at <= watermark)
-    reread = arrivals.join(
-        readers, (day_of("updated_at") == F.col("day")) & (F.col("batch_ts") < F.col("read_at"))
+    first_day = (watermark - lookbacks[max(lookback_hours)]).cast("date")
+    readers = watermarks.select(
+        F.col("batch_ts").alias("read_at"),
+        watermark,
+        F.explode(F.sequence(first_day, day_of("watermark"))).alias("day"),
     )
-    meetings = late.select(updated_at, watermark, F.lit(True).alias("is_late")).union(
-        reread.select(updated_at, watermark, F.lit(False))
+    may_reread = (day_of("updated_at") == F.col("day")) & (F.col("batch_ts") < F.col("read_at"))
+    behind = (watermark - F.col("updated_at")).alias("lag")
+    late = arrivals.join(watermarks, "batch_ts").where(F.col("updated_at") <= watermark)
+    lags = late.select(behind, F.lit(True).alias("is_late")).union(
+        arrivals.join(broadcast_if_small(readers), may_reread).select(behind, F.lit(False))
     )
 
-    is_late = F.col("is_late")
     options = [
         F.struct(
             F.lit(hours).alias("lookback_hours"),
-            F.count_if(is_late & (updated_at > reach(hours))).alias("late_caught"),
-            F.count_if(is_late & (updated_at <= reach(hours))).alias("late_missed"),
-            F.count_if(~is_late & (updated_at > reach(hours))).alias("reread_versions"),
+            F.count_if(is_late & (lag < lookback)).alias("late_caught"),
+            F.count_if(is_late & (lag >= lookback)).alias("late_missed"),
+            F.count_if(~is_late & (lag < lookback)).alias("reread_versions"),
         )
-        for hours in lookback_hours
+        for hours, lookback in lookbacks.items()
     ]
-    greatest_lag = F.max(F.when(is_late, seconds_between(updated_at, watermark))).cast("double")
-    return meetings.agg(
-        F.array(*options).alias("options"),
-        (2 * greatest_lag / SECONDS_PER_HOUR).alias("recommended_hours"),
-    ).select(F.inline("options"), "recommended_hours")
+    greatest_lag = in_seconds(F.max(F.when(is_late, lag))).cast("double") / SECONDS_PER_HOUR
+    totals = lags.agg(F.array(*options).alias("options"), greatest_lag.alias("greatest_lag"))
+    return totals.select(F.inline("options"), (2 * F.col("greatest_lag")).alias("recommended_hours"))
 
 
 def redeliveries(changes: DataFrame) -> DataFrame:

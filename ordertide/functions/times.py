@@ -4,7 +4,7 @@ Spark's ``date_trunc``, ``date_format`` and ``timestampdiff`` pass such values t
 time zone and shift them around daylight-saving changes. The expressions here never do.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,9 +27,14 @@ def utc_literal(moment: datetime | str) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def in_seconds(interval: Column) -> Column:
+    """The difference of two times as an exact decimal."""
+    return interval.cast("decimal(18,6)")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds as an exact decimal, negative if ``end`` is the earlier."""
-    return (end - start).cast("decimal(18,6)")
+    return in_seconds(end - start)
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -60,8 +65,8 @@ def compact_stamp(column: str) -> Column:
 
 def to_instant(moment: Column, origin: datetime = EPOCH) -> Column:
     """The instant that lies as far after the Unix epoch as ``moment`` lies after ``origin``."""
-    micros = seconds_between(utc_literal(origin), moment) * 1_000_000
-    return F.timestamp_micros(micros.cast("long"))
+    one_microsecond = F.lit(timedelta(microseconds=1))
+    return F.timestamp_micros(F.call_function("div", moment - utc_literal(origin), one_microsecond))
 
 
 def from_instant(instant: Column, origin: datetime = EPOCH) -> Column:

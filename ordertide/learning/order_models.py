@@ -1,104 +1,79 @@
 """Predicting an order's fate from what is known when it is placed.
 
-Both models are linear over hashed features, so their size is fixed however many products there
-are, training is a few distributed passes, and scoring needs neither a join nor a shuffle. Status
-and update time are never features.
+Status and update time supply the training labels but are never features. All functions take valid
+orders, with their status normalised.
 """
 
-from dataclasses import dataclass
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.orders import CLOSED_STATUSES, amount, days_open, product_category
-from ordertide.session import materialize, new_work_folder
-
-# The ridge penalty, in orders: a product needs about this much evidence to differ from its category.
-_PRIOR_ORDERS = 5.0
+from ordertide.functions.orders import CATEGORY_RANGES, CLOSED_STATUSES, days_open
+from ordertide.learning.additive import AdditiveModel, Features, fit_log_odds, fit_mean
 
+_LAST_CATALOGUE_ID = max(last for _, last in CATEGORY_RANGES.values())
 
-@dataclass(frozen=True)
-class CancellationModel:
-    """The chance that an order ends cancelled rather than delivered."""
 
-    fitted: LogisticRegressionModel | None
-    feature_count: int
+def fit_cancellations(orders: DataFrame) -> AdditiveModel:
+    """Learn from the closed orders which ones end cancelled rather than delivered."""
+    closed = orders.where(F.col("status").isin(*CLOSED_STATUSES) & F.isnotnull("created_at"))
+    return fit_log_odds(closed, _cancellation_features(), F.col("status") == "cancelled")
 
-    @classmethod
-    def fit(cls, orders: DataFrame, feature_count: int = 2**14) -> "CancellationModel":
-        """Learn from the closed ones among valid ``orders``."""
-        closed = orders.where(F.col("status").isin(*CLOSED_STATUSES))
-        examples, penalty = _examples(closed, F.col("status") == "cancelled", feature_count)
-        learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=20, tol=1e-4)
-        if not penalty:
-            return cls(None, feature_count)
-        # A stored model sheds its training summary, which holds the session and cannot be shipped.
-        location = new_work_folder(orders.sparkSession, "cancellation_model")
-        learner.fit(examples).save(location)
-        return cls(LogisticRegressionModel.load(location), feature_count)
 
-    def score(self, orders: DataFrame) -> DataFrame:
-        """Add ``cancel_risk``, which is one half if there was nothing to learn from."""
-        if self.fitted is None:
-            return orders.withColumn("cancel_risk", F.lit(0.5))
-        scored = self.fitted.transform(_with_features(orders, self.feature_count))
-        return scored.select(*orders.columns, vector_to_array("probability")[1].alias("cancel_risk"))
+def cancel_risk(model: AdditiveModel) -> Column:
+    """The chance, from 0 to 1, that an order ends cancelled."""
+    return 1 / (1 + F.exp(-model.predictor(_cancellation_features())))
 
 
-@dataclass(frozen=True)
-class DeliveryTimeModel:
-    """The days from placing an order to its delivery.
+def fit_delivery_times(orders: DataFrame) -> AdditiveModel:
+    """Learn from the delivered orders how many days a delivery takes.
 
     Delays multiply and have a long tail, so the model fits their logarithm. That aims it at the
     median, the prediction with the least absolute error.
     """
+    delivered = orders.where((F.col("status") == "delivered") & days_open().isNotNull())
+    return fit_mean(delivered, _delivery_features(), F.log1p(F.greatest(days_open(), F.lit(0))))
 
-    fitted: LinearRegressionModel | None
-    feature_count: int
-
-    @classmethod
-    def fit(cls, orders: DataFrame, feature_count: int = 2**10) -> "DeliveryTimeModel":
-        """Learn from the delivered ones among valid ``orders``."""
-        delivered = orders.where(F.col("status") == "delivered")
-        label = F.log1p(F.greatest(days_open(), F.lit(0)))
-        examples, penalty = _examples(delivered, label, feature_count)
-        learner = LinearRegression(regParam=penalty, standardization=False)
-        return cls(learner.fit(examples) if penalty else None, feature_count)
-
-    def score(self, orders: DataFrame) -> DataFrame:
-        """Add ``predicted_days``, which is 0 if there was nothing to learn from."""
-        if self.fitted is None:
-            return orders.withColumn("predicted_days", F.lit(0.0))
-        scored = self.fitted.transform(_with_features(orders, self.feature_count))
-        days = F.greatest(F.expm1("prediction"), F.lit(0.0))
-        return scored.select(*orders.columns, days.alias("predicted_days"))
-
-
-def _with_features(orders: DataFrame, feature_count: int) -> DataFrame:
-    """Text features are one-hot encoded by the hasher; numeric ones keep their value."""
-    inputs = {
-        "product": F.col("product_id").cast("string"),
-        "category": product_category(),
-        "weekday": F.weekday("created_at").cast("string"),
-        "hour": F.hour("created_at").cast("string"),
-        "log_quantity": F.log1p("quantity"),
-        "log_amount": F.log1p(amount()),
-    }
-    hasher = FeatureHasher(numFeatures=feature_count, inputCols=list(inputs), outputCol="features")
-    return hasher.transform(orders.withColumns(inputs))
+
+def predicted_days(model: AdditiveModel) -> Column:
+    """The days from placing an order to its delivery."""
+    return F.greatest(F.expm1(model.predictor(_delivery_features())), F.lit(0.0))
 
 
-def _examples(orders: DataFrame, label: Column, feature_count: int) -> tuple[DataFrame, float]:
-    """The training rows and the penalty per row, which is 0 if there are none."""
-    labelled = materialize(
-        orders.select(
-            "product_id", "quantity", "unit_price", "created_at", label.cast("double").alias("label")
-        )
+def _cancellation_features() -> Features:
+    value = F.col("quantity") * F.col("unit_price").cast("double")
+    return Features(
+        factors={**_product_factors(), "time_of_day": _time_of_day()},
+        measures={"log_amount": _coarse_log(value)},
     )
-    count = labelled.count()
-    examples = _with_features(labelled, feature_count).select("features", "label")
-    return examples, _PRIOR_ORDERS / count if count else 0.0
+
+
+def _delivery_features() -> Features:
+    when_placed = {"weekday": F.weekday("created_at"), "time_of_day": _time_of_day()}
+    return Features(
+        factors={**_product_factors(), **when_placed},
+        measures={"log_quantity": _coarse_log(F.col("quantity"))},
+    )
+
+
+def _product_factors() -> dict[str, Column]:
+    """A catalogue product has its category's effect and one of its own.
+
+    The long tail beyond the catalogue sells too rarely for that, and is pooled by id length.
+    """
+    product = F.col("product_id")
+    categories = [
+        F.when(product.between(*ids), level) for level, ids in enumerate(CATEGORY_RANGES.values())
+    ]
+    pooled = len(categories) + F.zeroifnull(F.length(product.cast("string")))
+    return {
+        "product_group": F.coalesce(*categories, pooled),
+        "product": F.when(product.between(1, _LAST_CATALOGUE_ID), product).otherwise(0),
+    }
+
+
+def _time_of_day() -> Column:
+    return F.floor(F.hour("created_at") / 3)
+
+
+def _coarse_log(value: Column) -> Column:
+    return F.rint(F.log1p(value) * 4) / 4

@@ -1,5 +1,6 @@
 """The order fact: one row per order."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -47,6 +48,6 @@ def with_change_metadata(rows: DataFrame) -> DataFrame:
     )
 
 
-def keep_newest_version(rows: DataFrame) -> DataFrame:
+def keep_newest_version(rows: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
     """A merge rule by which an old version that arrives late loses and ``first_seen_at`` stays."""
-    return latest_rows(rows, first_seen_at=F.min("first_seen_at"))
+    return latest_rows(rows, keys, first_seen_at=F.min("first_seen_at"))

@@ -10,7 +10,9 @@ from ordertide.schemas import WAREHOUSE_ORDER
 
 def stage(loaded: DataFrame) -> DataFrame:
     """``stg_orders``: fixed types and tidy status and record type, without business logic."""
-    typed = loaded.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_ORDER))
+    typed = loaded.selectExpr(
+        *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in WAREHOUSE_ORDER)
+    )
     return typed.withColumns(
         {"status": orders.tidy_status(), "record_type": F.upper(F.trim("record_type"))}
     )

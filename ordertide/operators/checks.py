@@ -4,12 +4,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.orders import amount
 from ordertide.functions.times import hours_between, utc_literal
 
 PASSED = "passed"
@@ -26,15 +24,11 @@ Models = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class RowCheck:
-    """A rule that each row passes or fails on its own. All of a model's share one scan."""
+    """A rule that a row breaks if the SQL condition ``fails`` holds. A model's share one scan."""
 
     column: str
     name: str
-    fails: Callable[[Column], Column]
-
-    def failing(self) -> Column:
-        """A filter for the offending rows."""
-        return self.fails(F.col(self.column))
+    fails: str
 
 
 @dataclass(frozen=True)
@@ -51,21 +45,18 @@ Check = RowCheck | TableCheck
 
 def not_null(*columns: str) -> list[RowCheck]:
     """Each of the columns has a value in every row."""
-    return [RowCheck(column, "not_null", F.isnull) for column in columns]
+    return [RowCheck(column, "not_null", f"{column} IS NULL") for column in columns]
 
 
 def accepted_values(column: str, values: Sequence[str]) -> RowCheck:
     """The column holds nothing but the given values."""
-    return RowCheck(column, "accepted_values", lambda value: ~value.isin(*values))
+    return RowCheck(column, "accepted_values", f"{column} NOT IN ({_literals(*values)})")
 
 
 def amount_matches(column: str) -> RowCheck:
     """The column is within a cent of quantity times unit price; NaN and infinities are not."""
-
-    def is_off(stored: Column) -> Column:
-        return F.abs(stored.cast("double") - amount().cast("double")) > AMOUNT_TOLERANCE
-
-    return RowCheck(column, "amount_matches", is_off)
+    error = f"abs(double({column}) - double(quantity * unit_price))"
+    return RowCheck(column, "amount_matches", f"{error} > {AMOUNT_TOLERANCE}")
 
 
 def unique(column: str) -> TableCheck:
@@ -103,18 +94,15 @@ def orphan_values(child: DataFrame, parent: DataFrame, column: str, *figures: Co
 
 def row_failures(rows: DataFrame, checks: Sequence[RowCheck], *context: str) -> DataFrame:
     """One row per failed check and row: ``column_name``, ``bad_value`` and the context columns."""
-    findings = [
-        F.when(
-            check.failing(),
-            F.struct(
-                F.lit(check.column).alias("column_name"),
-                F.col(check.column).cast("string").alias("bad_value"),
-            ),
-        )
-        for check in checks
-    ]
-    failing = rows.where(reduce(or_, (check.failing() for check in checks)))
-    return failing.select(F.inline(F.array_compact(F.array(*findings))), *context)
+    findings = ", ".join(
+        f"{_literals(check.column)}, string({check.column}), {check.fails}" for check in checks
+    )
+    return (
+        rows.where(" OR ".join(f"({check.fails})" for check in checks))
+        .selectExpr(f"stack({len(checks)}, {findings}) AS (column_name, bad_value, fails)", *context)
+        .where("fails")
+        .drop("fails")
+    )
 
 
 def run_checks(models: Models, suite: Mapping[str, Sequence[Check]]) -> DataFrame:
@@ -127,15 +115,15 @@ def run_checks(models: Models, suite: Mapping[str, Sequence[Check]]) -> DataFram
         rows = models[model]
         row_checks = [check for check in checks if isinstance(check, RowCheck)]
         if row_checks:
-            counts = {check: F.count_if(check.failing()) for check in row_checks}
+            counts = {check: f"count_if({check.fails})" for check in row_checks}
             results.append(_counted(rows, model, counts))
         results.extend(
-            _counted(check.offenders(rows, models), model, {check: F.sum("failures")})
+            _counted(check.offenders(rows, models), model, {check: "sum(failures)"})
             for check in checks
             if isinstance(check, TableCheck)
         )
     outcome = F.when(F.col("failures") == 0, PASSED).otherwise(FAILED)
-    return reduce(DataFrame.unionByName, results).withColumn("outcome", outcome)
+    return reduce(DataFrame.union, results).withColumn("outcome", outcome)
 
 
 def freshness(rows: DataFrame, column: str, checked_at: Sequence[datetime]) -> DataFrame:
@@ -150,14 +138,16 @@ def freshness(rows: DataFrame, column: str, checked_at: Sequence[datetime]) -> D
     )
 
 
-def _counted(rows: DataFrame, model: str, counts: Mapping[Check, Column]) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(model).alias("model_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            F.zeroifnull(count).alias("failures"),
-        )
+def _counted(rows: DataFrame, model: str, counts: Mapping[Check, str]) -> DataFrame:
+    """Compute all the aggregates in one pass and turn them into one row per check."""
+    results = ", ".join(
+        f"struct({_literals(model, check.column, check.name)}, coalesce({count}, 0))"
         for check, count in counts.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    )
+    totals = rows.selectExpr(f"array({results}) AS results")
+    return totals.selectExpr("inline(results) AS (model_name, column_name, check_name, failures)")
+
+
+def _literals(*texts: str) -> str:
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return ", ".join(f"'{text}'" for text in escaped)

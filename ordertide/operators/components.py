@@ -6,63 +6,73 @@ pass removes a constant share of the nodes in expectation, whatever the graph's
 of n nodes takes O(log n) passes, each over fewer edges than the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordertide.operators.skew import hot_groups, lookup
+from ordertide.operators.skew import hot_groups, hot_threshold, lookup
 from ordertide.session import materialize
+from ordertide.sources.scratch import Store, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``node``, ``component`` (its least node) and ``size`` for edges ``(node, other)``.
 
-    Edges are undirected and may repeat. A node linked only to itself is left out.
+    Edges are undirected and may repeat. A node linked only to itself or to null is left out.
     """
-    remaining = materialize(_both_ways(edges))
-    merges = []
-    while True:
-        merges.append(materialize(_merge_targets(remaining, seed=len(merges))))
-        remaining = materialize(_both_ways(_contracted(remaining, merges[-1])))
-        if remaining.isEmpty():
-            break
-
-    roots = merges.pop()
-    for earlier in reversed(merges):
-        roots = _followed_by(earlier, roots)
-    roots = materialize(roots)
-    totals = roots.groupBy("target").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
+    with scratch_tables(edges.sparkSession) as store:
+        remaining, count = _store_edges(edges, store)
+        passes: list[tuple[DataFrame, list[int]]] = []
+        while count or not passes:
+            targets, hubs = _choose_targets(remaining, count, len(passes), store)
+            passes.append((targets, hubs))
+            for end in ("node", "other"):
+                remaining = _rename(remaining, end, targets, hubs)
+            remaining, count = _store_edges(remaining, store)
+
+        # Chaining the passes from the last one keeps each join as small as the pass that it serves.
+        roots, _ = passes.pop()
+        for targets, hubs in reversed(passes):
+            roots = store(_rename(targets, "target", roots, hubs))
+        totals = roots.groupBy("target").agg(
+            F.min("node").alias("component"), F.count("*").alias("size")
+        )
+        labelled = lookup(roots, totals, ["target"], hot_groups(roots, ["target"]))
+        return materialize(labelled.drop("target"))
+
+
+def _store_edges(edges: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """Store each proper edge once, and count them on the way."""
+    written = Observation()
+    distinct = (
+        edges.where("node != other")
+        .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        .distinct()
     )
-    return lookup(roots, totals, ["target"], hot_groups(roots, ["target"])).drop("target")
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    backward = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    proper = edges.where(F.col("node") != F.col("other"))
-    return proper.select(F.inline(F.array(F.struct("node", "other"), backward))).distinct()
-
+    return store(distinct.observe(written, F.count("*").alias("edges"))), written.get["edges"]
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Hashes give the order, so a task that is run again makes the same choices."""
-    own, neighbours, best = (F.xxhash64(name, F.lit(seed)) for name in ("node", "other", "best"))
-    target = F.when(best <= own, F.col("best")).otherwise(F.col("node"))
-    choices = edges.groupBy("node").agg(F.min_by("other", neighbours).alias("best"))
-    return choices.select("node", target.alias("target"))
 
+def _choose_targets(
+    edges: DataFrame, count: int, seed: int, store: Store
+) -> tuple[DataFrame, list[int]]:
+    """Return the ``target`` of each ``node``, and the few nodes with a hot number of edges.
 
-def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """Rename both ends of each edge. Edges run both ways, so one probe finds all hubs."""
-    is_hub = hot_groups(edges, ["node"])
-
-    def rename_and_turn(pairs: DataFrame) -> DataFrame:
-        renamed = lookup(pairs, targets, ["node"], is_hub)
-        return renamed.select(F.col("other").alias("node"), F.col("target").alias("other"))
-
-    return rename_and_turn(rename_and_turn(edges.where(F.col("node") < F.col("other"))))
+    Hashes give the order, so a task that is run again makes the same choices.
+    """
+    own, neighbour, best = (F.xxhash64(name, F.lit(seed)) for name in ("node", "other", "best"))
+    is_hub = F.col("degree") >= hot_threshold(edges.sparkSession, count)
+    written = Observation()
+    targets = (
+        edges.union(edges.select("other", "node"))
+        .groupBy("node")
+        .agg(F.min_by("other", neighbour).alias("best"), F.count("*").alias("degree"))
+        .observe(written, F.collect_set(F.when(is_hub, F.col("node"))).alias("hubs"))
+        .select("node", F.when(best <= own, F.col("best")).otherwise(F.col("node")).alias("target"))
+    )
+    return store(targets), list(written.get["hubs"])
 
 
-def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Chain two passes. A node missing from the second had no edges left and keeps its target."""
-    onward = second.select(F.col("node").alias("target"), F.col("target").alias("onward"))
-    chained = lookup(first, onward, ["target"], hot_groups(first, ["target"]))
-    return chained.select("node", F.coalesce("onward", "target").alias("target"))
+def _rename(rows: DataFrame, column: str, targets: DataFrame, hubs: list[int]) -> DataFrame:
+    """Replace the nodes in a column by their targets; a node without one stays as it is."""
+    mapping = targets.selectExpr(f"node AS {column}", "target AS renamed")
+    renamed = lookup(rows, mapping, [column], F.col(column).isin(hubs) if hubs else None)
+    return renamed.withColumn(column, F.expr(f"coalesce(renamed, {column})")).drop("renamed")

@@ -1,36 +1,27 @@
-"""Upserts on plain Parquet, which has no MERGE: rewrite only the partitions that change.
+"""Upserts into date-partitioned zones. Parquet has no MERGE, so changed dates are rewritten.
 
 Each of them can be repeated with the same input and leaves the same table, which is what makes a
 stopped run safe to start again.
 """
 
-import logging
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.orders import holds
-from ordertide.operators.conform import SchemaChange, conform_strictly
 from ordertide.operators.skew import hot_groups, lookup
-from ordertide.session import materialize
 from ordertide.sources.parquet import ParquetTable
 
-log = logging.getLogger(__name__)
 
-
-def replace_keys(table: ParquetTable, incoming: DataFrame, key: str) -> None:
-    """Replace all stored rows of the keys in ``incoming``, in whichever partition they lie.
+def replace_keys(table: ParquetTable, stored: DataFrame, incoming: DataFrame, key: str) -> None:
+    """Replace all ``stored`` rows of the keys in ``incoming``, in whichever partition they lie.
 
     Both sides may hold many rows per key. A scan of the key column finds the partitions that lose
-    rows; only these and those that gain rows are read in full and rewritten. ``incoming`` is read
-    several times, so it should be materialized.
+    rows; only these and those that gain rows are read in full and rewritten. ``stored`` is the table
+    as just read. ``incoming`` is read several times, so it should be materialized.
     """
-    if not table.exists():
-        table.append(incoming)
-        return
-    stored, partition = table.read(), table.partition_by
+    partition = table.partition_by
     replaced = incoming.select(key).distinct().withColumn("is_replaced", F.lit(True))
     marked = lookup(stored, replaced, [key], hot_groups(stored, [key]))
     stays = F.isnull("is_replaced")
@@ -68,86 +59,3 @@ def replace_runs(table: ParquetTable, incoming: DataFrame, run_ids: Collection[s
     kept = stored.where(table.in_partitions(touched) & ~holds(is_repeated))
     rows = kept.unionByName(incoming, allowMissingColumns=True)
     table.replace_partitions(rows, emptied=losing - table.partitions_of(rows))
-
-
-def id_ranges(key: str, ids_per_range: int = 2**26, most_ranges: int = 2**14) -> Column:
-    """Partition serial ids by range: changes fall on recent orders, so on few partitions.
-
-    The ranges wrap around, which bounds the number of partitions however the ids are spread.
-    """
-    return F.pmod(F.floor(F.col(key) / ids_per_range), F.lit(most_ranges))
-
-
-def years(key: str) -> Column:
-    """Partition a table of daily or hourly figures by year."""
-    return F.year(key)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per non-null key, partitioned by a function of the key.
-
-    A key never changes partition, so a merge knows from the incoming rows alone which partitions
-    to rewrite and never opens the others.
-    """
-
-    spark: SparkSession
-    path: str
-    key: str = "order_id"
-    partitioning: Callable[[str], Column] = id_ranges
-
-    def exists(self) -> bool:
-        """Whether the table was ever written."""
-        return self._files.exists()
-
-    def is_complete(self) -> bool:
-        """Whether the write that created or last replaced the table ran to its end."""
-        return self._files.is_complete()
-
-    def read(self) -> DataFrame:
-        """The rows stored now."""
-        return self._files.read().drop("key_range")
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions in which the keys of ``rows`` fall."""
-        files = self._files
-        touched = files.in_partitions(files.partitions_of(self._located(rows)))
-        return files.read().where(touched).drop("key_range")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._files.replace(self._located(rows))
-
-    def merge(
-        self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None
-    ) -> SchemaChange:
-        """Merge in one row per key and return how that changed the table's columns.
-
-        An incoming row replaces the stored row of its key, unless ``resolve`` is given: that gets
-        stored and incoming rows together and reduces them to one row per key.
-
-        The table takes on the columns of ``incoming``. If they differ, all stored rows are carried
-        over into the new shape, with null in added columns.
-        """
-        if not self.exists():
-            self._files.append(self._located(incoming))
-            return SchemaChange()
-        incoming, stored = materialize(incoming), self.read()
-        if change := SchemaChange.between(stored.schema, incoming.schema):
-            log.info("%s changes shape: %s", self.path, change)
-            stored = conform_strictly(stored, incoming.schema)
-        else:
-            stored = self.read_near(incoming)
-        if resolve is None:
-            merged = incoming.unionByName(stored.join(incoming, self.key, "left_anti"))
-        else:
-            merged = resolve(incoming.unionByName(stored))
-        self._files.replace_partitions(self._located(merged))
-        return change
-
-    @property
-    def _files(self) -> ParquetTable:
-        return ParquetTable(self.spark, self.path, partition_by="key_range")
-
-    def _located(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("key_range", self.partitioning(self.key))

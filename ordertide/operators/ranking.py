@@ -1,4 +1,9 @@
-"""Exact ranks and medians without sorting a whole group in one task."""
+"""Exact ranks and medians without sorting a whole group in one task.
+
+Values are divided into bands of ``band_width``. A running total over one row per band tells how
+many rows come before each band, and only the distinct values within a band are ever sorted. For
+fixed-point values the width bounds that sort: a band of 100 holds 10,000 amounts in cents.
+"""
 
 from collections.abc import Sequence
 
@@ -9,59 +14,58 @@ from ordertide.operators.skew import broadcast_if_small, hot_groups, lookup
 from ordertide.session import materialize
 
 
-def value_positions(rows: DataFrame, keys: Sequence[str], value: str, band_width: int) -> DataFrame:
-    """Place each distinct non-null ``value`` within its group.
-
-    Returns the keys, the value, its number of ``copies`` and the group's ``rows_below`` it.
-
-    Values are counted first, so ties cost nothing, and then sorted only within bands of
-    ``band_width``. A second running total, over one row per band, joins the bands up. For
-    fixed-point values the width bounds the rows of a sort: 100 holds 10,000 amounts in cents.
-    """
-    counts = (
-        rows.where(F.isnotnull(value))
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("band", F.floor(F.col(value) / band_width))
-    )
-
-    def copies_before(order: str, *group: str) -> Column:
-        return F.sum("copies").over(Window.partitionBy(*group).orderBy(order)) - F.col("copies")
-
-    bands = (
-        counts.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("copies"))
-        .select(*keys, "band", copies_before("band", *keys).alias("below_band"))
-    )
-    rows_below = F.col("below_band") + copies_before(value, *keys, "band")
-    return counts.join(bands, [*keys, "band"]).select(
-        *keys, value, "copies", rows_below.alias("rows_below")
-    )
-
-
 def with_descending_rank(rows: DataFrame, value: str, rank: str, band_width: int) -> DataFrame:
     """Add ``rank``: one plus the number of rows with a greater ``value``; null for a null value."""
-    scored = materialize(rows.withColumn("negated", -F.col(value)))
-    ranks = value_positions(scored, (), "negated", band_width).select(
-        "negated", (F.col("rows_below") + 1).alias(rank)
+    stored = materialize(rows)
+    banded = _banded(stored, value, band_width)
+    bands = _copies(banded, "band").select("band", _rows_before(F.desc("band")).alias("offset"))
+    ranks = (
+        _copies(banded, "band", value)
+        .join(bands, "band")
+        .select(value, (F.col("offset") + _rows_before(F.desc(value), "band") + 1).alias(rank))
     )
-    ranked = lookup(scored, ranks, ["negated"], hot_groups(scored, ["negated"]))
-    return ranked.select(*rows.columns, rank)
+    return lookup(stored, ranks, [value], hot_groups(stored, [value])).select(*rows.columns, rank)
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, band_width: int) -> DataFrame:
     """Per group of non-null keys, the ``size``, ``total`` and ``median`` of the non-null values.
 
-    Spark's own ``median`` holds all of a group's distinct values in the memory of one task.
+    Only the one or two bands around a group's middle are opened. Spark's own ``median`` would hold
+    all of the group's distinct values in the memory of one task.
     """
-    values = materialize(rows.select(*keys, value))
-    groups = values.groupBy(*keys).agg(F.count(value).alias("size"), F.sum(value).alias("total"))
-    below = F.col("rows_below")
-    touches_middle = F.col("size").between(2 * below, 2 * (below + F.col("copies")))
+    banded = _banded(materialize(rows.select(*keys, value)), value, band_width)
+    group, offset = Window.partitionBy(*keys), F.col("offset")
+    touches_middle = F.col("size").between(2 * offset, 2 * (offset + F.col("copies")))
+    middle_bands = (
+        banded.groupBy(*keys, "band")
+        .agg(F.count("*").alias("copies"), F.sum(value).alias("subtotal"))
+        .withColumns(
+            {
+                "offset": _rows_before(F.asc("band"), *keys),
+                "size": F.sum("copies").over(group),
+                "total": F.sum("subtotal").over(group),
+            }
+        )
+        .where(touches_middle)
+        .drop("copies", "subtotal")
+    )
+    candidates = banded.join(broadcast_if_small(middle_bands), [*keys, "band"])
     return (
-        value_positions(values, keys, value, band_width)
-        .join(broadcast_if_small(groups), list(keys))
+        _copies(candidates, *middle_bands.columns, value)
+        .withColumn("offset", offset + _rows_before(F.asc(value), *keys, "band"))
         .where(touches_middle)
         .groupBy(*keys, "size", "total")
         .agg(F.avg(value).alias("median"))
     )
+
+
+def _banded(rows: DataFrame, value: str, width: int) -> DataFrame:
+    return rows.where(F.isnotnull(value)).withColumn("band", F.floor(F.col(value) / float(width)))
+
+
+def _copies(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+
+
+def _rows_before(order: Column, *group: str) -> Column:
+    return F.sum("copies").over(Window.partitionBy(*group).orderBy(order)) - F.col("copies")

@@ -7,7 +7,7 @@ that never gathers them. Both routes are exact: the split decides the plan, neve
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.session import materialize, shuffle_partitions
@@ -18,11 +18,19 @@ _PROBE_FRACTION = 0.01
 _MIN_HOT_ROWS = 2_000
 
 
+def hot_threshold(spark: SparkSession, total_rows: float) -> float:
+    """The size from which a group is hot: it alone would fill half an average shuffle partition.
+
+    There can thus be at most two hot groups per shuffle partition, however many rows there are.
+    """
+    return max(total_rows / (2 * shuffle_partitions(spark)), _MIN_HOT_ROWS)
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return a filter for the groups large enough to hold up a shuffle, or None without any.
 
-    A group is hot if it alone would fill half an average shuffle partition, so there are at most
-    two per partition. Sizes are estimated from the key hashes of one row in a hundred.
+    Sizes are estimated from the key hashes of one row in a hundred, which reads only the key
+    columns. The rollup's grand total, under a null hash, gives the number of all rows.
     """
     most_groups = 2 * shuffle_partitions(rows.sparkSession)
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
@@ -33,8 +41,8 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .orderBy(F.desc("count"))
         .take(most_groups + 1)
     )
-    sizes = dict(largest)
-    threshold = max(sizes.pop(None, 0) / most_groups, _MIN_HOT_ROWS * _PROBE_FRACTION)
+    sizes = {group: probed / _PROBE_FRACTION for group, probed in largest}
+    threshold = hot_threshold(rows.sparkSession, sizes.pop(None, 0))
     hot = [group for group, size in sizes.items() if size >= threshold]
     return fingerprint.isin(hot) if hot else None
 

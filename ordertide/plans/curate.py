@@ -17,6 +17,7 @@ from ordertide.plans.lakehouse import Lakehouse
 from ordertide.session import concurrently, materialize
 from ordertide.sources.order_lines import parse_orders, read_lines
 from ordertide.sources.parquet import ParquetTable
+from ordertide.sources.scratch import scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -47,45 +48,45 @@ class CurationReport:
     update_rows: int = 0
 
 
-class Curation:
-    """The outcome of curating ``rows``, which carry ``batch_ts`` and one of ``run_ids``.
+def curate(
+    lake: Lakehouse, parsed: DataFrame, run_ids: Sequence[str], rebuild: bool = False
+) -> list[CurationReport]:
+    """Curate rows that carry ``batch_ts`` and one of ``run_ids``, and report on each run.
 
-    Rows are tagged against the curated zone as it is now. The writes can then follow in any order,
-    and a whole curation can be repeated after a failure without doubling or retagging anything.
+    Rejected rows go to quarantine, beside those of other runs. Delivered rows replace the stored
+    rows of their orders or, in a ``rebuild``, the whole curated zone. The input is parsed once.
+    After a failure at any point the call can be repeated without doubling or retagging anything.
     """
-
-    def __init__(self, lake: Lakehouse, rows: DataFrame, run_ids: Sequence[str], rebuild: bool = False) -> None:
-        self._lake, self._rows, self._run_ids, self._rebuild = lake, rows, run_ids, rebuild
-        known = None
-        if not rebuild and lake.curated.exists():
-            own_insert = F.col("run_id").isin(*run_ids) & (F.col("record_type") == INSERT)
-            known = lake.curated.read().where(~holds(own_insert))
-        self._delivered = materialize(delivered_rows(rows, known))
-
-    def write_quarantine(self) -> None:
-        """Store the rejected rows beside those of other runs."""
-        replace_runs(self._lake.quarantine, quarantine_entries(self._rows), self._run_ids)
-
-    def write_curated(self) -> None:
-        """Replace the stored rows of each delivered order or, in a rebuild, the whole zone."""
-        current = self._delivered.where("is_last_delivery").drop("is_last_delivery")
-        if self._rebuild:
-            self._lake.curated.replace(current)
+    stored = lake.curated.read() if not rebuild and lake.curated.exists() else None
+    own_insert = F.col("run_id").isin(*run_ids) & (F.col("record_type") == INSERT)
+    known = None if stored is None else stored.where(~holds(own_insert))
+
+    def write_curated(delivered: DataFrame) -> None:
+        current = delivered.where("is_last_delivery").drop("is_last_delivery")
+        if stored is None:
+            lake.curated.replace(current)
         else:
-            replace_keys(self._lake.curated, current, "order_id")
+            replace_keys(lake.curated, stored, current, "order_id")
+
+    with scratch_tables(lake.spark) as store:
+        rows = store(parsed)
+        delivered = store(delivered_rows(rows, known))
+        *_, reports = concurrently(
+            lake.spark,
+            lambda: quarantine(lake, rows, run_ids),
+            lambda: write_curated(delivered),
+            lambda: _reports(rows, delivered, run_ids),
+        )
+    return reports
 
-    def reports(self) -> list[CurationReport]:
-        """Count, log and return the rows of each run."""
-        return _reports(self._rows, self._delivered, self._run_ids)
 
-    def write(self) -> list[CurationReport]:
-        """Write both zones and report."""
-        steps = self.write_quarantine, self.write_curated, self.reports
-        return concurrently(self._lake.spark, *steps)[-1]
+def quarantine(lake: Lakehouse, rows: DataFrame, run_ids: Sequence[str]) -> None:
+    """Store the rejected ones among the rows of these runs, beside those of other runs."""
+    replace_runs(lake.quarantine, quarantine_entries(rows), run_ids)
 
 
 def curate_files(lake: Lakehouse, batches: Sequence[FileBatch]) -> list[CurationReport]:
-    """Curate batches of JSON lines from another sender, each of which is parsed once.
+    """Curate batches of JSON lines from another sender.
 
     A backlog takes the same number of Spark jobs as a single batch, and ends as if its batches had
     been curated one by one.
@@ -93,8 +94,8 @@ def curate_files(lake: Lakehouse, batches: Sequence[FileBatch]) -> list[Curation
     if not batches:
         return []
     lines = (batch.label(read_lines(lake.spark, batch.location)) for batch in batches)
-    rows = materialize(parse_orders(reduce(DataFrame.unionByName, lines)))
-    return Curation(lake, rows, [batch.run_id for batch in batches]).write()
+    parsed = parse_orders(reduce(DataFrame.unionByName, lines))
+    return curate(lake, parsed, [batch.run_id for batch in batches])
 
 
 def backfill(lake: Lakehouse, changes: DataFrame, known_orders: DataFrame | None = None) -> None:
@@ -107,14 +108,13 @@ def backfill(lake: Lakehouse, changes: DataFrame, known_orders: DataFrame | None
     concurrently(
         lake.spark,
         lambda: replace_runs(lake.curated_history, delivered.drop("is_last_delivery"), run_ids),
-        lambda: replace_runs(lake.quarantine, quarantine_entries(rows), run_ids),
+        lambda: quarantine(lake, rows, run_ids),
     )
 
 
 def quarantine_changes(lake: Lakehouse, changes: DataFrame) -> None:
     """Store the rejected rows of every batch of a change feed, beside those of other runs."""
-    rows, run_ids = _with_run_ids(changes)
-    replace_runs(lake.quarantine, quarantine_entries(rows), run_ids)
+    quarantine(lake, *_with_run_ids(changes))
 
 
 def overwrite_dates(zone: ParquetTable, incoming: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.functions.orders import amount
 from ordertide.models.staging import stage
-from ordertide.operators.merge import KeyedTable
+from ordertide.operators.keyed_table import KeyedTable
 from ordertide.session import concurrently
 from ordertide.sources.control import ControlStore
 from ordertide.sources.parquet import ParquetTable

@@ -13,7 +13,7 @@ from ordertide.models.fact import fact_rows, keep_newest_version
 from ordertide.models.quality import run_quality
 from ordertide.models.staging import enrich, flag_quality, stage
 from ordertide.operators.checks import FAILED, PASSED, Models, run_checks
-from ordertide.operators.merge import KeyedTable
+from ordertide.operators.keyed_table import KeyedTable
 from ordertide.plans.lakehouse import Lakehouse
 from ordertide.session import concurrently, materialize
 from ordertide.sources.parquet import ParquetTable

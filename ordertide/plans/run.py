@@ -12,11 +12,10 @@ from enum import StrEnum
 
 from ordertide.operators.checks import SKIPPED
 from ordertide.plans import audit, marts
-from ordertide.plans.curate import Curation, CurationReport, FileBatch
+from ordertide.plans.curate import CurationReport, FileBatch, curate, quarantine
 from ordertide.plans.extract import ExtractOptions, ExtractReport, land, save_progress
 from ordertide.plans.lakehouse import Lakehouse
 from ordertide.plans.warehouse import reload_warehouse
-from ordertide.session import materialize
 from ordertide.sources.control import DEFAULT_WATERMARK, LoadMode, PendingBatch
 from ordertide.sources.operational import OrderSource
 
@@ -117,11 +116,12 @@ def _finish(
 ) -> RunReport:
     rebuild = pending.mode == LoadMode.FULL
     batch = FileBatch(pending.location, pending.run_id, load_time)
-    rows = batch.label(materialize(lake.raw.read_for_curation(batch.location)))
-    curation = Curation(lake, rows, [batch.run_id], rebuild)
-    curation.write_quarantine()
-    _completed(Stage.QUARANTINE, options)
-    curation.write_curated()
+    rows = batch.label(lake.raw.read_for_curation(batch.location))
+    if options.stop_after == Stage.QUARANTINE:
+        # Curation writes both zones side by side, so stopping between them means writing just one.
+        quarantine(lake, rows, [batch.run_id])
+        _completed(Stage.QUARANTINE, options)
+    (counts,) = curate(lake, rows, [batch.run_id], rebuild)
     _completed(Stage.CURATED, options)
 
     test_status = SKIPPED
@@ -134,7 +134,6 @@ def _finish(
         test_status = marts.check(models).status
         _completed(Stage.MARTS, options)
 
-    (counts,) = curation.reports()
     audit.record_run(lake, counts, test_status, load_time)
     _completed(Stage.AUDIT, options)
     lake.control.update(pending=None)

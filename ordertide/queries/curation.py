@@ -9,8 +9,9 @@ from ordertide.analytics import health
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.functions.times import COMPACT_FORMAT, utc_literal
 from ordertide.operators.curation import batch_summary, delivered_rows, valid_rows
+from ordertide.operators.keyed_table import KeyedTable
 from ordertide.operators.latest import latest_rows
-from ordertide.operators.merge import KeyedTable, replace_keys
+from ordertide.operators.merge import replace_keys
 from ordertide.plans import curate
 from ordertide.queries.common import LOAD_TIME, change_feed, new_lakehouse, split_by_time
 from ordertide.schemas import ORDER_COLUMNS
@@ -51,11 +52,12 @@ def curation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated zone after the whole change feed was merged into it by order, as one batch."""
     zone, columns = new_lakehouse(spark).curated, (*ORDER_COLUMNS, "order_date", "record_type")
-    stored = read_input(spark, data_dir, "warehouse_orders")
-    zone.append(stored.select(*columns, F.lit(False).alias("from_batch")))
-    delivered = delivered_rows(_catch_up_batch(spark, data_dir), zone.read())
+    loaded = read_input(spark, data_dir, "warehouse_orders")
+    zone.append(loaded.select(*columns, F.lit(False).alias("from_batch")))
+    stored = zone.read()
+    delivered = delivered_rows(_catch_up_batch(spark, data_dir), stored)
     incoming = materialize(delivered.select(*columns, F.lit(True).alias("from_batch")))
-    replace_keys(zone, incoming, "order_id")
+    replace_keys(zone, stored, incoming, "order_id")
     return decimals_as_doubles(zone.read())
 
 

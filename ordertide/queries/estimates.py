@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ordertide.functions import orders
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.functions.times import day_of
+from ordertide.learning import order_models
 from ordertide.learning.forecast import category_forecast
-from ordertide.learning.order_models import CancellationModel, DeliveryTimeModel
 from ordertide.learning.segments import value_segments
 from ordertide.operators import sketches
 from ordertide.operators.curation import valid_rows
@@ -68,16 +68,18 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, recent = split_by_time(_valid_orders(spark, data_dir), "created_at", TRAINING_END)
     status = F.col("status")
     outcome = F.when(status.isin(*orders.CLOSED_STATUSES), status == "cancelled")
-    scored = CancellationModel.fit(earlier).score(recent)
-    return scored.select("order_id", outcome.alias("was_cancelled"), "cancel_risk")
+    risk = order_models.cancel_risk(order_models.fit_cancellations(earlier))
+    return recent.select("order_id", outcome.alias("was_cancelled"), risk.alias("cancel_risk"))
 
 
 def fulfillment_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted days until delivery of recent orders, beside the days they really took."""
     earlier, recent = split_by_time(_valid_orders(spark, data_dir), "created_at", TRAINING_END)
     actual = F.when(F.col("status") == "delivered", orders.days_open())
-    scored = DeliveryTimeModel.fit(earlier).score(recent.where(orders.is_sale()))
-    return scored.select("order_id", actual.alias("actual_days"), "predicted_days")
+    predicted = order_models.predicted_days(order_models.fit_delivery_times(earlier))
+    return recent.where(orders.is_sale()).select(
+        "order_id", actual.alias("actual_days"), predicted.alias("predicted_days")
+    )
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded rows whose stored amount is more than a cent off quantity times price."""
-    wrong = staged_orders(spark, data_dir).where(checks.amount_matches("total_amount").failing())
+    wrong = staged_orders(spark, data_dir).where(checks.amount_matches("total_amount").fails)
     stored = "order_id", "quantity", "unit_price", "total_amount"
     return decimals_as_doubles(wrong.select(*stored, amount().alias("expected_total_amount")))
 

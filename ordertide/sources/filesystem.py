@@ -1,4 +1,4 @@
-"""Small control files on any Hadoop-compatible file system. Nothing here removes a file."""
+"""Small control files on any Hadoop-compatible file system."""
 
 import json
 import uuid
@@ -8,14 +8,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Return the Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` exists and has an entry that Spark's readers would not skip as hidden."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     return filesystem.exists(path) and any(
         not entry.getPath().getName().startswith(("_", ".")) for entry in filesystem.listStatus(path)
     )
@@ -47,8 +48,8 @@ class RecordLog:
         """Make ``record`` the current one."""
         filesystem, last = self._latest_file()
         number = 1 if last is None else int(last.getName().removesuffix(".json")) + 1
-        _, draft = _resolve(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
-        _, final = _resolve(self.spark, f"{self.folder}/{number:010d}.json")
+        _, draft = resolve(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
+        _, final = resolve(self.spark, f"{self.folder}/{number:010d}.json")
         stream = filesystem.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
@@ -58,6 +59,6 @@ class RecordLog:
             raise OSError(f"Another job saved record {number} in {self.folder} first")
 
     def _latest_file(self) -> tuple[Any, Any]:
-        filesystem, pattern = _resolve(self.spark, f"{self.folder}/[0-9]*.json")
+        filesystem, pattern = resolve(self.spark, f"{self.folder}/[0-9]*.json")
         by_name = filesystem.globStatus(pattern)
         return filesystem, by_name[-1].getPath() if by_name else None

@@ -22,11 +22,15 @@ class ParquetTable:
     Any Parquet reader can open it. The schema of the last write is kept in a hidden subfolder, so
     that a table without rows can be read too and the partition column keeps its type and place.
     A table has one writer at a time.
+
+    Rows are rebalanced on their way in, which gives a small partition one file and splits a large
+    one over many tasks. A caller that arranges the rows itself turns ``rebalance`` off.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether the table was ever written. A file system that cannot be reached raises."""
@@ -82,11 +86,9 @@ class ParquetTable:
         return RecordLog(self.spark, f"{self.path}/_schema")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = rows.write
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.mode(mode).options(**options).parquet(self.path)
+        if self.partition_by and self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.options(**options).parquet(self.path, mode, partitionBy=self.partition_by)
         schema = rows.schema.toNullable().jsonValue()
         if schema != self._schemas.latest():
             self._schemas.append(schema)

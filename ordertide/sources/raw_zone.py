@@ -16,7 +16,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from ordertide.functions.times import COMPACT_FORMAT, compact_stamp, day_of
 from ordertide.schemas import ORDER, ORDER_COLUMNS, schema_of
@@ -24,7 +24,11 @@ from ordertide.session import no_rows
 from ordertide.sources.filesystem import RecordLog, holds_data
 
 _FIRST_GENERATION = "initial"
-_JSON_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"}
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
+
+# Read as instants, the times go through Spark's fast ISO-8601 parser and need no pattern.
+_TIMES = {"created_at": TimestampType(), "updated_at": TimestampType()}
+_LANDED = schema_of(ORDER, **_TIMES)
 
 
 @dataclass(frozen=True)
@@ -68,30 +72,31 @@ class RawZone:
         """Read all batches, with each row's ``folder`` and ``batch_name``."""
         if not holds_data(self.spark, self.path):
             return no_rows(self.spark, schema_of(ORDER, folder=StringType(), batch_name=StringType()))
-        steps = F.split("_metadata.file_path", "/")
-        return (
-            self._reader()
-            .schema(ORDER)
-            .json(self.path, mode="FAILFAST")
-            .select(
-                *ORDER_COLUMNS,
-                F.element_at(steps, -3).alias("folder"),
-                F.substring_index(F.element_at(steps, -2), "=", -1).alias("batch_name"),
-            )
-        )
+        tail = F.substring_index("_metadata.file_path", "/", -3)
+        location = {
+            "folder": F.substring_index(tail, "/", 1),
+            "batch_name": F.substring_index(F.substring_index(tail, "/", 2), "=", -1),
+        }
+        rows = self._reader(_LANDED).json(self.path, mode="FAILFAST")
+        return _in_utc(rows.withColumns(location))
 
     def read_for_curation(self, location: str) -> DataFrame:
         """Read one batch; a damaged line does not fail the read but shows in ``corrupt_line``."""
-        reader = self._reader().schema(schema_of(ORDER, corrupt_line=StringType()))
-        return reader.json(location, columnNameOfCorruptRecord="corrupt_line")
+        reader = self._reader(schema_of(_LANDED, corrupt_line=StringType()))
+        return _in_utc(reader.json(location, columnNameOfCorruptRecord="corrupt_line"))
 
     @property
     def _generations(self) -> RecordLog:
         return RecordLog(self.spark, f"{self.root}/_generations")
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.options(recursiveFileLookup="true", **_JSON_FORMAT)
+    def _reader(self, schema: StructType) -> DataFrameReader:
+        return self.spark.read.schema(schema).options(recursiveFileLookup=True, timeZone="UTC")
+
+
+def _in_utc(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: from_instant(F.col(name)) for name in _TIMES})
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(ignoreNullFields="false", **_JSON_FORMAT)
+    writer = rows.write.mode("overwrite")
+    return writer.options(ignoreNullFields=False, timestampNTZFormat=_TIME_FORMAT)

@@ -4,6 +4,8 @@ Sums, unlike maxima, must not be applied twice. Each stored row therefore notes
 that went into it, and a repeated batch skips the rows that it has already reached.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from ordertide.functions.numbers import rounded_percent
 from ordertide.functions.orders import holds, is_valid
 from ordertide.functions.times import hour_start
 from ordertide.operators.curation import valid_rows
+from ordertide.operators.keyed_table import KeyedTable, years
 from ordertide.operators.latest import latest_rows, version_rank
-from ordertide.operators.merge import KeyedTable, years
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.session import materialize
 from ordertide.streaming.job import StreamJob
@@ -91,7 +93,7 @@ def _add_once(totals: KeyedTable, increments: DataFrame, batch_id: int, **other:
     sums = {name: F.sum(name) for name in increments.columns if name != totals.key}
     combined = sums | other | {"micro_batch": F.max("micro_batch")}
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(totals.key).agg(*(value.alias(name) for name, value in combined.items()))
+    def combine(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in combined.items()))
 
-    totals.merge(stamped, combine)
+    totals.merge(materialize(stamped), combine)

@@ -5,7 +5,7 @@ history and no row may be dropped for lateness. Each merge takes a maximum or a
 order of arrival, the cut into batches and the repetition of a batch make no difference.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ordertide.functions.orders import CLOSED_STATUSES, DELETE_OP, STATUSES, derived_columns
 from ordertide.functions.times import hours_between
 from ordertide.operators.curation import rejected_rows, valid_rows
+from ordertide.operators.keyed_table import KeyedTable
 from ordertide.operators.latest import latest_rows
-from ordertide.operators.merge import KeyedTable
 from ordertide.operators.versions import dated_valid_rows
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.session import concurrently, no_rows
@@ -41,9 +41,9 @@ def keep_orders_current(job: StreamJob, changes: DataFrame) -> DataFrame:
     curated = KeyedTable(job.spark, f"{job.folder}/curated")
     quarantine = ParquetTable(job.spark, f"{job.folder}/quarantine", "micro_batch")
 
-    def latest(rows: DataFrame) -> DataFrame:
-        versions = rows.select(*ORDER_COLUMNS, "first_batch_ts")
-        current = latest_rows(versions, first_batch_ts=F.min("first_batch_ts"))
+    def latest(rows: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
+        versions = rows.select(*keys, *ORDER_COLUMNS[1:], "first_batch_ts")
+        current = latest_rows(versions, keys, first_batch_ts=F.min("first_batch_ts"))
         return current.withColumns(derived_columns())
 
     def latest_in(batch: DataFrame) -> DataFrame:
@@ -98,9 +98,9 @@ def replicate(job: StreamJob, snapshot: DataFrame, log: DataFrame) -> DataFrame:
     # The position comes first, so it decides which row is the greatest; the snapshot's is null.
     state = ("last_log_pos", "is_deleted", *ORDER_COLUMNS[1:])
 
-    def deciding(rows: DataFrame) -> DataFrame:
-        last = rows.groupBy("order_id").agg(F.max(F.struct(*state)).alias("last"))
-        return last.select("order_id", "last.*")
+    def deciding(rows: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
+        last = rows.groupBy(*keys).agg(F.max(F.struct(*state)).alias("last"))
+        return last.select(*keys, "last.*")
 
     if not replica.is_complete():
         untouched = {"last_log_pos": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
