@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
-from ordertide.functions.times import COMPACT_FORMAT, compact_stamp, day_of
+from ordertide.functions.times import COMPACT_FORMAT, compact_stamp, day_of, from_instant
 from ordertide.schemas import ORDER, ORDER_COLUMNS, schema_of
 from ordertide.session import no_rows
 from ordertide.sources.filesystem import RecordLog, holds_data
