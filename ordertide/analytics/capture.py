@@ -7,13 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions import orders
-from ordertide.functions.times import SECONDS_PER_HOUR, day_of, in_seconds, utc_literal
+from ordertide.functions.times import day_of, in_microseconds, in_seconds, utc_literal
 from ordertide.operators.curation import valid_rows
 from ordertide.operators.latest import version_rank
-from ordertide.operators.skew import broadcast_if_small
+from ordertide.operators.skew import broadcast_if_small, cluster_unless_hot
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.sources.control import DEFAULT_WATERMARK
 
+# The findings of a comparison in which the source's row should replace the lake's.
+LAKE_IS_BEHIND = ("missing_in_lake", "stale_in_lake", "values_differ")
+
+_MICROSECONDS_PER_HOUR = timedelta(hours=1) // timedelta.resolution
+
 
 def batch_statistics(changes: DataFrame) -> DataFrame:
     """Size, time range and watermark movement of every batch."""
@@ -57,35 +62,43 @@ def lookback_tradeoff(changes: DataFrame, lookback_hours: Sequence[int]) -> Data
     listed under the few days that its longest lookback covers and versions are joined by day, so
     a version meets only the batches that might read it.
     """
-    lookbacks = {hours: F.lit(timedelta(hours=hours)) for hours in lookback_hours}
     watermark, lag, is_late = F.col("watermark"), F.col("lag"), F.col("is_late")
-    arrivals, watermarks = _arrivals(changes), broadcast_if_small(_watermarks(changes))
-
-    first_day = (watermark - lookbacks[max(lookback_hours)]).cast("date")
-    readers = watermarks.select(
-        F.col("batch_ts").alias("read_at"),
-        watermark,
-        F.explode(F.sequence(first_day, day_of("watermark"))).alias("day"),
+    longest = F.lit(timedelta(hours=max(lookback_hours)))
+    versions = _arrivals(changes).select(
+        "batch_ts",
+        day_of("updated_at").alias("day"),
+        in_microseconds(F.col("updated_at")).alias("updated_at"),
     )
-    may_reread = (day_of("updated_at") == F.col("day")) & (F.col("batch_ts") < F.col("read_at"))
+    batches = broadcast_if_small(
+        _watermarks(changes).select(
+            "batch_ts",
+            F.sequence((watermark - longest).cast("date"), day_of("watermark")).alias("days"),
+            in_microseconds(watermark).alias("watermark"),
+        )
+    )
+    readers = broadcast_if_small(
+        batches.select(F.col("batch_ts").alias("reader"), F.explode("days").alias("day"), watermark)
+    )
+
+    late = versions.join(batches, "batch_ts").where(F.col("updated_at") <= watermark)
+    in_reach = versions.join(readers, "day").where(F.col("batch_ts") < F.col("reader"))
     behind = (watermark - F.col("updated_at")).alias("lag")
-    late = arrivals.join(watermarks, "batch_ts").where(F.col("updated_at") <= watermark)
     lags = late.select(behind, F.lit(True).alias("is_late")).union(
-        arrivals.join(broadcast_if_small(readers), may_reread).select(behind, F.lit(False))
+        in_reach.select(behind, F.lit(False))
     )
 
-    options = [
-        F.struct(
+    def option(hours: int) -> Column:
+        is_covered = lag < hours * _MICROSECONDS_PER_HOUR
+        return F.struct(
             F.lit(hours).alias("lookback_hours"),
-            F.count_if(is_late & (lag < lookback)).alias("late_caught"),
-            F.count_if(is_late & (lag >= lookback)).alias("late_missed"),
-            F.count_if(~is_late & (lag < lookback)).alias("reread_versions"),
+            F.count_if(is_late & is_covered).alias("late_caught"),
+            F.count_if(is_late & ~is_covered).alias("late_missed"),
+            F.count_if(~is_late & is_covered).alias("reread_versions"),
+            (2 * F.max(F.when(is_late, lag)) / _MICROSECONDS_PER_HOUR).alias("recommended_hours"),
         )
-        for hours, lookback in lookbacks.items()
-    ]
-    greatest_lag = in_seconds(F.max(F.when(is_late, lag))).cast("double") / SECONDS_PER_HOUR
-    totals = lags.agg(F.array(*options).alias("options"), greatest_lag.alias("greatest_lag"))
-    return totals.select(F.inline("options"), (2 * F.col("greatest_lag")).alias("recommended_hours"))
+
+    totals = lags.agg(F.array(*map(option, lookback_hours)).alias("options"))
+    return totals.select(F.inline("options"))
 
 
 def redeliveries(changes: DataFrame) -> DataFrame:
@@ -93,7 +106,8 @@ def redeliveries(changes: DataFrame) -> DataFrame:
     copies = F.col("count")
     is_new = F.col("batch_ts") == F.min("batch_ts").over(Window.partitionBy(*ORDER_COLUMNS))
     return (
-        changes.groupBy(*ORDER_COLUMNS, "batch_ts")
+        cluster_unless_hot(changes, ORDER_COLUMNS)
+        .groupBy(*ORDER_COLUMNS, "batch_ts")
         .count()
         .withColumn("is_new", is_new)
         .groupBy("batch_ts")

@@ -1,10 +1,12 @@
 """The health of the loads: what was rejected, whether it was repaired, and what runs reported."""
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions import orders as rules
 from ordertide.functions.numbers import rounded_percent
+from ordertide.functions.times import hours_between
+from ordertide.operators.checks import WARN_AFTER_HOURS
 from ordertide.operators.curation import with_rejection_reason
 from ordertide.operators.shares import with_percent_of_total
 
@@ -39,6 +41,47 @@ def rejections_per_batch(changes: DataFrame) -> DataFrame:
     )
 
 
+def batch_alerts(changes: DataFrame, history: int = 14, factor: float = 2.0) -> DataFrame:
+    """Judge each batch against the median of the ``history`` batches before it.
+
+    It raises ``volume_alert`` if it is more than ``factor`` times larger or smaller than usual, and
+    ``rejection_alert`` if its rejection rate is that much higher. Medians keep one bad batch from
+    masking the next. ``is_overdue`` marks a gap long enough for a freshness warning.
+
+    The feed is read once; the windows run over one row per batch.
+    """
+    in_order = Window.orderBy("batch_ts")
+
+    def usual(column: str) -> Column:
+        return F.percentile(column, 0.5).over(in_order.rowsBetween(-history, -1))
+
+    size, usual_size = F.col("row_count"), F.col("usual_row_count")
+    is_odd_size = (size > usual_size * factor) | (size * factor < usual_size)
+    is_dirty = F.col("rejection_pct") > F.col("usual_rejection_pct") * factor
+    return (
+        with_rejection_reason(changes)
+        .groupBy("batch_ts")
+        .agg(
+            F.count("*").alias("row_count"),
+            (F.count("rejection_reason") * 100 / F.count("*")).alias("rejection_pct"),
+        )
+        .withColumns(
+            {
+                "gap_hours": hours_between(F.lag("batch_ts").over(in_order), F.col("batch_ts")),
+                "usual_row_count": usual("row_count"),
+                "usual_rejection_pct": usual("rejection_pct"),
+            }
+        )
+        .withColumns(
+            {
+                "is_overdue": rules.holds(F.col("gap_hours") > WARN_AFTER_HOURS),
+                "volume_alert": rules.holds(is_odd_size),
+                "rejection_alert": rules.holds(is_dirty),
+            }
+        )
+    )
+
+
 def rejections_per_reason(rejects: DataFrame) -> DataFrame:
     """The quarantine's reasons, commonest first, with their share and period."""
     reasons = rejects.groupBy("rejection_reason").agg(

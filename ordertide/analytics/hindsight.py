@@ -10,6 +10,7 @@ from ordertide.functions.orders import amount, is_sale
 from ordertide.functions.times import day_of, utc_literal
 from ordertide.operators.curation import valid_rows
 from ordertide.operators.latest import version_rank
+from ordertide.operators.skew import cluster_unless_hot
 from ordertide.operators.versions import VERSION_COLUMNS, dated_valid_rows
 from ordertide.schemas import ORDER_COLUMNS
 
@@ -79,7 +80,7 @@ def restatements(changes: DataFrame) -> DataFrame:
     batches = Window.partitionBy("order_id").orderBy("batch_ts")
     standing = F.max("version").over(batches.rowsBetween(Window.unboundedPreceding, -1))
     replacements = (
-        valid_rows(changes)
+        cluster_unless_hot(valid_rows(changes), ["order_id"])
         .groupBy("order_id", "batch_ts")
         .agg(F.max(version_rank(ORDER_COLUMNS[1:])).alias("version"))
         .select("batch_ts", standing.alias("before"), F.col("version").alias("after"))

@@ -3,19 +3,23 @@
 Results depend only on the versions in the feed, not on when or how often they were delivered.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.orders import CLOSED_STATUSES, NEXT_STATUSES, OPEN_STATUSES, STATUSES, amount
+from ordertide.functions.orders import (
+    CLOSED_STATUSES,
+    NEXT_STATUSES,
+    OPEN_STATUSES,
+    STATUSES,
+    amount,
+)
 from ordertide.functions.times import SECONDS_PER_HOUR, day_of, seconds_between
 from ordertide.operators.ranking import exact_medians
 from ordertide.operators.series import fill_missing_days
 from ordertide.operators.versions import AddNeighbours, over_versions
+from ordertide.session import materialize
 
-_STUCK = "stuck"
+_AMENDABLE = ("customer_id", "product_id", "quantity", "unit_price")
 
 
 def status_spells(changes: DataFrame) -> DataFrame:
@@ -100,6 +104,63 @@ def waiting_times(changes: DataFrame) -> DataFrame:
     )
 
 
+def overdue_orders(changes: DataFrame, patience: int = 3) -> DataFrame:
+    """The open orders that have been in their status for over ``patience`` times its median stay.
+
+    Stays are measured up to the feed's latest status change. Those still going on don't enter the
+    median, and a status that no order has left yet has no overdue orders.
+    """
+    spells = materialize(status_spells(changes).select("order_id", "status", "valid_from", "valid_to"))
+    stays = spells.where(F.col("status").isin(*OPEN_STATUSES))
+    now = spells.agg(F.max("valid_from")).scalar()
+    length, median = F.col("length"), F.col("median")
+    ended = stays.withColumn("length", seconds_between(F.col("valid_from"), F.col("valid_to")))
+    one_per_status = exact_medians(ended, ["status"], "length", band_width=10)
+    return (
+        stays.where(F.isnull("valid_to"))
+        .withColumn("length", seconds_between(F.col("valid_from"), now))
+        .join(F.broadcast(one_per_status), "status")
+        .where(length > median * patience)
+        .select(
+            "order_id",
+            "status",
+            F.col("valid_from").alias("waiting_since"),
+            (length.cast("double") / SECONDS_PER_HOUR).alias("hours_waiting"),
+            (median.cast("double") / SECONDS_PER_HOUR).alias("median_hours"),
+        )
+    )
+
+
+def amendments(changes: DataFrame) -> DataFrame:
+    """A change log by column: every edit of an order's customer, product, quantity or price.
+
+    ``status_before`` shows how far the order had come, so edits after shipping stand out.
+    """
+
+    def edit(name: str) -> Column:
+        old, new = F.col(f"previous.{name}"), F.col(name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            old.cast("string").alias("old_value"),
+            new.cast("string").alias("new_value"),
+        )
+
+    def edits(versions: DataFrame, add_neighbours: AddNeighbours) -> DataFrame:
+        return (
+            add_neighbours(versions, *_AMENDABLE, "status")
+            .where(F.col("previous").dropFields("status") != F.struct(*_AMENDABLE))
+            .select(
+                "order_id",
+                "updated_at",
+                F.col("previous.status").alias("status_before"),
+                F.inline(F.array(*map(edit, _AMENDABLE))),
+            )
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        )
+
+    return over_versions(changes, edits)
+
+
 def open_backlog(changes: DataFrame) -> DataFrame:
     """The number and value of orders in each open status at the end of every day.
 
@@ -137,66 +198,6 @@ def open_backlog(changes: DataFrame) -> DataFrame:
     return every_day.select("backlog_date", F.inline("totals"))
 
 
-def outcome_odds(changes: DataFrame) -> DataFrame:
-    """Per product and open status, the chance of ending delivered or cancelled.
-
-    The observed changes of a product form a Markov chain, held in one row with a column per move.
-    It is solved exactly by removing one open status after the other and passing the moves into it
-    on to its own exits. Nothing is subtracted, so an unreachable outcome comes out as exactly 0,
-    and walks that can only circle end up ``stuck`` instead of making the system singular.
-    """
-
-    def move(origin: str, target: str) -> str:
-        return f"{origin}_to_{target}"
-
-    def leaves(origin: str) -> Column:
-        return F.col("prev_status") == origin
-
-    targets = [*STATUSES, _STUCK]
-    chain = (
-        status_changes(changes)
-        .where(F.isnotnull("product_id"))
-        .groupBy("product_id")
-        .agg(
-            *(F.bool_or(leaves(origin)).alias(f"leaves_{origin}") for origin in OPEN_STATUSES),
-            *(
-                F.count_if(leaves(origin) & (F.col("status") == target)).alias(move(origin, target))
-                for origin in OPEN_STATUSES
-                for target in targets
-            ),
-        )
-    )
-    for removed in OPEN_STATUSES:
-        targets.remove(removed)
-        exits = reduce(add, (F.col(move(removed, target)) for target in targets))
-        shares = {
-            move(removed, target): F.coalesce(
-                F.try_divide(move(removed, target), exits), F.lit(float(target == _STUCK))
-            )
-            for target in targets
-        }
-        rerouted = {
-            move(origin, target): F.col(move(origin, target))
-            + F.col(move(origin, removed)) * F.col(move(removed, target))
-            for origin in OPEN_STATUSES
-            for target in targets
-            if origin != removed
-        }
-        chain = chain.withColumns(shares).withColumns(rerouted)
-
-    odds = [
-        F.when(
-            F.col(f"leaves_{origin}"),
-            F.struct(
-                F.lit(origin).alias("status"),
-                *(F.col(move(origin, end)).alias(f"p_{end}") for end in CLOSED_STATUSES),
-            ),
-        )
-        for origin in OPEN_STATUSES
-    ]
-    return chain.select("product_id", F.inline(F.array_compact(F.array(*odds))))
-
-
 def _spell_starts(versions: DataFrame, add_neighbours: AddNeighbours) -> DataFrame:
     """The first version of each spell, and how many versions the order has from there on."""
     return (

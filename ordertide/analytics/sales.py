@@ -13,8 +13,13 @@ from ordertide.functions.numbers import mean, rounded_percent
 from ordertide.functions.orders import STATUSES, fulfillment_days, is_sale, product_category
 from ordertide.functions.times import hour_start, hours_between, is_weekend
 from ordertide.models.dimensions import CALENDAR_START, calendar_end
+from ordertide.operators.ranking import with_total_above
 from ordertide.operators.series import fill_missing_days
 from ordertide.operators.shares import with_percent_of_total
+from ordertide.session import materialize
+
+# The percentage of all revenue that the better products may reach in each class; the rest is "C".
+ABC_LIMITS = {"A": 80, "B": 95}
 
 
 def revenue_trend(orders: DataFrame, today: date, days: int = 30) -> DataFrame:
@@ -70,6 +75,29 @@ def best_sellers(orders: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def abc_classes(orders: DataFrame) -> DataFrame:
+    """Class every product that earned money by its place on the revenue curve.
+
+    Class A are the best sellers that make the first 80 percent of revenue, B those up to 95, and C
+    the long tail. ``pct_above`` is the share of the products that earned strictly more, so
+    products with equal revenue get the same class.
+    """
+    revenue, above = F.col("total_revenue"), F.col("revenue_above")
+    products = materialize(
+        _product_sales(orders)
+        .groupBy("product_id", "product_category")
+        .agg(F.sum("total_amount").cast("decimal(24,2)").alias("total_revenue"))
+        .where(revenue > 0)
+    )
+    total = products.agg(F.sum(revenue)).scalar()
+    classes = [F.when(above * 100 < total * limit, name) for name, limit in ABC_LIMITS.items()]
+    return with_total_above(products, "total_revenue", revenue, "revenue_above", 100).select(
+        *products.columns,
+        rounded_percent(above, total).alias("pct_above"),
+        F.coalesce(*classes, F.lit("C")).alias("abc_class"),
+    )
+
+
 def funnel(orders: DataFrame) -> DataFrame:
     """Orders, revenue, share and mean age in clock hours for each current status."""
     position = F.nullifzero(F.array_position(F.lit(list(STATUSES)), F.col("status")))
@@ -149,7 +177,8 @@ def period_to_date(orders: DataFrame, today: date) -> DataFrame:
         .groupBy("product_category", F.col("order_date").alias("date_id"))
         .agg(F.sum("total_amount").alias("daily_revenue"))
     )
-    return fill_missing_days(daily, "date_id", "product_category", through=F.lit(today)).withColumns(
+    every_day = fill_missing_days(daily, "date_id", "product_category", through=F.lit(today))
+    return every_day.withColumns(
         {
             "revenue_mtd": since_start_of("month"),
             "revenue_qtd": since_start_of("quarter"),

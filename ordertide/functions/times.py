@@ -63,10 +63,14 @@ def compact_stamp(column: str) -> Column:
     return F.concat(F.translate(to_the_second, " -:", "T"), F.lit("Z"))
 
 
+def in_microseconds(moment: Column, origin: datetime = EPOCH) -> Column:
+    """The microseconds since ``origin``. Arithmetic on these is much cheaper than on times."""
+    return F.call_function("div", moment - utc_literal(origin), F.lit(timedelta.resolution))
+
+
 def to_instant(moment: Column, origin: datetime = EPOCH) -> Column:
     """The instant that lies as far after the Unix epoch as ``moment`` lies after ``origin``."""
-    one_microsecond = F.lit(timedelta(microseconds=1))
-    return F.timestamp_micros(F.call_function("div", moment - utc_literal(origin), one_microsecond))
+    return F.timestamp_micros(in_microseconds(moment, origin))
 
 
 def from_instant(instant: Column, origin: datetime = EPOCH) -> Column:

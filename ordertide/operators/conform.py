@@ -63,6 +63,21 @@ def conform_strictly(rows: DataFrame, target: StructType) -> DataFrame:
     return conform(rows, target).where(guard.isNull()).drop("converts")
 
 
+def conversion_failures(rows: DataFrame, target: StructType, *context: str) -> DataFrame:
+    """One row per value that :func:`conform` cannot convert, and so why a load skips its row.
+
+    The columns are ``column_name``, ``bad_value`` and the ``context`` columns as they were given.
+    """
+    available = _by_name(rows.schema)
+    failures = [F.lit(None).cast("struct<column_name: string, bad_value: string>")]
+    for name in SchemaChange.between(rows.schema, target).retyped:
+        source = available[name.lower()]
+        fails = F.isnotnull(source.name) & _converted(source, target[name].dataType).isNull()
+        bad_value = F.col(source.name).cast("string").alias("bad_value")
+        failures.append(F.when(fails, F.struct(F.lit(name).alias("column_name"), bad_value)))
+    return rows.select(F.inline(F.array(*failures)), *context).where(F.isnotnull("column_name"))
+
+
 def _by_name(schema: StructType) -> dict[str, StructField]:
     spellings = Counter(name.lower() for name in schema.names)
     if ambiguous := [name for name, count in spellings.items() if count > 1]:

@@ -4,14 +4,21 @@ Rows carry ``batch_ts``. Any number of batches is handled in one pass, with the
 them one by one in ``batch_ts`` order. Rows parsed from files also carry ``corrupt_line``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions import orders
-from ordertide.functions.times import day_of
+from ordertide.functions.times import day_of, utc_literal
 from ordertide.operators.skew import broadcast_if_small, hot_groups
 
 
+def as_batch(rows: DataFrame, run_id: str, batch_ts: datetime) -> DataFrame:
+    """Mark rows as the batch of one run."""
+    return rows.withColumns({"batch_ts": utc_literal(batch_ts), "run_id": F.lit(run_id)})
+
+
 def with_rejection_reason(rows: DataFrame) -> DataFrame:
     """Add ``rejection_reason``, which is null for a valid row."""
     reason = F.when(_is_malformed(rows), orders.MALFORMED_JSON)
@@ -60,7 +67,8 @@ def delivered_rows(rows: DataFrame, known_orders: DataFrame | None = None) -> Da
     else:
         hot, delivery = valid.where(is_hot), ["order_id", "batch_ts"]
         stand_ins = hot.groupBy(*delivery).agg(F.max("updated_at").alias("updated_at"))
-        marks = broadcast_if_small(_mark_deliveries(stand_ins, known_orders).drop("updated_at"))
+        known_hot = None if known_orders is None else known_orders.where(is_hot)
+        marks = broadcast_if_small(_mark_deliveries(stand_ins, known_hot).drop("updated_at"))
         ordinary = _mark_deliveries(valid.where(~is_hot), known_orders)
         marked = ordinary.unionByName(hot.join(marks, delivery))
     return (

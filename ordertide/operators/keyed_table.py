@@ -1,21 +1,22 @@
 """Tables with one row per key, and merges into them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.operators.conform import SchemaChange, conform_strictly
-from ordertide.sources.parquet import ParquetTable
+from ordertide.sources.parquet import ParquetTable, Partition
 
 log = logging.getLogger(__name__)
 
-# Reduces rows to one per combination of the given columns, which it keeps.
-MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
+# Reduces rows to one per key. Applying it in parts must give the same as applying it once.
+MergeRule = Callable[[DataFrame], DataFrame]
 
-_TASKS_PER_PARTITION = 64
+# Up to this many partitions, each task simply writes a file into every one of them.
+_FEW_PARTITIONS = 4
 
 
 def id_ranges(key: str, ids_per_range: int = 2**26, most_ranges: int = 2**14) -> Column:
@@ -36,8 +37,8 @@ class KeyedTable:
     """A Parquet table with one row per non-null key, partitioned by a function of the key.
 
     A key never changes partition, so a merge knows from the incoming keys alone which partitions
-    to rewrite and never opens the others. One shuffle, by partition and a hash of the key, both
-    brings each key's rows together and lays the result out for writing.
+    to rewrite and never opens the others. Their rows are shuffled once: by hash if they are few,
+    otherwise by key range, so that no task writes a small file into each of many partitions.
     """
 
     spark: SparkSession
@@ -46,11 +47,7 @@ class KeyedTable:
     partitioning: Callable[[str], Column] = id_ranges
 
     def exists(self) -> bool:
-        """Whether the table was ever written."""
-        return self._files.exists()
-
-    def is_complete(self) -> bool:
-        """Whether the write that created or last replaced the table ran to its end."""
+        """Whether the table was written to the end. One left half-written is started afresh."""
         return self._files.is_complete()
 
     def read(self) -> DataFrame:
@@ -59,53 +56,57 @@ class KeyedTable:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which the keys of ``rows`` fall."""
-        return self._near(self._files.read(), rows)
+        near = self._files.in_partitions(self._partitions_of(rows))
+        return self._files.read().where(near).drop("key_range")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._files.replace(self._arranged(rows).drop("key_hash"))
+        """Make ``rows``, which have one row per key, the whole table."""
+        if len(self._partitions_of(rows)) > _FEW_PARTITIONS:
+            rows = rows.repartitionByRange(self.key)
+        self._files.replace(self._located(rows))
 
     def merge(self, incoming: DataFrame, rule: MergeRule | None = None) -> SchemaChange:
-        """Merge in one row per key and return how that changed the table's columns.
+        """Merge rows in by key and return how that changed the table's columns.
 
-        An incoming row replaces the stored row of its key, unless a ``rule`` decides between them.
+        A ``rule`` decides among all incoming and stored rows of a key. Without one, ``incoming``
+        must have one row per key, which replaces the stored row.
 
         The table takes on the columns of ``incoming``. If they differ, all stored rows are carried
         over into the new shape, with null in added columns.
         """
         if not self.exists():
-            self._files.append(self._arranged(incoming).drop("key_hash"))
+            self.replace(rule(incoming) if rule else incoming)
             return SchemaChange()
-        stored = self._files.read()
+
+        stored, touched = self._files.read(), self._partitions_of(incoming)
         if change := SchemaChange.between(stored.drop("key_range").schema, incoming.schema):
             log.info("%s changes shape: %s", self.path, change)
+            touched |= self._files.partitions_of(stored)
             stored = conform_strictly(stored, incoming.schema)
         else:
-            stored = self._near(stored, incoming)
+            stored = stored.where(self._files.in_partitions(touched)).drop("key_range")
+
+        is_widespread = len(touched) > _FEW_PARTITIONS
         if rule is None:
-            incoming, rule = incoming.withColumn("is_incoming", F.lit(True)), _incoming_wins
-        both = self._arranged(incoming.unionByName(stored, allowMissingColumns=True))
-        merged = rule(both, ("key_range", self.key, "key_hash"))
-        self._files.replace_partitions(merged.drop("key_hash"))
+            incoming, rule = incoming.withColumn("is_incoming", F.lit(True)), self._incoming_wins
+        elif is_widespread:
+            # Unlike the rule's own shuffle, a range shuffle would move every row of a hot key.
+            incoming = rule(incoming)
+        rows = incoming.unionByName(stored, allowMissingColumns=True)
+        merged = rule(rows.repartitionByRange(self.key) if is_widespread else rows)
+        self._files.replace_partitions(self._located(merged))
         return change
 
     @property
     def _files(self) -> ParquetTable:
         return ParquetTable(self.spark, self.path, partition_by="key_range", rebalance=False)
 
-    def _near(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        located = rows.select(self.partitioning(self.key).alias("key_range"))
-        touched = self._files.partitions_of(located)
-        return stored.where(self._files.in_partitions(touched)).drop("key_range")
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        layout = {
-            "key_range": self.partitioning(self.key),
-            "key_hash": F.pmod(F.xxhash64(self.key), F.lit(_TASKS_PER_PARTITION)),
-        }
-        return rows.withColumns(layout).repartition(*layout)
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key_range", self.partitioning(self.key))
 
+    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
+        return self._files.partitions_of(self._located(rows))
 
-def _incoming_wins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("is_incoming")))
-    return rows.withColumn("place", place).where("place = 1").drop("place", "is_incoming")
+    def _incoming_wins(self, rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("is_incoming")))
+        return rows.withColumn("place", place).where("place = 1").drop("place", "is_incoming")

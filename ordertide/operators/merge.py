@@ -10,22 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.orders import holds
+from ordertide.operators.conform import SchemaChange
 from ordertide.operators.skew import hot_groups, lookup
 from ordertide.sources.parquet import ParquetTable
 
 
-def replace_keys(table: ParquetTable, stored: DataFrame, incoming: DataFrame, key: str) -> None:
+def replace_keys(
+    table: ParquetTable,
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    deleted: DataFrame | None = None,
+) -> None:
     """Replace all ``stored`` rows of the keys in ``incoming``, in whichever partition they lie.
 
-    Both sides may hold many rows per key. A scan of the key column finds the partitions that lose
-    rows; only these and those that gain rows are read in full and rewritten. ``stored`` is the table
-    as just read. ``incoming`` is read several times, so it should be materialized.
+    The keys in ``deleted`` lose their rows without replacement. All sides may hold many rows per
+    key. A scan of the key column finds the partitions that lose rows; only these and those that
+    gain rows are read in full and rewritten.
+
+    ``stored`` is the table as just read. The other frames are read several times, so they should
+    be materialized.
     """
+    _require_same_types(table, stored, incoming)
     partition = table.partition_by
-    replaced = incoming.select(key).distinct().withColumn("is_replaced", F.lit(True))
+    keys = incoming.select(key)
+    if deleted is not None:
+        keys = keys.union(deleted.select(key))
+    replaced = keys.distinct().withColumn("is_replaced", F.lit(True))
     marked = lookup(stored, replaced, [key], hot_groups(stored, [key]))
     stays = F.isnull("is_replaced")
-    touched = dict(
+    keeps_rows = dict(
         marked.select(partition, (~stays).alias("changes"), stays.alias("remains"))
         .union(incoming.select(partition, F.lit(True), F.lit(True)))
         .groupBy(partition)
@@ -34,10 +48,10 @@ def replace_keys(table: ParquetTable, stored: DataFrame, incoming: DataFrame, ke
         .select(partition, "remains")
         .collect()
     )
-    kept = marked.where(table.in_partitions(touched) & stays).select(*stored.columns)
+    kept = marked.where(table.in_partitions(keeps_rows) & stays).select(*stored.columns)
     table.replace_partitions(
         kept.unionByName(incoming, allowMissingColumns=True),
-        emptied=[value for value, has_rows in touched.items() if not has_rows],
+        emptied=[value for value, has_rows in keeps_rows.items() if not has_rows],
     )
 
 
@@ -50,6 +64,7 @@ def replace_runs(table: ParquetTable, incoming: DataFrame, run_ids: Collection[s
         table.append(incoming)
         return
     stored = table.read()
+    _require_same_types(table, stored, incoming)
     is_repeated = F.col("run_id").isin(list(run_ids))
     losing = table.partitions_of(stored.where(is_repeated))
     if not losing:
@@ -59,3 +74,9 @@ def replace_runs(table: ParquetTable, incoming: DataFrame, run_ids: Collection[s
     kept = stored.where(table.in_partitions(touched) & ~holds(is_repeated))
     rows = kept.unionByName(incoming, allowMissingColumns=True)
     table.replace_partitions(rows, emptied=losing - table.partitions_of(rows))
+
+
+def _require_same_types(table: ParquetTable, stored: DataFrame, incoming: DataFrame) -> None:
+    """A type that changed in some files only would leave the table unreadable."""
+    if retyped := SchemaChange.between(stored.schema, incoming.schema).retyped:
+        raise ValueError(f"{table.path} stores other types in: {', '.join(retyped)}")

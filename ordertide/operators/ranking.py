@@ -1,4 +1,4 @@
-"""Exact ranks and medians without sorting a whole group in one task.
+"""Exact ranks, running totals and medians without sorting a whole group in one task.
 
 Values are divided into bands of ``band_width``. A running total over one row per band tells how
 many rows come before each band, and only the distinct values within a band are ever sorted. For
@@ -14,17 +14,27 @@ from ordertide.operators.skew import broadcast_if_small, hot_groups, lookup
 from ordertide.session import materialize
 
 
+def with_total_above(
+    rows: DataFrame, value: str, weight: Column, name: str, band_width: int
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over the rows with a strictly greater ``value``.
+
+    It is null for a null value. ``rows`` is read several times, so it should be materialized.
+    """
+    banded = _banded(rows, value, band_width)
+    bands = _copies(banded, "band", weight=weight)
+    totals = (
+        _copies(banded, "band", value, weight=weight)
+        .join(bands.select("band", _rows_before(F.desc("band")).alias("offset")), "band")
+        .select(value, (F.col("offset") + _rows_before(F.desc(value), "band")).alias(name))
+    )
+    return lookup(rows, totals, [value], hot_groups(rows, [value])).select(*rows.columns, name)
+
+
 def with_descending_rank(rows: DataFrame, value: str, rank: str, band_width: int) -> DataFrame:
     """Add ``rank``: one plus the number of rows with a greater ``value``; null for a null value."""
-    stored = materialize(rows)
-    banded = _banded(stored, value, band_width)
-    bands = _copies(banded, "band").select("band", _rows_before(F.desc("band")).alias("offset"))
-    ranks = (
-        _copies(banded, "band", value)
-        .join(bands, "band")
-        .select(value, (F.col("offset") + _rows_before(F.desc(value), "band") + 1).alias(rank))
-    )
-    return lookup(stored, ranks, [value], hot_groups(stored, [value])).select(*rows.columns, rank)
+    ahead = with_total_above(materialize(rows), value, F.lit(1), rank, band_width)
+    return ahead.withColumn(rank, F.col(rank) + 1)
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, band_width: int) -> DataFrame:
@@ -63,8 +73,9 @@ def _banded(rows: DataFrame, value: str, width: int) -> DataFrame:
     return rows.where(F.isnotnull(value)).withColumn("band", F.floor(F.col(value) / float(width)))
 
 
-def _copies(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+def _copies(rows: DataFrame, *columns: str, weight: Column | None = None) -> DataFrame:
+    copies = F.count("*") if weight is None else F.sum(weight)
+    return rows.groupBy(*columns).agg(copies.alias("copies"))
 
 
 def _rows_before(order: Column, *group: str) -> Column:

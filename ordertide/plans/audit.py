@@ -73,9 +73,14 @@ def append_entries(lake: Lakehouse, entries: DataFrame) -> None:
     lake.audit.append(numbered.select(*RUN_AUDIT.names))
 
 
+def is_recorded(lake: Lakehouse, run_id: str) -> bool:
+    """Whether the audit table has a row for the run."""
+    return lake.audit.exists() and not lake.audit.read().where(F.col("run_id") == run_id).isEmpty()
+
+
 def record_run(lake: Lakehouse, report: CurationReport, test_status: str, at: datetime) -> None:
     """Record a finished run, unless an earlier attempt at it already did."""
-    if lake.audit.exists() and lake.audit.read().where(F.col("run_id") == report.run_id).take(1):
+    if is_recorded(lake, report.run_id):
         return
     entry = lake.spark.range(1, numPartitions=1).select(
         F.lit(report.run_id).alias("run_id"),

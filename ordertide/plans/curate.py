@@ -1,7 +1,7 @@
 """The curation job: from landed batches to the curated and quarantine zones."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.orders import INSERT, batch_run_id, holds
-from ordertide.functions.times import utc_literal
-from ordertide.operators.curation import batch_summary, delivered_rows, quarantine_entries
+from ordertide.operators.curation import as_batch, batch_summary, delivered_rows, quarantine_entries
 from ordertide.operators.merge import replace_keys, replace_runs
 from ordertide.plans.lakehouse import Lakehouse
 from ordertide.session import concurrently, materialize
@@ -30,10 +29,6 @@ class FileBatch:
     run_id: str
     batch_ts: datetime
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Mark rows as belonging to this batch."""
-        return rows.withColumns({"batch_ts": utc_literal(self.batch_ts), "run_id": F.lit(self.run_id)})
-
 
 @dataclass(frozen=True)
 class CurationReport:
@@ -49,13 +44,18 @@ class CurationReport:
 
 
 def curate(
-    lake: Lakehouse, parsed: DataFrame, run_ids: Sequence[str], rebuild: bool = False
+    lake: Lakehouse,
+    parsed: DataFrame,
+    run_ids: Sequence[str],
+    rebuild: bool = False,
+    after_quarantine: Callable[[], None] | None = None,
 ) -> list[CurationReport]:
     """Curate rows that carry ``batch_ts`` and one of ``run_ids``, and report on each run.
 
-    Rejected rows go to quarantine, beside those of other runs. Delivered rows replace the stored
-    rows of their orders or, in a ``rebuild``, the whole curated zone. The input is parsed once.
-    After a failure at any point the call can be repeated without doubling or retagging anything.
+    First the rejected rows go to quarantine, beside those of other runs, and ``after_quarantine``
+    is called. Then the delivered rows replace the stored rows of their orders or, in a
+    ``rebuild``, the whole curated zone. The input is parsed once. After a failure the call can be
+    repeated without doubling or retagging anything.
     """
     stored = lake.curated.read() if not rebuild and lake.curated.exists() else None
     own_insert = F.col("run_id").isin(*run_ids) & (F.col("record_type") == INSERT)
@@ -70,10 +70,15 @@ def curate(
 
     with scratch_tables(lake.spark) as store:
         rows = store(parsed)
-        delivered = store(delivered_rows(rows, known))
-        *_, reports = concurrently(
+        _, delivered = concurrently(
             lake.spark,
             lambda: quarantine(lake, rows, run_ids),
+            lambda: store(delivered_rows(rows, known)),
+        )
+        if after_quarantine:
+            after_quarantine()
+        _, reports = concurrently(
+            lake.spark,
             lambda: write_curated(delivered),
             lambda: _reports(rows, delivered, run_ids),
         )
@@ -85,21 +90,36 @@ def quarantine(lake: Lakehouse, rows: DataFrame, run_ids: Sequence[str]) -> None
     replace_runs(lake.quarantine, quarantine_entries(rows), run_ids)
 
 
+def curate_landed(
+    lake: Lakehouse,
+    batch: FileBatch,
+    rebuild: bool = False,
+    after_quarantine: Callable[[], None] | None = None,
+) -> CurationReport:
+    """Curate a batch that an extract landed in the raw zone; see :func:`curate`."""
+    rows = as_batch(lake.raw.read_for_curation(batch.location), batch.run_id, batch.batch_ts)
+    (report,) = curate(lake, rows, [batch.run_id], rebuild, after_quarantine)
+    return report
+
+
 def curate_files(lake: Lakehouse, batches: Sequence[FileBatch]) -> list[CurationReport]:
-    """Curate batches of JSON lines from another sender.
+    """Curate batches of JSON lines from another sender, into a lakehouse of that sender's own.
 
-    A backlog takes the same number of Spark jobs as a single batch, and ends as if its batches had
-    been curated one by one.
+    Every line is checked strictly and ids stay text. A backlog takes the same number of Spark jobs
+    as a single batch, and ends as if its batches had been curated one by one.
     """
     if not batches:
         return []
-    lines = (batch.label(read_lines(lake.spark, batch.location)) for batch in batches)
+    lines = (
+        as_batch(read_lines(lake.spark, batch.location), batch.run_id, batch.batch_ts)
+        for batch in batches
+    )
     parsed = parse_orders(reduce(DataFrame.unionByName, lines))
     return curate(lake, parsed, [batch.run_id for batch in batches])
 
 
 def backfill(lake: Lakehouse, changes: DataFrame, known_orders: DataFrame | None = None) -> None:
-    """Store what every batch of a change feed delivers in the history zone, and quarantine the rest.
+    """Store what each batch of a change feed delivers in the history zone; quarantine its rejects.
 
     Unlike the curated zone, the history keeps an order's rows from each run that delivered it.
     """
@@ -151,8 +171,9 @@ def _with_run_ids(changes: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def _reports(rows: DataFrame, delivered: DataFrame, run_ids: Sequence[str]) -> list[CurationReport]:
-    counted = {row.run_id: row.asDict() for row in batch_summary(rows, delivered, "run_id").collect()}
-    reports = [CurationReport(**counted.get(run, {"run_id": run})) for run in dict.fromkeys(run_ids)]
-    for report in reports:
+    reports = {run_id: CurationReport(run_id) for run_id in run_ids}
+    for counts in batch_summary(rows, delivered, "run_id").collect():
+        reports[counts.run_id] = CurationReport(**counts.asDict())
+    for report in reports.values():
         log.info("%s", report)
-    return reports
+    return list(reports.values())

@@ -40,7 +40,8 @@ class Lakehouse:
         """Start the curated and quarantine zones from an existing warehouse's raw tables."""
         if self.curated.exists() or self.quarantine.exists():
             raise FileExistsError(f"{self.root} already has zones of its own")
-        orders = stage(loaded).drop("extracted_at").withColumn("total_amount", amount())
+        staged = stage(loaded).withColumnRenamed("extracted_at", "batch_ts")
+        orders = staged.withColumn("total_amount", amount())
         concurrently(
             self.spark,
             lambda: self.curated.append(orders),

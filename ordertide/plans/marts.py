@@ -31,32 +31,42 @@ class CheckReport:
     results: DataFrame
 
 
+@dataclass(frozen=True)
+class BuildOptions:
+    """How a build treats the two tables that grow from one build to the next.
+
+    Unless rebuilt, the quality table takes in unrecorded runs, and the fact table the rows loaded
+    after ``loaded_after``, which by default is its own newest load time. With ``guard_versions``,
+    a newly loaded old version does not overwrite a newer fact row.
+    """
+
+    rebuild_fact: bool = False
+    rebuild_quality: bool = False
+    loaded_after: datetime | None = None
+    guard_versions: bool = False
+
+
 def build(
-    lake: Lakehouse,
-    loaded: DataFrame,
-    rejects: DataFrame,
-    rebuild_fact: bool = False,
-    rebuild_quality: bool = False,
-    guard_versions: bool = False,
+    lake: Lakehouse, loaded: DataFrame, rejects: DataFrame, options: BuildOptions = BuildOptions()
 ) -> Models:
     """Bring the four marts up to date and return all models by name, marts as read back.
 
-    The staging model becomes the session's view ``stg_orders``. Dimensions are always replaced.
-    The fact and quality tables take in only what is new, unless they are to be rebuilt. With
-    ``guard_versions``, a newly loaded old version does not overwrite a newer fact row.
+    The staging model becomes the session's view ``stg_orders``. The marts depend only on it, so
+    they are built side by side. Dimensions are always replaced.
     """
     staged = stage(loaded)
     staged.createOrReplaceTempView("stg_orders")
 
     def build_fact() -> None:
-        if rebuild_fact:
+        if options.rebuild_fact or not lake.fact_orders.exists():
             lake.fact_orders.replace(fact_rows(staged))
         else:
-            resolve = keep_newest_version if guard_versions else None
-            lake.fact_orders.merge(fact_rows(staged, newest_load(lake.fact_orders)), resolve)
+            new_rows = fact_rows(staged, options.loaded_after or newest_load(lake.fact_orders))
+            rule = keep_newest_version if options.guard_versions else None
+            lake.fact_orders.merge(new_rows, rule)
 
     def build_quality() -> None:
-        if rebuild_quality:
+        if options.rebuild_quality:
             lake.data_quality.replace(run_quality(staged, rejects))
         else:
             add_new_runs(lake.data_quality, run_quality(staged, rejects))
@@ -69,12 +79,12 @@ def build(
         lambda: lake.dim_product.replace(product_dimension(staged)),
         lambda: lake.dim_date.replace(date_dimension(staged)),
     )
-    return unstored | {
-        "fact_orders": lake.fact_orders.read(),
-        "dim_product": lake.dim_product.read(),
-        "dim_date": lake.dim_date.read(),
-        "mart_data_quality": lake.data_quality.read(),
-    }
+    return unstored | _stored_marts(lake)
+
+
+def as_built(lake: Lakehouse, loaded: DataFrame) -> Models:
+    """All models by name, with the marts as the last build left them."""
+    return _row_models(stage(loaded)) | _stored_marts(lake)
 
 
 def preview(loaded: DataFrame, rejects: DataFrame) -> Models:
@@ -122,3 +132,12 @@ def _row_models(staged: DataFrame) -> dict[str, DataFrame]:
         "int_orders_enriched": enriched,
         "int_orders_quality_flags": flag_quality(enriched),
     }
+
+
+def _stored_marts(lake: Lakehouse) -> dict[str, DataFrame]:
+    return {
+        "fact_orders": lake.fact_orders.read(),
+        "dim_product": lake.dim_product.read(),
+        "dim_date": lake.dim_date.read(),
+        "mart_data_quality": lake.data_quality.read(),
+    }

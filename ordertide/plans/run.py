@@ -7,15 +7,16 @@ finishes the batch that the state names as pending. Run one at a time per lakeho
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from enum import StrEnum
 
-from ordertide.operators.checks import SKIPPED
+from ordertide.functions.times import as_utc
+from ordertide.operators.checks import SKIPPED, Models
 from ordertide.plans import audit, marts
-from ordertide.plans.curate import CurationReport, FileBatch, curate, quarantine
+from ordertide.plans.curate import CurationReport, FileBatch, curate_landed
 from ordertide.plans.extract import ExtractOptions, ExtractReport, land, save_progress
 from ordertide.plans.lakehouse import Lakehouse
-from ordertide.plans.warehouse import reload_warehouse
+from ordertide.plans.warehouse import reload_warehouse, zones_as_warehouse
 from ordertide.sources.control import DEFAULT_WATERMARK, LoadMode, PendingBatch
 from ordertide.sources.operational import OrderSource
 
@@ -34,20 +35,33 @@ class Stage(StrEnum):
     AUDIT = "audit"
 
 
+class Refresh(StrEnum):
+    """How a run brings the marts up to date.
+
+    ``RELOAD`` copies both zones into the warehouse tables and rebuilds the fact table from them.
+    ``MERGE`` reads the zones in place and merges only newly curated orders into the fact table,
+    so what it writes follows the size of the batch rather than of the lake.
+    ``NONE`` maintains the lake only and leaves the marts to a later run.
+    """
+
+    RELOAD = "reload"
+    MERGE = "merge"
+    NONE = "none"
+
+
 class RunStopped(Exception):
     """The run ended at its ``stop_after`` stage and can be started again."""
 
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How far a run goes.
+    """What a run extracts and how far it goes.
 
-    Without ``build_marts`` it maintains the lake only and leaves warehouse and marts to a later
-    run. ``stop_after`` ends it early, as a failure would, to inspect a stage or rehearse recovery.
+    ``stop_after`` ends it early, as a failure would, to inspect a stage or rehearse recovery.
     """
 
     extract: ExtractOptions = ExtractOptions()
-    build_marts: bool = True
+    refresh: Refresh = Refresh.RELOAD
     stop_after: Stage | None = None
 
 
@@ -79,12 +93,14 @@ def run(
     another run left pending is finished first, under that run's id. Failed checks do not stop a
     run; they show in its ``test_status``.
     """
+    load_time = as_utc(load_time)
     if pending := lake.control.load().pending:
         log.info("Finishing the batch that run %s left at %s", pending.run_id, pending.location)
         if pending.run_id == run_id:
             return _finish(lake, pending, load_time, options)
         _finish(lake, pending, load_time, replace(options, stop_after=None))
 
+    _require_new_id(lake, run_id)
     extracted = land(lake, source, load_time, options.extract)
     _completed(Stage.LANDING, options)
     save_progress(lake, extracted, run_id)
@@ -104,40 +120,63 @@ def reload_everything(
 ) -> RunReport:
     """Rebuild lake, warehouse and marts from all source orders, for a first load or a recovery.
 
-    Orders deleted from the source disappear. Quarantine and audit keep their history. A pending
-    batch is given up, as the full extract covers it.
+    Orders deleted from the source disappear. Quarantine and audit keep their history. Another
+    run's pending batch is given up, as the full extract covers it.
     """
-    lake.control.update(mode=LoadMode.FULL, watermark=DEFAULT_WATERMARK, pending=None)
+    pending = lake.control.load().pending
+    if pending is None or (pending.run_id, pending.mode) != (run_id, LoadMode.FULL):
+        _require_new_id(lake, run_id)
+        lake.control.update(mode=LoadMode.FULL, watermark=DEFAULT_WATERMARK, pending=None)
     return run(lake, source, run_id, load_time, options)
 
 
+def _require_new_id(lake: Lakehouse, run_id: str) -> None:
+    """Another batch under a finished run's id would take the place of its quarantined rows."""
+    if audit.is_recorded(lake, run_id):
+        raise ValueError(f"Run {run_id} has already finished; give this one an id of its own")
+
+
 def _finish(
     lake: Lakehouse, pending: PendingBatch, load_time: datetime, options: RunOptions
 ) -> RunReport:
-    rebuild = pending.mode == LoadMode.FULL
-    batch = FileBatch(pending.location, pending.run_id, load_time)
-    rows = batch.label(lake.raw.read_for_curation(batch.location))
-    if options.stop_after == Stage.QUARANTINE:
-        # Curation writes both zones side by side, so stopping between them means writing just one.
-        quarantine(lake, rows, [batch.run_id])
-        _completed(Stage.QUARANTINE, options)
-    (counts,) = curate(lake, rows, [batch.run_id], rebuild)
+    counts = curate_landed(
+        lake,
+        FileBatch(pending.location, pending.run_id, load_time),
+        rebuild=pending.mode == LoadMode.FULL,
+        after_quarantine=lambda: _completed(Stage.QUARANTINE, options),
+    )
     _completed(Stage.CURATED, options)
 
     test_status = SKIPPED
-    if options.build_marts:
-        reload_warehouse(lake, load_time)
-        _completed(Stage.WAREHOUSE, options)
-        loaded, rejects = lake.warehouse_orders.read(), lake.warehouse_rejects.read()
-        # The reload stamps every row anew, so a merge would replace every fact row anyway.
-        models = marts.build(lake, loaded, rejects, rebuild_fact=True, rebuild_quality=rebuild)
-        test_status = marts.check(models).status
+    marts_as_of = None if pending.mode == LoadMode.FULL else lake.control.load().marts_as_of
+    if marts_as_of:
+        # This batch is still to be merged, even if an earlier run had the same or a later time.
+        marts_as_of = min(marts_as_of, load_time - timedelta.resolution)
+    if options.refresh != Refresh.NONE:
+        test_status = marts.check(_refresh(lake, load_time, marts_as_of, options)).status
+        marts_as_of = load_time
         _completed(Stage.MARTS, options)
 
     audit.record_run(lake, counts, test_status, load_time)
     _completed(Stage.AUDIT, options)
-    lake.control.update(pending=None)
-    return RunReport(batch.run_id, None, counts, test_status)
+    lake.control.update(pending=None, marts_as_of=marts_as_of)
+    return RunReport(pending.run_id, None, counts, test_status)
+
+
+def _refresh(
+    lake: Lakehouse, load_time: datetime, marts_as_of: datetime | None, options: RunOptions
+) -> Models:
+    """Without ``marts_as_of`` the marts are missing or outdated by a full load, and are rebuilt."""
+    rebuild = marts_as_of is None
+    if options.refresh == Refresh.MERGE:
+        how = marts.BuildOptions(rebuild, rebuild, loaded_after=marts_as_of)
+        return marts.build(lake, *zones_as_warehouse(lake), how)
+
+    reload_warehouse(lake, load_time)
+    _completed(Stage.WAREHOUSE, options)
+    # The reload stamps every row anew, so a merge would replace every fact row anyway.
+    how = marts.BuildOptions(rebuild_fact=True, rebuild_quality=rebuild)
+    return marts.build(lake, lake.warehouse_orders.read(), lake.warehouse_rejects.read(), how)
 
 
 def _completed(stage: Stage, options: RunOptions) -> None:

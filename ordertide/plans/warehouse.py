@@ -36,7 +36,9 @@ def load_table(
     """
     counts, converts = Observation(), F.col("converts")
     rows = conform(staged.withColumn("extracted_at", utc_literal(load_time)), schema).observe(
-        counts, F.count_if(converts).alias("loaded_rows"), F.count_if(~converts).alias("skipped_rows")
+        counts,
+        F.count_if(converts).alias("loaded_rows"),
+        F.count_if(~converts).alias("skipped_rows"),
     )
     table.replace(rows.where(converts).drop("converts"))
     report = LoadReport(**counts.get)
@@ -52,3 +54,15 @@ def reload_warehouse(lake: Lakehouse, load_time: datetime) -> list[LoadReport]:
         lambda: load_table(orders, lake.curated.read(), WAREHOUSE_ORDER, load_time),
         lambda: load_table(rejects, lake.quarantine.read(), WAREHOUSE_REJECT, load_time),
     )
+
+
+def zones_as_warehouse(lake: Lakehouse) -> tuple[DataFrame, DataFrame]:
+    """The curated and quarantine zones in the shape of the warehouse tables, without a copy.
+
+    Each order row keeps the time of the run that curated it as its load time.
+    """
+    orders = lake.curated.read().withColumnRenamed("batch_ts", "extracted_at")
+    return (
+        conform(orders, WAREHOUSE_ORDER).where("converts").drop("converts"),
+        conform(lake.quarantine.read(), WAREHOUSE_REJECT).where("converts").drop("converts"),
+    )

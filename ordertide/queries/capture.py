@@ -8,7 +8,9 @@ from ordertide.analytics import capture
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.functions.times import as_utc, utc_literal
 from ordertide.plans.extract import ExtractOptions, extract, overlapping_changes, preview_watermarks
-from ordertide.queries.common import change_feed, new_lakehouse, order_source
+from ordertide.plans.repair import repair
+from ordertide.queries.common import adopted_lakehouse, change_feed, new_lakehouse, order_source
+from ordertide.schemas import ORDER_COLUMNS
 from ordertide.sources.control import ControlState, LoadMode
 from ordertide.sources.inputs import read_input
 from ordertide.sources.order_lines import field_profile, parse_orders
@@ -77,6 +79,14 @@ def source_lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.lake_discrepancies(*(read_input(spark, data_dir, name) for name in tables))
 
 
+def source_lake_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An outdated curated zone after it was corrected from the source, deletes included."""
+    lake = adopted_lakehouse(spark, data_dir)
+    repair(lake, order_source(spark, data_dir), "repair_1", BATCH_TIME)
+    zone = lake.curated.read().select(*ORDER_COLUMNS, "order_date", "record_type", "run_id")
+    return decimals_as_doubles(zone)
+
+
 def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone, read back, after every batch of the change feed was landed in it."""
     raw = new_lakehouse(spark).raw

@@ -114,6 +114,22 @@ WITH valid AS (
 SELECT * FROM compared WHERE finding IS NOT NULL
 """
 
+SOURCE_LAKE_REPAIR = f"""
+WITH {sql.STAGED}, {sql.VALID_SOURCE}, lake AS (
+    SELECT * FROM (SELECT * REPLACE ({sql.NORMAL_STATUS} AS status) FROM staged)
+    WHERE {sql.IS_VALID} {sql.ONE_PER_ORDER}
+), corrected AS (
+    SELECT * FROM (SELECT {sql.ORDER} FROM valid EXCEPT SELECT {sql.ORDER} FROM lake) s
+    WHERE NOT EXISTS (
+        SELECT 1 FROM lake WHERE lake.order_id = s.order_id AND lake.updated_at > s.updated_at))
+SELECT {sql.ORDER_OUT}, order_date, record_type, run_id FROM staged
+WHERE order_id IN (SELECT order_id FROM source_orders EXCEPT SELECT order_id FROM corrected)
+UNION ALL
+SELECT {sql.ORDER_OUT}, {sql.ORDER_DATE},
+    if(order_id IN (SELECT order_id FROM staged), 'UPDATE', 'INSERT'), 'repair_1'
+FROM corrected
+"""
+
 RAW_ZONE_LANDING = f"""
 SELECT {sql.ORDER_OUT}, 'date=' || batch_ts::DATE AS folder,
     'batch_' || {sql.BATCH_STAMP} AS batch_name

@@ -24,6 +24,16 @@ def new_lakehouse(spark: SparkSession) -> Lakehouse:
     return Lakehouse(spark, new_work_folder(spark, "lakehouse"))
 
 
+def adopted_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A new lakehouse whose zones start as the warehouse's order and reject tables."""
+    lake = new_lakehouse(spark)
+    lake.adopt(
+        read_input(spark, data_dir, "warehouse_orders"),
+        read_input(spark, data_dir, "warehouse_rejects"),
+    )
+    return lake
+
+
 def order_source(spark: SparkSession, data_dir: str) -> SnapshotSource:
     """The copy of the operational order table."""
     return SnapshotSource(read_input(spark, data_dir, "source_orders"))

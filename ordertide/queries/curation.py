@@ -19,7 +19,8 @@ from ordertide.session import materialize, new_work_folder
 from ordertide.sources.inbox import LineInbox
 from ordertide.sources.inputs import read_input
 
-_CURATED = (*ORDER_COLUMNS, "order_date", "hour_of_day", "total_amount", "is_weekend", "record_type")
+_DERIVED = ("order_date", "hour_of_day", "total_amount", "is_weekend")
+_CURATED = (*ORDER_COLUMNS, *_DERIVED, "record_type")
 
 
 def curate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def replay_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     cuts = datetime(2025, 2, 15), datetime(2025, 3, 15)
     first, second, third = split_by_time(change_feed(spark, data_dir), "batch_ts", *cuts)
     for load in (first, third, third, second, first):
-        table.merge(latest_rows(valid_rows(load).select(*ORDER_COLUMNS)), latest_rows)
+        table.merge(valid_rows(load).select(*ORDER_COLUMNS), latest_rows)
     return decimals_as_doubles(table.read())
 
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.analytics import hindsight, lifecycle
+from ordertide.analytics import hindsight, lifecycle, outcomes
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.queries.common import change_feed, new_lakehouse
 
@@ -30,7 +30,17 @@ def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the chance that an open order ends delivered or cancelled."""
-    return lifecycle.outcome_odds(change_feed(spark, data_dir))
+    return outcomes.outcome_odds(change_feed(spark, data_dir))
+
+
+def stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open orders that have waited more than three times as long as usual in their status."""
+    return lifecycle.overdue_orders(change_feed(spark, data_dir))
+
+
+def order_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edit of an order's customer, product, quantity or price, with old and new value."""
+    return lifecycle.amendments(change_feed(spark, data_dir))
 
 
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +50,8 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order as it stood at three month starts, and whether the lake knew that state then."""
-    return decimals_as_doubles(hindsight.order_snapshots(change_feed(spark, data_dir), MONTH_STARTS))
+    snapshots = hindsight.order_snapshots(change_feed(spark, data_dir), MONTH_STARTS)
+    return decimals_as_doubles(snapshots)
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

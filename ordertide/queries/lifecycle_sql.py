@@ -42,6 +42,27 @@ SELECT from_status, to_status, count(*) AS change_count,
 FROM moves GROUP BY from_status, to_status
 """
 
+STALLED_ORDERS = f"""
+WITH {_SPELLS}, stays AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY order_id ORDER BY spell_no) AS valid_to,
+        epoch_us(max(valid_from) OVER ()) - epoch_us(valid_from) AS waiting
+    FROM spells
+), medians AS (
+    SELECT status, median(epoch_us(valid_to) - epoch_us(valid_from)) AS usual FROM stays
+    WHERE status IN ('pending', 'processing', 'shipped') GROUP BY status)
+SELECT order_id, status, valid_from AS waiting_since, waiting / 3600e6 AS hours_waiting,
+    usual / 3600e6 AS median_hours
+FROM stays JOIN medians USING (status) WHERE valid_to IS NULL AND waiting > 3 * usual
+"""
+
+ORDER_AMENDMENTS = f"WITH {_STEPS}\n" + "\nUNION ALL\n".join(
+    f"""SELECT n.order_id, n.updated_at, o.status AS status_before, '{name}' AS column_name,
+        o.{name}::VARCHAR AS old_value, n.{name}::VARCHAR AS new_value
+    FROM steps n JOIN steps o ON o.order_id = n.order_id AND o.updated_at = n.prev_updated_at
+    WHERE o.{name} IS DISTINCT FROM n.{name}"""
+    for name in ("customer_id", "product_id", "quantity", "unit_price")
+)
+
 DAILY_OPEN_BACKLOG = f"""
 WITH {_STEPS}, days AS (
     SELECT unnest(generate_series(min(updated_at)::DATE, max(updated_at)::DATE, INTERVAL 1 DAY))::DATE

@@ -92,6 +92,11 @@ def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.rejections_per_reason(read_input(spark, data_dir, "warehouse_rejects"))
 
 
+def batch_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which batches came late, or were unusually large, small or dirty for their time."""
+    return health.batch_alerts(change_feed(spark, data_dir))
+
+
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of source orders with each status, exactly as stored."""
     return health.status_counts(read_input(spark, data_dir, "source_orders"))

@@ -135,6 +135,24 @@ SELECT rejection_reason, count(*) AS rejected_rows,
 FROM warehouse_rejects GROUP BY rejection_reason
 """
 
+BATCH_ANOMALIES = f"""
+WITH batches AS (
+    SELECT batch_ts, count(*) AS row_count,
+        100 * count(*) FILTER (NOT {sql.IS_VALID}) / count(*) AS rejection_pct,
+        row_number() OVER (ORDER BY batch_ts) AS place
+    FROM order_changes GROUP BY batch_ts
+), compared AS (
+    SELECT b.batch_ts, b.row_count, b.rejection_pct,
+        {sql.hours("max(e.batch_ts)", "b.batch_ts")} AS gap_hours,
+        median(e.row_count) AS usual_row_count, median(e.rejection_pct) AS usual_rejection_pct
+    FROM batches b LEFT JOIN batches e ON b.place - e.place BETWEEN 1 AND 14
+    GROUP BY b.batch_ts, b.row_count, b.rejection_pct)
+SELECT *, (gap_hours > 25) IS TRUE AS is_overdue,
+    (row_count NOT BETWEEN usual_row_count / 2 AND usual_row_count * 2) IS TRUE AS volume_alert,
+    (rejection_pct > 2 * usual_rejection_pct) IS TRUE AS rejection_alert
+FROM compared
+"""
+
 STATUS_BREAKDOWN = "SELECT status, count(*) AS order_count FROM source_orders GROUP BY status"
 
 DUPLICATE_ORDER_GROUPS = f"""

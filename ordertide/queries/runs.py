@@ -9,8 +9,22 @@ from pyspark.sql import functions as F
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.functions.times import utc_literal
 from ordertide.plans import audit
-from ordertide.plans.run import RunOptions, RunReport, RunStopped, Stage, reload_everything, run
-from ordertide.queries.common import LOAD_TIME, change_feed, new_lakehouse, order_source
+from ordertide.plans.run import (
+    Refresh,
+    RunOptions,
+    RunReport,
+    RunStopped,
+    Stage,
+    reload_everything,
+    run,
+)
+from ordertide.queries.common import (
+    LOAD_TIME,
+    adopted_lakehouse,
+    change_feed,
+    new_lakehouse,
+    order_source,
+)
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.sources.control import LoadMode
 from ordertide.sources.inputs import read_input
@@ -18,18 +32,24 @@ from ordertide.sources.operational import SnapshotSource
 
 
 def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after one scheduled run brought an existing lake up to date with the source."""
-    lake = new_lakehouse(spark)
-    lake.adopt(
-        read_input(spark, data_dir, "warehouse_orders"),
-        read_input(spark, data_dir, "warehouse_rejects"),
-    )
+    """The fact table after a scheduled run brought an existing lake up to date with the source."""
+    lake = adopted_lakehouse(spark, data_dir)
     lake.control.update(watermark=datetime(2025, 1, 15))
     run(lake, order_source(spark, data_dir), "daily_1", LOAD_TIME)
     added = "order_date", "total_amount", "record_type", "run_id", "is_duplicate"
     return decimals_as_doubles(lake.fact_orders.read().select(*ORDER_COLUMNS, *added))
 
 
+def daily_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after a first load and a run that merged in just the next day's changes."""
+    lake, source = new_lakehouse(spark), order_source(spark, data_dir)
+    options = RunOptions(refresh=Refresh.MERGE)
+    reload_everything(lake, _day_before(source), "delta_1", LOAD_TIME - timedelta(days=1), options)
+    run(lake, source, "delta_2", LOAD_TIME, options)
+    added = "total_amount", "run_id", "extracted_at", "is_duplicate"
+    return decimals_as_doubles(lake.fact_orders.read().select(*ORDER_COLUMNS, *added))
+
+
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after lake, warehouse and marts were rebuilt from all source orders."""
     lake = new_lakehouse(spark)
@@ -42,12 +62,11 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_run_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """What three calls of the entry point did: a full load, the next day's changes, and nothing."""
     lake, today = new_lakehouse(spark), order_source(spark, data_dir)
-    yesterday = SnapshotSource(today.orders.where(F.col("updated_at") <= utc_literal("2025-04-15")))
     lake.control.update(mode=LoadMode.FULL)
-    calls = []
-    for run_no, source in enumerate([yesterday, today, today], start=1):
+    calls, options = [], RunOptions(refresh=Refresh.NONE)
+    for run_no, source in enumerate([_day_before(today), today, today], start=1):
         load_time = LOAD_TIME + timedelta(days=run_no - 2)
-        report = run(lake, source, f"scheduled_{run_no}", load_time, RunOptions(build_marts=False))
+        report = run(lake, source, f"scheduled_{run_no}", load_time, options)
         calls.append(_call_summary(run_no, report))
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*calls)))
 
@@ -56,7 +75,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both zones after a run was stopped twice and restarted: each order is in exactly one."""
     lake, source = new_lakehouse(spark), order_source(spark, data_dir)
     for attempt, stop_after in enumerate([Stage.LANDING, Stage.QUARANTINE, None]):
-        options = RunOptions(build_marts=False, stop_after=stop_after)
+        options = RunOptions(refresh=Refresh.NONE, stop_after=stop_after)
         with suppress(RunStopped):
             run(lake, source, "retry_1", LOAD_TIME + timedelta(minutes=5 * attempt), options)
     watermark = utc_literal(lake.control.load().watermark_to_use()).alias("stored_watermark")
@@ -77,6 +96,11 @@ def audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.audit.read().drop("created_at")
 
 
+def _day_before(source: SnapshotSource) -> SnapshotSource:
+    """The source without the changes of its last day."""
+    return SnapshotSource(source.orders.where(F.col("updated_at") <= utc_literal("2025-04-15")))
+
+
 def _call_summary(run_no: int, report: RunReport) -> Column:
     return F.struct(
         F.lit(run_no).alias("run_no"),

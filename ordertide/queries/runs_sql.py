@@ -16,6 +16,15 @@ SELECT {sql.ORDER_OUT}, order_date, {sql.AMOUNT}::DOUBLE AS total_amount, record
 FROM curated {sql.ONE_PER_ORDER}
 """
 
+DAILY_DELTA_LOAD = f"""
+WITH {sql.VALID_SOURCE},
+loaded AS (SELECT *, if(updated_at <= TIMESTAMP '2025-04-15', 1, 2) AS run_no FROM valid)
+SELECT {sql.ORDER_OUT}, {sql.AMOUNT}::DOUBLE AS total_amount, 'delta_' || run_no AS run_id,
+    TIMESTAMP '2025-04-14 01:00:00' + to_days(run_no) AS extracted_at,
+    count(*) OVER (PARTITION BY {sql.BUSINESS_KEY} ORDER BY run_no) > 1 AS is_duplicate
+FROM loaded
+"""
+
 FULL_RELOAD = f"""
 WITH {sql.VALID_SOURCE}
 SELECT {sql.ORDER_OUT}, {sql.ORDER_DATE}, {sql.HOUR_OF_DAY}, {sql.IS_WEEKEND},

@@ -18,6 +18,11 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(sales.best_sellers(latest_orders(spark, data_dir, "status")))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's class on the revenue curve: best seller, middle range or long tail."""
+    return decimals_as_doubles(sales.abc_classes(latest_orders(spark, data_dir, "status")))
+
+
 def status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue, share and average age for each current status."""
     return decimals_as_doubles(sales.funnel(latest_orders(spark, data_dir, "updated_at")))

@@ -28,6 +28,21 @@ FROM product_sales GROUP BY product_id, product_category
 ORDER BY sum(amount) DESC NULLS LAST, product_id LIMIT 10
 """
 
+PRODUCT_ABC_CLASSES = f"""
+WITH {_SALES}, products AS (
+    SELECT product_id, product_category, sum(amount) AS revenue FROM product_sales
+    GROUP BY ALL HAVING sum(amount) > 0
+), placed AS (
+    SELECT *, sum(revenue) OVER () AS total,
+        sum(revenue) OVER () - sum(revenue) OVER (ORDER BY revenue) AS above
+    FROM products)
+SELECT product_id, product_category, revenue::DOUBLE AS total_revenue,
+    {sql.rounded("100 * above", "total")} AS pct_above,
+    CASE WHEN above < 0.8 * total THEN 'A' WHEN above < 0.95 * total THEN 'B' ELSE 'C' END
+        AS abc_class
+FROM placed
+"""
+
 STATUS_FUNNEL = f"""
 WITH {sql.CURRENT_ORDERS}
 SELECT status, list_position(list_value{sql.STATUSES}, status)::INTEGER AS funnel_position,

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import decimals_as_doubles
@@ -11,7 +11,7 @@ from ordertide.queries.common import change_feed, split_by_time
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.session import new_work_folder
 from ordertide.sources.inbox import LineInbox, ParquetInbox
-from ordertide.sources.inputs import read_input
+from ordertide.sources.inputs import input_path, read_input
 from ordertide.streaming import deduplication, routing, totals, upserts
 from ordertide.streaming.job import StreamJob
 
@@ -57,12 +57,9 @@ def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica of the source after its commit log was streamed onto the snapshot."""
-    log = read_input(spark, data_dir, "order_log")
-    inbox = _new_inbox(log)
-    inbox.deliver(log.withColumn("day", F.to_date("commit_ts")), "day")
+    log = _table_stream(spark, data_dir, "order_log", F.to_date("commit_ts"))
     snapshot = read_input(spark, data_dir, "source_orders")
-    replica = upserts.replicate(_new_job(spark), snapshot, inbox.stream(MICRO_BATCHES))
-    return decimals_as_doubles(replica)
+    return decimals_as_doubles(upserts.replicate(_new_job(spark), snapshot, log))
 
 
 def stream_restart_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +102,15 @@ def _new_inbox(rows: DataFrame) -> ParquetInbox:
 
 
 def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = change_feed(spark, data_dir)
-    inbox = _new_inbox(changes)
-    inbox.deliver(changes.withColumn("month", F.trunc("batch_ts", "month")), "month")
+    return _table_stream(spark, data_dir, "order_changes", F.trunc("batch_ts", "week"))
+
+
+def _table_stream(spark: SparkSession, data_dir: str, table: str, period: Column) -> DataFrame:
+    """Stream a table's files where they lie. Too few for several batches are split by period."""
+    rows = read_input(spark, data_dir, table)
+    if len(rows.inputFiles()) >= MICRO_BATCHES:
+        inbox = ParquetInbox(spark, input_path(data_dir, table), rows.schema)
+    else:
+        inbox = _new_inbox(rows)
+        inbox.deliver(rows.withColumn("period", period), "period")
     return inbox.stream(MICRO_BATCHES)

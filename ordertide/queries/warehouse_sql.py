@@ -8,19 +8,25 @@ _NUMBER_TYPES = {
     "product_id": "BIGINT",
     "quantity": "INTEGER",
 }
-_ALL_CONVERT = " AND ".join(
-    f"""({name} IS NULL OR regexp_full_match(trim({name}, ' '), '[+-]?[0-9]+')
+_CONVERTS = {
+    name: f"""({name} IS NULL OR regexp_full_match(trim({name}, ' '), '[+-]?[0-9]+')
         AND try_cast({name} AS {target}) IS NOT NULL)"""
     for name, target in _NUMBER_TYPES.items()
-)
+}
 
 WAREHOUSE_LOAD = f"""
 SELECT {", ".join(f"try_cast({name} AS {to}) AS {name}" for name, to in _NUMBER_TYPES.items())},
     unit_price, status, created_at, updated_at, NULL::DATE AS order_date,
     NULL::VARCHAR AS record_type, run_id, TIMESTAMP '2025-04-16 01:00:00' AS extracted_at
-FROM (SELECT * FROM stage_orders WHERE {_ALL_CONVERT})
+FROM (SELECT * FROM stage_orders WHERE {" AND ".join(_CONVERTS.values())})
 """
 
+WAREHOUSE_LOAD_ERRORS = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, {name} AS bad_value, order_id, run_id
+    FROM stage_orders WHERE NOT {converts}"""
+    for name, converts in _CONVERTS.items()
+)
+
 _FIRST_BUILD = "TIMESTAMP '2024-12-01 12:00:00'"
 _AS_DOUBLES = "REPLACE (unit_price::DOUBLE AS unit_price, total_amount::DOUBLE AS total_amount)"
 

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side is measured to fit needs no sort of its larger side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 shuffle partitions block sizes are averaged, which would hide skewed ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

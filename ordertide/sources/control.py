@@ -12,6 +12,8 @@ from ordertide.sources.filesystem import RecordLog
 
 DEFAULT_WATERMARK = datetime(2020, 1, 1)
 
+_TIME_FIELDS = ("watermark", "marts_as_of")
+
 
 class LoadMode(StrEnum):
     """Whether an extract takes every order or only those changed since the watermark."""
@@ -31,11 +33,15 @@ class PendingBatch:
 
 @dataclass(frozen=True)
 class ControlState:
-    """The stored state. A lakehouse that never ran has the defaults."""
+    """The stored state. A lakehouse that never ran has the defaults.
+
+    ``marts_as_of`` is the load time up to which the marts reflect the curated zone.
+    """
 
     mode: LoadMode = LoadMode.INCREMENTAL
     watermark: datetime | None = None
     pending: PendingBatch | None = None
+    marts_as_of: datetime | None = None
 
     def watermark_to_use(self, override: datetime | str | None = None) -> datetime:
         """The override if there is one, else the stored watermark, else the default, in UTC."""
@@ -54,11 +60,11 @@ class ControlStore:
         record = RecordLog(self.spark, self.folder).latest()
         if record is None:
             return ControlState()
-        watermark, batch = record["watermark"], record["pending"]
+        batch = record["pending"]
         return ControlState(
             mode=LoadMode(record["mode"]),
-            watermark=watermark and as_utc(watermark),
-            pending=batch and PendingBatch(batch["run_id"], LoadMode(batch["mode"]), batch["location"]),
+            pending=batch and PendingBatch(**batch | {"mode": LoadMode(batch["mode"])}),
+            **{name: as_utc(record[name]) for name in _TIME_FIELDS if record[name]},
         )
 
     def update(self, **changes: Any) -> None:
@@ -66,6 +72,7 @@ class ControlStore:
         before = self.load()
         after = replace(before, **changes)
         if after != before:
-            watermark = after.watermark and as_utc(after.watermark).isoformat()
-            record = asdict(after) | {"mode": LoadMode(after.mode), "watermark": watermark}
+            record = asdict(after) | {"mode": LoadMode(after.mode)}
+            for name in _TIME_FIELDS:
+                record[name] = record[name] and as_utc(record[name]).isoformat()
             RecordLog(self.spark, self.folder).append(record)

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,12 +15,23 @@ def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` exists and has an entry that Spark's readers would not skip as hidden."""
+def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in ``folder``, if it exists, that Spark's readers would not skip as hidden."""
     filesystem, path = resolve(spark, folder)
-    return filesystem.exists(path) and any(
-        not entry.getPath().getName().startswith(("_", ".")) for entry in filesystem.listStatus(path)
-    )
+    entries = filesystem.listStatus(path) if filesystem.exists(path) else ()
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists and has an entry that is not hidden."""
+    return any(entry_names(spark, folder))
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless there is one."""
+    filesystem, path = resolve(spark, location)
+    filesystem.createNewFile(path)
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,11 @@ INPUT_SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, table: str) -> str:
+    """Where a table lies. It may be one file or a folder of files."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read one of the input tables."""
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))

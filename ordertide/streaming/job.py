@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.sources.filesystem import RecordLog
+from ordertide.sources.filesystem import entry_names, touch
 
 _MICRO_BATCH_FOLDER = re.compile(r"/micro_batch=(\d+)/[^/]+$")
 
@@ -42,12 +42,18 @@ class StreamJob:
         The id is the micro-batch's start time in milliseconds, which Spark keeps for a replay.
         """
         stamped = stream.withColumn("micro_batch", F.unix_millis(F.current_timestamp()))
+        applied = set(map(int, entry_names(self.spark, f"{self.folder}/applied")))
         query = self._start(stamped, "journal", ("micro_batch",))
         try:
             has_ended = False
             while not has_ended:
                 has_ended = self._wait(query)
-                self._apply_new_batches(self._committed(stamped, "journal"), apply)
+                journal = self._committed(stamped, "journal")
+                for batch_id in sorted(_batch_ids(journal) - applied):
+                    rows = journal.where(F.col("micro_batch") == batch_id).drop("micro_batch")
+                    apply(rows, batch_id)
+                    touch(self.spark, f"{self.folder}/applied/{batch_id}")
+                    applied.add(batch_id)
         finally:
             query.stop()
 
@@ -70,10 +76,6 @@ class StreamJob:
         files = self.spark.read.schema(stream.schema).parquet(f"{self.folder}/{name}")
         return files.select(*stream.columns)
 
-    def _apply_new_batches(self, journal: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        done = RecordLog(self.spark, f"{self.folder}/applied")
-        last_applied = (done.latest() or {"batch_id": -1})["batch_id"]
-        committed = {int(_MICRO_BATCH_FOLDER.search(path)[1]) for path in journal.inputFiles()}
-        for batch_id in sorted(batch_id for batch_id in committed if batch_id > last_applied):
-            apply(journal.where(F.col("micro_batch") == batch_id).drop("micro_batch"), batch_id)
-            done.append({"batch_id": batch_id})
+
+def _batch_ids(journal: DataFrame) -> set[int]:
+    return {int(_MICRO_BATCH_FOLDER.search(path)[1]) for path in journal.inputFiles()}

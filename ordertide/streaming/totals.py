@@ -4,8 +4,6 @@ Sums, unlike maxima, must not be applied twice. Each stored row therefore notes
 that went into it, and a repeated batch skips the rows that it has already reached.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +55,8 @@ def keep_daily_revenue(job: StreamJob, changes: DataFrame) -> DataFrame:
     return (
         stored_or_empty(totals, rows, lambda batch: increments(replacements_by(batch)))
         .where(count > 0)
-        .select("order_date", count, revenue, (revenue.cast("double") / count).alias("avg_order_value"))
+        .select("order_date", count, revenue)
+        .withColumn("avg_order_value", revenue.cast("double") / count)
     )
 
 
@@ -65,7 +64,9 @@ def keep_hourly_quality(job: StreamJob, changes: DataFrame) -> DataFrame:
     """Keep the number of change rows and their rejection rate per hour of ``updated_at``."""
     totals = KeyedTable(job.spark, f"{job.folder}/hourly_quality", "window_start", years)
     verdicts = changes.where(F.isnotnull("updated_at")).select(
-        hour_start("updated_at").alias("window_start"), holds(is_valid()).alias("is_valid"), "batch_ts"
+        hour_start("updated_at").alias("window_start"),
+        holds(is_valid()).alias("is_valid"),
+        "batch_ts",
     )
 
     def increments(batch: DataFrame) -> DataFrame:
@@ -79,9 +80,9 @@ def keep_hourly_quality(job: StreamJob, changes: DataFrame) -> DataFrame:
         _add_once(totals, increments(batch), batch_id, last_batch_ts=F.max("last_batch_ts"))
 
     job.for_each_batch(verdicts, apply)
-    rate = rounded_percent(F.col("rejected_rows"), F.col("total_rows"))
+    rate = rounded_percent(F.col("rejected_rows"), F.col("total_rows")).alias("rejection_rate_pct")
     return stored_or_empty(totals, verdicts, increments).select(
-        "window_start", "total_rows", "rejected_rows", rate.alias("rejection_rate_pct"), "last_batch_ts"
+        "window_start", "total_rows", "rejected_rows", rate, "last_batch_ts"
     )
 
 
@@ -92,8 +93,5 @@ def _add_once(totals: KeyedTable, increments: DataFrame, batch_id: int, **other:
         stamped = stamped.join(totals.read(), [totals.key, "micro_batch"], "left_anti")
     sums = {name: F.sum(name) for name in increments.columns if name != totals.key}
     combined = sums | other | {"micro_batch": F.max("micro_batch")}
-
-    def combine(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in combined.items()))
-
-    totals.merge(materialize(stamped), combine)
+    aggregates = [value.alias(name) for name, value in combined.items()]
+    totals.merge(materialize(stamped), lambda rows: rows.groupBy(totals.key).agg(*aggregates))

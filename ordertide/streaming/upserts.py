@@ -5,7 +5,7 @@ history and no row may be dropped for lateness. Each merge takes a maximum or a
 order of arrival, the cut into batches and the repetition of a batch make no difference.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,24 +41,25 @@ def keep_orders_current(job: StreamJob, changes: DataFrame) -> DataFrame:
     curated = KeyedTable(job.spark, f"{job.folder}/curated")
     quarantine = ParquetTable(job.spark, f"{job.folder}/quarantine", "micro_batch")
 
-    def latest(rows: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
-        versions = rows.select(*keys, *ORDER_COLUMNS[1:], "first_batch_ts")
-        current = latest_rows(versions, keys, first_batch_ts=F.min("first_batch_ts"))
-        return current.withColumns(derived_columns())
+    def versions_in(batch: DataFrame) -> DataFrame:
+        versions = valid_rows(batch).withColumnRenamed("batch_ts", "first_batch_ts")
+        return versions.withColumns(derived_columns())
 
-    def latest_in(batch: DataFrame) -> DataFrame:
-        return latest(valid_rows(batch).withColumnRenamed("batch_ts", "first_batch_ts"))
+    def latest(rows: DataFrame) -> DataFrame:
+        versions = rows.select(*ORDER_COLUMNS, "first_batch_ts")
+        current = latest_rows(versions, first_batch_ts=F.min("first_batch_ts"))
+        return current.withColumns(derived_columns())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rejected = rejected_rows(batch).withColumn("micro_batch", F.lit(batch_id))
         concurrently(
             job.spark,
             lambda: quarantine.replace_partitions(rejected),
-            lambda: curated.merge(latest_in(batch), latest),
+            lambda: curated.merge(versions_in(batch), latest),
         )
 
     job.for_each_batch(changes, apply)
-    return stored_or_empty(curated, changes, latest_in)
+    return stored_or_empty(curated, changes, versions_in)
 
 
 def track_milestones(job: StreamJob, changes: DataFrame) -> DataFrame:
@@ -98,11 +99,11 @@ def replicate(job: StreamJob, snapshot: DataFrame, log: DataFrame) -> DataFrame:
     # The position comes first, so it decides which row is the greatest; the snapshot's is null.
     state = ("last_log_pos", "is_deleted", *ORDER_COLUMNS[1:])
 
-    def deciding(rows: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
-        last = rows.groupBy(*keys).agg(F.max(F.struct(*state)).alias("last"))
-        return last.select(*keys, "last.*")
+    def deciding(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy("order_id").agg(F.max(F.struct(*state)).alias("last"))
+        return last.select("order_id", "last.*")
 
-    if not replica.is_complete():
+    if not replica.exists():
         untouched = {"last_log_pos": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
         replica.replace(snapshot.withColumns(untouched).select("order_id", *state))
     events = log.select(
@@ -111,7 +112,7 @@ def replicate(job: StreamJob, snapshot: DataFrame, log: DataFrame) -> DataFrame:
         (F.col("op_code") == DELETE_OP).alias("is_deleted"),
         "new_row.*",
     )
-    job.for_each_batch(events, lambda batch, _: replica.merge(deciding(batch), deciding))
+    job.for_each_batch(events, lambda batch, _: replica.merge(batch, deciding))
     return replica.read().where(~F.col("is_deleted")).select(*ORDER_COLUMNS, "last_log_pos")
 
 
@@ -120,8 +121,9 @@ def _changed_milestones(sightings: DataFrame, stored: DataFrame | None = None) -
     columns = list(_MILESTONES.values())
     rows = sightings.groupBy("order_id").agg(*(F.min(name).alias(name) for name in columns))
     if stored is not None:
+        earlier = stored.select("order_id", F.struct(*columns).alias("before"))
         rows = (
-            rows.join(stored.select("order_id", F.struct(*columns).alias("before")), "order_id", "left")
+            rows.join(earlier, "order_id", "left")
             .withColumns({name: F.least(name, f"before.{name}") for name in columns})
             .where(~F.col("before").eqNullSafe(F.struct(*columns)))
             .drop("before")
