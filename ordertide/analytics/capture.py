@@ -38,7 +38,7 @@ def batch_statistics(changes: DataFrame) -> DataFrame:
 
 
 def late_versions(changes: DataFrame, lookback: timedelta) -> DataFrame:
-    """The versions that first arrived at or behind the watermark, and whether ``lookback`` helps."""
+    """The versions that first came at or behind the watermark, and whether ``lookback`` helps."""
     lag = F.col("watermark") - F.col("updated_at")
     return (
         _arrivals(changes)

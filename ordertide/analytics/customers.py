@@ -26,15 +26,14 @@ def segments_by_order_count(orders: DataFrame) -> DataFrame:
     Orders without a customer form one customer, who enters the means but is not counted.
     """
     reached = [F.when(F.col("orders") >= first, label) for label, first in SEGMENTS.items()]
+    precise_total = F.sum("total_amount").cast("decimal(38,18)")
     customers = (
         orders.where(is_sale())
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("orders"),
             F.sum("total_amount").alias("lifetime_value"),
-            F.try_divide(F.sum("total_amount").cast("decimal(38,18)"), F.count("total_amount")).alias(
-                "order_value"
-            ),
+            F.try_divide(precise_total, F.count("total_amount")).alias("order_value"),
         )
     )
     # Dropping the last digits removes the error of repeating decimals, which could tip a tie.

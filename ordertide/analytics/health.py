@@ -42,7 +42,7 @@ def rejections_per_batch(changes: DataFrame) -> DataFrame:
 
 
 def batch_alerts(changes: DataFrame, history: int = 14, factor: float = 2.0) -> DataFrame:
-    """Judge each batch against the median of the ``history`` batches before it.
+    """Compare each batch with the median of the ``history`` batches before it.
 
     It raises ``volume_alert`` if it is more than ``factor`` times larger or smaller than usual, and
     ``rejection_alert`` if its rejection rate is that much higher. Medians keep one bad batch from

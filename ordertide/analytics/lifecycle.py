@@ -6,13 +6,7 @@ Results depend only on the versions in the feed, not on when or how often they w
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.orders import (
-    CLOSED_STATUSES,
-    NEXT_STATUSES,
-    OPEN_STATUSES,
-    STATUSES,
-    amount,
-)
+from ordertide.functions.orders import NEXT_STATUSES, OPEN_STATUSES, amount
 from ordertide.functions.times import SECONDS_PER_HOUR, day_of, seconds_between
 from ordertide.operators.ranking import exact_medians
 from ordertide.operators.series import fill_missing_days
@@ -27,6 +21,7 @@ def status_spells(changes: DataFrame) -> DataFrame:
 
     def spells(versions: DataFrame, add_neighbours: AddNeighbours) -> DataFrame:
         starts = _spell_starts(versions, add_neighbours)
+        version_count = F.col("versions_left") - F.zeroifnull("following.versions_left")
         return add_neighbours(starts, "updated_at", "versions_left").select(
             "order_id",
             (F.col("rows_before") + 1).cast("int").alias("spell_no"),
@@ -34,7 +29,7 @@ def status_spells(changes: DataFrame) -> DataFrame:
             F.col("updated_at").alias("valid_from"),
             F.col("following.updated_at").alias("valid_to"),
             F.isnull("following").alias("is_current"),
-            (F.col("versions_left") - F.zeroifnull("following.versions_left")).alias("version_count"),
+            version_count.alias("version_count"),
         )
 
     return over_versions(changes, spells)
@@ -110,7 +105,7 @@ def overdue_orders(changes: DataFrame, patience: int = 3) -> DataFrame:
     Stays are measured up to the feed's latest status change. Those still going on don't enter the
     median, and a status that no order has left yet has no overdue orders.
     """
-    spells = materialize(status_spells(changes).select("order_id", "status", "valid_from", "valid_to"))
+    spells = materialize(status_spells(changes).drop("spell_no", "is_current", "version_count"))
     stays = spells.where(F.col("status").isin(*OPEN_STATUSES))
     now = spells.agg(F.max("valid_from")).scalar()
     length, median = F.col("length"), F.col("median")
@@ -170,7 +165,7 @@ def open_backlog(changes: DataFrame) -> DataFrame:
 
     def bookings(versions: DataFrame, add_neighbours: AddNeighbours) -> DataFrame:
         placed = add_neighbours(versions.withColumn("amount", amount()), "status", "amount")
-        return placed.select(day_of("updated_at").alias("backlog_date"), "status", "amount", "previous")
+        return placed.select("updated_at", "status", "amount", "previous")
 
     def net(status: str, entering: Column | int, leaving: Column | int) -> Column:
         booked_in = F.when(F.col("status") == status, entering).otherwise(0)
@@ -179,7 +174,7 @@ def open_backlog(changes: DataFrame) -> DataFrame:
     amounts = F.col("amount"), F.col("previous.amount")
     daily = (
         over_versions(changes, bookings)
-        .groupBy("backlog_date")
+        .groupBy(day_of("updated_at").alias("backlog_date"))
         .agg(
             *(net(status, 1, 1).alias(f"{status}_orders") for status in OPEN_STATUSES),
             *(net(status, *amounts).alias(f"{status}_amount") for status in OPEN_STATUSES),
@@ -203,7 +198,8 @@ def _spell_starts(versions: DataFrame, add_neighbours: AddNeighbours) -> DataFra
     return (
         add_neighbours(versions, "status")
         .where(~F.col("status").eqNullSafe(F.col("previous.status")))
-        .select("order_id", "updated_at", "status", (F.col("rows_after") + 1).alias("versions_left"))
+        .withColumn("versions_left", F.col("rows_after") + 1)
+        .select("order_id", "updated_at", "status", "versions_left")
     )
 
 

@@ -47,8 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, args: Arguments) -> int:
     """Extract changes, curate them, refresh and check the marts, and audit the run."""
     start = reload_everything if args.full else run
-    options = RunOptions(_extract_options(args), args.refresh)
-    report = start(Lakehouse(spark, args.lake), _source(spark, args), _run_id(args), args.at, options)
+    lake, options = Lakehouse(spark, args.lake), RunOptions(_extract_options(args), args.refresh)
+    report = start(lake, _source(spark, args), _run_id(args), args.at, options)
     _print(report)
     return CHECKS_FAILED if report.test_status == checks.FAILED else 0
 
@@ -132,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--snapshot", help="Parquet export of the order table")
     origin.add_argument("--jdbc-url", help="the operational database")
     source.add_argument("--jdbc-table", default="orders")
-    source.add_argument("--jdbc-options", type=Path, help="JSON file with user, password, driver")
+    source.add_argument("--jdbc-options", type=Path, help="JSON file with user and password")
     source.add_argument("--connections", type=int, default=8, help="parallel JDBC connections")
 
     capture.add_argument("--full", action="store_true", help="take all orders, not just changes")

@@ -10,6 +10,8 @@ rewrites of the line close both gaps in a single parse:
   line can supply that object, so finding it in second place proves that the line was one value.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def field_value(fields: Column, name: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a tagged value: string, number, boolean, object, array or null."""
-    types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair))
+    types = F.create_map(*map(F.lit, chain(*_TYPE_BY_FIRST_CHARACTER.items())))
     known = F.try_element_at(types, F.substring(value, 1, 1))
     return F.when(value.isNull(), "null").otherwise(F.coalesce(known, F.lit("number")))
 

@@ -1,8 +1,13 @@
-"""Forecasting daily revenue per category."""
+"""Forecasting daily revenue per category.
+
+A forecast is the category's level times a weekday factor times a linear trend. Weekdays and trend
+are pooled over the categories, because a single category's days are too noisy. The orders are
+aggregated once; every window here runs over one row per category and day.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordertide.functions.orders import amount, is_sale, product_category
@@ -17,46 +22,64 @@ def category_forecast(
 ) -> DataFrame:
     """Forecast ``days`` days from ``start`` for each category with earlier sales in valid orders.
 
-    The forecast is the category's level times a weekday factor times a linear trend, learned from
-    the whole weeks before ``start`` alone. Weekdays and trend are pooled over the categories,
-    because a single category's days are too noisy. ``actual_revenue`` is only set beside it.
-
-    The orders are aggregated once; all else works on one row per category and day.
+    Only the ``history_weeks`` before ``start`` are learned from; ``actual_revenue`` is merely set
+    beside the forecast.
     """
-    last_day = start + timedelta(days - 1)
+    day = F.datediff("order_date", F.lit(start))
+    history = F.when(day.between(-7 * history_weeks, -1), F.col("actual_revenue").cast("double"))
+    series = (
+        _daily_revenue(orders, through=start + timedelta(days - 1))
+        .where(day >= -7 * history_weeks)
+        .withColumns({"day": day, "history": history})
+    )
+    forecast = F.greatest(F.col("level") * F.col("season") * F.col("trend"), F.lit(0.0))
+    return (
+        _with_trend(_with_season(_with_level(series)))
+        .withColumn("forecast_revenue", forecast)
+        .where(F.col("day") >= 0)
+        .select("product_category", "order_date", "actual_revenue", "forecast_revenue")
+    )
+
+
+def _daily_revenue(orders: DataFrame, through: date) -> DataFrame:
+    cell = {"product_category": product_category(), "order_date": day_of("created_at")}
     daily = (
-        orders.where(is_sale() & (day_of("created_at") <= last_day))
-        .groupBy(product_category().alias("product_category"), day_of("created_at").alias("order_date"))
+        orders.withColumns(cell)
+        .where(is_sale() & (F.col("order_date") <= through))
+        .groupBy(*cell)
         .agg(F.sum(amount()).alias("actual_revenue"))
     )
+    return fill_missing_days(daily, "order_date", "product_category", through=F.lit(through))
+
+
+def _with_level(series: DataFrame) -> DataFrame:
+    """Each category's mean daily revenue, and the day on which that mean is centred."""
     category = Window.partitionBy("product_category")
+    means = {"level": F.avg("history"), "centre": F.avg(_in_history(F.col("day")))}
+    fitted = series.withColumns({name: mean.over(category) for name, mean in means.items()})
+    return fitted.where(F.isnotnull("level"))
+
+
+def _with_season(series: DataFrame) -> DataFrame:
     weekday = Window.partitionBy(F.weekday("order_date"))
+    season = _ratio_of_sums(F.col("history"), _in_history(F.col("level")), weekday)
+    return series.withColumn("season", F.coalesce(season, F.lit(1.0)))
+
+
+def _with_trend(series: DataFrame) -> DataFrame:
+    """Fit history = expected * (1 + slope * distance), with a variance that grows as expected."""
     everything = Window.partitionBy()
+    distance = F.col("day") - F.col("centre")
+    expected = _in_history(F.col("level") * F.col("season"))
+    excess = F.col("history") - expected
+    slope = _ratio_of_sums(excess * distance, expected * distance * distance, everything)
+    has_trend = F.min("day").over(everything) <= -_MIN_DAYS_FOR_TREND
+    return series.withColumn("trend", 1 + F.zeroifnull(F.when(has_trend, slope)) * distance)
 
-    offset = F.datediff("order_date", F.lit(start))
-    history = F.when(offset.between(-7 * history_weeks, -1), F.col("actual_revenue").cast("double"))
-    level, centred = F.col("level"), F.col("centred_day")
-    expected = F.when(history.isNotNull(), level)
 
-    def ratio(numerator: Column, denominator: Column, default: float) -> Column:
-        return F.coalesce(F.try_divide(numerator, denominator), F.lit(default))
+def _in_history(value: Column) -> Column:
+    return F.when(F.isnotnull("history"), value)
 
-    # Least squares for history = expected * season * (1 + slope * centred), weighted for counts.
-    seasonal = expected * F.col("season")
-    slope = ratio(
-        F.sum((history - seasonal) * centred).over(everything),
-        F.sum(seasonal * centred * centred).over(everything),
-        0.0,
-    )
-    has_trend = F.min(offset).over(everything) <= -_MIN_DAYS_FOR_TREND
-    trend = 1 + F.when(has_trend, slope).otherwise(0.0) * centred
-    return (
-        fill_missing_days(daily, "order_date", "product_category", through=F.lit(last_day))
-        .withColumn("level", F.avg(history).over(category))
-        .withColumn("centred_day", offset - F.avg(F.when(history.isNotNull(), offset)).over(category))
-        .where(level.isNotNull())
-        .withColumn("season", ratio(F.sum(history).over(weekday), F.sum(expected).over(weekday), 1.0))
-        .withColumn("forecast_revenue", F.greatest(level * F.col("season") * trend, F.lit(0.0)))
-        .where(offset >= 0)
-        .select("product_category", "order_date", "actual_revenue", "forecast_revenue")
-    )
+
+def _ratio_of_sums(numerator: Column, denominator: Column, window: WindowSpec) -> Column:
+    return F.try_divide(F.sum(numerator).over(window), F.sum(denominator).over(window))

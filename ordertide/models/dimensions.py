@@ -31,10 +31,11 @@ def product_dimension(staged: DataFrame) -> DataFrame:
         "first_order_date": F.min("order_date"),
         "last_order_date": F.max("order_date"),
     }
+    is_product = F.isnotnull("product_id")
     return staged.groupBy("product_id").agg(
         F.concat(F.lit("Product "), F.col("product_id").cast("string")).alias("product_name"),
         product_category().alias("product_category"),
-        *(F.when(F.isnotnull("product_id"), value).alias(name) for name, value in statistics.items()),
+        *(F.when(is_product, value).alias(name) for name, value in statistics.items()),
     )
 
 
@@ -60,7 +61,9 @@ def date_dimension(staged: DataFrame, start: date = CALENDAR_START) -> DataFrame
                 "day_of_week_number": F.dayofweek(day),
                 "day_of_week_name": F.dayname(day),
                 "is_weekend": is_weekend(day),
-                **{f"first_day_of_{unit}": F.trunc(day, unit) for unit in ("month", "quarter", "year")},
+                "first_day_of_month": F.trunc(day, "month"),
+                "first_day_of_quarter": F.trunc(day, "quarter"),
+                "first_day_of_year": F.trunc(day, "year"),
             }
         )
     )

@@ -24,7 +24,7 @@ Models = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class RowCheck:
-    """A rule that a row breaks if the SQL condition ``fails`` holds. A model's share one scan."""
+    """A rule that a row breaks if the SQL condition ``fails`` holds."""
 
     column: str
     name: str
@@ -97,9 +97,10 @@ def row_failures(rows: DataFrame, checks: Sequence[RowCheck], *context: str) ->
     findings = ", ".join(
         f"{_literals(check.column)}, string({check.column}), {check.fails}" for check in checks
     )
+    one_row_per_check = f"stack({len(checks)}, {findings}) AS (column_name, bad_value, fails)"
     return (
         rows.where(" OR ".join(f"({check.fails})" for check in checks))
-        .selectExpr(f"stack({len(checks)}, {findings}) AS (column_name, bad_value, fails)", *context)
+        .selectExpr(one_row_per_check, *context)
         .where("fails")
         .drop("fails")
     )
@@ -108,7 +109,8 @@ def row_failures(rows: DataFrame, checks: Sequence[RowCheck], *context: str) ->
 def run_checks(models: Models, suite: Mapping[str, Sequence[Check]]) -> DataFrame:
     """Count the failures of every check in ``suite``, which maps model names to their checks.
 
-    The result is a single query, so no failing check keeps another from running.
+    The result is a single query, so no failing check keeps another from running. All row checks of
+    a model share one scan.
     """
     results = []
     for model, checks in suite.items():

@@ -51,7 +51,8 @@ def approximate_percentiles(
     """One row per key and ``percentile``, with the key's exact ``size`` and the estimated value."""
     shares = [percentile / 100 for percentile in percentiles]
     groups = rows.groupBy(key).agg(
-        F.count(value).alias("size"), F.percentile_approx(value, shares, _RANK_ACCURACY).alias(value)
+        F.count(value).alias("size"),
+        F.percentile_approx(value, shares, _RANK_ACCURACY).alias(value),
     )
     estimates = F.explode(F.map_from_arrays(F.lit(list(percentiles)), value))
     exploded = groups.select(key, "size", estimates.alias("percentile", value))

@@ -80,7 +80,8 @@ FROM numbered GROUP BY batch_ts
 POLLING_BLIND_SPOTS = """
 WITH events AS (
     SELECT *, log_pos = max(log_pos) OVER (PARTITION BY order_id, commit_date) AS is_last
-    FROM (SELECT DISTINCT log_pos, order_id, commit_ts::DATE AS commit_date, op_code FROM order_log))
+    FROM (SELECT DISTINCT log_pos, order_id, commit_ts::DATE AS commit_date, op_code
+          FROM order_log))
 SELECT commit_date, count(*) FILTER (op_code <> 'd') AS write_events,
     count(*) FILTER (op_code = 'd') AS delete_events,
     count(*) FILTER (op_code <> 'd' AND is_last) AS writes_seen,
@@ -151,6 +152,7 @@ WITH {sql.JSON_OBJECTS}, named AS (
         list_position(string_split('{sql.ORDER}', ', '), field_name) AS place
     FROM named)
 SELECT batch_ts, field_name, json_type, count(*) AS line_count,
-    (place <= 5 AND json_type = 'number' OR place > 5 AND json_type = 'string') IS TRUE AS is_expected
+    (place <= 5 AND json_type = 'number' OR place > 5 AND json_type = 'string') IS TRUE
+        AS is_expected
 FROM typed GROUP BY batch_ts, field_name, json_type, place
 """

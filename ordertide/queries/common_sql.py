@@ -41,7 +41,9 @@ def greatest_first(columns: str) -> str:
 
 def rounded(numerator: str, denominator: str, places: int = 2) -> str:
     """A quotient rounded half away from zero, in integers because DuckDB divides in doubles."""
-    top, bottom = (f"(({side})::DECIMAL(28, 8) * 100000000)::HUGEINT" for side in (numerator, denominator))
+    top, bottom = (
+        f"(({side})::DECIMAL(28, 8) * 100000000)::HUGEINT" for side in (numerator, denominator)
+    )
     units = f"(abs({top}) * {2 * 10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     return f"((sign({top}) * sign({bottom}) * ({units}))::DOUBLE / {10**places})"
 
@@ -72,7 +74,8 @@ VERSIONS = f"""{VALID_CHANGES}, versions AS (
 
 DELIVERED = f"""{VALID_CHANGES}, delivered AS (
     SELECT * FROM valid
-    QUALIFY rank() OVER (PARTITION BY batch_ts, order_id ORDER BY updated_at DESC NULLS LAST) = 1)"""
+    QUALIFY rank() OVER (PARTITION BY batch_ts, order_id ORDER BY updated_at DESC NULLS LAST) = 1
+)"""
 
 STAGED = f"""staged AS (
     SELECT * REPLACE ({TIDY_STATUS} AS status, upper(trim(record_type, ' ')) AS record_type)
@@ -102,6 +105,7 @@ def _time(name: str) -> str:
 
 
 _NAMES = ORDER.split(", ")
+_IDS = ", ".join(_typed(name, f"'VARCHAR', {_INTEGER_TYPES}", "VARCHAR") for name in _NAMES[:3])
 
 JSON_OBJECTS = """docs AS (
     SELECT *, CASE WHEN json_valid(line_text) AND regexp_matches(line_text, '^\\s*[{]')
@@ -109,7 +113,7 @@ JSON_OBJECTS = """docs AS (
     FROM raw_lines WHERE trim(line_text, ' ') <> '')"""
 
 PARSED_LINES = f"""{JSON_OBJECTS}, typed AS (
-    SELECT *, {", ".join(_typed(name, f"'VARCHAR', {_INTEGER_TYPES}", "VARCHAR") for name in _NAMES[:3])},
+    SELECT *, {_IDS},
         {_typed("quantity", _INTEGER_TYPES, "INTEGER")},
         {_typed("unit_price", f"'DOUBLE', {_INTEGER_TYPES}", "DOUBLE")},
         {_typed("status", "'VARCHAR'", "VARCHAR")}, {_time("created_at")}, {_time("updated_at")}

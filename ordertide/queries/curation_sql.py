@@ -82,7 +82,8 @@ _JUDGED = f"judged AS (SELECT *, {sql.REJECTION_REASON} AS rejection_reason FROM
 
 QUARANTINE_ROWS = f"""
 WITH {_JUDGED}, shown AS (
-    SELECT * REPLACE (if(rejection_reason = 'invalid_status', {sql.NORMAL_STATUS}, status) AS status)
+    SELECT * REPLACE (
+        if(rejection_reason = 'invalid_status', {sql.NORMAL_STATUS}, status) AS status)
     FROM judged WHERE rejection_reason IS NOT NULL)
 SELECT {sql.ORDER_OUT}, rejection_reason, 'run_' || {sql.BATCH_STAMP} AS run_id,
     updated_at::DATE AS order_date
@@ -104,7 +105,8 @@ WITH {sql.VALID_CHANGES}, rejected AS (
     FROM order_changes WHERE order_id IS NOT NULL AND NOT {sql.IS_VALID} GROUP BY order_id
 ), followed AS (
     SELECT *, (SELECT min(batch_ts) FROM valid
-               WHERE valid.order_id = r.order_id AND batch_ts > last_rejected_batch) AS recovered_batch
+               WHERE valid.order_id = r.order_id AND batch_ts > last_rejected_batch)
+        AS recovered_batch
     FROM rejected r)
 SELECT *, CASE WHEN recovered_batch IS NOT NULL THEN 'recovered'
     WHEN order_id IN (SELECT order_id FROM valid) THEN 'still_rejected'

@@ -24,11 +24,10 @@ FORECAST_START = date(2025, 4, 1)
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers per day and over the trailing 30 days, from one stored sketch per day."""
-    orders_placed = change_feed(spark, data_dir).select(
-        day_of("created_at").alias("order_date"), "customer_id"
-    )
+    changes = change_feed(spark, data_dir)
+    visits = changes.select(day_of("created_at").alias("order_date"), "customer_id").dropna()
     daily = ParquetTable(spark, new_work_folder(spark, "customer_sketches"))
-    daily.append(sketches.daily_distinct_sketches(orders_placed.dropna(), "order_date", "customer_id"))
+    daily.append(sketches.daily_distinct_sketches(visits, "order_date", "customer_id"))
     counts = sketches.trailing_distinct_counts(daily.read(), "order_date", days=30)
     return counts.toDF("order_date", "customers_1d", "customers_30d")
 
@@ -40,7 +39,9 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
         orders.product_category().alias("product_category"),
         orders.amount().cast("double").alias("order_value"),
     )
-    estimates = sketches.approximate_percentiles(values, "product_category", "order_value", (50, 90, 99))
+    estimates = sketches.approximate_percentiles(
+        values, "product_category", "order_value", percentiles=(50, 90, 99)
+    )
     return estimates.withColumnRenamed("size", "order_count")
 
 

@@ -24,7 +24,8 @@ FROM spells s LEFT JOIN spells n ON n.order_id = s.order_id AND n.spell_no = s.s
 STATUS_TRANSITION_VIOLATIONS = f"""
 WITH {_STEPS}
 SELECT order_id, updated_at, status, prev_status, prev_updated_at,
-    if(prev_status || ' ' || status IN ('pending shipped', 'pending delivered', 'processing delivered'),
+    if(prev_status || ' ' || status
+            IN ('pending shipped', 'pending delivered', 'processing delivered'),
         'skipped_step', 'illegal') AS violation
 FROM steps
 WHERE status <> prev_status AND prev_status || ' ' || status NOT IN ('pending processing',
@@ -65,8 +66,8 @@ ORDER_AMENDMENTS = f"WITH {_STEPS}\n" + "\nUNION ALL\n".join(
 
 DAILY_OPEN_BACKLOG = f"""
 WITH {_STEPS}, days AS (
-    SELECT unnest(generate_series(min(updated_at)::DATE, max(updated_at)::DATE, INTERVAL 1 DAY))::DATE
-        AS backlog_date
+    SELECT unnest(generate_series(min(updated_at)::DATE, max(updated_at)::DATE,
+        INTERVAL 1 DAY))::DATE AS backlog_date
     FROM versions
 ), grid AS (SELECT backlog_date, unnest(['pending', 'processing', 'shipped']) AS status FROM days)
 SELECT backlog_date, grid.status, count(order_id) AS open_orders,
@@ -89,7 +90,8 @@ JOIN steps ON updated_at <= as_of AND as_of < next_updated_at
 REVENUE_RESTATEMENTS = f"""
 WITH {sql.VALID_CHANGES}, seen AS (
     SELECT b.as_of, created_at::DATE AS order_date, {sql.AMOUNT} AS amount, status,
-        row_number() OVER (PARTITION BY b.as_of, order_id ORDER BY {sql.NEWEST_CHANGE}) = 1 AS stands
+        row_number() OVER (PARTITION BY b.as_of, order_id ORDER BY {sql.NEWEST_CHANGE}) = 1
+            AS stands
     FROM (SELECT DISTINCT batch_ts AS as_of FROM valid) b JOIN valid ON batch_ts <= b.as_of
 ), revenues AS (
     SELECT as_of, order_date,

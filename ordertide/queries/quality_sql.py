@@ -28,7 +28,10 @@ _CHECKS = [
         for model, columns in _REQUIRED.items()
         for column in columns.split()
     ),
-    *((model, key, "unique", f"GROUP BY {key} HAVING count({key}) > 1") for model, key in _KEYS.items()),
+    *(
+        (model, key, "unique", f"GROUP BY {key} HAVING count({key}) > 1")
+        for model, key in _KEYS.items()
+    ),
     *(
         (model, column, "accepted_values", f"WHERE {column} NOT IN {values}")
         for model in ("stg_orders", "fact_orders")
@@ -164,7 +167,8 @@ FROM current_orders GROUP BY {sql.BUSINESS_KEY} HAVING count(*) > 1
 """
 
 DUPLICATE_ORDER_CLUSTERS = f"""
-WITH RECURSIVE {sql.VALID_CHANGES}, keyed AS (SELECT DISTINCT order_id, {sql.BUSINESS_KEY} FROM valid),
+WITH RECURSIVE {sql.VALID_CHANGES},
+keyed AS (SELECT DISTINCT order_id, {sql.BUSINESS_KEY} FROM valid),
 links AS (
     SELECT DISTINCT a.order_id AS origin, b.order_id AS target
     FROM keyed a JOIN keyed b USING ({sql.BUSINESS_KEY}) WHERE a.order_id <> b.order_id

@@ -41,7 +41,8 @@ WITH extracted AS (
     FROM source_orders
 ), calls AS (
     SELECT run_no, count(updated_at) AS rows_extracted, count(*) FILTER (is_valid) AS curated_rows,
-        coalesce(max(max(updated_at)) OVER (ORDER BY run_no), TIMESTAMP '2020-01-01') AS new_watermark
+        coalesce(max(max(updated_at)) OVER (ORDER BY run_no), TIMESTAMP '2020-01-01')
+            AS new_watermark
     FROM (VALUES (1), (2), (3)) AS numbers(run_no) LEFT JOIN extracted USING (run_no)
     GROUP BY run_no)
 SELECT run_no, if(run_no = 1, 'full', 'incremental') AS load_mode,

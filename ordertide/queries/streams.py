@@ -20,7 +20,7 @@ RESTART_TIME = datetime(2025, 3, 1)
 
 
 def stream_route_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines and accepted amount per file and outcome, after routing a stream of JSON-lines files."""
+    """Lines and accepted amount per file and outcome, after routing streamed JSON-lines files."""
     inbox = LineInbox(spark, new_work_folder(spark, "inbox"))
     inbox.deliver(read_input(spark, data_dir, "raw_lines"))
     accepted, quarantine = routing.route_lines(_new_job(spark), inbox.stream(MICRO_BATCHES))

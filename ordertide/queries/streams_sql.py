@@ -4,8 +4,8 @@ from ordertide.queries import common_sql as sql
 
 STREAM_ROUTE_FILES = f"""
 WITH {sql.PARSED_LINES}, routed AS (
-    SELECT *, if(corrupt_line IS NULL, coalesce({sql.REJECTION_REASON}, 'accepted'), 'malformed_json')
-        AS outcome
+    SELECT *, if(corrupt_line IS NULL, coalesce({sql.REJECTION_REASON}, 'accepted'),
+        'malformed_json') AS outcome
     FROM parsed)
 SELECT batch_ts, outcome, count(*) AS line_count,
     sum(quantity * unit_price) FILTER (outcome = 'accepted') AS accepted_amount
@@ -52,7 +52,8 @@ FROM hours
 
 STREAM_LOG_APPLY = f"""
 WITH deciding AS (
-    SELECT * FROM order_log QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY log_pos DESC) = 1
+    SELECT * FROM order_log
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY log_pos DESC) = 1
 ), replica AS (
     SELECT order_id, new_row.*, log_pos AS last_log_pos FROM deciding WHERE op_code <> 'd'
     UNION ALL BY NAME

@@ -33,7 +33,8 @@ _AS_DOUBLES = "REPLACE (unit_price::DOUBLE AS unit_price, total_amount::DOUBLE A
 _ENRICHED = f"""{sql.STAGED}, enriched AS (
     SELECT * REPLACE ({sql.AMOUNT} AS total_amount), {sql.FULFILLMENT_DAYS} AS fulfillment_days,
         strftime(order_date, '%a') AS day_of_week,
-        date_trunc('month', order_date)::DATE AS order_month, year(order_date)::INTEGER AS order_year
+        date_trunc('month', order_date)::DATE AS order_month,
+        year(order_date)::INTEGER AS order_year
     FROM staged)"""
 
 _FLAGGED = f"""{_ENRICHED}, flagged AS (
@@ -62,11 +63,13 @@ FROM flagged {sql.ONE_PER_ORDER}
 FACT_INCREMENTAL_MERGE = f"""
 WITH {sql.STAGED}, first_build AS (
     SELECT *, 1 AS build_no
-    FROM (SELECT *, {sql.IS_DUPLICATE} AS is_duplicate FROM staged WHERE extracted_at <= {_FIRST_BUILD})
+    FROM (SELECT *, {sql.IS_DUPLICATE} AS is_duplicate
+          FROM staged WHERE extracted_at <= {_FIRST_BUILD})
     WHERE extracted_at > TIMESTAMP '2000-01-01' {sql.ONE_PER_ORDER}
 ), second_build AS (
     SELECT *, 2 AS build_no FROM (SELECT *, {sql.IS_DUPLICATE} AS is_duplicate FROM staged)
-    WHERE extracted_at > (SELECT coalesce(max(extracted_at), TIMESTAMP '2000-01-01') FROM first_build)
+    WHERE extracted_at > (SELECT coalesce(max(extracted_at), TIMESTAMP '2000-01-01')
+                          FROM first_build)
     {sql.ONE_PER_ORDER})
 SELECT {sql.ORDER_OUT}, {sql.AMOUNT}::DOUBLE AS total_amount, record_type, run_id, extracted_at,
     extracted_at AS first_seen_at, is_duplicate, build_no
@@ -82,11 +85,13 @@ FROM staged {sql.ONE_PER_ORDER}
 """
 
 FACT_SCHEMA_SYNC = f"""
-WITH {sql.STAGED}, sided AS (SELECT *, extracted_at > {_FIRST_BUILD} AS is_new FROM staged), kept AS (
+WITH {sql.STAGED}, sided AS (
+    SELECT *, extracted_at > {_FIRST_BUILD} AS is_new FROM staged
+), kept AS (
     SELECT * FROM sided
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY is_new DESC, {sql.NEWEST_LOADED}) = 1)
-SELECT order_id, quantity::BIGINT AS quantity, status, updated_at, if(is_new, run_id, NULL) AS run_id,
-    if(is_new, {sql.AMOUNT}::DOUBLE, NULL) AS total_amount
+SELECT order_id, quantity::BIGINT AS quantity, status, updated_at,
+    if(is_new, run_id, NULL) AS run_id, if(is_new, {sql.AMOUNT}::DOUBLE, NULL) AS total_amount
 FROM kept
 """
 
@@ -109,7 +114,8 @@ WITH days AS (
 SELECT d AS date_id, d AS full_date, strftime(d, '%Y')::INTEGER AS year,
     ((month(d) + 2) // 3)::INTEGER AS quarter, strftime(d, '%m')::INTEGER AS month_number,
     strftime(d, '%b') AS month_name, strftime(d, '%V')::INTEGER AS week_of_year,
-    strftime(d, '%d')::INTEGER AS day_of_month, strftime(d, '%w')::INTEGER + 1 AS day_of_week_number,
+    strftime(d, '%d')::INTEGER AS day_of_month,
+    strftime(d, '%w')::INTEGER + 1 AS day_of_week_number,
     strftime(d, '%a') AS day_of_week_name, isodow(d) >= 6 AS is_weekend,
     make_date(year(d), month(d), 1) AS first_day_of_month,
     make_date(year(d), 3 * quarter(d) - 2, 1) AS first_day_of_quarter,

@@ -33,15 +33,6 @@ ORDER = schema_of(
 )
 ORDER_COLUMNS = tuple(ORDER.names)
 
-# Other senders' ids need not be numbers, so they stay text until the warehouse load.
-RAW_ORDER = schema_of(
-    ORDER,
-    order_id=StringType(),
-    customer_id=StringType(),
-    product_id=StringType(),
-    unit_price=DoubleType(),
-)
-
 ORDER_CHANGE = schema_of(ORDER, batch_ts=TimestampNTZType())
 
 RAW_LINE = schema_of(batch_ts=TimestampNTZType(), line_text=StringType())

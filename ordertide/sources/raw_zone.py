@@ -29,6 +29,7 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 # Read as instants, the times go through Spark's fast ISO-8601 parser and need no pattern.
 _TIMES = {"created_at": TimestampType(), "updated_at": TimestampType()}
 _LANDED = schema_of(ORDER, **_TIMES)
+_LOCATED = schema_of(ORDER, folder=StringType(), batch_name=StringType())
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class RawZone:
     def read(self) -> DataFrame:
         """Read all batches, with each row's ``folder`` and ``batch_name``."""
         if not holds_data(self.spark, self.path):
-            return no_rows(self.spark, schema_of(ORDER, folder=StringType(), batch_name=StringType()))
+            return no_rows(self.spark, _LOCATED)
         tail = F.substring_index("_metadata.file_path", "/", -3)
         location = {
             "folder": F.substring_index(tail, "/", 1),
