@@ -2,13 +2,34 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from ordertide.queries.catalog import QUERIES
 from ordertide.sources.inputs import INPUT_SCHEMAS
 
+# These have no single right result, or none that SQL can state; each has tests of its own.
+WITHOUT_SQL = {
+    "approx_active_customers",
+    "approx_hot_keys",
+    "approx_known_order_screen",
+    "approx_order_value_quantiles",
+    "cancellation_risk_model",
+    "category_revenue_forecast",
+    "customer_value_clusters",
+    "fulfillment_days_model",
+    "status_outcome_odds",
+    "stream_bounded_lateness",
+}
+EXPECTED_SQL = {
+    name: getattr(import_module(f"{query.__module__}_sql"), name.upper())
+    for name, query in QUERIES.items()
+    if name not in WITHOUT_SQL
+}
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
