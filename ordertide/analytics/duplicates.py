@@ -35,18 +35,18 @@ def resubmission_clusters(changes: DataFrame) -> DataFrame:
     Each order is linked only to the least order with the same key. That connects the same orders
     as linking every pair would, with one edge per row at most.
     """
-    on = ["business_key"]
     versions = (
         valid_rows(changes)
         .dropna(subset=["customer_id", "product_id"])
-        .select(F.struct(*BUSINESS_KEY).alias("business_key"), F.col("order_id").alias("node"))
+        .select(*BUSINESS_KEY, F.col("order_id").alias("node"))
     )
     shared = (
-        versions.groupBy(*on)
+        versions.groupBy(*BUSINESS_KEY)
         .agg(F.min("node").alias("other"), F.max("node").alias("last"))
         .where(F.col("other") < F.col("last"))
     )
-    edges = lookup(versions, shared, on, hot_groups(versions, on)).select("node", "other")
+    is_hot = hot_groups(versions, BUSINESS_KEY)
+    edges = lookup(versions, shared, BUSINESS_KEY, is_hot, "inner").select("node", "other")
     return connected_components(edges).select(
         F.col("node").alias("order_id"),
         F.col("component").alias("cluster_id"),

@@ -114,6 +114,12 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     _deliver(REPORTS[args.name](Lakehouse(spark, args.lake), args.today), args)
 
 
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Answer a Spark SQL query over the zones and marts, such as fact_orders and dim_date."""
+    Lakehouse(spark, args.lake).register_views()
+    _deliver(spark.sql(args.statement), args)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of input tables."""
     _deliver(QUERIES[args.name](spark, args.data), args)
@@ -170,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     option = add("report", _report, lake, result)
     option("name", choices=REPORTS)
     option("--today", type=date.fromisoformat, default=now.date())
+    option = add("sql", _sql, lake, result)
+    option("statement")
     option = add("query", _query, result)
     option("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     option("--data", required=True, help="folder of the input tables")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions import orders
-from ordertide.operators.skew import hot_groups, lookup
+from ordertide.operators.skew import hot_groups, with_match
 from ordertide.schemas import WAREHOUSE_ORDER
 
 
@@ -38,16 +38,13 @@ def flag_quality(enriched: DataFrame, population: DataFrame | None = None) -> Da
     its business key. The keys are counted and only the repeated ones joined back; a window would
     sort every row and put all copies of a key in one task.
     """
-    # Unlike a list of columns, a struct joins with nulls equal.
-    business_key = F.struct(*orders.BUSINESS_KEY).alias("business_key")
-    keys = (enriched if population is None else population).select(business_key)
-    repeated = keys.groupBy("business_key").count().where(F.col("count") > 1)
-    on = ["business_key"]
-    matched = lookup(enriched.select("*", business_key), repeated, on, hot_groups(keys, on))
+    keys = (enriched if population is None else population).select(*orders.BUSINESS_KEY)
+    repeated = keys.groupBy(*keys.columns).count().where(F.col("count") > 1).drop("count")
+    matched = with_match(enriched, repeated, "is_duplicate", hot_groups(keys, keys.columns))
 
     good_quantity = orders.holds(orders.has_valid_quantity())
     good_price = orders.holds(orders.has_valid_price())
-    duplicate = F.isnotnull("count")
+    duplicate = F.col("is_duplicate")
     reason = (
         F.when(~good_quantity, "invalid_quantity")
         .when(~good_price, "invalid_price")
@@ -57,7 +54,7 @@ def flag_quality(enriched: DataFrame, population: DataFrame | None = None) -> Da
         *enriched.columns,
         good_quantity.alias("is_valid_quantity"),
         good_price.alias("is_valid_price"),
-        duplicate.alias("is_duplicate"),
+        duplicate,
         reason.isNull().alias("is_valid_overall"),
         reason.alias("rejection_reason"),
     )

@@ -61,9 +61,9 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which have one row per key, the whole table."""
-        if len(self._partitions_of(rows)) > _FEW_PARTITIONS:
-            rows = rows.repartitionByRange(self.key)
-        self._files.replace(self._located(rows))
+        located = self._located(rows)
+        is_widespread = len(self._partitions_of(rows)) > _FEW_PARTITIONS
+        self._files.replace(located.hint("rebalance", "key_range") if is_widespread else located)
 
     def merge(self, incoming: DataFrame, rule: MergeRule | None = None) -> SchemaChange:
         """Merge rows in by key and return how that changed the table's columns.

@@ -12,47 +12,40 @@ from pyspark.sql import functions as F
 from ordertide.functions.orders import holds
 from ordertide.operators.conform import SchemaChange
 from ordertide.operators.skew import hot_groups, lookup
-from ordertide.sources.parquet import ParquetTable
+from ordertide.session import concurrently
+from ordertide.sources.parquet import ParquetTable, Partition
+
+
+def locate(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``stored`` whose key occurs in ``wanted``.
+
+    This is the only step of an upsert that looks at the whole zone, so ``stored`` should be cut
+    down to the key and the partition column. Serial ids follow the order date; the range of the
+    wanted keys thus lets the scan skip the row groups of old dates by their statistics.
+    """
+    least, greatest = wanted.agg(F.min(key), F.max(key)).first()
+    in_range = stored.where(F.col(key).between(least, greatest))
+    keys = wanted.select(key).distinct()
+    return lookup(in_range, keys, [key], hot_groups(in_range, [key]), "left_semi").distinct()
 
 
 def replace_keys(
-    table: ParquetTable,
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: str,
-    deleted: DataFrame | None = None,
+    table: ParquetTable, stored: DataFrame, outgoing: DataFrame, incoming: DataFrame, key: str
 ) -> None:
-    """Replace all ``stored`` rows of the keys in ``incoming``, in whichever partition they lie.
-
-    The keys in ``deleted`` lose their rows without replacement. All sides may hold many rows per
-    key. A scan of the key column finds the partitions that lose rows; only these and those that
-    gain rows are read in full and rewritten.
+    """Remove all ``stored`` rows of the keys in ``outgoing`` and add the rows of ``incoming``.
 
-    ``stored`` is the table as just read. The other frames are read several times, so they should
-    be materialized.
+    ``stored`` is the table as just read, and ``outgoing`` tells in which partitions the keys lie
+    (see :func:`locate`). Only these partitions and those that gain rows are read and rewritten.
+    All sides may hold many rows per key. ``outgoing`` and ``incoming`` are read more than once, so
+    they should be materialized.
     """
     _require_same_types(table, stored, incoming)
-    partition = table.partition_by
-    keys = incoming.select(key)
-    if deleted is not None:
-        keys = keys.union(deleted.select(key))
-    replaced = keys.distinct().withColumn("is_replaced", F.lit(True))
-    marked = lookup(stored, replaced, [key], hot_groups(stored, [key]))
-    stays = F.isnull("is_replaced")
-    keeps_rows = dict(
-        marked.select(partition, (~stays).alias("changes"), stays.alias("remains"))
-        .union(incoming.select(partition, F.lit(True), F.lit(True)))
-        .groupBy(partition)
-        .agg(F.bool_or("changes").alias("changes"), F.bool_or("remains").alias("remains"))
-        .where("changes")
-        .select(partition, "remains")
-        .collect()
-    )
-    kept = marked.where(table.in_partitions(keeps_rows) & stays).select(*stored.columns)
-    table.replace_partitions(
-        kept.unionByName(incoming, allowMissingColumns=True),
-        emptied=[value for value, has_rows in keeps_rows.items() if not has_rows],
+    losing, gaining = concurrently(
+        table.spark, lambda: table.partitions_of(outgoing), lambda: table.partitions_of(incoming)
     )
+    affected, keys = stored.where(table.in_partitions(losing)), outgoing.select(key).distinct()
+    survivors = lookup(affected, keys, [key], hot_groups(affected, [key]), "left_anti")
+    _rewrite(table, stored, survivors, incoming, losing, gaining)
 
 
 def replace_runs(table: ParquetTable, incoming: DataFrame, run_ids: Collection[str]) -> None:
@@ -70,10 +63,23 @@ def replace_runs(table: ParquetTable, incoming: DataFrame, run_ids: Collection[s
     if not losing:
         table.append(stored.limit(0).unionByName(incoming, allowMissingColumns=True))
         return
-    touched = losing | table.partitions_of(incoming)
-    kept = stored.where(table.in_partitions(touched) & ~holds(is_repeated))
-    rows = kept.unionByName(incoming, allowMissingColumns=True)
-    table.replace_partitions(rows, emptied=losing - table.partitions_of(rows))
+    survivors = stored.where(table.in_partitions(losing) & ~holds(is_repeated))
+    _rewrite(table, stored, survivors, incoming, losing, table.partitions_of(incoming))
+
+
+def _rewrite(
+    table: ParquetTable,
+    stored: DataFrame,
+    survivors: DataFrame,
+    incoming: DataFrame,
+    losing: set[Partition],
+    gaining: set[Partition],
+) -> None:
+    """``survivors`` are what remains of the ``losing`` partitions; the others only gain rows."""
+    if emptied := losing - gaining:
+        emptied -= table.partitions_of(survivors.where(table.in_partitions(emptied)))
+    kept = stored.where(table.in_partitions(gaining - losing)).unionByName(survivors)
+    table.replace_partitions(kept.unionByName(incoming, allowMissingColumns=True), emptied)
 
 
 def _require_same_types(table: ParquetTable, stored: DataFrame, incoming: DataFrame) -> None:

@@ -5,7 +5,9 @@ and windows move whole rows by key, so their hot groups are found first and take
 that never gathers them. Both routes are exact: the split decides the plan, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,19 +59,33 @@ def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], is_hot: Column | None
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    is_hot: Column | None,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join ``per_key``, which has one row per key and may be as large as ``rows``.
+    """Join ``per_key``, which has one row per key and may be as large as ``rows``.
 
     The groups that ``is_hot`` selects (see :func:`hot_groups`) stay where they are and receive
-    their one row each by broadcast. Only the others are shuffled.
+    their one row each by broadcast. Only the others are shuffled. ``how`` is an inner or any kind
+    of left join.
     """
-    on = list(keys)
-    if is_hot is None:
-        return rows.join(per_key, on, "left")
-    ordinary = rows.where(~is_hot).join(per_key, on, "left")
-    hot = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), on, "left")
-    return ordinary.unionByName(hot)
+    return _by_route(rows, per_key, is_hot, lambda left, right: left.join(right, list(keys), how))
+
+
+def with_match(rows: DataFrame, keys: DataFrame, name: str, is_hot: Column | None) -> DataFrame:
+    """Add ``name``: whether the row's values are among the distinct ``keys``, nulls being equal.
+
+    Hot groups are treated as in :func:`lookup`. Where the flag goes unused, nothing is joined.
+    """
+
+    def flagged(left: DataFrame, right: DataFrame) -> DataFrame:
+        known = right.toDF(*(f"known_{key}" for key in keys.columns))
+        equal = (F.col(f"known_{key}").eqNullSafe(F.col(key).outer()) for key in keys.columns)
+        return left.withColumn(name, known.where(reduce(and_, equal)).exists())
+
+    return _by_route(rows, keys, is_hot, flagged)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -79,3 +95,16 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     """
     stored = materialize(rows)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def _by_route(
+    rows: DataFrame,
+    per_key: DataFrame,
+    is_hot: Column | None,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """The broadcast holds one row per hot group, of which :func:`hot_threshold` allows few."""
+    if is_hot is None:
+        return join(rows, per_key)
+    hot = join(rows.where(is_hot), F.broadcast(per_key.where(is_hot)))
+    return join(rows.where(~is_hot), per_key).unionByName(hot)

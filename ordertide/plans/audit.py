@@ -14,8 +14,6 @@ from ordertide.plans.lakehouse import Lakehouse
 from ordertide.schemas import RUN_AUDIT
 from ordertide.session import materialize, shuffle_partitions
 
-_RECORD_FIELDS = ("run_id", "run_date", "curated_rows", "quarantine_rows", "test_status")
-
 
 def batch_outcomes(changes: DataFrame) -> DataFrame:
     """An audit entry for each batch of a change feed, with real counts.
@@ -62,7 +60,7 @@ def append_entries(lake: Lakehouse, entries: DataFrame) -> None:
     numbered = materialize(
         entries.withColumns({"audit_id": number + (last_id or 0), "run_date": day_of("created_at")})
     )
-    records = numbered.select(*_RECORD_FIELDS, F.col("run_id").alias("run"))
+    records = numbered.select(*RUN_AUDIT.names, F.col("run_id").alias("run"))
     (
         records.repartition(shuffle_partitions(lake.spark), "run_date")
         .write.mode("overwrite")

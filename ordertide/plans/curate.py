@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.orders import INSERT, batch_run_id, holds
-from ordertide.operators.curation import as_batch, batch_summary, delivered_rows, quarantine_entries
-from ordertide.operators.merge import replace_keys, replace_runs
+from ordertide.operators.curation import (
+    as_batch,
+    batch_summary,
+    delivered_rows,
+    quarantine_entries,
+    valid_rows,
+)
+from ordertide.operators.merge import locate, replace_keys, replace_runs
 from ordertide.plans.lakehouse import Lakehouse
 from ordertide.session import concurrently, materialize
 from ordertide.sources.order_lines import parse_orders, read_lines
@@ -58,29 +64,29 @@ def curate(
     repeated without doubling or retagging anything.
     """
     stored = lake.curated.read() if not rebuild and lake.curated.exists() else None
-    own_insert = F.col("run_id").isin(*run_ids) & (F.col("record_type") == INSERT)
-    known = None if stored is None else stored.where(~holds(own_insert))
-
-    def write_curated(delivered: DataFrame) -> None:
-        current = delivered.where("is_last_delivery").drop("is_last_delivery")
-        if stored is None:
-            lake.curated.replace(current)
-        else:
-            replace_keys(lake.curated, stored, current, "order_id")
-
     with scratch_tables(lake.spark) as store:
         rows = store(parsed)
-        _, delivered = concurrently(
-            lake.spark,
-            lambda: quarantine(lake, rows, run_ids),
-            lambda: store(delivered_rows(rows, known)),
+
+        def deliver() -> tuple[DataFrame | None, DataFrame]:
+            if stored is None:
+                return None, store(delivered_rows(rows))
+            outgoing = store(_superseded(stored, rows, run_ids))
+            return outgoing, store(delivered_rows(rows, outgoing.where("was_known")))
+
+        def write_curated() -> None:
+            current = delivered.where("is_last_delivery").drop("is_last_delivery")
+            if stored is None:
+                lake.curated.replace(current)
+            else:
+                replace_keys(lake.curated, stored, outgoing, current, "order_id")
+
+        (outgoing, delivered), _ = concurrently(
+            lake.spark, deliver, lambda: quarantine(lake, rows, run_ids)
         )
         if after_quarantine:
             after_quarantine()
         _, reports = concurrently(
-            lake.spark,
-            lambda: write_curated(delivered),
-            lambda: _reports(rows, delivered, run_ids),
+            lake.spark, write_curated, lambda: _reports(rows, delivered, run_ids)
         )
     return reports
 
@@ -165,6 +171,16 @@ def overwrite_dates(zone: ParquetTable, incoming: DataFrame) -> DataFrame:
     return dates.select("order_date", "rows_before", "rows_after", replaced, "orders_lost")
 
 
+def _superseded(stored: DataFrame, rows: DataFrame, run_ids: Sequence[str]) -> DataFrame:
+    """Where the zone holds the orders that ``rows`` deliver, and whether each ``was_known``.
+
+    An order was not known if only an earlier attempt at these same runs inserted it.
+    """
+    own_insert = F.col("run_id").isin(*run_ids) & (F.col("record_type") == INSERT)
+    placements = stored.select("order_id", "order_date", (~holds(own_insert)).alias("was_known"))
+    return locate(placements, valid_rows(rows), "order_id")
+
+
 def _with_run_ids(changes: DataFrame) -> tuple[DataFrame, list[str]]:
     runs = changes.select("batch_ts").distinct().select(batch_run_id()).collect()
     return changes.withColumn("run_id", batch_run_id()), [run_id for (run_id,) in runs]

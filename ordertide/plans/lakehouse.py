@@ -36,6 +36,28 @@ class Lakehouse:
         self.audit = ParquetTable(spark, f"{root}/audit/runs")
         self.audit_json = f"{root}/audit/json"
 
+    def register_views(self) -> list[str]:
+        """Make each table written so far a view of the session, for SQL, and return their names.
+
+        A view shows the files of this moment; register again after a run.
+        """
+        tables = {
+            "orders_curated": self.curated,
+            "orders_quarantine": self.quarantine,
+            "warehouse_orders": self.warehouse_orders,
+            "warehouse_rejects": self.warehouse_rejects,
+            "fact_orders": self.fact_orders,
+            "dim_product": self.dim_product,
+            "dim_date": self.dim_date,
+            "mart_data_quality": self.data_quality,
+            "order_status_history": self.status_history,
+            "run_audit": self.audit,
+        }
+        written = [name for name, table in tables.items() if table.exists()]
+        for name in written:
+            tables[name].read().createOrReplaceTempView(name)
+        return written
+
     def adopt(self, loaded: DataFrame, rejects: DataFrame) -> None:
         """Start the curated and quarantine zones from an existing warehouse's raw tables."""
         if self.curated.exists() or self.quarantine.exists():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertide.analytics.capture import LAKE_IS_BEHIND, lake_discrepancies
 from ordertide.operators.curation import as_batch, delivered_rows
-from ordertide.operators.merge import replace_keys
+from ordertide.operators.merge import locate, replace_keys
 from ordertide.plans.lakehouse import Lakehouse
 from ordertide.session import concurrently
 from ordertide.sources.operational import OrderSource
@@ -46,18 +46,21 @@ def repair(
     with scratch_tables(lake.spark) as store:
         orders = store(source.read())
         behind = lake_discrepancies(orders, stored).where(F.col("finding").isin(*LAKE_IS_BEHIND))
-        batch = as_batch(orders.join(behind, "order_id", "left_semi"), run_id, load_time)
         gone = stored.select("order_id").distinct().join(orders, "order_id", "left_anti")
         corrected, dropped = concurrently(
             lake.spark,
-            lambda: store(delivered_rows(store(batch), stored).drop("is_last_delivery")),
+            lambda: store(orders.join(behind, "order_id", "left_semi")),
             lambda: store(gone),
         )
         report = RepairReport(corrected.count(), dropped.count())
         if max_dropped is not None and report.dropped_orders > max_dropped:
             raise ValueError(f"The repair would drop {report.dropped_orders} orders")
         if report.corrected_orders or report.dropped_orders:
+            changed = corrected.select("order_id").union(dropped)
+            outgoing = store(locate(stored.select("order_id", "order_date"), changed, "order_id"))
+            delivered = delivered_rows(as_batch(corrected, run_id, load_time), outgoing)
+            incoming = store(delivered.drop("is_last_delivery"))
             lake.control.update(marts_as_of=None)
-            replace_keys(lake.curated, stored, corrected, "order_id", deleted=dropped)
+            replace_keys(lake.curated, stored, outgoing, incoming, "order_id")
     log.info("%s", report)
     return report

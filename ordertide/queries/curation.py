@@ -11,13 +11,15 @@ from ordertide.functions.times import COMPACT_FORMAT, utc_literal
 from ordertide.operators.curation import batch_summary, delivered_rows, valid_rows
 from ordertide.operators.keyed_table import KeyedTable
 from ordertide.operators.latest import latest_rows
-from ordertide.operators.merge import replace_keys
+from ordertide.operators.merge import locate, replace_keys
 from ordertide.plans import curate
 from ordertide.queries.common import LOAD_TIME, change_feed, new_lakehouse, split_by_time
 from ordertide.schemas import ORDER_COLUMNS
-from ordertide.session import materialize, new_work_folder
+from ordertide.session import new_work_folder
 from ordertide.sources.inbox import LineInbox
 from ordertide.sources.inputs import read_input
+from ordertide.sources.order_lines import parse_orders
+from ordertide.sources.scratch import scratch_tables
 
 _DERIVED = ("order_date", "hour_of_day", "total_amount", "is_weekend")
 _CURATED = (*ORDER_COLUMNS, *_DERIVED, "record_type")
@@ -26,13 +28,15 @@ _CURATED = (*ORDER_COLUMNS, *_DERIVED, "record_type")
 def curate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated zone after another sender's JSON-lines files were curated in order."""
     lake, inbox = new_lakehouse(spark), LineInbox(spark, new_work_folder(spark, "inbox"))
-    inbox.deliver(read_input(spark, data_dir, "raw_lines"))
+    lines = read_input(spark, data_dir, "raw_lines")
+    inbox.deliver(lines)
     batches = [
         curate.FileBatch(location, f"run_{batch_ts:{COMPACT_FORMAT}}", batch_ts)
         for batch_ts, location in inbox.batches().items()
     ]
     curate.curate_files(lake, batches)
-    return lake.curated.read().select(*_CURATED, "batch_ts")
+    zone = lake.curated.read() if batches else delivered_rows(parse_orders(lines.limit(0)))
+    return zone.select(*_CURATED, "batch_ts")
 
 
 def curation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +59,13 @@ def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     zone, columns = new_lakehouse(spark).curated, (*ORDER_COLUMNS, "order_date", "record_type")
     loaded = read_input(spark, data_dir, "warehouse_orders")
     zone.append(loaded.select(*columns, F.lit(False).alias("from_batch")))
-    stored = zone.read()
-    delivered = delivered_rows(_catch_up_batch(spark, data_dir), stored)
-    incoming = materialize(delivered.select(*columns, F.lit(True).alias("from_batch")))
-    replace_keys(zone, stored, incoming, "order_id")
+    stored, batch = zone.read(), _catch_up_batch(spark, data_dir)
+    with scratch_tables(spark) as store:
+        placements = stored.select("order_id", "order_date")
+        outgoing = store(locate(placements, valid_rows(batch), "order_id"))
+        delivered = delivered_rows(batch, outgoing)
+        incoming = store(delivered.select(*columns, F.lit(True).alias("from_batch")))
+        replace_keys(zone, stored, outgoing, incoming, "order_id")
     return decimals_as_doubles(zone.read())
 
 

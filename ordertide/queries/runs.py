@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.functions.times import utc_literal
+from ordertide.models.fact import fact_rows
 from ordertide.plans import audit
+from ordertide.plans.lakehouse import Lakehouse
 from ordertide.plans.run import (
     Refresh,
     RunOptions,
@@ -25,7 +27,8 @@ from ordertide.queries.common import (
     new_lakehouse,
     order_source,
 )
-from ordertide.schemas import ORDER_COLUMNS
+from ordertide.schemas import ORDER, ORDER_COLUMNS, WAREHOUSE_ORDER
+from ordertide.session import no_rows
 from ordertide.sources.control import LoadMode
 from ordertide.sources.inputs import read_input
 from ordertide.sources.operational import SnapshotSource
@@ -36,8 +39,7 @@ def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = adopted_lakehouse(spark, data_dir)
     lake.control.update(watermark=datetime(2025, 1, 15))
     run(lake, order_source(spark, data_dir), "daily_1", LOAD_TIME)
-    added = "order_date", "total_amount", "record_type", "run_id", "is_duplicate"
-    return decimals_as_doubles(lake.fact_orders.read().select(*ORDER_COLUMNS, *added))
+    return _facts(lake, "order_date", "total_amount", "record_type", "run_id", "is_duplicate")
 
 
 def daily_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +48,7 @@ def daily_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     options = RunOptions(refresh=Refresh.MERGE)
     reload_everything(lake, _day_before(source), "delta_1", LOAD_TIME - timedelta(days=1), options)
     run(lake, source, "delta_2", LOAD_TIME, options)
-    added = "total_amount", "run_id", "extracted_at", "is_duplicate"
-    return decimals_as_doubles(lake.fact_orders.read().select(*ORDER_COLUMNS, *added))
+    return _facts(lake, "total_amount", "run_id", "extracted_at", "is_duplicate")
 
 
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,7 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lakehouse(spark)
     reload_everything(lake, order_source(spark, data_dir), "full_1", LOAD_TIME)
     derived = "order_date", "hour_of_day", "is_weekend", "total_amount", "fulfillment_days"
-    load = "record_type", "run_id", "extracted_at", "is_duplicate"
-    return decimals_as_doubles(lake.fact_orders.read().select(*ORDER_COLUMNS, *derived, *load))
+    return _facts(lake, *derived, "record_type", "run_id", "extracted_at", "is_duplicate")
 
 
 def scheduled_run_entry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             run(lake, source, "retry_1", LOAD_TIME + timedelta(minutes=5 * attempt), options)
     watermark = utc_literal(lake.control.load().watermark_to_use()).alias("stored_watermark")
     curated, quarantine = (
-        table.read().select(
+        table.read_or_empty(ORDER).select(
             "order_id", F.lit(zone).alias("zone"), "quantity", "unit_price", "updated_at", watermark
         )
         for zone, table in [("curated", lake.curated), ("quarantine", lake.quarantine)]
@@ -96,6 +96,15 @@ def audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.audit.read().drop("created_at")
 
 
+def _facts(lake: Lakehouse, *added: str) -> DataFrame:
+    """The fact table's order columns and ``added`` ones; no rows if no run ever got that far."""
+    if lake.fact_orders.exists():
+        facts = lake.fact_orders.read()
+    else:
+        facts = fact_rows(no_rows(lake.spark, WAREHOUSE_ORDER))
+    return decimals_as_doubles(facts.select(*ORDER_COLUMNS, *added))
+
+
 def _day_before(source: SnapshotSource) -> SnapshotSource:
     """The source without the changes of its last day."""
     return SnapshotSource(source.orders.where(F.col("updated_at") <= utc_literal("2025-04-15")))

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from ordertide.functions.times import EPOCH, from_instant, to_instant
 
-_LINE_FILES = "value string, batch_micros long"
 _BATCH_FOLDER = re.compile(r"/(batch_micros=(-?\d+))/[^/]+$")
 
 
@@ -56,14 +55,16 @@ class LineInbox:
 
     def stream(self, catch_up_batches: int = 1) -> DataFrame:
         """Stream ``batch_ts`` and ``line_text``, as :meth:`ParquetInbox.stream` does."""
-        reader = _stream_reader(self._waiting(), catch_up_batches).schema(_LINE_FILES)
-        return reader.text(self.folder, lineSep="\n").select(
-            from_instant(F.timestamp_micros("batch_micros")).alias("batch_ts"),
+        reader = _stream_reader(self._waiting(), catch_up_batches)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        batch_micros = F.substring_index(folder, "=", -1).cast("long")
+        return reader.text(self.folder, lineSep="\n", recursiveFileLookup=True).select(
+            from_instant(F.timestamp_micros(batch_micros)).alias("batch_ts"),
             F.col("value").alias("line_text"),
         )
 
     def _waiting(self) -> DataFrame:
-        return self.spark.read.schema(_LINE_FILES).text(self.folder)
+        return self.spark.read.text(self.folder, recursiveFileLookup=True)
 
 
 def _stream_reader(waiting: DataFrame, catch_up_batches: int) -> DataStreamReader:

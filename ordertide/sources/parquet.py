@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordertide.session import no_rows
 from ordertide.sources.filesystem import RecordLog, holds_data
 
 Partition = date | int | None
@@ -48,6 +49,10 @@ class ParquetTable:
         columns = StructType.fromJson(schema)
         return self.spark.read.schema(columns).parquet(self.path).select(*columns.names)
 
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The rows stored now or, if the table was never written, no rows in ``schema``."""
+        return self.read() if self.exists() else no_rows(self.spark, schema)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` fall: one value per folder."""
         return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
@@ -78,8 +83,8 @@ class ParquetTable:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         for value in emptied:
             folder = f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
-            no_rows = rows.drop(self.partition_by).limit(0)
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            nothing = no_rows(self.spark, rows.drop(self.partition_by).schema)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     @property
     def _schemas(self) -> RecordLog:

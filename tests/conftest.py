@@ -9,18 +9,24 @@ from pyspark.sql import SparkSession
 
 from ordertide.plans.lakehouse import Lakehouse
 from ordertide.session import build_session
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A session in a zone with daylight saving time, on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
+    # The tests run many short jobs, which end before the JVM's second compiler would pay off.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"{jvm_options} -Dderby.system.home={scratch}",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -35,6 +41,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A folder of input tables full of nulls, ties, repeats, extremes and hot keys."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return folder
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))
