@@ -28,10 +28,10 @@ def value_segments(orders: DataFrame, today: date, segments: int = 4, seed: int
         )
     )
     measures = [F.col("recency_days"), F.log1p("total_orders"), F.log1p("lifetime_value")]
-    count, means, deviations = customers.agg(
-        F.count("*"), F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
+    means, deviations = customers.agg(
+        F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
     ).first()
-    if count == 0:
+    if not any(deviations):
         return customers.withColumn("segment", F.lit(0))
     scaled = [
         (measure - mean) / deviation if deviation else F.lit(0.0)

@@ -81,9 +81,8 @@ def with_match(rows: DataFrame, keys: DataFrame, name: str, is_hot: Column | Non
     """
 
     def flagged(left: DataFrame, right: DataFrame) -> DataFrame:
-        known = right.toDF(*(f"known_{key}" for key in keys.columns))
-        equal = (F.col(f"known_{key}").eqNullSafe(F.col(key).outer()) for key in keys.columns)
-        return left.withColumn(name, known.where(reduce(and_, equal)).exists())
+        equal = (F.col(key).eqNullSafe(F.col(f"sought.{key}").outer()) for key in keys.columns)
+        return left.alias("sought").withColumn(name, right.where(reduce(and_, equal)).exists())
 
     return _by_route(rows, keys, is_hot, flagged)
 
