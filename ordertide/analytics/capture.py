@@ -62,13 +62,7 @@ def lookback_tradeoff(changes: DataFrame, lookback_hours: Sequence[int]) -> Data
     listed under the few days that its longest lookback covers and versions are joined by day, so
     a version meets only the batches that might read it.
     """
-    watermark, lag, is_late = F.col("watermark"), F.col("lag"), F.col("is_late")
-    longest = F.lit(timedelta(hours=max(lookback_hours)))
-    versions = _arrivals(changes).select(
-        "batch_ts",
-        day_of("updated_at").alias("day"),
-        in_microseconds(F.col("updated_at")).alias("updated_at"),
-    )
+    longest, watermark = F.lit(timedelta(hours=max(lookback_hours))), F.col("watermark")
     batches = broadcast_if_small(
         _watermarks(changes).select(
             "batch_ts",
@@ -77,24 +71,35 @@ def lookback_tradeoff(changes: DataFrame, lookback_hours: Sequence[int]) -> Data
         )
     )
     readers = broadcast_if_small(
-        batches.select(F.col("batch_ts").alias("reader"), F.explode("days").alias("day"), watermark)
+        batches.select(
+            F.explode("days").alias("day"),
+            F.col("batch_ts").alias("reader"),
+            watermark.alias("reader_watermark"),
+        ).withColumn("turn", F.row_number().over(Window.partitionBy("day").orderBy("reader")))
     )
-
-    late = versions.join(batches, "batch_ts").where(F.col("updated_at") <= watermark)
-    in_reach = versions.join(readers, "day").where(F.col("batch_ts") < F.col("reader"))
-    behind = (watermark - F.col("updated_at")).alias("lag")
-    lags = late.select(behind, F.lit(True).alias("is_late")).union(
-        in_reach.select(behind, F.lit(False))
+    lag, reader_lag, time = F.col("lag"), F.col("reader_lag"), F.col("time")
+    # A version appears once for each reader of its day, but its own lateness must count only once.
+    is_late = (time <= watermark) & (F.zeroifnull("turn") <= 1)
+    is_earlier = F.col("batch_ts") < F.col("reader")
+    lags = (
+        _arrivals(changes)
+        .withColumns({"day": day_of("updated_at"), "time": in_microseconds(F.col("updated_at"))})
+        .join(batches, "batch_ts", "left")
+        .join(readers, "day", "left")
+        .select(
+            F.when(is_late, watermark - time).alias("lag"),
+            F.when(is_earlier, F.col("reader_watermark") - time).alias("reader_lag"),
+        )
     )
 
     def option(hours: int) -> Column:
-        is_covered = lag < hours * _MICROSECONDS_PER_HOUR
+        reach = hours * _MICROSECONDS_PER_HOUR
         return F.struct(
             F.lit(hours).alias("lookback_hours"),
-            F.count_if(is_late & is_covered).alias("late_caught"),
-            F.count_if(is_late & ~is_covered).alias("late_missed"),
-            F.count_if(~is_late & is_covered).alias("reread_versions"),
-            (2 * F.max(F.when(is_late, lag)) / _MICROSECONDS_PER_HOUR).alias("recommended_hours"),
+            F.count_if(lag < reach).alias("late_caught"),
+            F.count_if(lag >= reach).alias("late_missed"),
+            F.count_if(reader_lag < reach).alias("reread_versions"),
+            (2 * F.max(lag) / _MICROSECONDS_PER_HOUR).alias("recommended_hours"),
         )
 
     totals = lags.agg(F.array(*map(option, lookback_hours)).alias("options"))

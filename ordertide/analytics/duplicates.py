@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.orders import BUSINESS_KEY, amount
 from ordertide.operators.components import connected_components
 from ordertide.operators.curation import valid_rows
-from ordertide.operators.skew import hot_groups, lookup
+from ordertide.operators.skew import with_group_value
 
 
 def same_purchase_groups(orders: DataFrame) -> DataFrame:
@@ -40,13 +40,7 @@ def resubmission_clusters(changes: DataFrame) -> DataFrame:
         .dropna(subset=["customer_id", "product_id"])
         .select(*BUSINESS_KEY, F.col("order_id").alias("node"))
     )
-    shared = (
-        versions.groupBy(*BUSINESS_KEY)
-        .agg(F.min("node").alias("other"), F.max("node").alias("last"))
-        .where(F.col("other") < F.col("last"))
-    )
-    is_hot = hot_groups(versions, BUSINESS_KEY)
-    edges = lookup(versions, shared, BUSINESS_KEY, is_hot, "inner").select("node", "other")
+    edges = with_group_value(versions, BUSINESS_KEY, "other", F.min("node"))
     return connected_components(edges).select(
         F.col("node").alias("order_id"),
         F.col("component").alias("cluster_id"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ordertide.functions.orders import amount, is_sale
 from ordertide.functions.times import day_of, utc_literal
 from ordertide.operators.curation import valid_rows
-from ordertide.operators.latest import version_rank
-from ordertide.operators.skew import cluster_unless_hot
+from ordertide.operators.latest import latest_rows, version_order, version_rank
+from ordertide.operators.skew import hot_groups
 from ordertide.operators.versions import VERSION_COLUMNS, dated_valid_rows
 from ordertide.schemas import ORDER_COLUMNS
 
@@ -49,47 +49,35 @@ def order_snapshots(changes: DataFrame, moments: Sequence[datetime]) -> DataFram
     )
 
 
-def revenue_movements(replacements: DataFrame, *keys: str) -> DataFrame:
-    """What replacing order rows does to each order date: ``order_change`` and ``revenue_change``.
-
-    ``replacements`` holds each row as a struct ``before``, null for a new order, and ``after``.
-    Cancelled and undated rows count nowhere.
-    """
-    signed = [
-        F.struct(F.col(side).alias("order"), F.lit(sign).alias("sign"))
-        for side, sign in (("before", -1), ("after", 1))
-    ]
-    return (
-        replacements.select(*keys, F.inline(F.array(*signed)))
-        .select(*keys, "sign", "order.*")
-        .where(is_sale() & F.isnotnull("created_at"))
-        .groupBy(*keys, day_of("created_at").alias("order_date"))
-        .agg(
-            F.sum("sign").alias("order_change"),
-            F.sum(F.when(F.col("sign") > 0, amount()).otherwise(-amount())).alias("revenue_change"),
-        )
-    )
-
-
 def restatements(changes: DataFrame) -> DataFrame:
     """How each batch changed the revenue of each order date, and the revenue afterwards.
 
-    Orders are reduced to one row per batch first, so no window holds more rows than there are
-    batches.
+    A row stands from its own batch until the first batch with a later row of its order, so its
+    amount is booked in the one and taken back in the other. If there are hot orders, all are first
+    reduced to one row per batch, which bounds the window.
     """
-    batches = Window.partitionBy("order_id").orderBy("batch_ts")
-    standing = F.max("version").over(batches.rowsBetween(Window.unboundedPreceding, -1))
-    replacements = (
-        cluster_unless_hot(valid_rows(changes), ["order_id"])
-        .groupBy("order_id", "batch_ts")
-        .agg(F.max(version_rank(ORDER_COLUMNS[1:])).alias("version"))
-        .select("batch_ts", standing.alias("before"), F.col("version").alias("after"))
-        .where(F.isnull("before") | (F.col("after") > F.col("before")))
+    rows = valid_rows(changes).select(*ORDER_COLUMNS, "batch_ts")
+    if hot_groups(changes.where(F.isnotnull("order_id")), ["order_id"]) is not None:
+        rows = latest_rows(rows, ("order_id", "batch_ts"))
+    latest_first = map(F.desc, version_order(ORDER_COLUMNS[1:]))
+    later_rows = (
+        Window.partitionBy("order_id")
+        .orderBy(*latest_first, "batch_ts")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    bookings = F.array(
+        F.struct("batch_ts", amount().alias("change")),
+        F.struct(F.col("replaced_by").alias("batch_ts"), (-amount()).alias("change")),
     )
     so_far = Window.partitionBy("order_date").orderBy("batch_ts")
     return (
-        revenue_movements(replacements, "batch_ts")
+        rows.withColumn("replaced_by", F.min("batch_ts").over(later_rows))
+        .where(F.isnull("replaced_by") | (F.col("batch_ts") < F.col("replaced_by")))
+        .where(is_sale() & F.isnotnull("created_at"))
+        .select(day_of("created_at").alias("order_date"), F.inline(bookings))
+        .where(F.isnotnull("batch_ts"))
+        .groupBy("batch_ts", "order_date")
+        .agg(F.sum("change").alias("revenue_change"))
         .where(F.col("revenue_change") != 0)
-        .drop("order_change")
         .withColumn("revenue_after", F.sum("revenue_change").over(so_far))
     )

@@ -21,17 +21,31 @@ from ordertide.plans import marts
 from ordertide.plans.curate import FileBatch, curate_files, curate_landed
 from ordertide.plans.extract import ExtractOptions, extract
 from ordertide.plans.lakehouse import Lakehouse
+from ordertide.plans.release import release
 from ordertide.plans.repair import repair
 from ordertide.plans.reports import REPORTS
 from ordertide.plans.run import Refresh, RunOptions, reload_everything, run
 from ordertide.plans.warehouse import reload_warehouse, zones_as_warehouse
 from ordertide.queries.catalog import QUERIES
+from ordertide.schemas import ORDER_CHANGE
 from ordertide.session import build_session
 from ordertide.sources.control import LoadMode
+from ordertide.sources.inbox import ParquetInbox
 from ordertide.sources.operational import DatabaseSource, OrderSource, SnapshotSource
+from ordertide.streaming import deduplication, routing, totals, upserts
+from ordertide.streaming.job import StreamJob
 
 CHECKS_FAILED = 3
 
+STREAMS = {
+    "orders": upserts.keep_orders_current,
+    "milestones": upserts.track_milestones,
+    "daily-revenue": totals.keep_daily_revenue,
+    "hourly-quality": totals.keep_hourly_quality,
+    "rejects": routing.collect_rejects,
+    "first-arrivals": deduplication.first_arrivals,
+}
+
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
@@ -84,15 +98,10 @@ def _check(spark: SparkSession, args: Arguments) -> int:
     loaded, _ = zones_as_warehouse(lake)
     report = marts.check(marts.as_built(lake, loaded))
     freshness = checks.freshness(loaded, "updated_at", [args.at]).first()
-    failed = report.results.where(report.results.outcome == checks.FAILED).collect()
     _print(
-        {
-            "status": report.status,
-            "failed": [result.asDict() for result in failed],
-            "freshness": freshness.asDict(),
-        }
+        {"status": report.status, "failed_checks": report.failures, "freshness": freshness.asDict()}
     )
-    return CHECKS_FAILED if failed or freshness.outcome == "error" else 0
+    return CHECKS_FAILED if report.failures or freshness.outcome == "error" else 0
 
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
@@ -101,6 +110,17 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
     _print(repair(lake, _source(spark, args), _run_id(args), args.at, args.max_dropped))
 
 
+def _release(spark: SparkSession, args: Arguments) -> None:
+    """Curate quarantined rows whose status has since been given a meaning."""
+    _print(release(Lakehouse(spark, args.lake), dict(args.status), _run_id(args), args.at))
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table current from Parquet files of order changes, as they arrive."""
+    job = StreamJob(spark, args.folder, timedelta(seconds=args.every) if args.every else None)
+    _deliver(STREAMS[args.name](job, ParquetInbox(spark, args.inbox, ORDER_CHANGE).stream()), args)
+
+
 def _state(spark: SparkSession, args: Arguments) -> None:
     """Show the stored mode, watermark and pending batch, after any changes given."""
     control = Lakehouse(spark, args.lake).control
@@ -170,6 +190,13 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, lake, timed)
     option = add("repair", _repair, lake, source, named, timed)
     option("--max-dropped", type=int, help="change nothing if more orders would be dropped")
+    option = add("release", _release, lake, named, timed)
+    option("--status", nargs=2, action="append", required=True, metavar=("REFUSED", "MEANING"))
+    option = add("stream", _stream, result)
+    option("name", choices=STREAMS)
+    option("--inbox", required=True, help="folder in which the files arrive")
+    option("--folder", required=True, help="folder for the job's progress and tables")
+    option("--every", type=float, metavar="SECONDS", help="keep running instead of catching up")
     option = add("state", _state, lake)
     option("--mode", type=LoadMode, choices=list(LoadMode), help="set the next run's mode")
     option("--watermark", type=as_utc, help="set the watermark")

@@ -59,8 +59,9 @@ def is_weekend(day: Column) -> Column:
 
 def compact_stamp(column: str) -> Column:
     """A timestamp column in :data:`COMPACT_FORMAT`."""
-    to_the_second = F.substring(F.col(column).cast("string"), 1, 19)
-    return F.concat(F.translate(to_the_second, " -:", "T"), F.lit("Z"))
+    day = F.year(column) * 10_000 + F.month(column) * 100 + F.day(column)
+    time = F.hour(column) * 10_000 + F.minute(column) * 100 + F.second(column)
+    return F.concat(F.lpad(day, 8, "0"), F.lit("T"), F.lpad(time, 6, "0"), F.lit("Z"))
 
 
 def in_microseconds(moment: Column, origin: datetime = EPOCH) -> Column:

@@ -6,7 +6,11 @@ pass removes a constant share of the nodes in expectation, whatever the graph's
 of n nodes takes O(log n) passes, each over fewer edges than the one before.
 """
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordertide.operators.skew import hot_groups, hot_threshold, lookup
@@ -17,17 +21,18 @@ from ordertide.sources.scratch import Store, scratch_tables
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``node``, ``component`` (its least node) and ``size`` for edges ``(node, other)``.
 
-    Edges are undirected and may repeat. A node linked only to itself or to null is left out.
+    Nodes are 64-bit ids. Edges are undirected and may repeat. A node linked only to itself or to
+    null is left out.
     """
     with scratch_tables(edges.sparkSession) as store:
-        remaining, count = _store_edges(edges, store)
         passes: list[tuple[DataFrame, list[int]]] = []
+        remaining, count = _store_edges(edges, len(passes), store)
         while count or not passes:
             targets, hubs = _choose_targets(remaining, count, len(passes), store)
             passes.append((targets, hubs))
             for end in ("node", "other"):
                 remaining = _rename(remaining, end, targets, hubs)
-            remaining, count = _store_edges(remaining, store)
+            remaining, count = _store_edges(remaining, len(passes), store)
 
         # Chaining the passes from the last one keeps each join as small as the pass that it serves.
         roots, _ = passes.pop()
@@ -40,25 +45,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(labelled.drop("target"))
 
 
-def _store_edges(edges: DataFrame, store: Store) -> tuple[DataFrame, int]:
-    """Store each proper edge once, and count them on the way."""
-    written = Observation()
+def _place(column: str, seed: int) -> Column:
+    """A node's place in one pass's order. As a hash, it is the same when a task is run again."""
+    return F.xxhash64(column, F.lit(seed))
+
+
+def _store_edges(edges: DataFrame, seed: int, store: Store) -> tuple[DataFrame, int]:
+    """Store the proper edges, ready for the pass with this seed, and count them."""
     distinct = (
         edges.where("node != other")
         .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
         .distinct()
     )
-    return store(distinct.observe(written, F.count("*").alias("edges"))), written.get["edges"]
+    stored = store(_shortened(distinct, seed))
+    return stored, stored.count()
+
+
+def _shortened(edges: DataFrame, seed: int) -> DataFrame:
+    """Within each Arrow batch, replace every connected piece by a star around its first node.
+
+    The same nodes stay connected, but a star contracts in one pass where a chain takes many. This
+    spares the long series of small passes that a few chains would otherwise cause at the end.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed_ends = np.column_stack(batch.columns).reshape(-1, 2)
+            placed_nodes, ends = np.unique(placed_ends, axis=0, return_inverse=True)
+            nodes, links = placed_nodes[:, 1], ends.reshape(-1, 2)
+            root = np.arange(len(nodes))
+            while np.ptp(root[links], axis=1).any():
+                np.minimum.at(root, root[links].max(axis=1), root[links].min(axis=1))
+                while (root != root[root]).any():
+                    root = root[root]
+            is_leaf = nodes != nodes[root]
+            yield pa.record_batch({"node": nodes[root][is_leaf], "other": nodes[is_leaf]})
+
+    placed = edges.select(_place("node", seed), "node", _place("other", seed), "other")
+    return placed.mapInArrow(stars, "node long, other long")
 
 
 def _choose_targets(
     edges: DataFrame, count: int, seed: int, store: Store
 ) -> tuple[DataFrame, list[int]]:
-    """Return the ``target`` of each ``node``, and the few nodes with a hot number of edges.
-
-    Hashes give the order, so a task that is run again makes the same choices.
-    """
-    own, neighbour, best = (F.xxhash64(name, F.lit(seed)) for name in ("node", "other", "best"))
+    """Return the ``target`` of each ``node``, and the few nodes with a hot number of edges."""
+    own, neighbour, best = (_place(name, seed) for name in ("node", "other", "best"))
     is_hub = F.col("degree") >= hot_threshold(edges.sparkSession, count)
     written = Observation()
     targets = (

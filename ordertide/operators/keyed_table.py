@@ -59,11 +59,15 @@ class KeyedTable:
         near = self._files.in_partitions(self._partitions_of(rows))
         return self._files.read().where(near).drop("key_range")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which have one row per key, the whole table."""
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Make ``rows``, which have one row per key, the whole table.
+
+        Their keys are scanned first. ``keys`` may offer them in a frame that is cheaper to compute.
+        """
         located = self._located(rows)
-        is_widespread = len(self._partitions_of(rows)) > _FEW_PARTITIONS
-        self._files.replace(located.hint("rebalance", "key_range") if is_widespread else located)
+        if len(self._partitions_of(rows if keys is None else keys)) > _FEW_PARTITIONS:
+            located = located.hint("rebalance", "key_range")
+        self._files.replace(located)
 
     def merge(self, incoming: DataFrame, rule: MergeRule | None = None) -> SchemaChange:
         """Merge rows in by key and return how that changed the table's columns.
@@ -75,7 +79,7 @@ class KeyedTable:
         over into the new shape, with null in added columns.
         """
         if not self.exists():
-            self.replace(rule(incoming) if rule else incoming)
+            self.replace(rule(incoming) if rule else incoming, keys=incoming)
             return SchemaChange()
 
         stored, touched = self._files.read(), self._partitions_of(incoming)

@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def version_rank(columns: Sequence[str]) -> Column:
-    """A struct of ``columns`` that sorts later versions higher.
+def version_order(columns: Sequence[str]) -> list[str]:
+    """The columns in the order in which they decide which of two rows is the later version.
 
     ``updated_at`` decides and the other columns break ties in the order given, with nulls lowest.
     The winner thus never depends on the order in which rows arrive or tasks are retried.
     """
-    return F.struct(*sorted(columns, key=lambda name: name != "updated_at"))
+    return sorted(columns, key=lambda name: name != "updated_at")
+
+
+def version_rank(columns: Sequence[str]) -> Column:
+    """A struct of ``columns`` that sorts later versions higher."""
+    return F.struct(*version_order(columns))
 
 
 def latest_rows(

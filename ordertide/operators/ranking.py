@@ -2,7 +2,8 @@
 
 Values are divided into bands of ``band_width``. A running total over one row per band tells how
 many rows come before each band, and only the distinct values within a band are ever sorted. For
-fixed-point values the width bounds that sort: a band of 100 holds 10,000 amounts in cents.
+fixed-point values the width bounds that sort: a band of 100 holds 10,000 amounts in cents. The
+bands themselves are few, as their number follows the range of the values and not the rows.
 """
 
 from collections.abc import Sequence

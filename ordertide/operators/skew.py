@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.session import materialize, shuffle_partitions
@@ -87,6 +87,19 @@ def with_match(rows: DataFrame, keys: DataFrame, name: str, is_hot: Column | Non
     return _by_route(rows, keys, is_hot, flagged)
 
 
+def with_group_value(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
+    """Add ``name``: the aggregate ``value`` over the rows with the same non-null keys.
+
+    Ordinary groups take one shuffle and a window. Hot ones are aggregated and broadcast back.
+    """
+    is_hot, in_window = hot_groups(rows, keys), value.over(Window.partitionBy(*keys))
+    if is_hot is None:
+        return rows.withColumn(name, in_window)
+    hot = rows.where(is_hot)
+    per_group = F.broadcast(hot.groupBy(*keys).agg(value.alias(name)))
+    return rows.where(~is_hot).withColumn(name, in_window).unionByName(hot.join(per_group, [*keys]))
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute narrow ``rows`` once and mark them for broadcast if a count shows that they fit.
 

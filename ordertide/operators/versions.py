@@ -50,16 +50,19 @@ def over_versions(
     """
     rows = dated_valid_rows(changes).select(*VERSION_COLUMNS)
     is_hot = hot_groups(changes.where(F.isnotnull("order_id")), ["order_id"])
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
-    derived = derive(_versions(ordinary.repartition("order_id")), _neighbours)
+    derived = derive(_versions(rows if is_hot is None else rows.where(~is_hot)), _neighbours)
     if is_hot is None:
         return derived
-    hot = materialize(_versions(rows.where(is_hot)))
+    hot = materialize(latest_rows(rows.where(is_hot), ("order_id", "updated_at")))
     return derived.unionByName(derive(hot, partial(_neighbours_across_slices, _time_slicer(hot))))
 
 
 def _versions(rows: DataFrame) -> DataFrame:
-    return latest_rows(rows, ("order_id", "updated_at"))
+    """Keep the greatest row of each time, in the sort that the windows after it need anyway."""
+    tie_breaks = (name for name in VERSION_COLUMNS if name not in ("order_id", "updated_at"))
+    timeline = Window.partitionBy("order_id").orderBy("updated_at", *tie_breaks)
+    is_beaten = F.lead("updated_at").over(timeline).eqNullSafe(F.col("updated_at"))
+    return rows.withColumn("is_beaten", is_beaten).where(~F.col("is_beaten")).drop("is_beaten")
 
 
 def _neighbours_within(value: Column, *group: str) -> dict[str, Column]:

@@ -1,8 +1,10 @@
 """Building, refreshing and checking the stored marts."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +27,15 @@ BEFORE_ANY_LOAD = datetime(2000, 1, 1)
 
 @dataclass(frozen=True)
 class CheckReport:
-    """The overall ``status``, failed if any check failed, and one result row per check."""
+    """One result row per check, and the number of failures of each failed check by its name."""
 
-    status: str
     results: DataFrame
+    failures: Mapping[str, int]
+
+    @property
+    def status(self) -> str:
+        """Failed if any check failed."""
+        return FAILED if self.failures else PASSED
 
 
 @dataclass(frozen=True)
@@ -59,7 +66,7 @@ def build(
 
     def build_fact() -> None:
         if options.rebuild_fact or not lake.fact_orders.exists():
-            lake.fact_orders.replace(fact_rows(staged))
+            lake.fact_orders.replace(fact_rows(staged), keys=staged)
         else:
             new_rows = fact_rows(staged, options.loaded_after or newest_load(lake.fact_orders))
             rule = keep_newest_version if options.guard_versions else None
@@ -99,14 +106,20 @@ def preview(loaded: DataFrame, rejects: DataFrame) -> Models:
 
 
 def check(models: Models) -> CheckReport:
-    """Run every declared check and log those that fail."""
-    results = materialize(run_checks(models, SUITE))
-    failed = results.where(F.col("outcome") == FAILED).collect()
-    for model, column, name, failures, _ in failed:
-        log.warning("Check %s on %s.%s has %d failures", name, model, column, failures)
-    status = FAILED if failed else PASSED
-    log.info("Data checks %s", status)
-    return CheckReport(status, results)
+    """Run every declared check, all models side by side, and log those that fail."""
+
+    def results_of(model: str) -> DataFrame:
+        return materialize(run_checks(models, {model: SUITE[model]}))
+
+    spark = models["stg_orders"].sparkSession
+    per_model = concurrently(spark, *(partial(results_of, model) for model in SUITE))
+    results = reduce(DataFrame.union, per_model)
+    name = F.concat_ws(".", "model_name", "column_name", "check_name")
+    failed = results.where(F.col("outcome") == FAILED).select(name, "failures")
+    report = CheckReport(results, dict(failed.collect()))
+    level = logging.WARNING if report.failures else logging.INFO
+    log.log(level, "Data checks %s; failures: %s", report.status, report.failures)
+    return report
 
 
 def newest_load(fact: KeyedTable) -> datetime:

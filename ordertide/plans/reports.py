@@ -4,9 +4,11 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordertide.analytics import customers, duplicates, health, sales
 from ordertide.plans.lakehouse import Lakehouse
+from ordertide.schemas import RUN_AUDIT
 
 # Each report takes the lakehouse and the day on which it is made.
 REPORTS: dict[str, Callable[[Lakehouse, date], DataFrame]] = {
@@ -22,10 +24,17 @@ REPORTS: dict[str, Callable[[Lakehouse, date], DataFrame]] = {
     "customer-values": lambda lake, _: customers.lifetime_values(_fact(lake)),
     "customer-cohorts": lambda lake, _: customers.weekly_cohorts(_fact(lake)),
     "duplicates": lambda lake, _: duplicates.same_purchase_groups(_fact(lake)),
-    "run-changes": lambda lake, _: health.change_mix_per_run(_fact(lake), lake.data_quality.read()),
+    "run-changes": lambda lake, _: health.change_mix_per_run(_fact(lake), _quality(lake)),
     "rejections": lambda lake, _: health.rejections_per_reason(lake.quarantine.read()),
 }
 
 
 def _fact(lake: Lakehouse) -> DataFrame:
     return lake.fact_orders.read()
+
+
+def _quality(lake: Lakehouse) -> DataFrame:
+    """The quality table is written before the checks run; only the audit trail has their result."""
+    audit = lake.audit.read_or_empty(RUN_AUDIT)
+    outcomes = audit.groupBy("run_id").agg(F.max_by("test_status", "audit_id").alias("test_status"))
+    return lake.data_quality.read().drop("test_status").join(outcomes, "run_id", "left")

@@ -6,11 +6,11 @@ finishes the batch that the state names as pending. Run one at a time per lakeho
 """
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from enum import StrEnum
 
-from ordertide.functions.times import as_utc
 from ordertide.operators.checks import SKIPPED, Models
 from ordertide.plans import audit, marts
 from ordertide.plans.curate import CurationReport, FileBatch, curate_landed
@@ -73,6 +73,7 @@ class RunReport:
     extract: ExtractReport | None
     curation: CurationReport
     test_status: str = SKIPPED
+    failed_checks: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def skipped(self) -> bool:
@@ -89,16 +90,15 @@ def run(
 ) -> RunReport:
     """The scheduled entry point. Mode and watermark come from the stored state.
 
-    Each run needs an id of its own; a restart uses that of the run that it restarts. A batch that
-    another run left pending is finished first, under that run's id. Failed checks do not stop a
-    run; they show in its ``test_status``.
+    Each run needs an id of its own; a restart uses that of the run that it restarts. A pending
+    batch is always finished first, under the id and load time with which it landed. Failed checks
+    do not stop a run; they show in its report.
     """
-    load_time = as_utc(load_time)
     if pending := lake.control.load().pending:
         log.info("Finishing the batch that run %s left at %s", pending.run_id, pending.location)
         if pending.run_id == run_id:
-            return _finish(lake, pending, load_time, options)
-        _finish(lake, pending, load_time, replace(options, stop_after=None))
+            return _finish(lake, pending, options)
+        _finish(lake, pending, replace(options, stop_after=None))
 
     _require_new_id(lake, run_id)
     extracted = land(lake, source, load_time, options.extract)
@@ -108,7 +108,7 @@ def run(
     pending = lake.control.load().pending
     if pending is None:
         return RunReport(run_id, extracted, CurationReport(run_id))
-    return replace(_finish(lake, pending, load_time, options), extract=extracted)
+    return replace(_finish(lake, pending, options), extract=extracted)
 
 
 def reload_everything(
@@ -136,31 +136,31 @@ def _require_new_id(lake: Lakehouse, run_id: str) -> None:
         raise ValueError(f"Run {run_id} has already finished; give this one an id of its own")
 
 
-def _finish(
-    lake: Lakehouse, pending: PendingBatch, load_time: datetime, options: RunOptions
-) -> RunReport:
+def _finish(lake: Lakehouse, pending: PendingBatch, options: RunOptions) -> RunReport:
+    is_full, load_time = pending.mode == LoadMode.FULL, pending.load_time
     counts = curate_landed(
         lake,
         FileBatch(pending.location, pending.run_id, load_time),
-        rebuild=pending.mode == LoadMode.FULL,
+        rebuild=is_full,
         after_quarantine=lambda: _completed(Stage.QUARANTINE, options),
     )
     _completed(Stage.CURATED, options)
 
-    test_status = SKIPPED
-    marts_as_of = None if pending.mode == LoadMode.FULL else lake.control.load().marts_as_of
+    report = RunReport(pending.run_id, None, counts)
+    marts_as_of = None if is_full else lake.control.load().marts_as_of
     if marts_as_of:
         # This batch is still to be merged, even if an earlier run had the same or a later time.
         marts_as_of = min(marts_as_of, load_time - timedelta.resolution)
     if options.refresh != Refresh.NONE:
-        test_status = marts.check(_refresh(lake, load_time, marts_as_of, options)).status
+        checked = marts.check(_refresh(lake, load_time, marts_as_of, options))
+        report = replace(report, test_status=checked.status, failed_checks=checked.failures)
         marts_as_of = load_time
         _completed(Stage.MARTS, options)
 
-    audit.record_run(lake, counts, test_status, load_time)
+    audit.record_run(lake, counts, report.test_status, load_time)
     _completed(Stage.AUDIT, options)
     lake.control.update(pending=None, marts_as_of=marts_as_of)
-    return RunReport(pending.run_id, None, counts, test_status)
+    return report
 
 
 def _refresh(

@@ -13,7 +13,14 @@ from ordertide.operators.keyed_table import KeyedTable
 from ordertide.operators.latest import latest_rows
 from ordertide.operators.merge import locate, replace_keys
 from ordertide.plans import curate
-from ordertide.queries.common import LOAD_TIME, change_feed, new_lakehouse, split_by_time
+from ordertide.plans.release import release
+from ordertide.queries.common import (
+    LOAD_TIME,
+    adopted_lakehouse,
+    change_feed,
+    new_lakehouse,
+    split_by_time,
+)
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.session import new_work_folder
 from ordertide.sources.inbox import LineInbox
@@ -110,5 +117,13 @@ def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.recoveries(change_feed(spark, data_dir))
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated zone after the rows quarantined as done or complete were taken as delivered."""
+    lake = adopted_lakehouse(spark, data_dir)
+    release(lake, {"completed": "delivered"}, "release_1", LOAD_TIME)
+    zone = lake.curated.read().select(*ORDER_COLUMNS, "order_date", "record_type", "run_id")
+    return decimals_as_doubles(zone)
+
+
 def _catch_up_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed(spark, data_dir).withColumn("batch_ts", utc_literal(LOAD_TIME))

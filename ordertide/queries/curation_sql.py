@@ -113,3 +113,20 @@ SELECT *, CASE WHEN recovered_batch IS NOT NULL THEN 'recovered'
     ELSE 'never_valid' END AS outcome
 FROM followed
 """
+
+QUARANTINE_RELEASE = f"""
+WITH {sql.STAGED}, corrected AS (
+    SELECT * REPLACE ('delivered' AS status) FROM warehouse_rejects
+    WHERE rejection_reason = 'invalid_status' AND {sql.NORMAL_STATUS} = 'completed'
+), released AS (
+    SELECT * FROM corrected AS c
+    WHERE {sql.IS_VALID} AND updated_at IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM staged AS s WHERE s.order_id = c.order_id AND s.updated_at >= c.updated_at)
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {sql.NEWEST_CHANGE}) = 1)
+SELECT {sql.ORDER_OUT}, order_date, record_type, run_id
+FROM staged WHERE order_id NOT IN (SELECT order_id FROM released)
+UNION ALL
+SELECT {sql.ORDER_OUT}, {sql.ORDER_DATE},
+    if(order_id IN (SELECT order_id FROM staged), 'UPDATE', 'INSERT'), 'release_1'
+FROM released
+"""

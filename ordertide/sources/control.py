@@ -12,8 +12,6 @@ from ordertide.sources.filesystem import RecordLog
 
 DEFAULT_WATERMARK = datetime(2020, 1, 1)
 
-_TIME_FIELDS = ("watermark", "marts_as_of")
-
 
 class LoadMode(StrEnum):
     """Whether an extract takes every order or only those changed since the watermark."""
@@ -29,6 +27,7 @@ class PendingBatch:
     run_id: str
     mode: LoadMode
     location: str
+    load_time: datetime
 
 
 @dataclass(frozen=True)
@@ -60,19 +59,21 @@ class ControlStore:
         record = RecordLog(self.spark, self.folder).latest()
         if record is None:
             return ControlState()
-        batch = record["pending"]
-        return ControlState(
-            mode=LoadMode(record["mode"]),
-            pending=batch and PendingBatch(**batch | {"mode": LoadMode(batch["mode"])}),
-            **{name: as_utc(record[name]) for name in _TIME_FIELDS if record[name]},
-        )
+        fields = _typed(record)
+        if fields["pending"]:
+            fields["pending"] = PendingBatch(**_typed(fields["pending"]))
+        return ControlState(**fields)
 
     def update(self, **changes: Any) -> None:
         """Change the given fields of the state; nothing is written if they already hold."""
         before = self.load()
-        after = replace(before, **changes)
+        after = replace(before, **_typed(changes))
         if after != before:
-            record = asdict(after) | {"mode": LoadMode(after.mode)}
-            for name in _TIME_FIELDS:
-                record[name] = record[name] and as_utc(record[name]).isoformat()
-            RecordLog(self.spark, self.folder).append(record)
+            RecordLog(self.spark, self.folder).append(asdict(after))
+
+
+def _typed(fields: dict[str, Any]) -> dict[str, Any]:
+    """Modes and times are stored as text, and may be given as text too."""
+    parsers = {"mode": LoadMode, "watermark": as_utc, "marts_as_of": as_utc, "load_time": as_utc}
+    parsed = {name: parse(fields[name]) for name, parse in parsers.items() if fields.get(name)}
+    return fields | parsed

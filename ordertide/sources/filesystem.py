@@ -57,14 +57,14 @@ class RecordLog:
             stream.close()
 
     def append(self, record: dict[str, Any]) -> None:
-        """Make ``record`` the current one."""
+        """Make ``record`` the current one. Values that JSON lacks, such as times, become text."""
         filesystem, last = self._latest_file()
         number = 1 if last is None else int(last.getName().removesuffix(".json")) + 1
         _, draft = resolve(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
         _, final = resolve(self.spark, f"{self.folder}/{number:010d}.json")
         stream = filesystem.create(draft, False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(json.dumps(record, default=str).encode())
         finally:
             stream.close()
         if filesystem.exists(final) or not filesystem.rename(draft, final):

@@ -18,9 +18,10 @@ _EVENT_TIME_ORIGIN = datetime.min
 def first_arrivals(job: StreamJob, changes: DataFrame) -> DataFrame:
     """Append each distinct row image when it first arrives, however much later a copy comes.
 
-    No image is ever forgotten, so on a large feed the session should use the RocksDB state store.
+    No image is ever forgotten, so the state grows with the feed.
     """
-    return job.append(_thin_out_copies(changes.select(*ORDER_COLUMNS)).dropDuplicates())
+    images = _thin_out_copies(changes.select(*ORDER_COLUMNS))
+    return job.append(images.dropDuplicates(), large_state=True)
 
 
 def hourly_version_counts(job: StreamJob, changes: DataFrame, patience: timedelta) -> DataFrame:

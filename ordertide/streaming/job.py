@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordertide.session import default_settings
 from ordertide.sources.filesystem import entry_names, touch
 
 _MICRO_BATCH_FOLDER = re.compile(r"/micro_batch=(\d+)/[^/]+$")
+_POLL = timedelta(seconds=1)
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -26,9 +34,14 @@ class StreamJob:
     folder: str
     interval: timedelta | None = None
 
-    def append(self, stream: DataFrame, *partition_by: str) -> DataFrame:
-        """Append each row of ``stream`` exactly once to the job's output, and return that table."""
-        self._start(stream, "output", partition_by).awaitTermination()
+    def append(self, stream: DataFrame, *partition_by: str, large_state: bool = False) -> DataFrame:
+        """Append each row of ``stream`` exactly once to the job's output, and return that table.
+
+        A ``large_state`` is kept on disk rather than on the heap, unless the session names a store.
+        """
+        with default_settings(self.spark, _STATE_ON_DISK if large_state else {}):
+            query = self._start(stream, "output", partition_by)
+        query.awaitTermination()
         return self._committed(stream, "output")
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
@@ -47,7 +60,7 @@ class StreamJob:
         try:
             has_ended = False
             while not has_ended:
-                has_ended = self._wait(query)
+                has_ended = query.awaitTermination((self.interval or _POLL).total_seconds())
                 journal = self._committed(stamped, "journal")
                 for batch_id in sorted(_batch_ids(journal) - applied):
                     rows = journal.where(F.col("micro_batch") == batch_id).drop("micro_batch")
@@ -65,12 +78,6 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         return writer.start(f"{self.folder}/{name}", checkpointLocation=f"{self.folder}/progress")
 
-    def _wait(self, query: StreamingQuery) -> bool:
-        if self.interval:
-            return query.awaitTermination(self.interval.total_seconds())
-        query.awaitTermination()
-        return True
-
     def _committed(self, stream: DataFrame, name: str) -> DataFrame:
         """Reading a sink's folder follows its commit log, and so skips files of failed attempts."""
         files = self.spark.read.schema(stream.schema).parquet(f"{self.folder}/{name}")

@@ -7,15 +7,15 @@ that went into it, and a repeated batch skips the rows that it has already reach
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.analytics.hindsight import revenue_movements
 from ordertide.functions.numbers import rounded_percent
-from ordertide.functions.orders import holds, is_valid
-from ordertide.functions.times import hour_start
+from ordertide.functions.orders import amount, holds, is_sale, is_valid
+from ordertide.functions.times import day_of, hour_start
 from ordertide.operators.curation import valid_rows
 from ordertide.operators.keyed_table import KeyedTable, years
 from ordertide.operators.latest import latest_rows, version_rank
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.session import materialize
+from ordertide.sources.scratch import scratch_tables
 from ordertide.streaming.job import StreamJob
 from ordertide.streaming.upserts import stored_or_empty
 
@@ -37,23 +37,17 @@ def keep_daily_revenue(job: StreamJob, changes: DataFrame) -> DataFrame:
         paired = newest.join(stored.select("order_id", version.alias("before")), "order_id", "left")
         return paired.where(F.isnull("before") | (F.col("after") > F.col("before")))
 
-    def increments(replacements: DataFrame) -> DataFrame:
-        return revenue_movements(replacements).select(
-            "order_date",
-            F.col("order_change").alias("total_orders"),
-            F.col("revenue_change").cast("decimal(38,2)").alias("daily_revenue"),
-        )
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        replacements = materialize(replacements_by(batch))
-        # Totals first: once the orders are merged, the batch's movements cannot be derived again.
-        _add_once(totals, increments(replacements), batch_id)
-        orders.merge(replacements.select("order_id", "after.*").select(*ORDER_COLUMNS))
+        with scratch_tables(job.spark) as store:
+            replacements = store(replacements_by(batch))
+            # Totals first: once the orders are merged, the movements cannot be derived again.
+            _add_once(totals, _revenue_movements(replacements), batch_id)
+            orders.merge(replacements.select("order_id", "after.*").select(*ORDER_COLUMNS))
 
     job.for_each_batch(rows, apply)
     count, revenue = F.col("total_orders"), F.col("daily_revenue")
     return (
-        stored_or_empty(totals, rows, lambda batch: increments(replacements_by(batch)))
+        stored_or_empty(totals, rows, lambda batch: _revenue_movements(replacements_by(batch)))
         .where(count > 0)
         .select("order_date", count, revenue)
         .withColumn("avg_order_value", revenue.cast("double") / count)
@@ -86,6 +80,28 @@ def keep_hourly_quality(job: StreamJob, changes: DataFrame) -> DataFrame:
     )
 
 
+def _revenue_movements(replacements: DataFrame) -> DataFrame:
+    """What putting each order's row ``after`` in place of its row ``before`` adds to each date.
+
+    ``before`` is null for a new order. Cancelled and undated rows count nowhere.
+    """
+    signed = [
+        F.struct(F.col(side).alias("order"), F.lit(sign).alias("sign"))
+        for side, sign in (("before", -1), ("after", 1))
+    ]
+    signed_amount = F.when(F.col("sign") > 0, amount()).otherwise(-amount())
+    return (
+        replacements.select(F.inline(F.array(*signed)))
+        .select("sign", "order.*")
+        .where(is_sale() & F.isnotnull("created_at"))
+        .groupBy(day_of("created_at").alias("order_date"))
+        .agg(
+            F.sum("sign").alias("total_orders"),
+            F.sum(signed_amount).cast("decimal(38,2)").alias("daily_revenue"),
+        )
+    )
+
+
 def _add_once(totals: KeyedTable, increments: DataFrame, batch_id: int, **other: Column) -> None:
     """Add one batch's increments. Columns are summed, unless ``other`` gives their aggregate."""
     stamped = increments.withColumn("micro_batch", F.lit(batch_id).cast("long"))

@@ -9,7 +9,7 @@ import pytest
 from ordertide.cli import CHECKS_FAILED, main
 from ordertide.plans.reports import REPORTS
 from ordertide.schemas import ORDER
-from tests.rows import frame, order, values
+from tests.rows import changes, frame, order, values
 
 AT = "--at", "2025-03-02T01:00"
 
@@ -30,7 +30,7 @@ def report_of(*arguments):
 @pytest.fixture(scope="module")
 def snapshot(spark, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("shop") / "orders")
-    rows = [order(1), order(2, status="delivered"), order(3, quantity=0)]
+    rows = [order(1), order(2, status="delivered"), order(3, status="lost")]
     frame(spark, ORDER, [*rows, order(4, customer_id=101)]).write.parquet(location)
     return "--snapshot", location
 
@@ -71,6 +71,13 @@ def test_a_run_takes_its_mode_from_the_stored_state(snapshot, tmp_path):
     assert (done["run_id"], done["extract"]["rows_extracted"]) == ("run_20250302T010000Z", 4)
     assert report_of("state", *lake)["mode"] == "incremental"
     assert report_of("repair", *lake, *snapshot) == {"corrected_orders": 0, "dropped_orders": 0}
+    assert report_of("release", *lake, "--status", "lost", "cancelled")["insert_rows"] == 1
+
+
+def test_a_stream_catches_up_with_its_inbox(spark, tmp_path):
+    changes(spark, order(1)).write.parquet(str(tmp_path / "inbox"))
+    folders = "--inbox", tmp_path / "inbox", "--folder", tmp_path / "job"
+    assert "19.98" in command("stream", "daily-revenue", *folders)[1]
 
 
 def test_a_ready_made_query_prints_its_rows(spark, data_root):

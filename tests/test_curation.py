@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from ordertide.operators.curation import as_batch, delivered_rows
 from ordertide.plans.curate import (
     CurationReport,
@@ -12,6 +14,7 @@ from ordertide.plans.curate import (
     curate_landed,
 )
 from ordertide.plans.lakehouse import Lakehouse
+from ordertide.plans.release import release
 from ordertide.schemas import ORDER
 from tests.rows import changes, day, frame, order, values
 
@@ -121,3 +124,17 @@ def test_overlapping_backfills_store_each_run_once(spark, lake):
     backfill(lake, changes(spark, *rows[2:]))
     assert values(lake.curated_history.read(), "quantity") == [1, 2, 3]
     assert values(lake.quarantine.read(), "quantity") == [-3, -2, -1]
+
+
+def test_a_release_brings_back_only_what_is_news(lake):
+    refused = [order(order_id, status="Done", updated_at=day(3)) for order_id in (1, 2, 3)]
+    curate_rows(lake, 5, order(1), order(2, updated_at=day(4)), order(4, status="lost"), *refused)
+    with pytest.raises(ValueError, match="finished"):
+        release(lake, {"completed": "finished"}, "release", day(6))
+    for run_id, released in ("release", 2), ("again", 0):
+        assert release(lake, {"completed": "delivered"}, run_id, day(6)).curated_rows == released
+    assert values(lake.curated.read(), "order_id", "status", "record_type", "run_id") == [
+        (1, "delivered", "UPDATE", "release"),
+        (2, "pending", "INSERT", "run_5"),
+        (3, "delivered", "INSERT", "release"),
+    ]

@@ -9,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 
 from ordertide.schemas import ORDER, ORDER_COLUMNS
-from ordertide.session import concurrently, shared_folder
+from ordertide.session import concurrently, default_settings, shared_folder
 from ordertide.sources.control import (
     DEFAULT_WATERMARK,
     ControlState,
@@ -23,7 +23,8 @@ from tests.rows import day, frame, order, values
 
 
 def test_state_is_read_back_as_saved(spark, tmp_path):
-    store, pending = ControlStore(spark, str(tmp_path)), PendingBatch("a", LoadMode.FULL, "/batch")
+    store = ControlStore(spark, str(tmp_path))
+    pending = PendingBatch("run_1", LoadMode.FULL, "/batch", day(2))
     assert store.load() == ControlState()
     store.update(watermark="2025-03-02T02:00:00.000001+02:00", pending=pending)
     store.update(mode="full")
@@ -110,6 +111,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session)
 
 
+def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
+    names = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, dict.fromkeys(names, "3")):
+        assert [spark.conf.get(name) for name in names] == ["8", "3"]
+    assert [spark.conf.get(name, None) for name in names] == ["8", None]
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
