@@ -90,7 +90,7 @@ def _choose_targets(
 ) -> tuple[DataFrame, list[int]]:
     """Return the ``target`` of each ``node``, and the few nodes with a hot number of edges."""
     own, neighbour, best = (_place(name, seed) for name in ("node", "other", "best"))
-    is_hub = F.col("degree") >= hot_threshold(edges.sparkSession, count)
+    is_hub = F.col("degree") >= hot_threshold(edges.sparkSession, F.lit(count))
     written = Observation()
     targets = (
         edges.union(edges.select("other", "node"))

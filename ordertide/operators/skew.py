@@ -20,32 +20,28 @@ _PROBE_FRACTION = 0.01
 _MIN_HOT_ROWS = 2_000
 
 
-def hot_threshold(spark: SparkSession, total_rows: float) -> float:
+def hot_threshold(spark: SparkSession, total_rows: Column) -> Column:
     """The size from which a group is hot: it alone would fill half an average shuffle partition.
 
     There can thus be at most two hot groups per shuffle partition, however many rows there are.
     """
-    return max(total_rows / (2 * shuffle_partitions(spark)), _MIN_HOT_ROWS)
+    return F.greatest(total_rows / (2 * shuffle_partitions(spark)), F.lit(_MIN_HOT_ROWS))
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return a filter for the groups large enough to hold up a shuffle, or None without any.
 
     Sizes are estimated from the key hashes of one row in a hundred, which reads only the key
-    columns. The rollup's grand total, under a null hash, gives the number of all rows.
+    columns. Only the hashes of the hot groups are collected.
     """
-    most_groups = 2 * shuffle_partitions(rows.sparkSession)
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    largest = (
-        rows.sample(_PROBE_FRACTION, seed=0)
-        .rollup(fingerprint.alias("fingerprint"))
-        .count()
-        .orderBy(F.desc("count"))
-        .take(most_groups + 1)
+    sizes = (
+        rows.sample(fraction=_PROBE_FRACTION, seed=0)
+        .groupBy(fingerprint.alias("fingerprint"))
+        .agg((F.count("*") / _PROBE_FRACTION).alias("size"))
     )
-    sizes = {group: probed / _PROBE_FRACTION for group, probed in largest}
-    threshold = hot_threshold(rows.sparkSession, sizes.pop(None, 0))
-    hot = [group for group, size in sizes.items() if size >= threshold]
+    threshold = hot_threshold(rows.sparkSession, sizes.agg(F.sum("size")).scalar())
+    hot = [group for group, _ in sizes.where(F.col("size") >= threshold).collect()]
     return fingerprint.isin(hot) if hot else None
 
 
@@ -58,6 +54,12 @@ def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(*keys) if hot_groups(rows, keys) is None else rows
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Ahead of costly work on each row, spread a scan with fewer splits than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def lookup(
     rows: DataFrame,
     per_key: DataFrame,

@@ -24,6 +24,8 @@ from ordertide.session import materialize, shuffle_partitions
 # created_at is the last tie-break, so leaving it out changes no other column of a version.
 VERSION_COLUMNS = tuple(name for name in ORDER_COLUMNS if name != "created_at")
 
+_TIMES_PER_SLICE = 100
+
 
 class AddNeighbours(Protocol):
     """Places rows, unique in ``order_id`` and ``updated_at``, on their order's timeline.
@@ -86,9 +88,12 @@ def _with_seconds(rows: DataFrame) -> DataFrame:
 
 
 def _time_slicer(versions: DataFrame) -> Bucketizer:
+    """The cuts only balance the work, so a few times per slice are enough to place them."""
     slices = shuffle_partitions(versions.sparkSession)
+    wanted = slices * _TIMES_PER_SLICE
+    probe = _with_seconds(versions.sample(fraction=wanted / max(versions.count(), wanted), seed=0))
     shares = [index / slices for index in range(1, slices + 1)]
-    cuts = _with_seconds(versions).approxQuantile("seconds", shares, 0.1 / slices) or [0.0]
+    cuts = probe.approxQuantile("seconds", shares, 0.1 / slices) or [0.0]
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     return Bucketizer(splits=splits, inputCol="seconds", outputCol="slice")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertide.analytics import capture
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.functions.times import as_utc, utc_literal
+from ordertide.operators.skew import on_all_cores
 from ordertide.plans.extract import ExtractOptions, extract, overlapping_changes, preview_watermarks
 from ordertide.plans.repair import repair
 from ordertide.queries.common import adopted_lakehouse, change_feed, new_lakehouse, order_source
@@ -96,12 +97,12 @@ def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another sender's JSON lines in the fixed raw schema, with malformed lines kept visible."""
-    return parse_orders(read_input(spark, data_dir, "raw_lines"))
+    return parse_orders(on_all_cores(read_input(spark, data_dir, "raw_lines")))
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and value types arrive in each of another sender's files."""
-    return field_profile(read_input(spark, data_dir, "raw_lines"))
+    return field_profile(on_all_cores(read_input(spark, data_dir, "raw_lines")))
 
 
 def _zone_after_extract(spark: SparkSession, data_dir: str, mode: LoadMode) -> DataFrame:
