@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ordertide.functions import orders
 from ordertide.functions.times import utc_literal
-from ordertide.models.staging import enrich, flag_quality
-from ordertide.operators.latest import latest_rows
+from ordertide.models.staging import enrich, quality_flags
+from ordertide.operators.latest import latest_rows, version_rank
 
 
 def current_orders(staged: DataFrame, through: str = "extracted_at") -> DataFrame:
@@ -22,16 +22,29 @@ def current_orders(staged: DataFrame, through: str = "extracted_at") -> DataFram
     return latest_rows(staged.select(*columns)).withColumn("total_amount", orders.amount())
 
 
-def fact_rows(staged: DataFrame, loaded_after: datetime | None = None) -> DataFrame:
+def fact_rows(
+    staged: DataFrame, duplicates: DataFrame, loaded_after: datetime | None = None
+) -> DataFrame:
     """``fact_orders``: measures, calendar attributes, change metadata and quality flags.
 
-    With ``loaded_after``, only rows loaded after that time compete, but duplicates are still
-    sought among all staged rows. Orders are reduced to one row before anything is added to them.
+    ``duplicates`` are the duplicate rows among all staged ones. With ``loaded_after``, only rows
+    loaded after that time compete.
+
+    Versions rank by their time and then their business key, so an order's latest row is a duplicate
+    exactly if its latest duplicate row ranks the same. That is a join by order, for which the wide
+    rows need no second shuffle.
     """
-    candidates = staged
     if loaded_after is not None:
-        candidates = staged.where(F.col("extracted_at") > utc_literal(loaded_after))
-    return with_change_metadata(flag_quality(enrich(current_orders(candidates)), population=staged))
+        is_new = F.col("extracted_at") > utc_literal(loaded_after)
+        staged, duplicates = staged.where(is_new), duplicates.where(is_new)
+    rank = version_rank(("updated_at", *orders.BUSINESS_KEY))
+    latest_duplicates = duplicates.groupBy("order_id").agg(F.max(rank).alias("latest_duplicate"))
+    flagged = (
+        enrich(current_orders(staged).join(latest_duplicates, "order_id", "left"))
+        .withColumns(quality_flags(F.col("latest_duplicate") == rank))
+        .drop("latest_duplicate")
+    )
+    return with_change_metadata(flagged)
 
 
 def with_change_metadata(rows: DataFrame) -> DataFrame:

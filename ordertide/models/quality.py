@@ -1,57 +1,71 @@
 """The data quality mart: one row of figures per run."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions import orders
 from ordertide.functions.numbers import rounded_percent
+from ordertide.functions.times import day_of
 from ordertide.operators.checks import PASSED
 
+_COLUMNS = (
+    "run_id",
+    "run_date",
+    "run_timestamp",
+    "curated_rows",
+    "quarantine_rows",
+    "total_rows",
+    "insert_rows",
+    "update_rows",
+    "duplicate_rows",
+    "invalid_quantity_count",
+    "invalid_status_count",
+    "quarantine_rate_pct",
+    "top_rejection_reason",
+    "test_status",
+)
 
-def run_quality(
-    staged: DataFrame,
-    rejects: DataFrame,
-    test_status: str = PASSED,
-    include_rejected_only: bool = False,
+
+def run_figures(
+    staged: DataFrame, rejects: DataFrame, include_rejected_only: bool = False
 ) -> DataFrame:
-    """``mart_data_quality``: each run's loaded, quarantined and duplicate rows and leading reason.
+    """Each run's loaded and quarantined rows, its quarantine rate and its commonest reason.
 
-    Runs that loaded nothing are left out unless ``include_rejected_only`` is set. Every input is
-    reduced to one row per run before it is joined.
+    Runs that loaded nothing are left out unless ``include_rejected_only`` is set. Both inputs are
+    reduced to one row per run before they are joined. ``test_status`` only says that the run got
+    as far as a build; the outcome of the checks that follow is in the audit trail.
     """
-    runs = (
-        _loaded_per_run(staged)
-        .join(_sole_rows_per_run(staged), "run", "left")
-        .join(_rejected_per_run(rejects), "run", "full" if include_rejected_only else "left")
-    )
-    curated, quarantined = F.zeroifnull("curated_rows"), F.zeroifnull("quarantine_rows")
-    duplicates = curated - F.zeroifnull("sole_rows")
-    leading_reason = F.when(quarantined >= duplicates, F.col("commonest_reason"))
-    return runs.select(
-        "run.run_id",
-        F.col("run_timestamp").cast("date").alias("run_date"),
-        "run_timestamp",
-        curated.alias("curated_rows"),
-        quarantined.alias("quarantine_rows"),
-        (curated + quarantined).alias("total_rows"),
-        F.zeroifnull("insert_rows").alias("insert_rows"),
-        F.zeroifnull("update_rows").alias("update_rows"),
-        duplicates.alias("duplicate_rows"),
-        F.zeroifnull("invalid_quantity_count").alias("invalid_quantity_count"),
-        F.zeroifnull("invalid_status_count").alias("invalid_status_count"),
-        rounded_percent(quarantined, curated + quarantined).alias("quarantine_rate_pct"),
-        F.coalesce(leading_reason, F.lit("duplicate")).alias("top_rejection_reason"),
-        F.lit(test_status).alias("test_status"),
+    how = "full" if include_rejected_only else "left"
+    quarantined, total = F.col("quarantine_rows"), F.col("curated_rows") + F.col("quarantine_rows")
+    runs = _loaded_per_run(staged).join(_rejected_per_run(rejects), "run_id", how).fillna(0)
+    return runs.withColumns(
+        {
+            "run_date": day_of("run_timestamp"),
+            "total_rows": total,
+            "quarantine_rate_pct": rounded_percent(quarantined, total),
+            "test_status": F.lit(PASSED),
+        }
     )
 
 
-def _run() -> Column:
-    """The run id in a struct, in which the rows without a run can be joined like any others."""
-    return F.struct("run_id").alias("run")
+def run_quality(staged: DataFrame, duplicates: DataFrame, rejects: DataFrame) -> DataFrame:
+    """``mart_data_quality``: the run figures with each run's duplicate rows and leading problem."""
+    # In a struct, the rows without a run id are joined like those of any run.
+    run = F.struct("run_id").alias("run")
+    per_run = duplicates.groupBy(run).agg(F.count("*").alias("duplicate_rows"))
+    leading = F.when(F.col("quarantine_rows") >= F.col("duplicate_rows"), F.col("commonest_reason"))
+    return (
+        run_figures(staged, rejects)
+        .select("*", run)
+        .join(per_run, "run", "left")
+        .fillna(0, "duplicate_rows")
+        .withColumn("top_rejection_reason", F.coalesce(leading, F.lit("duplicate")))
+        .select(*_COLUMNS)
+    )
 
 
 def _loaded_per_run(staged: DataFrame) -> DataFrame:
-    return staged.groupBy(_run()).agg(
+    return staged.groupBy("run_id").agg(
         F.max("extracted_at").alias("run_timestamp"),
         F.count("*").alias("curated_rows"),
         F.count_if(F.col("record_type") == orders.INSERT).alias("insert_rows"),
@@ -59,17 +73,6 @@ def _loaded_per_run(staged: DataFrame) -> DataFrame:
     )
 
 
-def _sole_rows_per_run(staged: DataFrame) -> DataFrame:
-    """Count the rows that are not duplicates: a key seen once names its run, so needs no join."""
-    return (
-        staged.groupBy(*orders.BUSINESS_KEY)
-        .agg(F.count("*").alias("copies"), F.max("run_id").alias("run_id"))
-        .where(F.col("copies") == 1)
-        .groupBy(_run())
-        .agg(F.count("*").alias("sole_rows"))
-    )
-
-
 def _rejected_per_run(rejects: DataFrame) -> DataFrame:
     reason, rows = F.col("rejection_reason"), F.col("count")
     commonest_first = F.when(reason.isNotNull(), F.struct(-rows, reason))
@@ -77,7 +80,7 @@ def _rejected_per_run(rejects: DataFrame) -> DataFrame:
         rejects.where(F.isnotnull("run_id"))
         .groupBy("run_id", "rejection_reason")
         .count()
-        .groupBy(_run())
+        .groupBy("run_id")
         .agg(
             F.sum(rows).alias("quarantine_rows"),
             F.sum(F.when(reason == orders.INVALID_QUANTITY_OR_PRICE, rows)).alias(

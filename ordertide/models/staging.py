@@ -1,10 +1,10 @@
 """The staging and intermediate models. They keep every loaded row and are never stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions import orders
-from ordertide.operators.skew import hot_groups, with_match
+from ordertide.operators.skew import with_group_value
 from ordertide.schemas import WAREHOUSE_ORDER
 
 
@@ -31,30 +31,34 @@ def enrich(staged: DataFrame) -> DataFrame:
     )
 
 
-def flag_quality(enriched: DataFrame, population: DataFrame | None = None) -> DataFrame:
-    """``int_orders_quality_flags``: flags for quantity, price and duplicates, and one reason.
+def flag_quality(enriched: DataFrame) -> DataFrame:
+    """``int_orders_quality_flags``: flags for quantity, price and duplicates, and one reason."""
+    return _with_copies(enriched).withColumns(quality_flags(F.col("copies") > 1)).drop("copies")
 
-    A row is a duplicate if several rows of ``population``, by default ``enriched`` itself, have
-    its business key. The keys are counted and only the repeated ones joined back; a window would
-    sort every row and put all copies of a key in one task.
-    """
-    keys = (enriched if population is None else population).select(*orders.BUSINESS_KEY)
-    repeated = keys.groupBy(*keys.columns).count().where(F.col("count") > 1).drop("count")
-    matched = with_match(enriched, repeated, "is_duplicate", hot_groups(keys, keys.columns))
 
+def duplicate_rows(staged: DataFrame) -> DataFrame:
+    """The rows that share their business key with another, with the columns that marts ask for."""
+    narrow = staged.select("order_id", *orders.BUSINESS_KEY, "updated_at", "run_id", "extracted_at")
+    return _with_copies(narrow).where(F.col("copies") > 1).drop("copies")
+
+
+def quality_flags(is_duplicate: Column) -> dict[str, Column]:
+    """The quality columns of a row. None of the flags is ever null."""
     good_quantity = orders.holds(orders.has_valid_quantity())
     good_price = orders.holds(orders.has_valid_price())
-    duplicate = F.col("is_duplicate")
     reason = (
         F.when(~good_quantity, "invalid_quantity")
         .when(~good_price, "invalid_price")
-        .when(duplicate, "duplicate")
-    )
-    return matched.select(
-        *enriched.columns,
-        good_quantity.alias("is_valid_quantity"),
-        good_price.alias("is_valid_price"),
-        duplicate,
-        reason.isNull().alias("is_valid_overall"),
-        reason.alias("rejection_reason"),
+        .when(is_duplicate, "duplicate")
     )
+    return {
+        "is_valid_quantity": good_quantity,
+        "is_valid_price": good_price,
+        "is_duplicate": orders.holds(is_duplicate),
+        "is_valid_overall": reason.isNull(),
+        "rejection_reason": reason,
+    }
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    return with_group_value(rows, orders.BUSINESS_KEY, "copies", F.count("*"))

@@ -62,27 +62,31 @@ class KeyedTable:
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Make ``rows``, which have one row per key, the whole table.
 
-        Their keys are scanned first. ``keys`` may offer them in a frame that is cheaper to compute.
+        Their keys are scanned first, to learn which partitions they fall in. ``keys`` may offer
+        them in a frame that is cheaper to compute; a few more do no harm.
         """
         located = self._located(rows)
         if len(self._partitions_of(rows if keys is None else keys)) > _FEW_PARTITIONS:
             located = located.hint("rebalance", "key_range")
         self._files.replace(located)
 
-    def merge(self, incoming: DataFrame, rule: MergeRule | None = None) -> SchemaChange:
+    def merge(
+        self, incoming: DataFrame, rule: MergeRule | None = None, keys: DataFrame | None = None
+    ) -> SchemaChange:
         """Merge rows in by key and return how that changed the table's columns.
 
         A ``rule`` decides among all incoming and stored rows of a key. Without one, ``incoming``
-        must have one row per key, which replaces the stored row.
+        must have one row per key, which replaces the stored row. See :meth:`replace` for ``keys``.
 
         The table takes on the columns of ``incoming``. If they differ, all stored rows are carried
         over into the new shape, with null in added columns.
         """
+        keys = incoming if keys is None else keys
         if not self.exists():
-            self.replace(rule(incoming) if rule else incoming, keys=incoming)
+            self.replace(rule(incoming) if rule else incoming, keys)
             return SchemaChange()
 
-        stored, touched = self._files.read(), self._partitions_of(incoming)
+        stored, touched = self._files.read(), self._partitions_of(keys)
         if change := SchemaChange.between(stored.drop("key_range").schema, incoming.schema):
             log.info("%s changes shape: %s", self.path, change)
             touched |= self._files.partitions_of(stored)

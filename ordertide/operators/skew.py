@@ -5,9 +5,7 @@ and windows move whole rows by key, so their hot groups are found first and take
 that never gathers them. Both routes are exact: the split decides the plan, never the result.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,33 +71,27 @@ def lookup(
     their one row each by broadcast. Only the others are shuffled. ``how`` is an inner or any kind
     of left join.
     """
-    return _by_route(rows, per_key, is_hot, lambda left, right: left.join(right, list(keys), how))
-
-
-def with_match(rows: DataFrame, keys: DataFrame, name: str, is_hot: Column | None) -> DataFrame:
-    """Add ``name``: whether the row's values are among the distinct ``keys``, nulls being equal.
-
-    Hot groups are treated as in :func:`lookup`. Where the flag goes unused, nothing is joined.
-    """
-
-    def flagged(left: DataFrame, right: DataFrame) -> DataFrame:
-        equal = (F.col(key).eqNullSafe(F.col(f"sought.{key}").outer()) for key in keys.columns)
-        return left.alias("sought").withColumn(name, right.where(reduce(and_, equal)).exists())
-
-    return _by_route(rows, keys, is_hot, flagged)
+    on = list(keys)
+    if is_hot is None:
+        return rows.join(per_key, on, how)
+    hot = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), on, how)
+    return rows.where(~is_hot).join(per_key, on, how).unionByName(hot)
 
 
 def with_group_value(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add ``name``: the aggregate ``value`` over the rows with the same non-null keys.
+    """Add ``name``: the aggregate ``value`` over the rows with the same keys, nulls being equal.
 
-    Ordinary groups take one shuffle and a window. Hot ones are aggregated and broadcast back.
+    Ordinary groups take one shuffle and a window. Hot ones stay where they are; each is aggregated
+    to one row, which is broadcast back.
     """
     is_hot, in_window = hot_groups(rows, keys), value.over(Window.partitionBy(*keys))
     if is_hot is None:
         return rows.withColumn(name, in_window)
-    hot = rows.where(is_hot)
-    per_group = F.broadcast(hot.groupBy(*keys).agg(value.alias(name)))
-    return rows.where(~is_hot).withColumn(name, in_window).unionByName(hot.join(per_group, [*keys]))
+    # Unlike a list of columns, a struct joins with nulls equal.
+    hot = rows.where(is_hot).withColumn("hot_group", F.struct(*keys))
+    per_group = F.broadcast(hot.groupBy("hot_group").agg(value.alias(name)))
+    ordinary = rows.where(~is_hot).withColumn(name, in_window)
+    return ordinary.unionByName(hot.join(per_group, "hot_group", "left").drop("hot_group"))
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -109,16 +101,3 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     """
     stored = materialize(rows)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
-def _by_route(
-    rows: DataFrame,
-    per_key: DataFrame,
-    is_hot: Column | None,
-    join: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """The broadcast holds one row per hot group, of which :func:`hot_threshold` allows few."""
-    if is_hot is None:
-        return join(rows, per_key)
-    hot = join(rows.where(is_hot), F.broadcast(per_key.where(is_hot)))
-    return join(rows.where(~is_hot), per_key).unionByName(hot)

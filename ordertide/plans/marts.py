@@ -13,12 +13,13 @@ from ordertide.models.dimensions import date_dimension, product_dimension
 from ordertide.models.expectations import SUITE
 from ordertide.models.fact import fact_rows, keep_newest_version
 from ordertide.models.quality import run_quality
-from ordertide.models.staging import enrich, flag_quality, stage
+from ordertide.models.staging import duplicate_rows, enrich, flag_quality, stage
 from ordertide.operators.checks import FAILED, PASSED, Models, run_checks
 from ordertide.operators.keyed_table import KeyedTable
 from ordertide.plans.lakehouse import Lakehouse
 from ordertide.session import concurrently, materialize
 from ordertide.sources.parquet import ParquetTable
+from ordertide.sources.scratch import scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -58,31 +59,15 @@ def build(
 ) -> Models:
     """Bring the four marts up to date and return all models by name, marts as read back.
 
-    The staging model becomes the session's view ``stg_orders``. The marts depend only on it, so
-    they are built side by side. Dimensions are always replaced.
+    The staging model becomes the session's view ``stg_orders``. The marts do not depend on each
+    other, so they are built side by side. Dimensions are always replaced.
     """
     staged = stage(loaded)
     staged.createOrReplaceTempView("stg_orders")
-
-    def build_fact() -> None:
-        if options.rebuild_fact or not lake.fact_orders.exists():
-            lake.fact_orders.replace(fact_rows(staged), keys=staged)
-        else:
-            new_rows = fact_rows(staged, options.loaded_after or newest_load(lake.fact_orders))
-            rule = keep_newest_version if options.guard_versions else None
-            lake.fact_orders.merge(new_rows, rule)
-
-    def build_quality() -> None:
-        if options.rebuild_quality:
-            lake.data_quality.replace(run_quality(staged, rejects))
-        else:
-            add_new_runs(lake.data_quality, run_quality(staged, rejects))
-
     unstored, *_ = concurrently(
         lake.spark,
         lambda: _row_models(staged),
-        build_fact,
-        build_quality,
+        lambda: _build_growing_marts(lake, staged, rejects, options),
         lambda: lake.dim_product.replace(product_dimension(staged)),
         lambda: lake.dim_date.replace(date_dimension(staged)),
     )
@@ -97,11 +82,12 @@ def as_built(lake: Lakehouse, loaded: DataFrame) -> Models:
 def preview(loaded: DataFrame, rejects: DataFrame) -> Models:
     """All models as a build from scratch would give them, with nothing stored."""
     staged = stage(loaded)
+    duplicates = duplicate_rows(staged)
     return _row_models(staged) | {
-        "fact_orders": fact_rows(staged),
+        "fact_orders": fact_rows(staged, duplicates),
         "dim_product": product_dimension(staged),
         "dim_date": date_dimension(staged),
-        "mart_data_quality": run_quality(staged, rejects),
+        "mart_data_quality": run_quality(staged, duplicates, rejects),
     }
 
 
@@ -138,6 +124,30 @@ def add_new_runs(table: ParquetTable, runs: DataFrame) -> None:
     table.append(runs)
 
 
+def _build_growing_marts(
+    lake: Lakehouse, staged: DataFrame, rejects: DataFrame, options: BuildOptions
+) -> None:
+    """The fact and the quality table both need the duplicate rows, which are sought only once."""
+    fact, quality = lake.fact_orders, lake.data_quality
+
+    def build_fact(duplicates: DataFrame) -> None:
+        if options.rebuild_fact or not fact.exists():
+            fact.replace(fact_rows(staged, duplicates))
+        else:
+            new_rows = fact_rows(staged, duplicates, options.loaded_after or newest_load(fact))
+            fact.merge(new_rows, keep_newest_version if options.guard_versions else None)
+
+    def build_quality(duplicates: DataFrame) -> None:
+        if options.rebuild_quality:
+            quality.replace(run_quality(staged, duplicates, rejects))
+        else:
+            add_new_runs(quality, run_quality(staged, duplicates, rejects))
+
+    with scratch_tables(lake.spark) as store:
+        found = store(duplicate_rows(staged))
+        concurrently(lake.spark, partial(build_fact, found), partial(build_quality, found))
+
+
 def _row_models(staged: DataFrame) -> dict[str, DataFrame]:
     enriched = enrich(staged)
     return {

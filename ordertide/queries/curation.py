@@ -90,7 +90,7 @@ def replay_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     cuts = datetime(2025, 2, 15), datetime(2025, 3, 15)
     first, second, third = split_by_time(change_feed(spark, data_dir), "batch_ts", *cuts)
     for load in (first, third, third, second, first):
-        table.merge(valid_rows(load).select(*ORDER_COLUMNS), latest_rows)
+        table.merge(valid_rows(load).select(*ORDER_COLUMNS), latest_rows, keys=load)
     return decimals_as_doubles(table.read())
 
 

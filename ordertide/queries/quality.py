@@ -9,7 +9,7 @@ from ordertide.analytics import duplicates, health
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.functions.orders import amount
 from ordertide.models.expectations import KNOWN_CODES, REQUIRED_IN_STAGING
-from ordertide.models.quality import run_quality
+from ordertide.models.quality import run_figures
 from ordertide.operators import checks
 from ordertide.plans import marts
 from ordertide.queries.common import change_feed, latest_orders, staged_orders
@@ -83,7 +83,7 @@ def audit_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts against updates among each run's fact rows, beside its quarantine rate."""
     rejects = read_input(spark, data_dir, "warehouse_rejects")
-    quality = run_quality(staged_orders(spark, data_dir), rejects)
+    quality = run_figures(staged_orders(spark, data_dir), rejects)
     return health.change_mix_per_run(latest_orders(spark, data_dir, "extracted_at"), quality)
 
 

@@ -101,7 +101,8 @@ def _facts(lake: Lakehouse, *added: str) -> DataFrame:
     if lake.fact_orders.exists():
         facts = lake.fact_orders.read()
     else:
-        facts = fact_rows(no_rows(lake.spark, WAREHOUSE_ORDER))
+        nothing = no_rows(lake.spark, WAREHOUSE_ORDER)
+        facts = fact_rows(nothing, duplicates=nothing)
     return decimals_as_doubles(facts.select(*ORDER_COLUMNS, *added))
 
 

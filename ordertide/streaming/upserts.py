@@ -55,7 +55,7 @@ def keep_orders_current(job: StreamJob, changes: DataFrame) -> DataFrame:
         concurrently(
             job.spark,
             lambda: quarantine.replace_partitions(rejected),
-            lambda: curated.merge(versions_in(batch), latest),
+            lambda: curated.merge(versions_in(batch), latest, keys=batch),
         )
 
     job.for_each_batch(changes, apply)

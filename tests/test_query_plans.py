@@ -5,8 +5,10 @@ from datetime import datetime
 
 import pytest
 
+from ordertide.models.fact import fact_rows
+from ordertide.models.staging import duplicate_rows
 from ordertide.queries.catalog import QUERIES
-from ordertide.queries.common import order_source
+from ordertide.queries.common import order_source, staged_orders
 from tests.plans import physical_plan
 
 # How often each query scans a table and shuffles by hash.
@@ -16,6 +18,7 @@ BUDGETS = {
     "raw_json_scan": (1, 0),
     "check_not_null": (1, 0),
     "cdc_watermark_choice": (1, 0),
+    "int_orders_quality_flags": (1, 1),
     "status_transition_violations": (1, 1),
     "orders_as_of": (1, 1),
     "source_lake_reconcile": (3, 1),
@@ -28,7 +31,9 @@ BUDGETS = {
 
 @pytest.fixture(scope="module")
 def session(spark):
+    """Prints plans in full, and plans joins as for tables too large to broadcast."""
     verbose = spark.newSession()
+    verbose.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     verbose.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return verbose
 
@@ -45,6 +50,13 @@ def test_query_stays_within_its_scans_and_shuffles(session, data_dir, name):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_the_wide_fact_rows_are_shuffled_once(session, data_dir):
+    staged = staged_orders(session, data_dir)
+    plan = physical_plan(fact_rows(staged, duplicate_rows(staged)))
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert shuffle_keys == ["order_id", "order_id", "customer_id"]
+
+
 def test_the_watermark_reaches_the_scan(session, data_dir):
     plan = physical_plan(order_source(session, data_dir).read(datetime(2025, 4, 15)))
     assert "GreaterThan(updated_at,2025-04-15T00:00)" in plan

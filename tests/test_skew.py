@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordertide.models.staging import flag_quality
 from ordertide.operators.curation import delivered_rows
 from ordertide.operators.ranking import exact_medians, with_descending_rank
-from ordertide.operators.skew import broadcast_if_small, hot_groups, lookup, with_match
+from ordertide.operators.skew import broadcast_if_small, hot_groups, lookup, with_group_value
 from ordertide.operators.versions import over_versions
 from tests.plans import physical_plan
 from tests.rows import frame, values
@@ -66,10 +66,10 @@ def test_lookup_equals_a_plain_join(cluster, feed, how):
     assert largest_task_share(joined) < 0.2
 
 
-def test_matching_takes_nulls_as_equal_but_not_as_zero(spark):
-    rows = frame(spark, "a long, b long", [(None, 1), (1, None), (0, 1)])
-    matched = with_match(rows, frame(spark, "a long, b long", [(None, 1)]), "found", None)
-    assert values(matched) == [(None, 1, True), (0, 1, False), (1, None, False)]
+def test_groups_take_nulls_as_equal_but_not_as_zero(spark):
+    rows = frame(spark, "a long, b long", [(None, 1), (None, 1), (1, None), (0, 1)])
+    sized = with_group_value(rows, ["a", "b"], "size", F.count("*")).distinct()
+    assert values(sized) == [(None, 1, 2), (0, 1, 1), (1, None, 1)]
 
 
 def test_a_hot_business_key_is_flagged_where_it_lies(feed):

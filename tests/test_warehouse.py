@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from ordertide.models.dimensions import date_dimension
-from ordertide.models.quality import run_quality
+from ordertide.models.quality import run_figures
 from ordertide.operators import checks
 from ordertide.plans import marts
 from ordertide.plans.warehouse import LoadReport, load_table
@@ -63,10 +63,10 @@ def test_the_calendar_ends_before_the_same_date_next_year(spark):
 
 def test_a_run_that_loaded_nothing_is_listed_only_on_request(spark):
     staged, rejected = loaded(spark, order(1)), rejects(spark, ("b", "y"), ("b", "x"), ("b", None))
-    figures = "run_id", "quarantine_rate_pct", "top_rejection_reason"
-    assert values(run_quality(staged, rejected), "run_id") == ["a"]
-    assert values(run_quality(staged, rejected, include_rejected_only=True), *figures) == [
-        ("a", 0.0, "duplicate"),
+    figures = "run_id", "quarantine_rate_pct", "commonest_reason"
+    assert values(run_figures(staged, rejected), "run_id") == ["a"]
+    assert values(run_figures(staged, rejected, include_rejected_only=True), *figures) == [
+        ("a", 0.0, None),
         ("b", 100.0, "x"),
     ]
 
