@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import mean, rounded_percent
-from ordertide.functions.orders import STATUSES, fulfillment_days, is_sale, product_category
+from ordertide.functions.orders import (
+    CATEGORY_RANGES,
+    STATUSES,
+    fulfillment_days,
+    is_sale,
+    product_category,
+)
 from ordertide.functions.times import hour_start, hours_between, is_weekend
 from ordertide.models.dimensions import CALENDAR_START, calendar_end
 from ordertide.operators.ranking import with_total_above
@@ -139,28 +145,48 @@ def weekly_category_revenue(orders: DataFrame, today: date, weeks: int = 4) -> D
 def overview_cube(orders: DataFrame) -> DataFrame:
     """Sales by month, category and weekend, with every subtotal; a summed-over column is null.
 
-    Orders are first reduced to one row per customer and cell, so the cube multiplies those rows
-    rather than the orders and still counts customers exactly.
+    A distinct count inside the cube would shuffle every sale eight times. Instead, each of a
+    month's ten cells is a bit, and customers are counted by the set of bits that they bought in. A
+    subtotal's customers are exactly those whose set meets the bits of its own cells.
     """
     cell = ("order_month", "product_category", "is_weekend")
-    return (
+    category_number = F.array_position(F.lit(list(CATEGORY_RANGES)), F.col("product_category"))
+    cell_number = (category_number * 2).cast("int") + F.col("is_weekend").cast("int")
+    sales = (
         _product_sales(orders)
         .where(F.isnotnull("order_date"))
         .withColumn("order_month", F.trunc("order_date", "month"))
         .withColumn("is_weekend", is_weekend(F.col("order_date")))
-        .groupBy(*cell, "customer_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("quantity").alias("units"),
-            F.sum("total_amount").alias("amount"),
-        )
+        .withColumn("bit", F.call_function("shiftleft", F.lit(1), cell_number))
+    )
+    measures = {
+        "total_orders": F.count("*"),
+        "units_sold": F.sum("quantity"),
+        "revenue": F.sum("total_amount"),
+    }
+    # In a struct, the null that stands for all months is joined like any month.
+    month = F.struct("order_month").alias("month")
+    subtotals = (
+        sales.groupBy(*cell, "bit")
+        .agg(*(value.alias(name) for name, value in measures.items()))
         .cube(*cell)
-        .agg(
-            F.sum("orders").alias("total_orders"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.sum("units").alias("units_sold"),
-            F.sum("amount").alias("revenue"),
+        .agg(month, F.bit_or("bit").alias("covered"), *(F.sum(n).alias(n) for n in measures))
+    )
+    buyers = (
+        sales.groupingSets(
+            [["customer_id", "order_month"], ["customer_id"]], "customer_id", "order_month"
         )
+        .agg(F.bit_or("bit").alias("bought_in"))
+        .groupBy(month, "bought_in")
+        .agg(F.count("customer_id").alias("buyers"))
+    )
+    is_met = F.col("bought_in").bitwiseAND(F.col("covered")) != 0
+    return (
+        subtotals.join(buyers, "month")
+        .where(is_met)
+        .groupBy(*cell, *measures)
+        .agg(F.sum("buyers").alias("customers"))
+        .select(*cell, "total_orders", "customers", "units_sold", "revenue")
     )
 
 

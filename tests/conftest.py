@@ -14,12 +14,12 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving time, on which no result may depend."""
+    """A session that retries a failed task once, in a time zone on which nothing may depend."""
     scratch = tmp_path_factory.mktemp("spark")
     # The tests run many short jobs, which end before the JVM's second compiler would pay off.
     jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

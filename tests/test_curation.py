@@ -101,6 +101,7 @@ def test_a_backlog_of_files_ends_as_if_curated_one_by_one(spark, lake, tmp_path)
         known = f'"order_id": {order_id}, "created_at": "2025-03-0{placed}T10:00:00Z"'
         return f'{{{known}, "quantity": 1, "unit_price": 2.5, "status": "Pending"}}'
 
+    # The lines, the damaged one included, are made up for the test.
     contents = [[line(1, 1), line('"A"', 1), "oops"], [line(1, 2), line(2, 2)], [line('"2"', 3)]]
     batches = []
     for number, lines in enumerate(contents, start=1):

@@ -35,6 +35,7 @@ def test_state_is_read_back_as_saved(spark, tmp_path):
 def test_a_half_saved_state_is_ignored(spark, tmp_path):
     store = ControlStore(spark, str(tmp_path))
     store.update(watermark=day(1))
+    # Made up for the test: a record that was cut off while it was being saved.
     (tmp_path / "_draft-of-a-dead-job").write_text('{"mode": "fu')
     assert store.load().watermark == day(1)
 

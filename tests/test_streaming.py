@@ -130,6 +130,7 @@ def test_a_start_without_new_files_writes_nothing(job, arrive):
 
 def test_routing_starts_on_an_empty_inbox_and_reads_no_file_twice(spark, job, tmp_path):
     inbox = LineInbox(spark, str(tmp_path / "lines"))
+    # The lines, damaged ones included, are made up for the test.
     good = '{"order_id": 1, "quantity": 1, "unit_price": 0, "status": "CANCELED"}'
     for lines in [], [(day(1), good)], [(day(2), "{"), (day(2), "{}"), (day(2), " ")]:
         inbox.deliver(frame(spark, RAW_LINE, lines))
