@@ -10,7 +10,7 @@ from ordertide.functions import orders
 from ordertide.functions.times import day_of, in_microseconds, in_seconds, utc_literal
 from ordertide.operators.curation import valid_rows
 from ordertide.operators.latest import version_rank
-from ordertide.operators.skew import broadcast_if_small, cluster_unless_hot
+from ordertide.operators.skew import broadcast_if_small, has_hot_group
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.sources.control import DEFAULT_WATERMARK
 
@@ -107,22 +107,28 @@ def lookback_tradeoff(changes: DataFrame, lookback_hours: Sequence[int]) -> Data
 
 
 def redeliveries(changes: DataFrame) -> DataFrame:
-    """Split each batch into new row images, repeats of those, and images delivered before."""
-    copies = F.col("count")
-    is_new = F.col("batch_ts") == F.min("batch_ts").over(Window.partitionBy(*ORDER_COLUMNS))
+    """Split each batch into new row images, repeats of those, and images delivered before.
+
+    If an image has a hot number of copies, all are first reduced to one row per batch.
+    """
+    images = changes.withColumn("count", F.lit(1))
+    if has_hot_group(changes, ORDER_COLUMNS):
+        images = changes.groupBy(*ORDER_COLUMNS, "batch_ts").count()
+    arrivals = Window.partitionBy(*ORDER_COLUMNS).orderBy("batch_ts")
+    new_images = F.count_if(F.col("turn") == 1)
+    redelivered = F.sum(F.when(F.col("batch_rank") > 1, F.col("count")).otherwise(0))
     return (
-        cluster_unless_hot(changes, ORDER_COLUMNS)
-        .groupBy(*ORDER_COLUMNS, "batch_ts")
-        .count()
-        .withColumn("is_new", is_new)
+        images.withColumns(
+            {"turn": F.row_number().over(arrivals), "batch_rank": F.rank().over(arrivals)}
+        )
         .groupBy("batch_ts")
         .agg(
-            F.sum(copies).alias("total_rows"),
-            F.count_if("is_new").alias("new_images"),
-            F.sum(F.when(F.col("is_new"), copies - 1).otherwise(0)).alias("repeated_rows"),
-            F.sum(F.when(F.col("is_new"), 0).otherwise(copies)).alias("redelivered_rows"),
+            F.sum("count").alias("total_rows"),
+            new_images.alias("new_images"),
+            (F.sum("count") - new_images - redelivered).alias("repeated_rows"),
+            redelivered.alias("redelivered_rows"),
+            (new_images == 0).alias("is_replay"),
         )
-        .withColumn("is_replay", F.col("new_images") == 0)
     )
 
 

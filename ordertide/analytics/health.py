@@ -9,6 +9,7 @@ from ordertide.functions.times import hours_between
 from ordertide.operators.checks import WARN_AFTER_HOURS
 from ordertide.operators.curation import with_rejection_reason
 from ordertide.operators.shares import with_percent_of_total
+from ordertide.operators.skew import has_hot_group
 
 
 def status_counts(rows: DataFrame) -> DataFrame:
@@ -99,17 +100,20 @@ def rejections_per_reason(rejects: DataFrame) -> DataFrame:
 def recoveries(changes: DataFrame) -> DataFrame:
     """For each order that was ever rejected, whether a later batch brought a valid row.
 
-    Orders are reduced to one row per batch before the window, which bounds it.
+    If there are hot orders, all are first reduced to one row per batch, which bounds the window.
     """
-    is_valid, batch = rules.holds(rules.is_valid()), F.col("batch_ts")
+    identified, is_valid = changes.where(F.isnotnull("order_id")), rules.holds(rules.is_valid())
+    verdicts = identified.withColumns({"rejected": (~is_valid).cast("int"), "has_valid": is_valid})
+    if has_hot_group(identified, ["order_id"]):
+        verdicts = verdicts.groupBy("order_id", "batch_ts").agg(
+            F.sum("rejected").alias("rejected"), F.bool_or("has_valid").alias("has_valid")
+        )
+    batch, order = F.col("batch_ts"), Window.partitionBy("order_id")
     rejecting_batch = F.when(F.col("rejected") > 0, batch)
     repairs = F.col("has_valid") & (batch > F.col("last_rejected"))
     recovered_batch = F.min(F.when(repairs, batch))
     return (
-        changes.where(F.isnotnull("order_id"))
-        .groupBy("order_id", "batch_ts")
-        .agg(F.count_if(~is_valid).alias("rejected"), F.bool_or(is_valid).alias("has_valid"))
-        .withColumn("last_rejected", F.max(rejecting_batch).over(Window.partitionBy("order_id")))
+        verdicts.withColumn("last_rejected", F.max(rejecting_batch).over(order))
         .where(F.isnotnull("last_rejected"))
         .groupBy("order_id")
         .agg(

@@ -10,7 +10,7 @@ from ordertide.functions.orders import amount, is_sale
 from ordertide.functions.times import day_of, utc_literal
 from ordertide.operators.curation import valid_rows
 from ordertide.operators.latest import latest_rows, version_order, version_rank
-from ordertide.operators.skew import hot_groups
+from ordertide.operators.skew import has_hot_group
 from ordertide.operators.versions import VERSION_COLUMNS, dated_valid_rows
 from ordertide.schemas import ORDER_COLUMNS
 
@@ -57,7 +57,7 @@ def restatements(changes: DataFrame) -> DataFrame:
     reduced to one row per batch, which bounds the window.
     """
     rows = valid_rows(changes).select(*ORDER_COLUMNS, "batch_ts")
-    if hot_groups(changes.where(F.isnotnull("order_id")), ["order_id"]) is not None:
+    if has_hot_group(changes.where(F.isnotnull("order_id")), ["order_id"]):
         rows = latest_rows(rows, ("order_id", "batch_ts"))
     latest_first = map(F.desc, version_order(ORDER_COLUMNS[1:]))
     later_rows = (

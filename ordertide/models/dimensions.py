@@ -20,10 +20,10 @@ def calendar_end(today: Column) -> Column:
 def product_dimension(staged: DataFrame) -> DataFrame:
     """``dim_product``: name, category and statistics over all loaded rows of each product.
 
-    Rows without a product give one member without statistics.
+    Rows without a product give one member without statistics. Orders are counted separately, as a
+    distinct count would carry all the other aggregates through its shuffle.
     """
     statistics = {
-        "total_orders": F.count_distinct("order_id"),
         "total_revenue": F.sum(amount()),
         "avg_unit_price": rounded_ratio(F.sum("unit_price"), F.count("unit_price")),
         "min_unit_price": F.min("unit_price"),
@@ -32,10 +32,16 @@ def product_dimension(staged: DataFrame) -> DataFrame:
         "last_order_date": F.max("order_date"),
     }
     is_product = F.isnotnull("product_id")
-    return staged.groupBy("product_id").agg(
+    products = staged.groupBy("product_id").agg(
+        *(F.when(is_product, value).alias(name) for name, value in statistics.items())
+    )
+    orders = staged.groupBy("product_id").agg(F.count_distinct("order_id").alias("total_orders"))
+    return products.join(orders, "product_id", "left").select(
+        "product_id",
         F.concat(F.lit("Product "), F.col("product_id").cast("string")).alias("product_name"),
         product_category().alias("product_category"),
-        *(F.when(is_product, value).alias(name) for name, value in statistics.items()),
+        "total_orders",
+        *statistics,
     )
 
 

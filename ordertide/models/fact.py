@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions import orders
 from ordertide.functions.times import utc_literal
-from ordertide.models.staging import enrich, quality_flags
+from ordertide.models.staging import enrich, enrichments, quality_flags
 from ordertide.operators.latest import latest_rows, version_rank
 
 
@@ -49,17 +49,23 @@ def fact_rows(
 
 def with_change_metadata(rows: DataFrame) -> DataFrame:
     """Add what kind of change brought each row, and when it was loaded."""
-    record_type = F.col("record_type")
-    return rows.withColumns(
-        {
-            "is_insert": record_type.eqNullSafe(orders.INSERT),
-            "is_update": record_type.eqNullSafe(orders.UPDATE),
-            "first_seen_at": F.col("extracted_at"),
-            "last_updated_at": F.col("extracted_at"),
-        }
-    )
+    loaded = F.col("extracted_at")
+    return rows.withColumns(_change_kinds() | {"first_seen_at": loaded, "last_updated_at": loaded})
 
 
 def keep_newest_version(rows: DataFrame) -> DataFrame:
-    """A merge rule by which an old version that arrives late loses and ``first_seen_at`` stays."""
-    return latest_rows(rows, first_seen_at=F.min("first_seen_at"))
+    """A merge rule by which an old version that arrives late loses and ``first_seen_at`` stays.
+
+    Derived columns are cheaper to derive again than to carry through the merge.
+    """
+    derived = enrichments() | _change_kinds()
+    newest = latest_rows(rows.drop(*derived), first_seen_at=F.min("first_seen_at"))
+    return newest.withColumns(derived).select(*rows.columns)
+
+
+def _change_kinds() -> dict[str, Column]:
+    record_type = F.col("record_type")
+    return {
+        "is_insert": record_type.eqNullSafe(orders.INSERT),
+        "is_update": record_type.eqNullSafe(orders.UPDATE),
+    }

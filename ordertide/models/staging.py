@@ -20,15 +20,18 @@ def stage(loaded: DataFrame) -> DataFrame:
 
 def enrich(staged: DataFrame) -> DataFrame:
     """``int_orders_enriched``: the recomputed amount, fulfilment days and calendar attributes."""
-    return staged.withColumns(
-        {
-            "total_amount": orders.amount(),
-            "fulfillment_days": orders.fulfillment_days(),
-            "day_of_week": F.dayname("order_date"),
-            "order_month": F.trunc("order_date", "month"),
-            "order_year": F.year("order_date"),
-        }
-    )
+    return staged.withColumns(enrichments())
+
+
+def enrichments() -> dict[str, Column]:
+    """The columns that :func:`enrich` derives from a staged row."""
+    return {
+        "total_amount": orders.amount(),
+        "fulfillment_days": orders.fulfillment_days(),
+        "day_of_week": F.dayname("order_date"),
+        "order_month": F.trunc("order_date", "month"),
+        "order_year": F.year("order_date"),
+    }
 
 
 def flag_quality(enriched: DataFrame) -> DataFrame:

@@ -43,13 +43,9 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin(hot) if hot else None
 
 
-def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let an aggregation within ``keys`` and a window over its result share a single shuffle.
-
-    With a hot group the rows are left where they are. The aggregation then takes a shuffle of its
-    own, which shrinks that group before the window gathers it.
-    """
-    return rows.repartition(*keys) if hot_groups(rows, keys) is None else rows
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a window over ``keys`` needs an aggregation first, at the cost of another shuffle."""
+    return hot_groups(rows, keys) is not None
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ BUDGETS = {
     "cdc_watermark_choice": (1, 0),
     "int_orders_quality_flags": (1, 1),
     "status_transition_violations": (1, 1),
+    "quarantine_recovery": (1, 1),
     "orders_as_of": (1, 1),
     "source_lake_reconcile": (3, 1),
     "top_products": (1, 2),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ordertide.analytics.capture import redeliveries
 from ordertide.models.staging import flag_quality
 from ordertide.operators.curation import delivered_rows
 from ordertide.operators.ranking import exact_medians, with_descending_rank
@@ -99,6 +100,16 @@ def test_the_versions_of_a_hot_order_find_their_neighbours_across_tasks(feed):
     assert largest_task_share(placed) < 0.25
 
 
+def test_a_hot_number_of_copies_is_accounted_for_exactly(feed):
+    first = feed.withColumn("updated_at", F.col("created_at"))
+    again = first.withColumn("batch_ts", F.expr("batch_ts + INTERVAL 1 DAY"))
+    counts = "new_images", "repeated_rows", "redelivered_rows", "is_replay"
+    assert values(redeliveries(first.union(again)), *counts) == [
+        (0, 0, ROWS, True),
+        (ROWS * 2 // 3 + 1, ROWS // 3 - 1, 0, False),
+    ]
+
+
 def test_only_a_table_counted_to_be_small_is_broadcast(cluster):
     def plan(max_rows):
         small = broadcast_if_small(cluster.range(10), max_rows)
