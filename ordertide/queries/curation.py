@@ -26,7 +26,7 @@ from ordertide.session import new_work_folder
 from ordertide.sources.inbox import LineInbox
 from ordertide.sources.inputs import read_input
 from ordertide.sources.order_lines import parse_orders
-from ordertide.sources.scratch import scratch_tables
+from ordertide.sources.scratch import scratch_folder, scratch_tables
 
 _DERIVED = ("order_date", "hour_of_day", "total_amount", "is_weekend")
 _CURATED = (*ORDER_COLUMNS, *_DERIVED, "record_type")
@@ -34,14 +34,15 @@ _CURATED = (*ORDER_COLUMNS, *_DERIVED, "record_type")
 
 def curate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated zone after another sender's JSON-lines files were curated in order."""
-    lake, inbox = new_lakehouse(spark), LineInbox(spark, new_work_folder(spark, "inbox"))
-    lines = read_input(spark, data_dir, "raw_lines")
-    inbox.deliver(lines)
-    batches = [
-        curate.FileBatch(location, f"run_{batch_ts:{COMPACT_FORMAT}}", batch_ts)
-        for batch_ts, location in inbox.batches().items()
-    ]
-    curate.curate_files(lake, batches)
+    lake, lines = new_lakehouse(spark), read_input(spark, data_dir, "raw_lines")
+    with scratch_folder(spark) as folder:
+        inbox = LineInbox(spark, folder)
+        inbox.deliver(lines)
+        batches = [
+            curate.FileBatch(location, f"run_{batch_ts:{COMPACT_FORMAT}}", batch_ts)
+            for batch_ts, location in inbox.batches().items()
+        ]
+        curate.curate_files(lake, batches)
     zone = lake.curated.read() if batches else delivered_rows(parse_orders(lines.limit(0)))
     return zone.select(*_CURATED, "batch_ts")
 

@@ -1,8 +1,10 @@
 """The streaming jobs, each run over a whole input table that arrives as files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import decimals_as_doubles
@@ -12,18 +14,26 @@ from ordertide.schemas import ORDER_COLUMNS
 from ordertide.session import new_work_folder
 from ordertide.sources.inbox import LineInbox, ParquetInbox
 from ordertide.sources.inputs import input_path, read_input
+from ordertide.sources.scratch import scratch_folder
 from ordertide.streaming import deduplication, routing, totals, upserts
 from ordertide.streaming.job import StreamJob
 
 MICRO_BATCHES = 3
 RESTART_TIME = datetime(2025, 3, 1)
 
+# How a table with too few files for several micro-batches is cut into more.
+_ARRIVAL_PERIODS = {"order_changes": "trunc(batch_ts, 'week')", "order_log": "date(commit_ts)"}
+
+# What it takes to judge a change row and place it in time.
+_JUDGED = ("order_id", "quantity", "unit_price", "status", "updated_at", "batch_ts")
+
 
 def stream_route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and accepted amount per file and outcome, after routing streamed JSON-lines files."""
-    inbox = LineInbox(spark, new_work_folder(spark, "inbox"))
-    inbox.deliver(read_input(spark, data_dir, "raw_lines"))
-    accepted, quarantine = routing.route_lines(_new_job(spark), inbox.stream(MICRO_BATCHES))
+    with scratch_folder(spark) as folder:
+        inbox = LineInbox(spark, folder)
+        inbox.deliver(read_input(spark, data_dir, "raw_lines"))
+        accepted, quarantine = routing.route_lines(_new_job(spark), inbox.stream(MICRO_BATCHES))
     outcomes = accepted.select(
         "batch_ts", F.lit("accepted").alias("outcome"), amount().alias("amount")
     ).union(quarantine.select("batch_ts", "rejection_reason", F.lit(None)))
@@ -34,61 +44,65 @@ def stream_route_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated order table, kept current from the stream of changes."""
-    curated = upserts.keep_orders_current(_new_job(spark), _change_stream(spark, data_dir))
+    with _stream_of(spark, data_dir, "order_changes") as changes:
+        curated = upserts.keep_orders_current(_new_job(spark), changes)
     derived = "order_date", "hour_of_day", "is_weekend", "total_amount"
     return decimals_as_doubles(curated.select(*ORDER_COLUMNS, *derived, "first_batch_ts"))
 
 
 def stream_order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each order first reached each status, from rows that come late and out of order."""
-    return upserts.track_milestones(_new_job(spark), _change_stream(spark, data_dir))
+    with _stream_of(spark, data_dir, "order_changes", *_JUDGED) as changes:
+        return upserts.track_milestones(_new_job(spark), changes)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue, kept current as orders are placed, amended, redated and cancelled."""
-    revenue = totals.keep_daily_revenue(_new_job(spark), _change_stream(spark, data_dir))
-    return decimals_as_doubles(revenue)
+    with _stream_of(spark, data_dir, "order_changes") as changes:
+        return decimals_as_doubles(totals.keep_daily_revenue(_new_job(spark), changes))
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change volume and rejection rate per hour of change time, kept current from the stream."""
-    return totals.keep_hourly_quality(_new_job(spark), _change_stream(spark, data_dir))
+    with _stream_of(spark, data_dir, "order_changes", *_JUDGED) as changes:
+        return totals.keep_hourly_quality(_new_job(spark), changes)
 
 
 def stream_log_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica of the source after its commit log was streamed onto the snapshot."""
-    log = _table_stream(spark, data_dir, "order_log", F.to_date("commit_ts"))
     snapshot = read_input(spark, data_dir, "source_orders")
-    return decimals_as_doubles(upserts.replicate(_new_job(spark), snapshot, log))
+    with _stream_of(spark, data_dir, "order_log") as log:
+        return decimals_as_doubles(upserts.replicate(_new_job(spark), snapshot, log))
 
 
 def stream_restart_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed quarantine table after a stop, a restart and a start with nothing new."""
     changes, job = change_feed(spark, data_dir), _new_job(spark)
-    inbox = _new_inbox(changes)
-    for arrivals in split_by_time(changes, "batch_ts", RESTART_TIME):
-        inbox.deliver(arrivals)
-        routing.collect_rejects(job, inbox.stream())
-    return decimals_as_doubles(routing.collect_rejects(job, inbox.stream()))
+    with _inbox_for(changes) as inbox:
+        for arrivals in split_by_time(changes, "batch_ts", RESTART_TIME):
+            inbox.deliver(arrivals)
+            routing.collect_rejects(job, inbox.stream())
+        return decimals_as_doubles(routing.collect_rejects(job, inbox.stream()))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct row image of the change stream once, with a restart along the way."""
     changes, job = change_feed(spark, data_dir), _new_job(spark)
-    inbox = _new_inbox(changes)
-    for arrivals in split_by_time(changes, "batch_ts", RESTART_TIME):
-        inbox.deliver(arrivals)
-        images = deduplication.first_arrivals(job, inbox.stream())
+    with _inbox_for(changes) as inbox:
+        for arrivals in split_by_time(changes, "batch_ts", RESTART_TIME):
+            inbox.deliver(arrivals)
+            images = deduplication.first_arrivals(job, inbox.stream())
     return decimals_as_doubles(images)
 
 
 def stream_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order versions per hour, counted with bounded state and two hours' patience for late rows."""
-    changes, job = change_feed(spark, data_dir), _new_job(spark)
-    inbox = _new_inbox(changes)
-    for arrivals in split_by_time(changes, "batch_ts", RESTART_TIME):
-        inbox.deliver(arrivals)
-        hours = deduplication.hourly_version_counts(job, inbox.stream(), timedelta(hours=2))
+    changes = change_feed(spark, data_dir).select("order_id", "updated_at", "batch_ts")
+    job = _new_job(spark)
+    with _inbox_for(changes) as inbox:
+        for arrivals in split_by_time(changes, "batch_ts", RESTART_TIME):
+            inbox.deliver(arrivals)
+            hours = deduplication.hourly_version_counts(job, inbox.stream(), timedelta(hours=2))
     return hours
 
 
@@ -96,21 +110,21 @@ def _new_job(spark: SparkSession) -> StreamJob:
     return StreamJob(spark, new_work_folder(spark, "stream"))
 
 
-def _new_inbox(rows: DataFrame) -> ParquetInbox:
-    spark = rows.sparkSession
-    return ParquetInbox(spark, new_work_folder(spark, "inbox"), rows.schema)
-
-
-def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table_stream(spark, data_dir, "order_changes", F.trunc("batch_ts", "week"))
+@contextmanager
+def _inbox_for(rows: DataFrame) -> Iterator[ParquetInbox]:
+    with scratch_folder(rows.sparkSession) as folder:
+        yield ParquetInbox(rows.sparkSession, folder, rows.schema)
 
 
-def _table_stream(spark: SparkSession, data_dir: str, table: str, period: Column) -> DataFrame:
-    """Stream a table's files where they lie. Too few for several batches are split by period."""
-    rows = read_input(spark, data_dir, table)
+@contextmanager
+def _stream_of(
+    spark: SparkSession, data_dir: str, table: str, *columns: str
+) -> Iterator[DataFrame]:
+    """Stream the given columns, or all, from the table's own files if there are enough of them."""
+    rows = read_input(spark, data_dir, table).select(*columns or ["*"])
     if len(rows.inputFiles()) >= MICRO_BATCHES:
-        inbox = ParquetInbox(spark, input_path(data_dir, table), rows.schema)
+        yield ParquetInbox(spark, input_path(data_dir, table), rows.schema).stream(MICRO_BATCHES)
     else:
-        inbox = _new_inbox(rows)
-        inbox.deliver(rows.withColumn("period", period), "period")
-    return inbox.stream(MICRO_BATCHES)
+        with _inbox_for(rows) as inbox:
+            inbox.deliver(rows.withColumn("period", F.expr(_ARRIVAL_PERIODS[table])), "period")
+            yield inbox.stream(MICRO_BATCHES)

@@ -1,4 +1,4 @@
-"""Intermediate tables that live as long as one job."""
+"""Intermediate files and tables that live as long as one job."""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,23 +12,29 @@ from ordertide.sources.filesystem import resolve
 Store = Callable[[DataFrame], DataFrame]
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a new folder in the shared folder, made for this call and removed when it ends."""
+    folder = new_work_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        filesystem, path = resolve(spark, folder)
+        filesystem.delete(path, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """Yield a function that writes a frame to the shared folder and returns it as read back.
+    """Yield a function that writes a frame to a scratch folder and returns it as read back.
 
     Like a checkpoint, this cuts the lineage and survives the loss of executors. Unlike one, later
-    readers skip the columns they do not need and the optimiser sees the true size. The tables lie
-    in a folder made for this call alone, which is removed when the block ends.
+    readers skip the columns they do not need and the optimiser sees the true size.
     """
-    folder = new_work_folder(spark, "scratch")
+    with scratch_folder(spark) as folder:
 
-    def store(rows: DataFrame) -> DataFrame:
-        location = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(location)
-        return spark.read.schema(rows.schema).parquet(location)
+        def store(rows: DataFrame) -> DataFrame:
+            location = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(location)
+            return spark.read.schema(rows.schema).parquet(location)
 
-    try:
         yield store
-    finally:
-        filesystem, path = resolve(spark, folder)
-        filesystem.delete(path, True)

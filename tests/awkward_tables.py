@@ -17,8 +17,8 @@ from ordertide.functions.orders import STATUSES
 from ordertide.sources.inputs import INPUT_SCHEMAS
 from tests.rows import Record, arrow_table
 
-HOT_ORDER = 7
-
+_FILES = 3
+_HOT_ORDER = 7
 _ORDER_IDS = [*range(1, 1500), -5, 0, *(2**power for power in range(27, 63, 5))]
 _ODD_STATUSES = [" PENDING ", "Shipped", "canceled", "CANCELED ", "done", " Complete", "", " "]
 _ODD_STATUSES += ["\tpending", "pending\xa0", "ОТМЕНЁН", 'say "hi"\\', "two\nlines", "null"]
@@ -68,8 +68,12 @@ def write_empty_tables(folder: Path) -> None:
 
 
 def _write(folder: Path, tables: dict[str, list[Record]]) -> None:
+    """Unlike the samples, each table is a folder of several files in no particular order."""
     for name, rows in tables.items():
-        pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(_FILES):
+            table = arrow_table(INPUT_SCHEMAS[name], rows[part::_FILES])
+            pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
 
 
 class _Draw(Random):
@@ -89,7 +93,7 @@ class _Draw(Random):
 
     def order(self, *null: None) -> Record:
         return {
-            "order_id": HOT_ORDER if self.is_hot() else self.choice(_ORDER_IDS),
+            "order_id": _HOT_ORDER if self.is_hot() else self.choice(_ORDER_IDS),
             "customer_id": self.mostly([777, *range(300)], [777, -1, 2**62, *null]),
             "product_id": self.mostly([1, 50, 51, 150, 151, 200], [0, 201, 1000, 2**40, *null]),
             "quantity": self.mostly([1, 2, 20], [0, -3, 2**31 - 1, *null]),
