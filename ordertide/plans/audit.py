@@ -61,8 +61,9 @@ def append_entries(lake: Lakehouse, entries: DataFrame) -> None:
         entries.withColumns({"audit_id": number + (last_id or 0), "run_date": day_of("created_at")})
     )
     records = numbered.select(*RUN_AUDIT.names, F.col("run_id").alias("run"))
+    writers = min(records.count() or 1, shuffle_partitions(lake.spark))
     (
-        records.repartition(shuffle_partitions(lake.spark), "run_date")
+        records.repartition(writers, "run_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date", "run")

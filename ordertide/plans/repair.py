@@ -39,7 +39,7 @@ def repair(
     its source row is invalid or older than the zone's.
 
     If more than ``max_dropped`` orders would go, the source is taken to be incomplete and nothing
-    changes. The watermark stays where it is; the next run rebuilds the marts.
+    changes. The watermark stays where it is; the next run rebuilds the fact table.
     """
     source.check()
     stored = lake.curated.read()

@@ -152,7 +152,7 @@ def _finish(lake: Lakehouse, pending: PendingBatch, options: RunOptions) -> RunR
         # This batch is still to be merged, even if an earlier run had the same or a later time.
         marts_as_of = min(marts_as_of, load_time - timedelta.resolution)
     if options.refresh != Refresh.NONE:
-        checked = marts.check(_refresh(lake, load_time, marts_as_of, options))
+        checked = marts.check(_refresh(lake, pending, marts_as_of, options))
         report = replace(report, test_status=checked.status, failed_checks=checked.failures)
         marts_as_of = load_time
         _completed(Stage.MARTS, options)
@@ -164,18 +164,18 @@ def _finish(lake: Lakehouse, pending: PendingBatch, options: RunOptions) -> RunR
 
 
 def _refresh(
-    lake: Lakehouse, load_time: datetime, marts_as_of: datetime | None, options: RunOptions
+    lake: Lakehouse, pending: PendingBatch, marts_as_of: datetime | None, options: RunOptions
 ) -> Models:
-    """Without ``marts_as_of`` the marts are missing or outdated by a full load, and are rebuilt."""
-    rebuild = marts_as_of is None
+    """Without ``marts_as_of`` the fact table is missing or may hold dropped orders."""
+    how = marts.BuildOptions(rebuild_quality=pending.mode == LoadMode.FULL)
     if options.refresh == Refresh.MERGE:
-        how = marts.BuildOptions(rebuild, rebuild, loaded_after=marts_as_of)
+        how = replace(how, rebuild_fact=marts_as_of is None, loaded_after=marts_as_of)
         return marts.build(lake, *zones_as_warehouse(lake), how)
 
-    reload_warehouse(lake, load_time)
+    reload_warehouse(lake, pending.load_time)
     _completed(Stage.WAREHOUSE, options)
     # The reload stamps every row anew, so a merge would replace every fact row anyway.
-    how = marts.BuildOptions(rebuild_fact=True, rebuild_quality=rebuild)
+    how = replace(how, rebuild_fact=True)
     return marts.build(lake, lake.warehouse_orders.read(), lake.warehouse_rejects.read(), how)
 
 
