@@ -171,9 +171,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordertide", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *groups: argparse.ArgumentParser) -> Callable[..., Any]:
-        text = command.__doc__
-        subparser = commands.add_parser(name, parents=groups, help=text, description=text)
+    def add(
+        name: str, command: Command, *groups: argparse.ArgumentParser, epilog: str | None = None
+    ) -> Callable[..., Any]:
+        subparser = commands.add_parser(
+            name,
+            parents=groups,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         return subparser.add_argument
 
@@ -205,8 +213,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--today", type=date.fromisoformat, default=now.date())
     option = add("sql", _sql, lake, result)
     option("statement")
-    option = add("query", _query, result)
-    option("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    purposes = (f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
+    option = add("query", _query, result, epilog="\n".join(purposes))
+    option("name", choices=QUERIES, metavar="name", help="one of the queries below")
     option("--data", required=True, help="folder of the input tables")
     return parser
 

@@ -35,14 +35,18 @@ def enrichments() -> dict[str, Column]:
 
 
 def flag_quality(enriched: DataFrame) -> DataFrame:
-    """``int_orders_quality_flags``: flags for quantity, price and duplicates, and one reason."""
-    return _with_copies(enriched).withColumns(quality_flags(F.col("copies") > 1)).drop("copies")
+    """``int_orders_quality_flags``: flags for quantity, price and duplicates, and one reason.
 
+    A row is a duplicate if any other row, even an older version of its order, has its business key.
+    """
+    counted = with_group_value(enriched, orders.BUSINESS_KEY, "copies", F.count("*"))
+    return counted.withColumns(quality_flags(F.col("copies") > 1)).drop("copies")
 
-def duplicate_rows(staged: DataFrame) -> DataFrame:
-    """The rows that share their business key with another, with the columns that marts ask for."""
-    narrow = staged.select("order_id", *orders.BUSINESS_KEY, "updated_at", "run_id", "extracted_at")
-    return _with_copies(narrow).where(F.col("copies") > 1).drop("copies")
+
+def duplicate_rows(flagged: DataFrame) -> DataFrame:
+    """The rows flagged as duplicates, cut down to the columns that the marts need of them."""
+    needed = "order_id", *orders.BUSINESS_KEY, "updated_at", "run_id", "extracted_at"
+    return flagged.where("is_duplicate").select(*needed)
 
 
 def quality_flags(is_duplicate: Column) -> dict[str, Column]:
@@ -61,7 +65,3 @@ def quality_flags(is_duplicate: Column) -> dict[str, Column]:
         "is_valid_overall": reason.isNull(),
         "rejection_reason": reason,
     }
-
-
-def _with_copies(rows: DataFrame) -> DataFrame:
-    return with_group_value(rows, orders.BUSINESS_KEY, "copies", F.count("*"))

@@ -64,10 +64,10 @@ def build(
     """
     staged = stage(loaded)
     staged.createOrReplaceTempView("stg_orders")
-    unstored, *_ = concurrently(
+    unstored = _row_models(staged)
+    concurrently(
         lake.spark,
-        lambda: _row_models(staged),
-        lambda: _build_growing_marts(lake, staged, rejects, options),
+        lambda: _build_growing_marts(lake, unstored, rejects, options),
         lambda: lake.dim_product.replace(product_dimension(staged)),
         lambda: lake.dim_date.replace(date_dimension(staged)),
     )
@@ -82,8 +82,9 @@ def as_built(lake: Lakehouse, loaded: DataFrame) -> Models:
 def preview(loaded: DataFrame, rejects: DataFrame) -> Models:
     """All models as a build from scratch would give them, with nothing stored."""
     staged = stage(loaded)
-    duplicates = duplicate_rows(staged)
-    return _row_models(staged) | {
+    unstored = _row_models(staged)
+    duplicates = duplicate_rows(unstored["int_orders_quality_flags"])
+    return unstored | {
         "fact_orders": fact_rows(staged, duplicates),
         "dim_product": product_dimension(staged),
         "dim_date": date_dimension(staged),
@@ -125,10 +126,10 @@ def add_new_runs(table: ParquetTable, runs: DataFrame) -> None:
 
 
 def _build_growing_marts(
-    lake: Lakehouse, staged: DataFrame, rejects: DataFrame, options: BuildOptions
+    lake: Lakehouse, unstored: Models, rejects: DataFrame, options: BuildOptions
 ) -> None:
     """The fact and the quality table both need the duplicate rows, which are sought only once."""
-    fact, quality = lake.fact_orders, lake.data_quality
+    staged, fact, quality = unstored["stg_orders"], lake.fact_orders, lake.data_quality
 
     def build_fact(duplicates: DataFrame) -> None:
         if options.rebuild_fact or not fact.exists():
@@ -144,7 +145,7 @@ def _build_growing_marts(
             add_new_runs(quality, run_quality(staged, duplicates, rejects))
 
     with scratch_tables(lake.spark) as store:
-        found = store(duplicate_rows(staged))
+        found = store(duplicate_rows(unstored["int_orders_quality_flags"]))
         concurrently(lake.spark, partial(build_fact, found), partial(build_quality, found))
 
 

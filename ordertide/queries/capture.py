@@ -16,6 +16,7 @@ from ordertide.sources.control import ControlState, LoadMode
 from ordertide.sources.inputs import read_input
 from ordertide.sources.order_lines import field_profile, parse_orders
 
+# The state of the nightly extract that follows the copy of the source.
 STORED_WATERMARK = datetime(2025, 4, 15)
 BATCH_TIME = datetime(2025, 4, 16, 0, 5)
 LOOKBACK = timedelta(hours=2)

@@ -28,6 +28,9 @@ from ordertide.sources.inputs import read_input
 from ordertide.sources.order_lines import parse_orders
 from ordertide.sources.scratch import scratch_folder, scratch_tables
 
+# Where the change feed is cut into the three loads that are replayed.
+REPLAY_CUTS = (datetime(2025, 2, 15), datetime(2025, 3, 15))
+
 _DERIVED = ("order_date", "hour_of_day", "total_amount", "is_weekend")
 _CURATED = (*ORDER_COLUMNS, *_DERIVED, "record_type")
 
@@ -63,7 +66,10 @@ def curation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated zone after the whole change feed was merged into it by order, as one batch."""
+    """The curated zone after the whole change feed was merged into it by order, as one batch.
+
+    Only dates that gain or lose rows are rewritten. ``from_batch`` marks the rows that came in.
+    """
     zone, columns = new_lakehouse(spark).curated, (*ORDER_COLUMNS, "order_date", "record_type")
     loaded = read_input(spark, data_dir, "warehouse_orders")
     zone.append(loaded.select(*columns, F.lit(False).alias("from_batch")))
@@ -86,10 +92,12 @@ def curated_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def replay_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A keyed table after loads were applied twice and out of order: each order's latest row."""
+    """A keyed table after loads were applied twice and out of order: each order's latest row.
+
+    Landing is at least once, so this must equal the result of applying everything just once.
+    """
     table = KeyedTable(spark, new_work_folder(spark, "orders"))
-    cuts = datetime(2025, 2, 15), datetime(2025, 3, 15)
-    first, second, third = split_by_time(change_feed(spark, data_dir), "batch_ts", *cuts)
+    first, second, third = split_by_time(change_feed(spark, data_dir), "batch_ts", *REPLAY_CUTS)
     for load in (first, third, third, second, first):
         table.merge(valid_rows(load).select(*ORDER_COLUMNS), latest_rows, keys=load)
     return decimals_as_doubles(table.read())

@@ -18,6 +18,7 @@ from ordertide.session import new_work_folder
 from ordertide.sources.inputs import read_input
 from ordertide.sources.parquet import ParquetTable
 
+# Orders placed from these times on are held out: they are predicted, never learned from.
 TRAINING_END = datetime(2025, 3, 1)
 FORECAST_START = date(2025, 4, 1)
 

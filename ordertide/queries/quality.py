@@ -15,6 +15,7 @@ from ordertide.plans import marts
 from ordertide.queries.common import change_feed, latest_orders, staged_orders
 from ordertide.sources.inputs import read_input
 
+# Times from a few hours to over two days after the warehouse's last load.
 FRESHNESS_CHECK_TIMES = (
     datetime(2025, 1, 15, 6),
     datetime(2025, 1, 16, 1),

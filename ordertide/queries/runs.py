@@ -33,11 +33,19 @@ from ordertide.sources.control import LoadMode
 from ordertide.sources.inputs import read_input
 from ordertide.sources.operational import SnapshotSource
 
+# How far the warehouse's last run had read, and where the source's last day of changes begins.
+WAREHOUSE_WATERMARK = datetime(2025, 1, 15)
+LAST_DAY_START = datetime(2025, 4, 15)
+
 
 def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after a scheduled run brought an existing lake up to date with the source."""
+    """The fact table after a scheduled run brought an existing lake up to date with the source.
+
+    This is the nightly job from end to end. The lake starts as the warehouse's tables; the run
+    extracts what changed since, curates it, reloads the warehouse, builds, checks and audits.
+    """
     lake = adopted_lakehouse(spark, data_dir)
-    lake.control.update(watermark=datetime(2025, 1, 15))
+    lake.control.update(watermark=WAREHOUSE_WATERMARK)
     run(lake, order_source(spark, data_dir), "daily_1", LOAD_TIME)
     return _facts(lake, "order_date", "total_amount", "record_type", "run_id", "is_duplicate")
 
@@ -52,7 +60,10 @@ def daily_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after lake, warehouse and marts were rebuilt from all source orders."""
+    """The fact table after lake, warehouse and marts were rebuilt from all source orders.
+
+    This is the job for a first load or a recovery. Every order ends as a fact or in quarantine.
+    """
     lake = new_lakehouse(spark)
     reload_everything(lake, order_source(spark, data_dir), "full_1", LOAD_TIME)
     derived = "order_date", "hour_of_day", "is_weekend", "total_amount", "fulfillment_days"
@@ -60,7 +71,10 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_run_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What three calls of the entry point did: a full load, the next day's changes, and nothing."""
+    """What three calls of the entry point did: a full load, the next day's changes, and nothing.
+
+    The scheduler makes the same call each time; mode and watermark come from the stored state.
+    """
     lake, today = new_lakehouse(spark), order_source(spark, data_dir)
     lake.control.update(mode=LoadMode.FULL)
     calls, options = [], RunOptions(refresh=Refresh.NONE)
@@ -72,7 +86,11 @@ def scheduled_run_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both zones after a run was stopped twice and restarted: each order is in exactly one."""
+    """Both zones after a run was stopped twice and restarted: each order is in exactly one.
+
+    It rehearses the two worst moments for a failure: before the watermark is saved, when the batch
+    is landed twice, and between the writes to the two zones, when the watermark has moved on.
+    """
     lake, source = new_lakehouse(spark), order_source(spark, data_dir)
     for attempt, stop_after in enumerate([Stage.LANDING, Stage.QUARANTINE, None]):
         options = RunOptions(refresh=Refresh.NONE, stop_after=stop_after)
@@ -108,7 +126,7 @@ def _facts(lake: Lakehouse, *added: str) -> DataFrame:
 
 def _day_before(source: SnapshotSource) -> SnapshotSource:
     """The source without the changes of its last day."""
-    return SnapshotSource(source.orders.where(F.col("updated_at") <= utc_literal("2025-04-15")))
+    return SnapshotSource(source.orders.where(F.col("updated_at") <= utc_literal(LAST_DAY_START)))
 
 
 def _call_summary(run_no: int, report: RunReport) -> Column:

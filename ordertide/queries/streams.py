@@ -18,6 +18,7 @@ from ordertide.sources.scratch import scratch_folder
 from ordertide.streaming import deduplication, routing, totals, upserts
 from ordertide.streaming.job import StreamJob
 
+# A table arrives in about this many micro-batches or, around a restart, in two parts.
 MICRO_BATCHES = 3
 RESTART_TIME = datetime(2025, 3, 1)
 

@@ -82,3 +82,9 @@ def test_a_stream_catches_up_with_its_inbox(spark, tmp_path):
 
 def test_a_ready_made_query_prints_its_rows(spark, data_root):
     assert "delivered" in command("query", "status_breakdown", "--data", data_root / "sf0.001")[1]
+
+
+def test_the_help_says_what_each_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "top_products\n    The ten products" in capsys.readouterr().out

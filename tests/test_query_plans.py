@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from ordertide.models.fact import fact_rows
-from ordertide.models.staging import duplicate_rows
+from ordertide.models.staging import duplicate_rows, flag_quality
 from ordertide.queries.catalog import QUERIES
 from ordertide.queries.common import order_source, staged_orders
 from tests.plans import physical_plan
@@ -53,7 +53,7 @@ def test_query_stays_within_its_scans_and_shuffles(session, data_dir, name):
 
 def test_the_wide_fact_rows_are_shuffled_once(session, data_dir):
     staged = staged_orders(session, data_dir)
-    plan = physical_plan(fact_rows(staged, duplicate_rows(staged)))
+    plan = physical_plan(fact_rows(staged, duplicate_rows(flag_quality(staged))))
     shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
     assert shuffle_keys == ["order_id", "order_id", "customer_id"]
 
