@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -142,11 +143,12 @@ def test_routing_starts_on_an_empty_inbox_and_reads_no_file_twice(spark, job, tm
     ]
 
 
-def test_images_are_remembered_across_a_restart(job, arrive):
+def test_images_are_remembered_on_disk_across_a_restart(job, arrive):
     deduplication.first_arrivals(job, arrive(order(1), {}, {}))
     again = order(1, batch_ts=day(30)), order(1, status="PENDING"), {}
     images = deduplication.first_arrivals(job, arrive(*again))
     assert values(images, "status") == [None, "PENDING", "pending"]
+    assert "RocksDBStateStoreProvider" in Path(job.folder, "progress/offsets/0").read_text()
 
 
 def test_an_hour_waits_for_late_rows_and_is_then_closed_for_good(job, arrive):
