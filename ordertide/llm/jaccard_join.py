@@ -2,8 +2,9 @@
 
 Follows Wang, Li and Feng, "Can we beat the prefix filtering?" (SIGMOD 2012). With shingles in one
 global order, rare ones first, two sets that overlap in ``o`` shingles share at least ``m`` of their
-first ``size - o + m``. Each document picks the ``m`` for which its estimated cost is lowest, and a
-pair is verified only if it has as many matches as the smaller ``m`` of the two demands.
+first ``size - o + m``. Each document picks the ``m`` for which its estimated cost is lowest. Pairs
+meet at their first match, and are verified only if their lengthened prefixes have as many matches
+as the smaller ``m`` of the two demands.
 """
 
 from collections.abc import Iterator
@@ -23,8 +24,8 @@ from ordertide.llm.union_find import least_ids
 from ordertide.session import materialize
 from ordertide.sources.scratch import Store
 
-# Verifying a candidate costs this many rows of the prefix join for each of its shingles.
-_VERIFY_COST = 0.05
+# Per shingle, fetching and verifying a whole set costs this many times a comparison of prefixes.
+_VERIFY_COST = 3
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def similar_pairs(
     """
     with stored_steps(documents.sparkSession) as store:
         _, texts, members = _index(documents, similarity, store)
-        candidates = store(_candidates(buckets.without_teams(members), similarity.percent))
+        candidates = _candidates(buckets.without_teams(members), texts, similarity.percent, store)
         links = store(_verified(candidates, documents, texts, similarity, store))
         ids = texts.selectExpr("node", "first_id AS content")
         named = buckets.with_contents(links, ids).selectExpr(
@@ -97,8 +98,8 @@ def choose_prefix(
 ) -> tuple[np.ndarray, int]:
     """Return the cheapest prefix of a sorted set, and the number of matches that it can demand.
 
-    A prefix meets as many postings as its shingles' ``frequency`` adds up to. With ``m`` matches
-    demanded, at most one in ``m`` of those meetings can turn into a candidate to verify.
+    A prefix has as many matches as its shingles' ``frequency`` adds up to. Each partner of the
+    shortest prefix costs a comparison, and at most one match in ``m`` makes a candidate to verify.
     """
     size = len(shingles)
     if not size:
@@ -107,8 +108,8 @@ def choose_prefix(
     order = np.argsort(frequency, kind="stable")
     matches = np.arange(1, min(similarity.max_matches, least_overlap) + 1)
     lengths = size - least_overlap + matches
-    meetings = np.cumsum(frequency[order[: lengths[-1]]], dtype=np.float64)[lengths - 1]
-    best = np.argmin((lengths + meetings) * (1 + _VERIFY_COST * size / matches))
+    expected = 1 + np.cumsum(frequency[order[: lengths[-1]]], dtype=np.float64)[lengths - 1]
+    best = np.argmin(expected[0] * lengths + _VERIFY_COST * size * expected / matches)
     return shingles[order[: lengths[best]]], int(matches[best])
 
 
@@ -119,7 +120,7 @@ def _classes(documents: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
             _verified, documents=documents, texts=texts, similarity=similarity, store=store
         )
         to_pivots, teams = buckets.form_teams(members, verify, store)
-        others = verify(store(_candidates(store(teams), similarity.percent)))
+        others = verify(_candidates(store(teams), texts, similarity.percent, store))
         components = store(least_ids(texts, to_pivots.union(others.drop("jaccard")), store))
         classes = profiles.join(components, "node", "left").select(
             "doc_id",
@@ -140,19 +141,17 @@ def _index(
         documents.select("doc_id", *keys, prefix.alias("chosen"))
         .select("doc_id", "document", "node", "chosen.*")
     )
-    worded = profiles.where("size > 0")
     texts = store(
-        worded.groupBy("node").agg(
+        profiles.where("size > 0")
+        .groupBy("node", "size", "matches", "prefix")
+        .agg(
             F.min("doc_id").alias("first_id"),
             F.min("document").alias("document"),
             F.count("*").alias("copies"),
         )
     )
-    postings = (
-        worded.select("node", "size", "matches", "prefix")
-        .distinct()
-        .select("node", "size", "matches", F.posexplode("prefix").alias("position", "bucket"))
-    )
+    shortest = F.slice("prefix", 1, F.size("prefix") - F.col("matches") + 1)
+    postings = texts.select("node", "size", F.posexplode(shortest).alias("position", "bucket"))
     return profiles, texts, store(buckets.shared_buckets(postings))
 
 
@@ -196,19 +195,23 @@ def _prefix_column(
     return prefix_of("text")
 
 
-def _candidates(teams: DataFrame, percent: int) -> DataFrame:
-    """Pairs with enough matches in their prefixes, cut to what the two sizes allow."""
-    overlap = F.expr(f"({percent} * (a.size + b.size) + {99 + percent}) div {100 + percent}")
-    demanded = F.least("a.matches", "b.matches")
-    room = F.expr("least(a.size - a.position, b.size - b.position)")
-    in_time = (F.least("a.size", "b.size") >= overlap) & (room + demanded > overlap)
-    return (
-        buckets.open_pairs(teams, in_time)
-        .groupBy(*buckets.pair_ends(), demanded.alias("demanded"))
-        .count()
-        .where("count >= demanded")
-        .select("node", "other")
+def _candidates(teams: DataFrame, texts: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Store the pairs that match early and often enough, in prefixes cut to their two sizes."""
+
+    def overlap(one: str, other: str) -> Column:
+        return F.expr(f"({percent} * ({one}.size + {other}.size + 1) + 99) div {100 + percent}")
+
+    has_room = F.expr("least(a.size - a.position, b.size - b.position)") >= overlap("a", "b")
+    met = store(buckets.open_pairs(teams, has_room).select(*buckets.pair_ends()).distinct())
+
+    demanded = F.least("left.matches", "right.matches")
+    left, right = (
+        F.slice(f"{side}.prefix", 1, F.col(f"{side}.size") - overlap("left", "right") + demanded)
+        for side in ("left", "right")
     )
+    prefixes = texts.select("node", F.struct("size", "matches", "prefix").alias("content"))
+    is_candidate = F.size(F.array_intersect(left, right)) >= demanded
+    return store(buckets.with_contents(met, prefixes).where(is_candidate).select("node", "other"))
 
 
 def _verified(
