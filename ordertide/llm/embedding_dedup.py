@@ -26,7 +26,7 @@ SLICE_ROWS = 1024
 _USUAL_BUCKET = 64
 _TABLES_PER_PASS = 8
 _WIDTH_IN_RADII = 4.0
-_TILE = ("bucket", "low", "high")
+_TILE = ("table", "key", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -128,17 +128,16 @@ def _keys(family: HashFamily) -> Column:
 def _tiles(hashed: DataFrame, first_table: int) -> DataFrame:
     """Send each vector to its buckets. A large bucket is sliced, with a tile per pair of slices."""
     own_keys = F.slice("keys", first_table + 1, _TABLES_PER_PASS)
-    entries = hashed.select("*", F.posexplode(own_keys).alias("turn", "key")).select(
-        "node",
-        "embedding",
-        "copies",
-        F.slice("keys", 1, F.col("turn") + first_table).alias("earlier_keys"),
-        (F.col("key").cast("long") * _TABLES_PER_PASS + F.col("turn")).alias("bucket"),
+    entries = (
+        hashed.select("*", F.posexplode(own_keys).alias("table", "key"))
+        .withColumn("table", F.col("table") + first_table)
+        .withColumn("earlier_keys", F.slice("keys", 1, F.col("table")))
+        .drop("keys")
     )
     slices = F.ceil(F.count("*") / SLICE_ROWS).alias("slices")
-    large = broadcast_if_small(entries.groupBy("bucket").agg(slices).where("slices > 1"))
+    large = broadcast_if_small(entries.groupBy("table", "key").agg(slices).where("slices > 1"))
     return (
-        entries.join(large, "bucket", "left")
+        entries.join(large, ["table", "key"], "left")
         .fillna({"slices": 1})
         .withColumn("slice", F.pmod("node", "slices"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
@@ -155,7 +154,7 @@ def _compare(tiles: DataFrame, vectors: int, threshold: float) -> DataFrame:
         nodes, copies = bundle["node"].to_numpy(), bundle["copies"].to_numpy()
         units, earlier = _unit_rows(bundle["embedding"]), as_matrix(bundle["earlier_keys"])
         tile = np.column_stack([bundle[name].to_numpy() for name in _TILE])
-        in_low, in_high = (bundle["slice"].to_numpy()[:, None] == tile[:, 1:]).T
+        in_low, in_high = (bundle["slice"].to_numpy()[:, None] == tile[:, 2:]).T
         links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
 
         starts = np.flatnonzero(np.diff(tile, axis=0).any(axis=1)) + 1
@@ -163,7 +162,8 @@ def _compare(tiles: DataFrame, vectors: int, threshold: float) -> DataFrame:
             if len(members) > 1:
                 low, high = members[in_low[members]], members[in_high[members]]
                 ends = np.nonzero(units[low] @ units[high].T >= threshold)
-                left, right = _first_meetings(low[ends[0]], high[ends[1]], earlier)
+                table = tile[members[0], 0]
+                left, right = _first_meetings(low[ends[0]], high[ends[1]], earlier[:, :table])
                 np.add.at(links, left, copies[right])
                 np.add.at(links, right, copies[left])
                 _unite(roots, members, left, right)
