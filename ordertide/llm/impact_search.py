@@ -16,30 +16,35 @@ from pyspark.sql import functions as F
 from ordertide.llm.vectors import as_matrix, is_finite
 from ordertide.session import materialize
 
-_LEVELS = 31
+_LEVELS_PER_DOUBLING = 5
 # The shares of its postings after which a query looks for the proof that lets it stop.
 _CHECKPOINTS = np.array([0.15, 0.35, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0])
 # It stops once the possible members are no more than k and this share of the shard.
 _RESCORED_SHARE = 0.02
+# A generous bound on the relative error of accumulating in floating point.
+_ROUNDING = 1e-12
 
 
 class ImpactIndex:
-    """The segments of one shard of integer vectors."""
+    """The segments of one shard of integer vectors.
+
+    Impacts are quantised on a logarithmic scale. A query counts each segment at the end of its
+    range that favours the vectors in it, so an accumulator never understates what has been read.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self._ids, self._vectors = ids, vectors
-        step = int(np.abs(vectors).max(initial=0)) // _LEVELS + 1 | 1
-        self._rounding = step // 2
-        levels = (vectors.T + self._rounding) // step
-        dimensions, rows = np.nonzero(levels)
-        levels = levels[dimensions, rows]
-        segment = dimensions * (2 * _LEVELS + 1) + levels
-        order = np.argsort(segment, kind="stable")
-        starts = np.flatnonzero(np.diff(segment[order], prepend=-_LEVELS - 1))
+        dimensions, rows = np.nonzero(vectors.T)
+        values = vectors[rows, dimensions]
+        levels = np.sign(values) * np.floor(1 + _LEVELS_PER_DOUBLING * np.log2(np.abs(values)))
+        order = np.lexsort((levels.astype(np.int16), dimensions))
+        is_new = (np.diff(levels[order], prepend=0) != 0) | (np.diff(dimensions, prepend=0) != 0)
+        starts = np.flatnonzero(is_new)
         self._postings = np.split(rows[order], starts[1:])
         self._sizes = np.diff(starts, append=len(rows))
-        self._dimensions = dimensions[order[starts]]
-        self._impacts = levels[order[starts]] * float(step)
+        self._dimensions = dimensions[starts]
+        self._least = np.minimum.reduceat(values[order], starts)
+        self._greatest = np.maximum.reduceat(values[order], starts)
 
     def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the ``k`` best vectors other than ``own_id``."""
@@ -52,7 +57,8 @@ class ImpactIndex:
     def possible_members(self, query: np.ndarray, k: int) -> tuple[np.ndarray, int]:
         """Rows among which the ``k`` best and their ties provably are, and the postings read."""
         rows = np.arange(len(self._ids))
-        gains = query[self._dimensions] * self._impacts
+        weights = query[self._dimensions].astype(np.float64)
+        gains = np.maximum(weights * self._least, weights * self._greatest)
         order = np.argsort(-np.abs(gains))[: np.count_nonzero(gains)]
         if len(rows) <= k or not len(order):
             return rows, 0
@@ -62,23 +68,20 @@ class ImpactIndex:
         for stop in np.unique(np.searchsorted(read, _CHECKPOINTS * read[-1]) + 1):
             segments, start = order[start:stop], stop
             postings = np.concatenate([self._postings[segment] for segment in segments.tolist()])
-            weights = gains[segments].repeat(self._sizes[segments])
-            scores += np.bincount(postings, weights, len(scores))
+            impacts = gains[segments].repeat(self._sizes[segments])
+            scores += np.bincount(postings, impacts, len(scores))
 
             # Any k vectors bound the k-th score from below, and the leaders do so best.
             entry_score = (self._vectors[np.argpartition(scores, -k)[-k:]] @ query).min()
-            slack = self._slack(query, order[stop:], gains) + 1e-12 * np.abs(gains).sum()
+            # A vector is in one segment of each dimension, so it can gain only the best of each.
+            best_unread, unread = np.zeros(len(query)), order[stop:]
+            np.maximum.at(best_unread, self._dimensions[unread], gains[unread])
+            slack = best_unread.sum() + _ROUNDING * np.abs(gains).sum()
             rows = np.flatnonzero(scores + slack >= entry_score)
             if len(rows) <= k + _RESCORED_SHARE * len(scores):
                 break
         return rows, int(read[start - 1])
 
-    def _slack(self, query: np.ndarray, unread: np.ndarray, gains: np.ndarray) -> float:
-        """The most that a score can still grow: a vector is in one segment of each dimension."""
-        best_unread = np.zeros(len(query))
-        np.maximum.at(best_unread, self._dimensions[unread], gains[unread])
-        return best_unread.sum() + self._rounding * float(np.abs(query).sum())
-
 
 def integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """Return ``vec_id`` and ``vector``, with each component x as ``floor(scale * x)``.
