@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from ordertide.llm.labelled import collect_examples, examples
 from ordertide.llm.network import Network, fit_network
 from ordertide.llm.tallies import tally
-from ordertide.llm.texts import folded_chunks, word_hashes
+from ordertide.llm.texts import distinct, folded_chunks, word_hashes
 
 DIMENSIONS = 64
-_POOLED = 2 * DIMENSIONS + 2
+_POOLED = DIMENSIONS + 4
+_WORDS_AT_ONCE = 1 << 14
 # The bytes of a word's hash that place its two signed entries as a left and as a right neighbour.
 _AS_LEFT, _AS_RIGHT = (4, 5), (6, 7)
 
@@ -95,18 +96,21 @@ def word_vectors(documents: DataFrame, vocabulary_bits: int) -> np.ndarray:
 
 
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Per text, the mean and deviation of its word vectors, and the log of how many it has and uses.
+    """Per text, the mean of its word vectors and four measures of how they vary.
 
-    A text without words pools to zeros.
+    These are the mean's length, the mean cosine of neighbours, the share of different vectors and
+    the logarithm of their number. A text without words pools to zeros.
     """
     pools = np.zeros((len(texts), _POOLED), np.float32)
     all_words = (words for chunk in folded_chunks(texts) for words in word_hashes(chunk))
     for row, words in zip(pools, all_words, strict=True):
-        used, counts = np.unique(_vector_of(words, len(vectors)), return_counts=True)
-        shares, found = counts.astype(np.float32) / max(len(words), 1), vectors[used]
-        row[:DIMENSIONS] = mean = shares @ found
-        row[DIMENSIONS:-2] = np.sqrt(np.maximum(shares @ np.square(found) - mean**2, 0))
-        row[-2:] = np.log1p([len(words), len(used)])
+        entries, mean, cosines = _vector_of(words, len(vectors)), row[:DIMENSIONS], 0.0
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            found = vectors.take(entries[start : start + _WORDS_AT_ONCE + 1], axis=0)
+            mean += found[:_WORDS_AT_ONCE].sum(axis=0) / len(words)
+            cosines += np.vdot(found[1:], found[:-1]) / len(words)
+        variety = len(distinct(entries)) / max(len(words), 1)
+        row[DIMENSIONS:] = np.linalg.norm(mean), cosines, variety, np.log1p(len(words))
     return pools
 
 
