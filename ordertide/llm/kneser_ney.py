@@ -1,38 +1,38 @@
-"""A pair of interpolated Kneser-Ney models over bytes, one per class, with shared backoff counts.
+"""A pair of interpolated Kneser-Ney word models, one per class, with shared backoff counts.
 
-An n-gram is one number: its bytes, the oldest lowest, under a leading 1 that gives its length.
-Shifting it right by a byte leaves the n-gram that it backs off to.
+An n-gram is one number: the hashes of its words side by side, the oldest lowest. Shifting it right
+by a word leaves the n-gram that it backs off to.
 """
 
+import string
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
-from ordertide.llm.labelled import sigmoid
-from ordertide.llm.texts import BEFORE_TEXT, byte_windows
+from ordertide.llm.texts import word_hashes
 
-ORDER = 5
-_DISCOUNT = 0.75
-# The evidence, in nats, at which an n-gram is as likely to depend on the class as not.
-_EVEN_EVIDENCE = 6.0
+WORD_BITS = 31
+# Below the unigrams, both models back off to an even choice among this many words.
+OPEN_VOCABULARY = 10**7
+DISCOUNT = 0.75
 
+# Before any evidence, about this many of the listed n-grams are expected to depend on the class.
+_EXPECTED_TELLING = 20
+_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
-def ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram of the highest order that ends at each byte, and the index of its text."""
-    lead = BEFORE_TEXT * (ORDER - 1)
-    windows = byte_windows(lead + lead.join(texts) + BEFORE_TEXT * 8)
-    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-    marker = 1 << 8 * ORDER
-    found = windows[np.arange(len(owner)) + owner * len(lead)].view(np.int64)
-    return found & (marker - 1) | marker, owner
+
+def bigrams(texts: list[bytes]) -> list[np.ndarray]:
+    """For each text, the bigram that ends at each word. Punctuation parts words too."""
+    by_text = word_hashes([text.translate(_WITHOUT_PUNCTUATION) for text in texts])
+    shortened = ((words >> 64 - WORD_BITS).view(np.int64) for words in by_text)
+    return [words << WORD_BITS | np.append(0, words)[:-1] for words in shortened]
 
 
 def context_of(grams: np.ndarray, order: int) -> np.ndarray:
-    """The n-grams without their last byte."""
-    marker = 1 << 8 * (order - 1)
-    return grams & (marker - 1) | marker
+    """The n-grams without their last word."""
+    return grams % (1 << WORD_BITS * (order - 1))
 
 
 @dataclass(frozen=True)
@@ -49,38 +49,40 @@ class Level:
 
 
 def log_probabilities(levels: list[Level], grams: np.ndarray) -> np.ndarray:
-    """For n-grams of the order ``len(levels)``, each class's log probability of the last byte."""
+    """For n-grams of the order ``len(levels)``, each class's log probability of the last word."""
     if not levels:
-        return np.full((len(grams), 2), -np.log(256))
+        return np.full((len(grams), 2), -np.log(OPEN_VOCABULARY))
     *lower, level = levels
     listed = level.grams.get_indexer(grams)
     result, unlisted = level.log_probabilities[listed], grams[listed < 0]
     contexts = level.contexts.get_indexer(context_of(unlisted, len(levels)))
-    result[listed < 0] = level.log_backoffs[contexts] + log_probabilities(lower, unlisted >> 8)
+    shorter = log_probabilities(lower, unlisted >> WORD_BITS)
+    result[listed < 0] = level.log_backoffs[contexts] + shorter
     return result
 
 
 def estimate(counts: Mapping[str, np.ndarray]) -> list[Level]:
     """Build both models from the counts of the n-grams that are to be listed.
 
-    ``weight`` is an n-gram's Kneser-Ney count over both classes: its occurrences at the highest
-    order, and below that the number of bytes seen before it. ``context_weight`` sums it over the
-    whole context, so what unlisted n-grams weigh goes to the backoff of both classes alike.
+    ``weight`` is an n-gram's Kneser-Ney count over both classes: a bigram's ``count``, or the
+    number of words seen before a word. ``context_weight`` sums it over the whole context, so what
+    unlisted n-grams weigh goes to the backoff of both classes alike. The second class is the one
+    that has ``marked`` of the ``count``.
     """
     class_weights = counts["weight"][:, None] * _lifts(counts)
     levels: list[Level] = []
-    for order in range(1, ORDER + 1):
+    for order in 1, 2:
         own = counts["order"] == order
         grams, weights = counts["gram"][own], class_weights[own]
         contexts, first, context = np.unique(context_of(grams, order), True, True)
 
         totals = counts["context_weight"][own][first, None] * np.ones(2)
         np.add.at(totals, context, weights - counts["weight"][own, None])
-        direct = np.maximum(weights - _DISCOUNT, 0) / np.maximum(totals, _DISCOUNT)[context]
+        direct = np.maximum(weights - DISCOUNT, 0) / np.maximum(totals, DISCOUNT)[context]
         backoffs = np.ones_like(totals)
         np.subtract.at(backoffs, context, direct)
 
-        mixed = direct + backoffs[context] * np.exp(log_probabilities(levels, grams >> 8))
+        mixed = direct + backoffs[context] * np.exp(log_probabilities(levels, grams >> WORD_BITS))
         mixed, backoffs = (np.log(np.vstack([table, [1, 1]])) for table in (mixed, backoffs))
         levels.append(Level(pd.Index(grams), mixed, pd.Index(contexts), backoffs))
     return levels
@@ -89,18 +91,15 @@ def estimate(counts: Mapping[str, np.ndarray]) -> list[Level]:
 def _lifts(counts: Mapping[str, np.ndarray]) -> np.ndarray:
     """By what factor each class's count of an n-gram departs from the shared count.
 
-    The factor is the class's own rate over the common rate, trusted as far as the documents with
-    the n-gram show that it depends on the class. A rare expression keeps the shared count.
+    The factor is the class's own rate over the common rate, trusted as far as the counts show the
+    n-gram to be typical of the marked class. A rare expression thus keeps the shared count. So does
+    one that marked texts lack, as they may say anything that others say.
     """
-
-    def shares(column: str) -> tuple[np.ndarray, np.ndarray]:
-        marked, everything = counts[f"marked_{column}"], counts[column]
-        is_byte = counts["order"] == 1
-        usual = (marked[is_byte].sum() + 0.5) / (everything[is_byte].sum() + 1)
-        seen = marked / everything
-        return np.column_stack([1 - seen, seen]), np.array([1 - usual, usual])
-
-    seen, usual = shares("documents")
-    evidence = counts["documents"] * (seen * np.log(np.maximum(seen, 1e-12) / usual)).sum(axis=1)
-    seen, usual = shares("occurrences")
-    return 1 + sigmoid(evidence - _EVEN_EVIDENCE)[:, None] * (seen / usual - 1)
+    count, marked, is_word = counts["count"], counts["marked"], counts["order"] == 1
+    share = (marked[is_word].sum() + 0.5) / (count[is_word].sum() + 1)
+    own_share = np.maximum(marked / count, share)
+    seen = np.column_stack([1 - own_share, own_share])
+    rates = seen / [1 - share, share]
+    evidence = count * (seen * np.log(np.maximum(rates, 1e-12))).sum(axis=1)
+    doubt = np.exp(np.log1p(len(count) / _EXPECTED_TELLING) - evidence)
+    return 1 + np.maximum(1 - doubt, 0)[:, None] * (rates - 1)

@@ -1,29 +1,27 @@
 """A toxicity classifier that compares a text's likelihood under two Kneser-Ney language models.
 
-The models read bytes rather than words, so they need no tokenizer and recognise inflected or
-misspelt forms of the expressions that they have seen.
+Case and punctuation are ignored, so that shouting does not disguise a word.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm import kneser_ney
 from ordertide.llm.frames import commonest, stored_steps
 from ordertide.llm.labelled import collect_examples, examples, fit_logistic
-from ordertide.llm.texts import folded_chunks
+from ordertide.llm.texts import distinct, folded_chunks, shingle_set, word_hashes
+from ordertide.sources.scratch import Store
 
-_COUNTS = ("occurrences", "marked_occurrences", "documents", "marked_documents")
-_OWNER_BITS = 21
 # Margins are calibrated on a scale that is linear up to about this size and logarithmic beyond.
-_MARGIN_UNIT = 0.01
+_MARGIN_UNIT = 0.03
+_SKETCH_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -35,24 +33,23 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def margin(self, text: Column | str) -> Column:
-        """Toxic minus ordinary log-likelihood per byte of a whole text; null if it has no bytes."""
+        """Toxic minus ordinary log-likelihood per word of a whole text; null if it has no words."""
         tables = self.levels
 
         @F.arrow_udf("double")
         def margin_of(column: pa.Array) -> pa.Array:
             levels, margins = [kneser_ney.Level(**level) for level in tables.value], []
             for texts in folded_chunks(column):
-                grams, owner = kneser_ney.ngrams(texts)
-                which, different = pd.factorize(grams)
-                ratios = np.diff(kneser_ney.log_probabilities(levels, different)).ravel()
-                sums = np.bincount(owner, ratios[which], len(texts))
-                margins += [total / len(t) if t else None for total, t in zip(sums, texts)]
+                by_text = kneser_ney.bigrams(texts)
+                ratios = np.diff(kneser_ney.log_probabilities(levels, np.concatenate(by_text)))
+                parts = np.split(ratios, np.cumsum([len(grams) for grams in by_text])[:-1])
+                margins += [part.mean() if len(part) else None for part in parts]
             return pa.array(margins, pa.float64())
 
-        return margin_of(text)
+        return margin_of(F.lower(text))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic; 0 for one that is null or empty."""
+        """The probability that a whole text is toxic; 0 for one that is null or has no words."""
         logit = self.slope * F.asinh(self.margin(text) / _MARGIN_UNIT) + self.intercept
         return F.coalesce(1 / (1 + F.exp(-logit)), F.lit(0.0))
 
@@ -60,64 +57,80 @@ class ToxicityModel:
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
-    max_examples: int = 50_000,
-    min_documents: int = 4,
-    max_ngrams: int = 500_000,
+    max_examples: int = 20_000,
+    min_counts: tuple[int, int] = (2, 10),
+    max_ngrams: int = 1_000_000,
 ) -> ToxicityModel:
     """Learn both models from the whole texts of at most ``max_examples`` labelled documents.
 
-    ``labels`` has ``doc_id`` and ``label`` (see :func:`ordertide.llm.labelled.examples`). The models
-    list up to ``max_ngrams`` of the commonest n-grams found in at least ``min_documents``; all
-    others count towards the backoff. Null and empty texts teach nothing, repeated rows count as
-    often as they occur, and other columns are ignored. Without examples nothing is called toxic.
+    ``labels`` has ``doc_id`` and ``label`` (see :func:`ordertide.llm.labelled.examples`). The
+    models list up to ``max_ngrams`` of the commonest words and bigrams that reach ``min_counts``;
+    all others count towards the backoff. A bigram counts once per text, and repeated rows, copies
+    and most near copies as one text. Texts without words teach nothing, and other columns are
+    ignored. Without examples nothing is called toxic.
     """
-    spark, chosen = documents.sparkSession, examples(documents, labels, max_examples)
+    spark = documents.sparkSession
     with stored_steps(spark) as store:
-        counts = _all_orders(store(_highest_order(chosen)))
-        frequent = store(counts.where(F.col("documents") >= min_documents))
-        table = commonest(frequent, "documents", max_ngrams).toArrow().sort_by("gram")
-    levels = kneser_ney.estimate({name: table[name].to_numpy() for name in table.column_names})
-    model = ToxicityModel(spark.sparkContext.broadcast([vars(level) for level in levels]))
+        chosen = store(_without_copies(examples(documents, labels, max_examples)))
+        counts = _weighted_ngrams(store(_bigram_counts(chosen)), min_counts, store)
+        table = commonest(counts, "count", max_ngrams).toArrow().sort_by("gram")
+        levels = kneser_ney.estimate({name: table[name].to_numpy() for name in table.column_names})
+        model = ToxicityModel(spark.sparkContext.broadcast([vars(level) for level in levels]))
+        known = collect_examples(chosen, model.margin("text"))
 
-    known = collect_examples(chosen, model.margin("text"))
     scaled = np.arcsinh(known["value"].to_numpy() / _MARGIN_UNIT)
     inputs = np.column_stack([scaled, np.ones_like(scaled)])
     slope, intercept = fit_logistic(inputs, known["label"].to_numpy(), prior=np.array([1, -2]))
     return ToxicityModel(model.levels, float(slope), float(intercept))
 
 
-def _highest_order(chosen: DataFrame) -> DataFrame:
-    """Per ``gram``, its occurrences and documents: all of them, and those marked as toxic."""
+def _without_copies(chosen: DataFrame) -> DataFrame:
+    """One example per label and MinHash, or a family's own words would pass for its label's."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("long")
+    def min_hash(column: pa.Array) -> pa.Array:
+        texts = (words for chunk in folded_chunks(column) for words in word_hashes(chunk))
+        least = [shingle_set(words, _SKETCH_WORDS)[:1].view(np.int64).sum() for words in texts]
+        return pa.array(least, pa.int64())
+
+    first = F.min(F.struct("doc_id", "text")).alias("first")
+    families = chosen.withColumn("family", min_hash("text")).groupBy("family", "label")
+    return families.agg(first).select("first.*", "label")
+
+
+def _bigram_counts(chosen: DataFrame) -> DataFrame:
+    """Per ``gram``, the ``count`` of texts that have it and how many of them are ``marked``."""
+
+    def bigram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch["label"].to_numpy().astype(np.int64)
-            for texts in folded_chunks(batch["text"], size=1 << _OWNER_BITS):
-                grams, owner = kneser_ney.ngrams(texts)
-                uses, times = np.unique(grams << _OWNER_BITS | owner, return_counts=True)
-                grams, marked = uses >> _OWNER_BITS, labels[uses & ((1 << _OWNER_BITS) - 1)]
-                firsts = np.flatnonzero(np.diff(grams, prepend=0))
-                parts = times, times * marked, np.ones_like(times), marked
-                sums = [np.add.reduceat(part, firsts) for part in parts]
-                yield pa.record_batch([grams[firsts], *sums], ["gram", *_COUNTS])
-                labels = labels[len(texts) :]
-
-    schema = ", ".join(f"{name} long" for name in ("gram", *_COUNTS))
-    return chosen.select("text", "label").mapInArrow(count, schema).groupBy("gram").agg(*_sums())
-
-
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _COUNTS]
-
-
-def _all_orders(highest: DataFrame) -> DataFrame:
-    """Add the shorter n-grams and the Kneser-Ney weights. A context has at most 256 rows."""
-    level, levels = highest.withColumn("weight", F.col("occurrences")), []
-    for order in range(kneser_ney.ORDER, 0, -1):
-        context = F.col("gram") % (1 << 8 * (order - 1))
-        levels.append(level.withColumns({"order": F.lit(order), "context": context}))
-        shorter = F.shiftright("gram", 8).alias("gram")
-        level = level.groupBy(shorter).agg(*_sums(), F.count("*").alias("weight"))
-    in_context = F.sum("weight").over(Window.partitionBy("order", "context"))
-    counts = reduce(DataFrame.unionByName, levels)
-    return counts.withColumn("context_weight", in_context).drop("context")
+            texts = chain.from_iterable(map(kneser_ney.bigrams, folded_chunks(batch["text"])))
+            sets = pa.array(map(distinct, texts), pa.list_(pa.int64()))
+            yield pa.record_batch([batch["label"], sets], ["label", "grams"])
+
+    return (
+        chosen.select(F.lower("text").alias("text"), "label")
+        .mapInArrow(bigram_sets, "label int, grams array<long>")
+        .select("label", F.explode("grams").alias("gram"))
+        .groupBy("gram")
+        .agg(F.count("*").alias("count"), F.sum("label").alias("marked"))
+    )
+
+
+def _weighted_ngrams(bigrams: DataFrame, min_counts: tuple[int, int], store: Store) -> DataFrame:
+    """Store the n-grams worth listing, with the weights that :func:`kneser_ney.estimate` needs."""
+    context = (F.col("gram") % (1 << kneser_ney.WORD_BITS)).alias("context")
+    contexts = bigrams.groupBy(context).agg(F.sum("count").alias("context_weight"))
+    pairs = (
+        bigrams.where(F.col("count") >= min_counts[1])
+        .select("*", context, F.col("count").alias("weight"), F.lit(2).alias("order"))
+        .join(contexts, "context")
+        .drop("context")
+    )
+    words = bigrams.groupBy(F.shiftright("gram", kneser_ney.WORD_BITS).alias("gram")).agg(
+        F.sum("count").alias("count"),
+        F.sum("marked").alias("marked"),
+        F.count("*").alias("weight"),
+        F.lit(1).alias("order"),
+        F.lit(bigrams.count()).alias("context_weight"),
+    )
+    return store(pairs.unionByName(words.where(F.col("count") >= min_counts[0])))

@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from ordertide.llm import kneser_ney
+from ordertide.llm.kneser_ney import OPEN_VOCABULARY
 from ordertide.llm.labelled import examples
 from ordertide.llm.network import fit_network
 from ordertide.llm.quality import fit_quality_model, word_vectors
@@ -91,33 +93,45 @@ def test_both_pruned_language_models_are_distributions(spark):
     draw = random.Random(2)
     texts = [(prose, insulting)[at % 2](draw, 60) for at in range(80)]
     known = labels(spark, [(at, at % 2) for at in range(80)])
-    levels = levels_of(fit_toxicity_model(documents(spark, texts), known, max_ngrams=600))
-    assert 300 < sum(len(level.grams) for level in levels) <= 600
-    for context in b"zwur", b" lo ", b"????":
-        grams, _ = kneser_ney.ngrams([context + bytes([byte]) for byte in range(256)])
-        totals = np.exp(kneser_ney.log_probabilities(levels, grams[4::5])).sum(axis=0)
-        assert totals == pytest.approx([1, 1])
+    levels = levels_of(fit_toxicity_model(documents(spark, texts), known, 80, (1, 1), 600))
+    assert 100 < sum(len(level.grams) for level in levels) <= 600
+
+    vocabulary = [*{word for text in texts for word in text.split()}, "unseen"]
+    stands_for = np.append(np.ones(len(vocabulary) - 1), OPEN_VOCABULARY - len(vocabulary) + 1)
+    for context in "lo", "zwurgish", "unseen":
+        pairs = kneser_ney.bigrams([f"{context} {word}".encode() for word in vocabulary])
+        likely = np.exp(kneser_ney.log_probabilities(levels, np.array(pairs)[:, 1]))
+        assert stands_for @ likely == pytest.approx([1, 1])
 
 
 def test_classes_that_do_not_differ_both_get_textbook_kneser_ney(spark):
-    texts = [prose(random.Random(seed), 30) for seed in range(6)] * 2
+    texts = [prose(random.Random(seed), 60) for seed in range(6)] * 2
     known = labels(spark, [(at, at // 6) for at in range(12)])
-    levels = levels_of(fit_toxicity_model(documents(spark, texts), known, min_documents=1))
+    levels = levels_of(fit_toxicity_model(documents(spark, texts), known, min_counts=(1, 1)))
 
-    def grams_of(text):
-        return [(b"\xfe" * 4 + text.encode())[at : at + 5] for at in range(len(text))]
+    def bigrams(text):
+        return list(pairwise(["", *text.split()]))
 
-    counts = {5: Counter(gram for text in texts for gram in grams_of(text))}
-    for order in 4, 3, 2, 1:
-        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+    counts = {2: Counter(gram for text in texts for gram in set(bigrams(text)))}
+    counts[1] = Counter(gram[1:] for gram in counts[2])
 
     def probability(gram):
         if not gram:
-            return 1 / 256
+            return 1 / OPEN_VOCABULARY
         seen = [count for other, count in counts[len(gram)].items() if other[:-1] == gram[:-1]]
         own, lower = max(counts[len(gram)][gram] - 0.75, 0), probability(gram[1:])
         return (own + 0.75 * len(seen) * lower) / sum(seen) if seen else lower
 
-    text = prose(random.Random(50), 15) + " xyz"
-    found = kneser_ney.log_probabilities(levels, kneser_ney.ngrams([text.encode()])[0])
-    assert np.exp(found) == pytest.approx(np.array([[probability(g)] * 2 for g in grams_of(text)]))
+    text = prose(random.Random(50), 40)
+    found = kneser_ney.log_probabilities(levels, kneser_ney.bigrams([text.encode()])[0])
+    assert found == pytest.approx(np.log([[probability(gram)] * 2 for gram in bigrams(text)]))
+
+
+def test_copies_of_a_toxic_text_do_not_make_its_harmless_words_toxic(spark):
+    draw = random.Random(3)
+    harmless = prose(draw, 100, vocabulary=10**6)
+    texts = [(prose, insulting)[at % 2](draw, 100) for at in range(100)]
+    texts += [f"{harmless} zwurgish zwurgox {at}" for at in range(100)]
+    known = labels(spark, [(at, int(at % 2 or at >= 100)) for at in range(200)])
+    model = fit_toxicity_model(documents(spark, texts), known)
+    assert [round(score) for score in scores(spark, model, [harmless, texts[1]])] == [0, 1]
