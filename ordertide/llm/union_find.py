@@ -1,14 +1,15 @@
 """Distributed union-find with DataFrame operations only.
 
-Each round hooks every set onto whichever of itself and its neighbours comes first in that round's
-pseudo-random order, and then restates the links between the merged sets. A constant share of the
-sets vanishes each time, so even a long chain takes a logarithmic number of ever smaller rounds. The
-parent pointers are compressed once at the end.
+Each round hooks every set onto the neighbour that comes first in that round's pseudo-random order,
+and then restates the links between the merged sets. In every other round a set may choose itself,
+which settles pairs; in the rounds between it may not, which collapses stars. A constant share of
+the sets vanishes each time, so even a long chain takes a logarithmic number of ever smaller rounds.
+The parent pointers are compressed once at the end.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordertide.llm.frames import join_counted
@@ -20,7 +21,7 @@ MAX_BROADCAST_SETS = 200_000
 
 @dataclass(frozen=True)
 class _Pointers:
-    """A stored table of ``node`` and ``parent``, its row count, and its most linked nodes."""
+    """A stored table of ``node`` and ``parent``, a bound on its rows, and its most linked nodes."""
 
     table: DataFrame
     size: int
@@ -43,15 +44,15 @@ def find_roots(links: DataFrame, store: Store) -> DataFrame:
     Two nodes have the same root exactly if links connect them, and the root is one of their set.
     """
     rounds: list[_Pointers] = []
-    links = _between_sets(links)
-    while (pointers := _hook(links := store(links), len(rounds), store)).size:
-        rounds.append(pointers)
-        links = _between_sets(pointers.follow(pointers.follow(links, "node"), "other"))
+    links, count = _store_links(links, store)
+    while count:
+        rounds.append(pointers := _hook(links, count, len(rounds), store))
+        links, count = _store_links(pointers.follow(pointers.follow(links, "node"), "other"), store)
 
+    later = rounds.pop() if rounds else _Pointers(links.toDF("node", "parent"), 0, [])
     for earlier in reversed(rounds):
-        compressed = store(pointers.follow(earlier.table, "parent"))
-        pointers = _Pointers(compressed, earlier.size, earlier.hubs)
-    return pointers.table.select("node", F.col("parent").alias("root"))
+        later = replace(earlier, table=store(later.follow(earlier.table, "parent")))
+    return later.table.select("node", F.col("parent").alias("root"))
 
 
 def least_ids(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
@@ -70,23 +71,23 @@ def least_ids(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     return join_counted(rooted, components, "root", "nodes").select("node", "component_id")
 
 
-def _between_sets(links: DataFrame) -> DataFrame:
-    ordered = ("least(node, other) AS node", "greatest(node, other) AS other")
-    return links.where("node != other").selectExpr(*ordered).distinct()
+def _store_links(links: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """Store the distinct links between different sets, and count them."""
+    ordered = "least(node, other) AS node", "greatest(node, other) AS other"
+    different, written = links.where("node != other").selectExpr(*ordered).distinct(), Observation()
+    return store(different.observe(written, F.count("*").alias("links"))), written.get["links"]
 
 
-def _hook(links: DataFrame, seed: int, store: Store) -> _Pointers:
-    if links.isEmpty():
-        return _Pointers(links.withColumnRenamed("other", "parent"), 0, [])
-    own, neighbour, first = (F.xxhash64(name, F.lit(seed)) for name in ("node", "other", "first"))
+def _hook(links: DataFrame, count: int, turn: int, store: Store) -> _Pointers:
+    own, neighbour, first = (F.xxhash64(name, F.lit(turn)) for name in ("node", "other", "first"))
+    stays = (own < first) & F.lit(turn % 2 == 0)
+    is_hub = F.col("degree") >= hot_threshold(links.sparkSession, F.lit(count))
+    written = Observation()
     table = store(
         links.union(links.select("other", "node"))
         .groupBy("node")
         .agg(F.min_by("other", neighbour).alias("first"), F.count("*").alias("degree"))
-        .withColumn("parent", F.when(first < own, F.col("first")).otherwise(F.col("node")))
+        .observe(written, F.collect_set(F.when(is_hub, F.col("node"))).alias("hubs"))
+        .select("node", F.when(stays, F.col("node")).otherwise(F.col("first")).alias("parent"))
     )
-    size, hubs = table.count(), []
-    if size > MAX_BROADCAST_SETS:
-        limit = hot_threshold(links.sparkSession, table.agg(F.sum("degree")).scalar())
-        hubs = [row.node for row in table.where(F.col("degree") >= limit).collect()]
-    return _Pointers(table.select("node", "parent"), size, hubs)
+    return _Pointers(table, 2 * count, list(written.get["hubs"]))
