@@ -1,12 +1,13 @@
 """Removing repeated and nearly repeated lines across a corpus, with DataFrame operations only.
 
-Every distinct line gets a MinHash signature of its character shingles. Lines that agree in a band
+Every line gets a MinHash signature of its character shingles. Lines that agree in a band
 of it are candidates, candidates are verified by their exact Jaccard similarity, and union-find
 turns the verified links into components, of which one line each stays.
 """
 
 import math
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -54,11 +55,11 @@ def drop_repeated_lines(
     are unchanged. Rows that agree in id and text are one document, and each gets its result. Other
     columns pass through; one named ``lines_removed`` is replaced.
     """
-    lines = _lines(documents)
+    texts = documents.select("doc_id", "text", document_key().alias("document"))
     with stored_steps(documents.sparkSession) as store:
-        signed = store(_signatures(lines, similarity))
-        roots = find_roots(_links(signed, lines, similarity, store), store)
-        removals = materialize(_removals(lines, signed, roots, store))
+        lines = store(_signed_lines(texts, similarity))
+        roots = find_roots(_links(texts, lines, similarity, store), store)
+        removals = materialize(_removals(lines, roots, store))
 
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("document"))
     removed = F.coalesce(F.array_size("removed"), F.lit(0))
@@ -70,62 +71,55 @@ def drop_repeated_lines(
     return rows.join(removals, "document", "left").select(rewritten.alias("row")).select("row.*")
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """One row per line that is not blank: its ``place`` in the corpus and its ``fingerprint``."""
+def _folded_lines() -> Column:
+    return F.transform(F.split(F.lower("text"), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
 
-    def described(line: Column, number: Column) -> Column:
-        fingerprint = F.xxhash64(line).alias("fingerprint")
-        return F.struct(number.alias("number"), line.alias("content"), fingerprint)
 
-    lines = F.transform(F.split(F.lower("text"), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return (
-        documents.select("doc_id", "text", document_key().alias("document"))
-        .select("doc_id", "document", F.inline(F.transform(lines, described)))
-        .where(F.col("content") != "")
-        .withColumn("place", F.xxhash64("document", "number"))
-    )
+def _units(line: Column | str) -> Column:
+    """A line in UTF-16, where a shingle can be cut out without scanning up to it."""
+    return F.encode(line, "UTF-16LE")
 
 
-def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct line: its ``copies``, one of its places as ``node``, and its band ``buckets``.
+def _signed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per line that is not blank: where it stands, its hash as ``node``, and its band ``buckets``.
 
+    One permutation serves the whole signature (Li, Owen and Zhang, 2012): each shingle competes for
+    the minimum of one slot only, and an empty slot borrows from the others in an order of its own.
     Shingles are exploded and aggregated at once, which runs as generated code where a lambda over
-    an array would be interpreted. In UTF-16 a shingle is found without scanning up to it.
+    an array would be interpreted.
     """
-    size, rows = 2 * similarity.width, similarity.band_rows
-    last = F.greatest(F.length("units") - size + 1, F.lit(1))
-    starts = F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))
-    hashes = {
-        f"hash_{step}": F.hash(F.substring("units", F.least(F.col("start") + 2 * step, last), size))
-        for step in range(_SHINGLES_PER_ROW)
-    }
-    masks = random.Random(similarity.seed).sample(range(-(2**31), 2**31), similarity.bands * rows)
-    minima = [F.min(F.least(*(F.col(name).bitwiseXOR(mask) for name in hashes))) for mask in masks]
-    bands = [F.xxhash64(F.lit(at), *minima[at : at + rows]) for at in range(0, len(masks), rows)]
+
+    def described(line: Column, number: Column) -> Column:
+        fields = {"number": number, "node": F.xxhash64(line), "units": _units(line)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    size, rows, draw = 2 * similarity.width, similarity.band_rows, random.Random(similarity.seed)
+    slots = [f"slot_{slot}" for slot in range(similarity.bands * rows)]
+    filled = [F.coalesce(slot, *draw.sample(slots, len(slots))) for slot in slots]
+    bands = [F.xxhash64(F.lit(at), *filled[at : at + rows]) for at in range(0, len(slots), rows)]
+    starts = F.sequence(F.lit(1), F.greatest(F.length("units") - size + 1, F.lit(1)), F.lit(2))
+    minima = (f"min(hash) FILTER (WHERE slot = {at}) AS {name}" for at, name in enumerate(slots))
+    where = "doc_id", "document", "number", "node"
     return (
-        lines.select("fingerprint", "place", F.encode("content", "UTF-16LE").alias("units"))
+        texts.select("doc_id", "document", F.inline(F.transform(_folded_lines(), described)))
+        .where(F.length("units") > 0)
         .withColumn("start", F.explode(starts))
-        .withColumns(hashes)
-        .groupBy("fingerprint")
-        .agg(
-            F.min("place").alias("node"),
-            F.count_if(F.col("start") == 1).alias("copies"),
-            F.array(*bands).alias("buckets"),
-        )
+        .withColumn("hash", F.hash(F.substring("units", "start", size), F.lit(similarity.seed)))
+        .withColumn("slot", F.shiftrightunsigned("hash", 1) % len(slots))
+        .groupBy(*where)
+        .agg(*map(F.expr, minima))
+        .select(*where, F.array(*bands).alias("buckets"))
     )
 
 
 def _links(
-    signed: DataFrame, lines: DataFrame, similarity: LineSimilarity, store: Store
+    texts: DataFrame, lines: DataFrame, similarity: LineSimilarity, store: Store
 ) -> DataFrame:
     """Verified links that connect all alike lines with a band in common."""
-    entries = signed.select("node", F.explode("buckets").alias("bucket"))
+    different = lines.select("node", "buckets").distinct()
+    entries = different.select("node", F.explode("buckets").alias("bucket"))
     members = store(buckets.shared_buckets(entries))
-    contents = store(
-        lines.selectExpr("place AS node", "content")
-        .join(members.groupBy("node").agg(F.max("crowd").alias("crowd")), "node")
-        .distinct()
-    )
+    contents = store(_contents(texts, lines, members))
     verify = partial(_alike, contents=contents, similarity=similarity)
     to_pivots, teams = buckets.form_teams(members, verify, store)
 
@@ -135,22 +129,50 @@ def _links(
     return to_pivots.union(verify(store(others.select(*buckets.pair_ends()).distinct())))
 
 
-def _shingles(line: str, width: int) -> Column:
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{width}}}))"), 1)
+def _contents(texts: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's ``content``, read from one of its places, and its greatest ``crowd``."""
+    wanted = (
+        lines.groupBy("node")
+        .agg(F.min("document").alias("document"), F.min_by("number", "document").alias("number"))
+        .join(members.groupBy("node").agg(F.max("crowd").alias("crowd")), "node")
+        .groupBy("document")
+        .agg(F.collect_list(F.struct("node", "crowd", "number")).alias("wanted"))
+    )
 
+    def picked(folded: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("content", folded[line["number"]]))
 
-def _alike(pairs: DataFrame, contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose shingles, compared as text, reach the threshold."""
+    found = F.inline(_given(_folded_lines(), picked))
+    return texts.join(wanted, "document").select(found).drop("number").distinct()
 
-    def reaches_threshold(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets["left"], sets["right"]))
-        either = F.size(F.array_union(sets["left"], sets["right"]))
-        return F.try_divide(common, either) >= similarity.threshold
 
-    # As the one element of an array, the shingles are computed once however often they are used.
-    sets = F.struct(*(_shingles(side, similarity.width).alias(side) for side in ("left", "right")))
+def _with_shingles(rows: DataFrame, keys: list[str], lines: list[str], width: int) -> DataFrame:
+    """Replace each of the columns ``lines`` by an array with the 64-bit hashes of its shingles."""
+
+    def last(line: str) -> str:
+        return f"greatest(length(`{line}`) - {2 * width - 1}, 1)"
+
+    def hashes(line: str) -> Column:
+        starts = (f"least(start + {2 * step}, {last(line)})" for step in range(_SHINGLES_PER_ROW))
+        shingles = (f"xxhash64(substring(`{line}`, {start}, {2 * width}))" for start in starts)
+        return F.expr(f"array({', '.join(shingles)})")
+
+    longest = f"array_max(array({', '.join(map(last, lines))}))"
+    return (
+        rows.select(*keys, *(_units(line).alias(line) for line in lines))
+        .withColumn("start", F.expr(f"explode(sequence(1, {longest}, {2 * _SHINGLES_PER_ROW}))"))
+        .select(*keys, F.inline(F.array(F.struct(*(hashes(line).alias(line) for line in lines)))))
+        .groupBy(*keys)
+        .agg(*(F.flatten(F.collect_list(line)).alias(line) for line in lines))
+    )
+
+
+def _alike(pairs: DataFrame, contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs whose whole sets of shingles reach the threshold."""
     compared = buckets.with_contents(pairs, contents)
-    return compared.where(F.exists(F.array(sets), reaches_threshold)).select("node", "other")
+    shingled = _with_shingles(compared, ["node", "other"], ["left", "right"], similarity.width)
+    jaccard = F.size(F.array_intersect("left", "right")) / F.size(F.array_union("left", "right"))
+    return shingled.where(jaccard >= similarity.threshold).select("node", "other")
 
 
 def _parities(contents: DataFrame, width: int) -> DataFrame:
@@ -159,10 +181,10 @@ def _parities(contents: DataFrame, width: int) -> DataFrame:
         F.expr(f"bit_xor(if(shiftright(bit, 6) = {word}, shiftleft(1L, bit & 63), 0L))")
         for word in range(_PARITY_WORDS)
     )
-    shingle = F.explode(F.array_distinct(_shingles("content", width)))
     return (
-        contents.select("node", shingle.alias("shingle"))
-        .select("node", F.pmod(F.hash("shingle"), F.lit(64 * _PARITY_WORDS)).alias("bit"))
+        _with_shingles(contents.repartition("node"), ["node"], ["content"], width)
+        .select("node", F.explode(F.array_distinct("content")).alias("shingle"))
+        .select("node", F.pmod("shingle", F.lit(64 * _PARITY_WORDS)).cast("int").alias("bit"))
         .groupBy("node")
         .agg(F.count("*").alias("shingles"), F.array(*flips).alias("parity"))
     )
@@ -178,20 +200,22 @@ def _may_be_alike(threshold: float) -> Column:
     return F.coalesce(differences <= allowed, F.lit(True))
 
 
-def _removals(lines: DataFrame, signed: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
+def _removals(lines: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
     """Per ``document`` that loses lines, their numbers as ``removed``."""
     repeated = store(
-        signed.join(roots, "node", "left")
-        .where("copies > 1 OR root IS NOT NULL")
-        .select("fingerprint", "copies", F.coalesce("root", "node").alias("component"))
+        lines.groupBy("node")
+        .count()
+        .join(roots, "node", "left")
+        .where("count > 1 OR root IS NOT NULL")
+        .withColumn("root", F.coalesce("root", "node"))
     )
-    places = store(join_counted(lines.drop("content"), repeated, "fingerprint", "copies"))
-    order = F.struct(F.isnull("doc_id"), "doc_id", "document", "number")
-    firsts = places.groupBy("component").agg(F.min_by("place", order).alias("place"))
+    places = store(join_counted(lines.drop("buckets"), repeated, "node", "count"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "document", "number"))
+    firsts = places.groupBy("root").agg(first.alias("first")).select("first.*")
     return (
-        places.join(firsts, "place", "left_anti")
+        places.join(firsts, ["document", "number"], "left_anti")
         .groupBy("document")
-        .agg(F.collect_set("number").alias("removed"))
+        .agg(F.collect_list("number").alias("removed"))
     )
 
 
@@ -200,5 +224,9 @@ def _without_lines(text: Column, removed: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    rejoined = F.transform(F.array(F.split(text, "\n")), rejoin)[0]
-    return F.when(removed.isNull(), text).otherwise(rejoined)
+    return F.when(removed.isNull(), text).otherwise(_given(F.split(text, "\n"), rejoin))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even if a lambda reads it for every element."""
+    return F.transform(F.array(value), use)[0]
