@@ -89,14 +89,15 @@ def fit_context_mixing(training: DataFrame, slot_bits: int = 19) -> ContextMixin
         positions = ranges(starts, sizes)
         for done in range(0, len(positions), _COUNT_BYTES):
             at = positions[done : done + _COUNT_BYTES]
-            np.add.at(counters, cells_of(histories[at], data[at], len(counters)).ravel(), np.int32(1))
+            cells = cells_of(histories[at], data[at], len(counters))
+            np.add.at(counters, cells.ravel(), np.int32(1))
 
     cells = tally(training, 16 << slot_bits, count, _path_odds)
     return ContextMixingModel(training.sparkSession.sparkContext.broadcast(cells))
 
 
 def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Return all bytes, the eight bytes before each, and each text's start and size with its end."""
+    """All bytes, the eight bytes before each, and each text's start and size with its end."""
     joined = b"".join(BEFORE_TEXT * _HISTORY + text + END_OF_TEXT for text in texts)
     sizes = np.array([len(text) + 1 for text in texts])
     starts = np.cumsum(sizes + _HISTORY) - sizes - _HISTORY

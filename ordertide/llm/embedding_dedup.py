@@ -31,7 +31,7 @@ _TILE = ("table", "key", "low", "high")
 
 @dataclass(frozen=True)
 class HashFamily:
-    """``tables`` hash tables, each of ``projections`` directions cut into intervals of ``width``."""
+    """``tables``, each of ``projections`` directions cut into intervals of ``width``."""
 
     tables: int
     projections: int
@@ -172,8 +172,9 @@ def _compare(tiles: DataFrame, vectors: int, threshold: float) -> DataFrame:
 
     # Most tiles are tiny, so they travel in bundles of a few thousand rows.
     bundles = max(1, vectors * _TABLES_PER_PASS // (4 * SLICE_ROWS))
-    bundled = tiles.withColumn("bundle", F.pmod(F.xxhash64(*_TILE), F.lit(bundles)))
-    return bundled.groupBy("bundle").applyInArrow(compare_bundle, "node long, links long, other long")
+    bundle = F.pmod(F.xxhash64(*_TILE), F.lit(bundles))
+    bundled = tiles.withColumn("bundle", bundle).groupBy("bundle")
+    return bundled.applyInArrow(compare_bundle, "node long, links long, other long")
 
 
 def _first_meetings(

@@ -107,8 +107,8 @@ def top_k(
 
     Both tables are as :func:`integer_vectors` returns them. A query never finds its own id, ties go
     to the smaller id, and a shorter vector is read as ending in zeros. Each shard of about
-    ``shard_rows`` vectors meets each block of about ``block_rows`` queries in one task, which bounds
-    its memory. If either table is empty, so is the result.
+    ``shard_rows`` vectors meets each block of about ``block_rows`` queries in one task, which
+    bounds its memory. If either table is empty, so is the result.
     """
     shards = math.ceil(max(vectors.count(), 1) / shard_rows)
     blocks = math.ceil(max(queries.count(), 1) / block_rows)

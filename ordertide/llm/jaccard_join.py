@@ -134,7 +134,7 @@ def _classes(documents: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
 def _index(
     documents: DataFrame, similarity: ShingleSimilarity, store: Store
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Store a row per document, one per distinct text, and the postings of shared prefix shingles."""
+    """Store a row per document, one per distinct text, and the postings that texts share."""
     prefix = _prefix_column(_frequencies(documents, similarity), documents, similarity)
     keys = document_key().alias("document"), F.xxhash64("text").alias("node")
     profiles = store(

@@ -28,7 +28,7 @@ def examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Data
 
 
 def collect_examples(chosen: DataFrame, value: Column) -> pa.Table:
-    """Collect ``label`` and a non-null ``value`` of fixed size, once per id and in a fixed order."""
+    """Collect ``label`` and a non-null ``value`` of fixed size, once per id, in a fixed order."""
     rows = (
         chosen.select("doc_id", "label", value.alias("value"))
         .groupBy(F.xxhash64("doc_id").alias("draw"), "label")

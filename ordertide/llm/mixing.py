@@ -130,11 +130,12 @@ def _share_out(children: DataFrame) -> DataFrame:
     rest = budget - F.sum(F.when(is_dry, capacity).otherwise(0)).over(siblings)
     up_to_here = F.round(rest * F.try_divide("running", F.max("running").over(siblings)))
     share = F.col("up_to_here") - F.lag("up_to_here", default=0).over(driest_first)
+    granted = F.when(is_dry, capacity).otherwise(F.least(share, capacity))
     return (
         children.withColumn("is_dry", capacity * claims <= left * weight)
         .withColumn("running", F.sum(F.when(is_dry, 0).otherwise(weight)).over(driest_first))
         .withColumn("up_to_here", up_to_here.cast("long"))
-        .select("node", F.when(is_dry, capacity).otherwise(F.least(share, capacity)).alias("budget"))
+        .select("node", granted.alias("budget"))
     )
 
 

@@ -53,7 +53,10 @@ def _forward(parameters: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarr
 
 
 def _descend(
-    parameters: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator
+    parameters: list[np.ndarray],
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    random: np.random.Generator,
 ) -> None:
     """Minimise the cross-entropy in place, with Adam on random batches and a falling step size."""
     means = [np.zeros_like(values) for values in parameters]

@@ -90,8 +90,8 @@ def pack_documents(
         windows = OpenWindows(window)
         for batch in batches:
             places = np.array([windows.place(length) for length in batch["length"].to_pylist()])
-            sequence_ids = places[:, 0] * shards + batch["shard"].to_numpy()
-            placed = batch.drop_columns("shard").append_column("sequence_id", pa.array(sequence_ids))
+            sequence_ids = pa.array(places[:, 0] * shards + batch["shard"].to_numpy())
+            placed = batch.drop_columns("shard").append_column("sequence_id", sequence_ids)
             yield placed.append_column("offset", pa.array(places[:, 1]))
 
     shard = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards)).cast("int")
@@ -105,7 +105,7 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """Assemble packed pieces: per ``sequence_id`` its ``ids``, ``doc_ids`` and their ``offsets``."""
+    """Assemble pieces: per ``sequence_id`` its ``ids``, ``doc_ids`` and their ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return pieces.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),

@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs over the tables ``documents``, ``labels`` and ``embeddings`` of a folder."""
+"""Ready-made corpus jobs over a folder's ``documents``, ``labels`` and ``embeddings``."""
 
 import os
 
@@ -123,7 +123,7 @@ def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the sequences, with a checksum of its ids."""
     documents = read_table(spark, data_dir, "documents")
     return pack_documents(documents, tokenizer_file(), WINDOW_TOKENS, END_ID).select(
         *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")),

@@ -62,7 +62,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not splitting["add_prefix_space"]
         and "merges" in model
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(each["lstrip"] or each["rstrip"] or " " in each["content"] for each in added)
     )
     if not is_plain:
         return None

@@ -1,4 +1,4 @@
-"""The secret scan against Python's regular expressions. All credentials are made up for the test."""
+"""The secret scan against plain Python. All credentials are made up for the test."""
 
 import random
 import re

@@ -29,7 +29,8 @@ def test_the_index_finds_exactly_the_best(name):
     vectors = SHARDS[name].astype(np.int64)
     index = ImpactIndex(np.arange(len(vectors)), vectors)
     for query_id in range(0, len(vectors), 7):
-        assert list(zip(*index.search(vectors[query_id], 5, query_id))) == best(vectors, query_id, 5)
+        found = index.search(vectors[query_id], 5, query_id)
+        assert list(zip(*found)) == best(vectors, query_id, 5)
 
 
 def test_a_proof_spares_most_postings_and_most_rescoring_of_sparse_vectors():

@@ -67,8 +67,8 @@ def test_classes_are_the_components_of_all_links(spark, monkeypatch, texts, widt
 
 
 def test_pairs_are_all_links_between_different_texts(spark, texts):
-    firsts = set(map(texts.index, texts))
-    expected = [(*pair, share) for pair, share in all_links(texts, SMALL).items() if {*pair} <= firsts]
+    firsts, links = set(map(texts.index, texts)), all_links(texts, SMALL)
+    expected = [(*pair, share) for pair, share in links.items() if {*pair} <= firsts]
     assert values(similar_pairs(documents(spark, texts), SMALL)) == expected
 
 

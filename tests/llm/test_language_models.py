@@ -39,23 +39,23 @@ def bits_of(text):
 
 
 def coded_bit_by_bit(text, counts):
-    values_ = {knot: 1.0 for knot in range(mixing.MAP_KNOTS)}
+    learned = {knot: 1.0 for knot in range(mixing.MAP_KNOTS)}
     squares, slopes, total = defaultdict(lambda: mixing.RATE_DAMPING), defaultdict(float), 0.0
     for at, gate, counters, bit in bits_of(text):
-        odds = np.log([(counts[each, bit] + 0.4) / (counts[each, 1 - bit] + 0.4) for each in counters])
+        odds = np.log([(counts[c, bit] + 0.4) / (counts[c, 1 - bit] + 0.4) for c in counters])
         inputs = np.clip(np.rint(odds / mixing.ODDS_UNIT), -127, 127) * mixing.ODDS_UNIT
-        mixed = values_.setdefault(gate, np.array(mixing.FIRST_WEIGHTS)) @ inputs
+        mixed = learned.setdefault(gate, np.array(mixing.FIRST_WEIGHTS)) @ inputs
         mixed = np.clip(mixed, 1 - mixing.MAP_KNOTS, mixing.MAP_KNOTS - 1)
         knot = int(abs(mixed))
-        likely = 1 / (1 + math.exp(-values_[knot] * mixed))
+        likely = 1 / (1 + math.exp(-learned[knot] * mixed))
         total -= math.log2(likely)
         slopes[knot] += (1 - likely) * mixed
-        slopes[gate] += (1 - likely) * values_[knot] * inputs
+        slopes[gate] += (1 - likely) * learned[knot] * inputs
         if (at + 1) % mixing.BLOCK_BYTES == 0 and gate[1] == 7:
             for key, slope in slopes.items():
                 squares[key] += slope**2
                 rate = mixing.MAP_RATE if isinstance(key, int) else mixing.MIXER_RATE
-                values_[key] += rate * slope / np.sqrt(squares[key])
+                learned[key] += rate * slope / np.sqrt(squares[key])
             slopes.clear()
     return total
 

@@ -60,7 +60,8 @@ def test_each_leaf_takes_whole_epochs_and_then_a_prefix_of_its_seeded_order(spar
         by_leaf[recipe.domains.get(source, "web"), lang, source][doc_id] = len(text.split())
     supplies = {leaf: sum(sizes.values()) for leaf, sizes in by_leaf.items()}
     draw_in = "shiftrightunsigned(xxhash64(xxhash64(doc_id, text), epoch, 5), 1)"
-    draws = dict(given.selectExpr("doc_id", f"transform(sequence(0L, 3L), epoch -> {draw_in})").collect())
+    by_epoch = f"transform(sequence(0L, 3L), epoch -> {draw_in})"
+    draws = dict(given.selectExpr("doc_id", by_epoch).collect())
 
     expected = []
     for leaf, room in zip(supplies, budgets(spark, supplies, 40_000, recipe)):

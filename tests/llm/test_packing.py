@@ -19,6 +19,7 @@ from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.rows import values
 
 PIECES = [*"ab1.é😀中   \n\t\r\x1c\x85\xa0   　", "'s", " the", "<|endoftext|>"]
+TEXT = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,7 @@ def plain_ids(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@given(st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1))
+@given(st.lists(st.none() | TEXT, min_size=1))
 @settings(database=None, deadline=None, max_examples=500)
 def test_encoding_each_word_once_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
     column = pa.array(["skipped ", *texts], pa.string())[1:]
@@ -93,4 +94,5 @@ def test_odd_rows_are_each_packed(spark):
         (3, 2, 2),
         (3, 2, 4),
     ]
-    assert values(pieces.where("doc_id = 4").groupBy("length", "offset").count()) == [(8, 0, 37_501)]
+    long = pieces.where("doc_id = 4")
+    assert values(long.groupBy("length", "offset").count()) == [(8, 0, 37_501)]
