@@ -1,120 +1,131 @@
-"""Tables with one row per key, and merges into them."""
+"""Tables with one row per key, and merges into them that cost what their batch costs."""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertide.operators.conform import SchemaChange, conform_strictly
-from ordertide.sources.parquet import ParquetTable, Partition
+from ordertide.session import materialize
+from ordertide.sources.manifest import Manifest, Version
 
 log = logging.getLogger(__name__)
 
 # Reduces rows to one per key. Applying it in parts must give the same as applying it once.
 MergeRule = Callable[[DataFrame], DataFrame]
+# The folders of a table, oldest first, each with its number of rows.
+Layers = dict[str, int]
 
-# Up to this many partitions, each task simply writes a file into every one of them.
-_FEW_PARTITIONS = 4
-
-
-def id_ranges(key: str, ids_per_range: int = 2**26, most_ranges: int = 2**14) -> Column:
-    """Partition serial ids by range: changes fall on recent orders, so on few partitions.
-
-    The ranges wrap around, which bounds the number of partitions however the ids are spread.
-    """
-    return F.pmod(F.floor(F.col(key) / ids_per_range), F.lit(most_ranges))
-
-
-def years(key: str) -> Column:
-    """Partition a table of daily or hourly figures by year."""
-    return F.year(key)
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with one row per non-null key, partitioned by a function of the key.
+    """A table with one row per non-null key, kept as layers of key-sorted Parquet files.
 
-    A key never changes partition, so a merge knows from the incoming keys alone which partitions
-    to rewrite and never opens the others. Their rows are shuffled once: by hash if they are few,
-    otherwise by key range, so that no task writes a small file into each of many partitions.
+    A merge adds a layer with just the rows of its keys, and a key's newest layer counts. Beyond
+    ``max_layers``, the newest layers are folded into one, and a larger one is only drawn in once
+    they have reached half its size, so the rewriting stays in proportion to what was merged. Every
+    change is committed in one step, together with the number of the last batch that went into it.
     """
 
     spark: SparkSession
     path: str
     key: str = "order_id"
-    partitioning: Callable[[str], Column] = id_ranges
+    max_layers: int = 8
 
     def exists(self) -> bool:
-        """Whether the table was written to the end. One left half-written is started afresh."""
-        return self._files.is_complete()
+        """Whether a write ever ran to its end."""
+        return self._manifest.current() is not None
 
     def read(self) -> DataFrame:
-        """The rows stored now."""
-        return self._files.read().drop("key_range")
+        """The rows stored now. The oldest layer is not shuffled while the others are small."""
+        version = self._manifest.required()
+        return self._newest(version.schema, version.notes["layers"])
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions in which the keys of ``rows`` fall."""
-        near = self._files.in_partitions(self._partitions_of(rows))
-        return self._files.read().where(near).drop("key_range")
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``keys``, which is read twice and has each key once.
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Make ``rows``, which have one row per key, the whole table.
-
-        Their keys are scanned first, to learn which partitions they fall in. ``keys`` may offer
-        them in a frame that is cheaper to compute; a few more do no harm.
+        The keys' bounds let the scan skip most of the sorted files by their statistics.
         """
-        located = self._located(rows)
-        if len(self._partitions_of(rows if keys is None else keys)) > _FEW_PARTITIONS:
-            located = located.hint("rebalance", "key_range")
-        self._files.replace(located)
+        # As text, a time comes and goes without meeting any time zone.
+        bounds = (extreme(self.key).cast("string") for extreme in (F.min, F.max))
+        count, *bounds = keys.agg(F.count("*"), *bounds).first()
+        least, greatest = (F.lit(bound).cast(keys.schema[self.key].dataType) for bound in bounds)
+        near = self.read().where(F.col(self.key).between(least, greatest))
+        return near.join(_sized(keys.select(self.key), count), self.key, "left_semi")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which have one row per key, the whole table."""
+        self._commit(rows.schema, self._stage(rows), batch_id=None)
 
     def merge(
-        self, incoming: DataFrame, rule: MergeRule | None = None, keys: DataFrame | None = None
+        self, incoming: DataFrame, rule: MergeRule | None = None, batch_id: int | None = None
     ) -> SchemaChange:
         """Merge rows in by key and return how that changed the table's columns.
 
         A ``rule`` decides among all incoming and stored rows of a key. Without one, ``incoming``
-        must have one row per key, which replaces the stored row. See :meth:`replace` for ``keys``.
+        must have one row per key, which replaces the stored row. A merge with the ``batch_id`` of
+        the one before it is a repetition and does nothing.
 
         The table takes on the columns of ``incoming``. If they differ, all stored rows are carried
         over into the new shape, with null in added columns.
         """
-        keys = incoming if keys is None else keys
-        if not self.exists():
-            self.replace(rule(incoming) if rule else incoming, keys)
+        version = self._manifest.current()
+        if version and batch_id is not None and batch_id == version.notes["batch_id"]:
+            return SchemaChange()
+        incoming = rule(incoming) if rule else incoming
+        if version is None:
+            self._commit(incoming.schema, self._stage(incoming), batch_id)
             return SchemaChange()
 
-        stored, touched = self._files.read(), self._partitions_of(keys)
-        if change := SchemaChange.between(stored.drop("key_range").schema, incoming.schema):
+        layers = version.notes["layers"]
+        if change := SchemaChange.between(version.schema, incoming.schema):
             log.info("%s changes shape: %s", self.path, change)
-            touched |= self._files.partitions_of(stored)
-            stored = conform_strictly(stored, incoming.schema)
-        else:
-            stored = stored.where(self._files.in_partitions(touched)).drop("key_range")
-
-        is_widespread = len(touched) > _FEW_PARTITIONS
-        if rule is None:
-            incoming, rule = incoming.withColumn("is_incoming", F.lit(True)), self._incoming_wins
-        elif is_widespread:
-            # Unlike the rule's own shuffle, a range shuffle would move every row of a hot key.
-            incoming = rule(incoming)
-        rows = incoming.unionByName(stored, allowMissingColumns=True)
-        merged = rule(rows.repartitionByRange(self.key) if is_widespread else rows)
-        self._files.replace_partitions(self._located(merged))
+            layers = self._stage(conform_strictly(self.read(), incoming.schema))
+        if rule:
+            incoming = materialize(incoming)
+            stored = conform_strictly(self.rows_of(incoming), incoming.schema)
+            incoming = rule(incoming.union(stored))
+        self._commit(incoming.schema, layers | self._stage(incoming), batch_id)
         return change
 
     @property
-    def _files(self) -> ParquetTable:
-        return ParquetTable(self.spark, self.path, partition_by="key_range", rebalance=False)
-
-    def _located(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("key_range", self.partitioning(self.key))
-
-    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
-        return self._files.partitions_of(self._located(rows))
-
-    def _incoming_wins(self, rows: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("is_incoming")))
-        return rows.withColumn("place", place).where("place = 1").drop("place", "is_incoming")
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, self.path)
+
+    def _stage(self, rows: DataFrame) -> Layers:
+        written = Observation()
+        ordered = rows.sortWithinPartitions(self.key).observe(written, F.count("*").alias("rows"))
+        (folder,) = self._manifest.stage(ordered)
+        return {folder: written.get["rows"]} if written.get["rows"] else {}
+
+    def _commit(self, schema: StructType, layers: Layers, batch_id: int | None) -> None:
+        if len(layers) > self.max_layers:
+            entries, sizes, kept = list(layers.items()), list(layers.values()), len(layers) - 2
+            while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+                kept -= 1
+            layers = dict(entries[:kept]) | self._stage(self._newest(schema, dict(entries[kept:])))
+        notes = {"layers": layers, "batch_id": batch_id}
+        self._manifest.commit(Version(schema, list(layers), notes))
+
+    def _newest(self, schema: StructType, layers: Layers) -> DataFrame:
+        if len(layers) < 2:
+            return self._manifest.read(schema, list(layers))
+        oldest, *later = (self._manifest.read(schema, [folder]) for folder in layers)
+        numbered = (rows.withColumn("layer", F.lit(at)) for at, rows in enumerate(later))
+        changes = reduce(DataFrame.union, numbered)
+        changed_keys = _sized(changes.select(self.key), sum([*layers.values()][1:]))
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("layer")))
+            changes = changes.withColumn("layer", age).where("layer = 1")
+        unchanged = oldest.join(changed_keys, self.key, "left_anti")
+        return changes.drop("layer").unionByName(unchanged)
+
+
+def _sized(keys: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys

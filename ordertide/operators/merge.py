@@ -76,10 +76,10 @@ def _rewrite(
     gaining: set[Partition],
 ) -> None:
     """``survivors`` are what remains of the ``losing`` partitions; the others only gain rows."""
-    if emptied := losing - gaining:
-        emptied -= table.partitions_of(survivors.where(table.in_partitions(emptied)))
+    if not losing and not gaining:
+        return
     kept = stored.where(table.in_partitions(gaining - losing)).unionByName(survivors)
-    table.replace_partitions(kept.unionByName(incoming, allowMissingColumns=True), emptied)
+    table.replace_partitions(kept.unionByName(incoming, allowMissingColumns=True), losing)
 
 
 def _require_same_types(table: ParquetTable, stored: DataFrame, incoming: DataFrame) -> None:

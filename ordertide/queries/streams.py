@@ -12,17 +12,18 @@ from ordertide.functions.orders import amount
 from ordertide.queries.common import change_feed, split_by_time
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.session import new_work_folder
-from ordertide.sources.inbox import LineInbox, ParquetInbox
-from ordertide.sources.inputs import input_path, read_input
+from ordertide.sources.filesystem import bytes_under
+from ordertide.sources.inbox import BATCH_BYTES, LineInbox, ParquetInbox
+from ordertide.sources.inputs import read_input
 from ordertide.sources.scratch import scratch_folder
 from ordertide.streaming import deduplication, routing, totals, upserts
 from ordertide.streaming.job import StreamJob
 
-# A table arrives in about this many micro-batches or, around a restart, in two parts.
-MICRO_BATCHES = 3
+# A micro-batch takes at most this share of a table. Around a restart, it arrives in two parts.
+BATCH_SHARE = 0.4
 RESTART_TIME = datetime(2025, 3, 1)
 
-# How a table with too few files for several micro-batches is cut into more.
+# The periods by which each table is cut into arriving files.
 _ARRIVAL_PERIODS = {"order_changes": "trunc(batch_ts, 'week')", "order_log": "date(commit_ts)"}
 
 # What it takes to judge a change row and place it in time.
@@ -34,7 +35,7 @@ def stream_route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_folder(spark) as folder:
         inbox = LineInbox(spark, folder)
         inbox.deliver(read_input(spark, data_dir, "raw_lines"))
-        accepted, quarantine = routing.route_lines(_new_job(spark), inbox.stream(MICRO_BATCHES))
+        accepted, quarantine = routing.route_lines(_new_job(spark), _in_batches(inbox))
     outcomes = accepted.select(
         "batch_ts", F.lit("accepted").alias("outcome"), amount().alias("amount")
     ).union(quarantine.select("batch_ts", "rejection_reason", F.lit(None)))
@@ -121,11 +122,13 @@ def _inbox_for(rows: DataFrame) -> Iterator[ParquetInbox]:
 def _stream_of(
     spark: SparkSession, data_dir: str, table: str, *columns: str
 ) -> Iterator[DataFrame]:
-    """Stream the given columns, or all, from the table's own files if there are enough of them."""
+    """Let a table arrive period by period, and stream the given columns or all."""
     rows = read_input(spark, data_dir, table).select(*columns or ["*"])
-    if len(rows.inputFiles()) >= MICRO_BATCHES:
-        yield ParquetInbox(spark, input_path(data_dir, table), rows.schema).stream(MICRO_BATCHES)
-    else:
-        with _inbox_for(rows) as inbox:
-            inbox.deliver(rows.withColumn("period", F.expr(_ARRIVAL_PERIODS[table])), "period")
-            yield inbox.stream(MICRO_BATCHES)
+    with _inbox_for(rows) as inbox:
+        inbox.deliver(rows.withColumn("period", F.expr(_ARRIVAL_PERIODS[table])), "period")
+        yield _in_batches(inbox)
+
+
+def _in_batches(inbox: LineInbox | ParquetInbox) -> DataFrame:
+    share = int(BATCH_SHARE * bytes_under(inbox.spark, inbox.folder)) + 1
+    return inbox.stream(min(share, BATCH_BYTES))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +16,12 @@ def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder. A file system that cannot be reached raises."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.exists(path)
+
+
 def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in ``folder``, if it exists, that Spark's readers would not skip as hidden."""
     filesystem, path = resolve(spark, folder)
@@ -28,10 +35,28 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return any(entry_names(spark, folder))
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file, unless there is one."""
+def bytes_under(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder and below it."""
+    filesystem, path = resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small file."""
     filesystem, path = resolve(spark, location)
-    filesystem.createNewFile(path)
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new location, which must still be free."""
+    (filesystem, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise FileExistsError(f"{source} could not become {target}; was another job first?")
 
 
 @dataclass(frozen=True)
@@ -39,7 +64,8 @@ class RecordLog:
     """Numbered JSON records in a folder, of which the last is the current one.
 
     A record appears by renaming a finished file, so a reader never sees half of one and a job that
-    dies while saving leaves the previous record in force. Older records are history only.
+    dies while saving leaves the previous record in force. Older records are history only. A hint
+    names a recent number, so that finding the last record does not list them all.
     """
 
     spark: SparkSession
@@ -47,30 +73,39 @@ class RecordLog:
 
     def latest(self) -> dict[str, Any] | None:
         """Return the current record, or None if none was ever saved."""
-        filesystem, path = self._latest_file()
-        if path is None:
-            return None
-        stream = filesystem.open(path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        number = self._last_number()
+        return json.loads(read_text(self.spark, self._file(number))) if number else None
 
     def append(self, record: dict[str, Any]) -> None:
         """Make ``record`` the current one. Values that JSON lacks, such as times, become text."""
-        filesystem, last = self._latest_file()
-        number = 1 if last is None else int(last.getName().removesuffix(".json")) + 1
-        _, draft = resolve(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
-        _, final = resolve(self.spark, f"{self.folder}/{number:010d}.json")
-        stream = filesystem.create(draft, False)
+        number, draft = self._last_number() + 1, f"{self.folder}/_draft-{uuid.uuid4().hex}"
+        self._write(draft, json.dumps(record, default=str))
+        move(self.spark, draft, self._file(number))
+        self._write(self._hint, str(number))
+
+    @property
+    def _hint(self) -> str:
+        return f"{self.folder}/_hint"
+
+    def _file(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"
+
+    def _last_number(self) -> int:
+        if not exists(self.spark, self.folder):
+            return 0
         try:
-            stream.write(json.dumps(record, default=str).encode())
+            number = int(read_text(self.spark, self._hint))
+        except (Py4JJavaError, ValueError):
+            names = entry_names(self.spark, self.folder)
+            number = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while exists(self.spark, self._file(number + 1)):
+            number += 1
+        return number
+
+    def _write(self, location: str, text: str) -> None:
+        filesystem, path = resolve(self.spark, location)
+        stream = filesystem.create(path, True)
+        try:
+            stream.write(text.encode())
         finally:
             stream.close()
-        if filesystem.exists(final) or not filesystem.rename(draft, final):
-            raise OSError(f"Another job saved record {number} in {self.folder} first")
-
-    def _latest_file(self) -> tuple[Any, Any]:
-        filesystem, pattern = resolve(self.spark, f"{self.folder}/[0-9]*.json")
-        by_name = filesystem.globStatus(pattern)
-        return filesystem, by_name[-1].getPath() if by_name else None

@@ -1,17 +1,18 @@
 """Folders into which senders drop their files, to be read as batches or as a stream."""
 
-import math
 import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ordertide.functions.times import EPOCH, from_instant, to_instant
 
+# The most that one micro-batch takes; a larger file makes a micro-batch of its own.
+BATCH_BYTES = 16 << 30
+
 _BATCH_FOLDER = re.compile(r"/(batch_micros=(-?\d+))/[^/]+$")
 
 
@@ -27,11 +28,10 @@ class ParquetInbox:
         """Drop ``rows`` in as new files, sorted into subfolders by the given extra columns."""
         rows.write.mode("append").partitionBy(*subfolders).parquet(self.folder)
 
-    def stream(self, catch_up_batches: int = 1) -> DataFrame:
-        """Stream the files, spreading those already there over about that many micro-batches."""
-        options = {"format": "parquet", "schema": self.schema, "recursiveFileLookup": True}
-        waiting = self.spark.read.load(self.folder, **options)
-        return _stream_reader(waiting, catch_up_batches).load(self.folder, **options)
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Stream all files, in micro-batches of at most ``batch_bytes``."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -49,26 +49,19 @@ class LineInbox:
 
     def batches(self) -> dict[datetime, str]:
         """The location of each batch, by batch time in ascending order."""
-        found = {_BATCH_FOLDER.search(path).groups() for path in self._waiting().inputFiles()}
+        files = self.spark.read.text(self.folder, recursiveFileLookup=True).inputFiles()
+        found = {_BATCH_FOLDER.search(path).groups() for path in files}
         times = {EPOCH + timedelta(microseconds=int(micros)): name for name, micros in found}
         return {batch_ts: f"{self.folder}/{times[batch_ts]}" for batch_ts in sorted(times)}
 
-    def stream(self, catch_up_batches: int = 1) -> DataFrame:
-        """Stream ``batch_ts`` and ``line_text``, as :meth:`ParquetInbox.stream` does."""
-        reader = _stream_reader(self._waiting(), catch_up_batches)
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        batch_micros = F.substring_index(folder, "=", -1).cast("long")
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Stream ``batch_ts`` and ``line_text``, in micro-batches of at most ``batch_bytes``.
+
+        A file outside the batches' subfolders takes the time at which it was written.
+        """
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        micros = F.regexp_extract("_metadata.file_path", _BATCH_FOLDER.pattern, 2).try_cast("long")
+        batch_time = F.coalesce(F.timestamp_micros(micros), "_metadata.file_modification_time")
         return reader.text(self.folder, lineSep="\n", recursiveFileLookup=True).select(
-            from_instant(F.timestamp_micros(batch_micros)).alias("batch_ts"),
-            F.col("value").alias("line_text"),
+            from_instant(batch_time).alias("batch_ts"), F.col("value").alias("line_text")
         )
-
-    def _waiting(self) -> DataFrame:
-        return self.spark.read.text(self.folder, recursiveFileLookup=True)
-
-
-def _stream_reader(waiting: DataFrame, catch_up_batches: int) -> DataStreamReader:
-    reader = waiting.sparkSession.readStream
-    if catch_up_batches > 1 and (files := len(waiting.inputFiles())):
-        return reader.option("maxFilesPerTrigger", math.ceil(files / catch_up_batches))
-    return reader

@@ -1,6 +1,6 @@
-"""Plain Parquet folders as tables, with the write modes that the jobs need."""
+"""Parquet tables with the write modes that the jobs need, each of them atomic."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertide.session import no_rows
-from ordertide.sources.filesystem import RecordLog, holds_data
+from ordertide.sources.manifest import Manifest, Version
 
 Partition = date | int | None
 
@@ -18,36 +18,25 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A Parquet folder, optionally partitioned by one date or integer column.
+    """A table of Parquet files, optionally partitioned by one date or integer column.
 
-    Any Parquet reader can open it. The schema of the last write is kept in a hidden subfolder, so
-    that a table without rows can be read too and the partition column keeps its type and place.
-    A table has one writer at a time.
-
-    Rows are rebalanced on their way in, which gives a small partition one file and splits a large
-    one over many tasks. A caller that arranges the rows itself turns ``rebalance`` off.
+    Every write adds new files and then commits them through the table's manifest, so what is
+    written may be read from the table itself. Rows are rebalanced on their way in, which gives a
+    small partition one file and splits a large one over many tasks.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
-    rebalance: bool = True
 
     def exists(self) -> bool:
-        """Whether the table was ever written. A file system that cannot be reached raises."""
-        return self.is_complete() or holds_data(self.spark, self.path)
-
-    def is_complete(self) -> bool:
-        """Whether the write that created or last replaced the table ran to its end."""
-        return self._schemas.latest() is not None
+        """Whether a write ever ran to its end. A file system that cannot be reached raises."""
+        return self._manifest.current() is not None
 
     def read(self) -> DataFrame:
-        """The rows stored now. Read again after a write; the old frame lists the old files."""
-        schema = self._schemas.latest()
-        if schema is None:
-            return self.spark.read.parquet(self.path)
-        columns = StructType.fromJson(schema)
-        return self.spark.read.schema(columns).parquet(self.path).select(*columns.names)
+        """The rows stored now. The frame keeps showing them whatever is written later."""
+        version = self._manifest.required()
+        return self._manifest.read(version.schema, version.folders)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The rows stored now or, if the table was never written, no rows in ``schema``."""
@@ -64,36 +53,34 @@ class ParquetTable:
         return named | column.isNull() if None in partitions else named
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole contents."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        """Make ``rows`` the table's whole contents."""
+        self._write(rows, keep=lambda old, new: [])
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files."""
-        self._write(rows, "append")
+        self._write(rows, keep=lambda old, new: old)
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[Partition] = ()) -> None:
-        """Replace the partitions in which ``rows`` fall and leave all other files untouched.
-
-        ``rows`` may be read from this table: old files stay until every task has succeeded. Spark
-        only replaces partitions that receive a row, so those to end up without any are named in
-        ``emptied`` and get an empty file.
-        """
+        """Replace the partitions in which ``rows`` fall, and those in ``emptied``, by ``rows``."""
         if self.partition_by is None:
             raise ValueError(f"{self.path} is not partitioned")
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        for value in emptied:
-            folder = f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
-            nothing = no_rows(self.spark, rows.drop(self.partition_by).schema)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+        def others(old: list[str], new: list[str]) -> list[str]:
+            replaced = {folder.rpartition("=")[2] for folder in new}
+            replaced |= {_NULL_PARTITION if value is None else str(value) for value in emptied}
+            return [folder for folder in old if folder.rpartition("=")[2] not in replaced]
+
+        self._write(rows, keep=others)
 
     @property
-    def _schemas(self) -> RecordLog:
-        return RecordLog(self.spark, f"{self.path}/_schema")
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, self.path)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        if self.partition_by and self.rebalance:
+    def _write(self, rows: DataFrame, keep: Callable[[list[str], list[str]], list[str]]) -> None:
+        if self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.options(**options).parquet(self.path, mode, partitionBy=self.partition_by)
-        schema = rows.schema.toNullable().jsonValue()
-        if schema != self._schemas.latest():
-            self._schemas.append(schema)
+        new, before = self._manifest.stage(rows, self.partition_by), self._manifest.current()
+        kept = keep(before.folders if before else [], new)
+        after = Version(rows.schema.toNullable(), [*kept, *new])
+        if after != before:
+            self._manifest.commit(after)

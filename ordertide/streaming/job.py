@@ -1,25 +1,31 @@
 """Running a stream against durable storage, so that it can stop or fail and carry on."""
 
-import re
-from collections.abc import Callable
+import json
+import threading
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.session import default_settings
-from ordertide.sources.filesystem import entry_names, touch
+from ordertide.sources.filesystem import RecordLog, exists, read_text, resolve
 
-_MICRO_BATCH_FOLDER = re.compile(r"/micro_batch=(\d+)/[^/]+$")
-_POLL = timedelta(seconds=1)
+# How many micro-batches the journal may be ahead before the stream is paused.
+MAX_LEAD = 8
+
+_POLL = timedelta(seconds=0.2)
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Uncompacted, each entry of a file sink's commit log lists the files of one micro-batch.
+_ENTRY_PER_BATCH = {"spark.sql.streaming.fileSink.log.compactInterval": str(2**31 - 1)}
+# A query copies the session's settings as it starts, so starts with settings must take turns.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -38,51 +44,76 @@ class StreamJob:
         """Append each row of ``stream`` exactly once to the job's output, and return that table.
 
         A ``large_state`` is kept on disk rather than on the heap, unless the session names a store.
+        Reading a sink's folder follows its commit log, and so skips files of failed attempts.
         """
-        with default_settings(self.spark, _STATE_ON_DISK if large_state else {}):
-            query = self._start(stream, "output", partition_by)
-        query.awaitTermination()
-        return self._committed(stream, "output")
+        settings = _STATE_ON_DISK if large_state else {}
+        self._start(stream, "output", settings, *partition_by).awaitTermination()
+        files = self.spark.read.schema(stream.schema).parquet(f"{self.folder}/output")
+        return files.select(*stream.columns)
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Call ``apply(rows, batch_id)`` for each micro-batch with rows, in order.
+        """Call ``apply(rows, batch_id)`` for each micro-batch, in the order of Spark's numbering.
 
         The file sink commits each micro-batch exactly once to a journal, and ``apply`` reads it
         from there: as often as it likes without touching the source, and without the callback port
         that ``foreachBatch`` opens. A batch counts as done once ``apply`` has returned. After a
         failure it is applied again with the same rows and id, so ``apply`` must be repeatable.
 
-        The id is the micro-batch's start time in milliseconds, which Spark keeps for a replay.
+        A poll looks for the next entry of the commit log and nothing else. Journal files that this
+        call wrote are removed as soon as they are applied.
         """
-        stamped = stream.withColumn("micro_batch", F.unix_millis(F.current_timestamp()))
-        applied = set(map(int, entry_names(self.spark, f"{self.folder}/applied")))
-        query = self._start(stamped, "journal", ("micro_batch",))
-        try:
-            has_ended = False
-            while not has_ended:
-                has_ended = query.awaitTermination((self.interval or _POLL).total_seconds())
-                journal = self._committed(stamped, "journal")
-                for batch_id in sorted(_batch_ids(journal) - applied):
-                    rows = journal.where(F.col("micro_batch") == batch_id).drop("micro_batch")
-                    apply(rows, batch_id)
-                    touch(self.spark, f"{self.folder}/applied/{batch_id}")
-                    applied.add(batch_id)
-        finally:
-            query.stop()
-
-    def _start(self, stream: DataFrame, name: str, partition_by: tuple[str, ...]) -> StreamingQuery:
+        progress = RecordLog(self.spark, f"{self.folder}/applied")
+        batch_id = first_own = (progress.latest() or {"next": 0})["next"]
+        while self._is_journaled(first_own):
+            first_own += 1
+
+        def catch_up(query: StreamingQuery) -> bool:
+            nonlocal batch_id
+            is_paused = False
+            while self._is_journaled(batch_id):
+                if query.isActive and self._is_journaled(batch_id + MAX_LEAD):
+                    query.stop()
+                    is_paused = True
+                files = self._files_of(batch_id)
+                if files:
+                    apply(self.spark.read.schema(stream.schema).parquet(*files), batch_id)
+                progress.append({"next": batch_id + 1})
+                for file in files if batch_id >= first_own else ():
+                    filesystem, path = resolve(self.spark, file)
+                    filesystem.delete(path, False)
+                batch_id += 1
+            return is_paused
+
+        has_ended = False
+        while not has_ended:
+            query = self._start(stream, "journal", _ENTRY_PER_BATCH)
+            try:
+                while not catch_up(query) and not has_ended:
+                    has_ended = query.awaitTermination((self.interval or _POLL).total_seconds())
+            finally:
+                query.stop()
+
+    def _start(
+        self, stream: DataFrame, name: str, settings: Mapping[str, str], *partition_by: str
+    ) -> StreamingQuery:
         writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         if self.interval:
             writer = writer.trigger(processingTime=f"{self.interval.total_seconds()} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        return writer.start(f"{self.folder}/{name}", checkpointLocation=f"{self.folder}/progress")
+        with _STARTING, default_settings(self.spark, settings):
+            return writer.start(f"{self.folder}/{name}")
 
-    def _committed(self, stream: DataFrame, name: str) -> DataFrame:
-        """Reading a sink's folder follows its commit log, and so skips files of failed attempts."""
-        files = self.spark.read.schema(stream.schema).parquet(f"{self.folder}/{name}")
-        return files.select(*stream.columns)
+    def _entry(self, batch_id: int) -> str:
+        return f"{self.folder}/journal/_spark_metadata/{batch_id}"
 
+    def _is_journaled(self, batch_id: int) -> bool:
+        if exists(self.spark, f"{self._entry(batch_id)}.compact"):
+            raise RuntimeError(f"This job cannot run with {', '.join(_ENTRY_PER_BATCH)} set")
+        return exists(self.spark, self._entry(batch_id))
 
-def _batch_ids(journal: DataFrame) -> set[int]:
-    return {int(_MICRO_BATCH_FOLDER.search(path)[1]) for path in journal.inputFiles()}
+    def _files_of(self, batch_id: int) -> list[str]:
+        _version, *entries = read_text(self.spark, self._entry(batch_id)).splitlines()
+        names = (json.loads(entry)["path"].rpartition("/")[2] for entry in entries)
+        return [f"{self.folder}/journal/{name}" for name in names]

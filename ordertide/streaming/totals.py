@@ -1,7 +1,7 @@
 """Streams that keep daily or hourly totals current, however late a row arrives.
 
-Sums, unlike maxima, must not be applied twice. Each stored row therefore notes the last micro-batch
-that went into it, and a repeated batch skips the rows that it has already reached.
+Sums, unlike maxima, must not be applied twice. Each table therefore commits the number of a
+micro-batch together with its rows, and skips a batch that comes again.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +11,9 @@ from ordertide.functions.numbers import rounded_percent
 from ordertide.functions.orders import amount, holds, is_sale, is_valid
 from ordertide.functions.times import day_of, hour_start
 from ordertide.operators.curation import valid_rows
-from ordertide.operators.keyed_table import KeyedTable, years
+from ordertide.operators.keyed_table import KeyedTable
 from ordertide.operators.latest import latest_rows, version_rank
 from ordertide.schemas import ORDER_COLUMNS
-from ordertide.session import materialize
 from ordertide.sources.scratch import scratch_tables
 from ordertide.streaming.job import StreamJob
 from ordertide.streaming.upserts import stored_or_empty
@@ -27,19 +26,19 @@ def keep_daily_revenue(job: StreamJob, changes: DataFrame) -> DataFrame:
     back and the new one's added, so no batch sums over the whole history.
     """
     orders = KeyedTable(job.spark, f"{job.folder}/orders")
-    totals = KeyedTable(job.spark, f"{job.folder}/daily_revenue", "order_date", years)
+    totals = KeyedTable(job.spark, f"{job.folder}/daily_revenue", "order_date")
     rows = valid_rows(changes).select(*ORDER_COLUMNS)
     version = version_rank(ORDER_COLUMNS[1:])
 
-    def replacements_by(batch: DataFrame) -> DataFrame:
-        newest = latest_rows(batch).select("order_id", version.alias("after"))
-        stored = orders.read_near(batch) if orders.exists() else batch.limit(0)
+    def replacements_by(latest: DataFrame) -> DataFrame:
+        newest = latest.select("order_id", version.alias("after"))
+        stored = orders.rows_of(latest) if orders.exists() else latest.limit(0)
         paired = newest.join(stored.select("order_id", version.alias("before")), "order_id", "left")
         return paired.where(F.isnull("before") | (F.col("after") > F.col("before")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_tables(job.spark) as store:
-            replacements = store(replacements_by(batch))
+            replacements = store(replacements_by(store(latest_rows(batch))))
             # Totals first: once the orders are merged, the movements cannot be derived again.
             _add_once(totals, _revenue_movements(replacements), batch_id)
             orders.merge(replacements.select("order_id", "after.*").select(*ORDER_COLUMNS))
@@ -56,7 +55,7 @@ def keep_daily_revenue(job: StreamJob, changes: DataFrame) -> DataFrame:
 
 def keep_hourly_quality(job: StreamJob, changes: DataFrame) -> DataFrame:
     """Keep the number of change rows and their rejection rate per hour of ``updated_at``."""
-    totals = KeyedTable(job.spark, f"{job.folder}/hourly_quality", "window_start", years)
+    totals = KeyedTable(job.spark, f"{job.folder}/hourly_quality", "window_start")
     verdicts = changes.where(F.isnotnull("updated_at")).select(
         hour_start("updated_at").alias("window_start"),
         holds(is_valid()).alias("is_valid"),
@@ -104,10 +103,6 @@ def _revenue_movements(replacements: DataFrame) -> DataFrame:
 
 def _add_once(totals: KeyedTable, increments: DataFrame, batch_id: int, **other: Column) -> None:
     """Add one batch's increments. Columns are summed, unless ``other`` gives their aggregate."""
-    stamped = increments.withColumn("micro_batch", F.lit(batch_id).cast("long"))
-    if totals.exists():
-        stamped = stamped.join(totals.read(), [totals.key, "micro_batch"], "left_anti")
     sums = {name: F.sum(name) for name in increments.columns if name != totals.key}
-    combined = sums | other | {"micro_batch": F.max("micro_batch")}
-    aggregates = [value.alias(name) for name, value in combined.items()]
-    totals.merge(materialize(stamped), lambda rows: rows.groupBy(totals.key).agg(*aggregates))
+    aggregates = [value.alias(name) for name, value in (sums | other).items()]
+    totals.merge(increments, lambda rows: rows.groupBy(totals.key).agg(*aggregates), batch_id)

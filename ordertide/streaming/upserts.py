@@ -5,6 +5,7 @@ history and no row may be dropped for lateness. Each merge takes a maximum or a
 order of arrival, the cut into batches and the repetition of a batch make no difference.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from ordertide.operators.latest import latest_rows
 from ordertide.operators.versions import dated_valid_rows
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.session import concurrently, no_rows
-from ordertide.sources.parquet import ParquetTable
+from ordertide.sources.filesystem import exists, move
 from ordertide.streaming.job import StreamJob
 
 _MILESTONES = {status: f"{status}_at" for status in STATUSES}
@@ -39,7 +40,6 @@ def keep_orders_current(job: StreamJob, changes: DataFrame) -> DataFrame:
     Invalid rows go to its ``quarantine`` table, in one folder per micro-batch.
     """
     curated = KeyedTable(job.spark, f"{job.folder}/curated")
-    quarantine = ParquetTable(job.spark, f"{job.folder}/quarantine", "micro_batch")
 
     def versions_in(batch: DataFrame) -> DataFrame:
         versions = valid_rows(batch).withColumnRenamed("batch_ts", "first_batch_ts")
@@ -51,11 +51,10 @@ def keep_orders_current(job: StreamJob, changes: DataFrame) -> DataFrame:
         return current.withColumns(derived_columns())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rejected = rejected_rows(batch).withColumn("micro_batch", F.lit(batch_id))
         concurrently(
             job.spark,
-            lambda: quarantine.replace_partitions(rejected),
-            lambda: curated.merge(versions_in(batch), latest, keys=batch),
+            lambda: _emit_once(job, "quarantine", batch_id, lambda: rejected_rows(batch)),
+            lambda: curated.merge(versions_in(batch), latest, batch_id),
         )
 
     job.for_each_batch(changes, apply)
@@ -77,13 +76,14 @@ def track_milestones(job: StreamJob, changes: DataFrame) -> DataFrame:
         ),
     )
 
+    def changed_by(batch: DataFrame) -> DataFrame:
+        keys = batch.select("order_id").distinct()
+        return _changed_milestones(batch, milestones.rows_of(keys) if milestones.exists() else None)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        updates = ParquetTable(job.spark, f"{job.folder}/milestone_updates/micro_batch={batch_id}")
         # A second attempt keeps the updates of the first, which the table may hold already.
-        if not updates.is_complete():
-            stored = milestones.read_near(batch) if milestones.exists() else None
-            updates.replace(_changed_milestones(batch, stored))
-        milestones.merge(updates.read())
+        updates = _emit_once(job, "milestone_updates", batch_id, lambda: changed_by(batch))
+        milestones.merge(job.spark.read.parquet(updates), batch_id=batch_id)
 
     job.for_each_batch(sightings, apply)
     return stored_or_empty(milestones, sightings, _changed_milestones)
@@ -112,10 +112,20 @@ def replicate(job: StreamJob, snapshot: DataFrame, log: DataFrame) -> DataFrame:
         (F.col("op_code") == DELETE_OP).alias("is_deleted"),
         "new_row.*",
     )
-    job.for_each_batch(events, lambda batch, _: replica.merge(batch, deciding))
+    job.for_each_batch(events, lambda batch, batch_id: replica.merge(batch, deciding, batch_id))
     return replica.read().where(~F.col("is_deleted")).select(*ORDER_COLUMNS, "last_log_pos")
 
 
+def _emit_once(job: StreamJob, table: str, batch_id: int, rows: Callable[[], DataFrame]) -> str:
+    """Add a micro-batch's folder to a plain Parquet table, unless it has one, and return it."""
+    folder = f"{job.folder}/{table}/micro_batch={batch_id}"
+    if not exists(job.spark, folder):
+        draft = f"{job.folder}/{table}/_draft-{uuid.uuid4().hex}"
+        rows().write.parquet(draft)
+        move(job.spark, draft, folder)
+    return folder
+
+
 def _changed_milestones(sightings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The full new row of each order for which ``sightings`` hold something earlier or new."""
     columns = list(_MILESTONES.values())

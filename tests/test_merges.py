@@ -1,17 +1,21 @@
 """Upserts into date-partitioned zones and keyed tables."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from ordertide.operators import keyed_table
 from ordertide.operators.conform import SchemaChange
-from ordertide.operators.keyed_table import KeyedTable, id_ranges
+from ordertide.operators.keyed_table import KeyedTable
 from ordertide.operators.latest import latest_rows
 from ordertide.operators.merge import locate, replace_keys, replace_runs
 from ordertide.session import materialize
+from ordertide.sources.manifest import Manifest
 from ordertide.sources.parquet import ParquetTable
-from tests.rows import day, files_under, frame, values
+from tests.plans import physical_plan
+from tests.rows import day, files_under, frame, rows_written, values
 
 MONDAY, TUESDAY, FRIDAY = date(2025, 3, 3), date(2025, 3, 4), date(2025, 3, 7)
 DATED = "order_id long, order_date date, run_id string"
@@ -28,8 +32,7 @@ def zone(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    """Ten ids to a partition."""
-    return KeyedTable(spark, str(tmp_path / "keyed"), partitioning=lambda key: id_ranges(key, 10))
+    return KeyedTable(spark, str(tmp_path / "keyed"), max_layers=3)
 
 
 def upsert(zone, incoming):
@@ -51,9 +54,9 @@ def test_upsert_takes_an_order_out_of_every_date_it_lay_under(spark, zone):
 
 
 def test_upsert_rewrites_only_dates_that_gain_or_lose_rows(spark, zone):
-    before = files_under(zone.path)
+    before = set(zone.read().inputFiles())
     upsert(zone, frame(spark, DATED, [(2, MONDAY, "c"), (9, FRIDAY, "c")]))
-    changed = {path.split("/")[0] for path, _ in before.items() ^ files_under(zone.path).items()}
+    changed = {path.split("/")[-2] for path in before ^ set(zone.read().inputFiles())}
     assert changed == {f"order_date={MONDAY}", f"order_date={FRIDAY}"}
 
 
@@ -80,7 +83,7 @@ def test_a_repeated_run_replaces_its_own_rows_only(spark, zone):
     ]
 
 
-@pytest.mark.parametrize("keys", [range(3), range(-20, 70, 7)], ids=["one range", "many ranges"])
+@pytest.mark.parametrize("keys", [range(3), range(-20, 70, 7)], ids=["dense", "scattered"])
 def test_merge_replaces_rows_unless_a_rule_prefers_the_stored_ones(spark, keyed, keys):
     def load(ids, number):
         return frame(spark, VERSIONED, [(key, day(number), number) for key in ids])
@@ -92,12 +95,44 @@ def test_merge_replaces_rows_unless_a_rule_prefers_the_stored_ones(spark, keyed,
     assert values(keyed.read(), "quantity") == [1] * len(keys[1:]) + [5]
 
 
-def test_merge_leaves_other_key_ranges_untouched(spark, keyed):
-    keyed.replace(frame(spark, VERSIONED, [(1, day(1), 1), (15, day(1), 1)]))
-    before = files_under(f"{keyed.path}/key_range=0")
-    keyed.merge(frame(spark, VERSIONED, [(16, day(2), 2)]))
-    assert before and files_under(f"{keyed.path}/key_range=0") == before
-    assert values(keyed.read(), "order_id") == [1, 15, 16]
+@pytest.mark.parametrize("rule", [None, latest_rows])
+def test_merge_writes_only_the_rows_of_its_keys(spark, keyed, rule):
+    keyed.replace(frame(spark, VERSIONED, [(key, day(1), 1) for key in range(1000)]))
+    before = files_under(keyed.path)
+    keyed.merge(frame(spark, VERSIONED, [(key, day(2), 2) for key in (0, 999, 1000)]), rule)
+    assert rows_written(keyed.path) == 1003
+    assert {item for item in before.items() if "part-" in item[0]} < files_under(keyed.path).items()
+    assert values(keyed.read(), "quantity") == [1] * 998 + [2] * 3
+    assert "Exchange hashpartitioning" not in physical_plan(keyed.read())
+
+
+def test_small_layers_are_folded_without_rewriting_a_large_one(spark, keyed, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 3)
+    expected = dict.fromkeys(range(100), 0)
+    keyed.replace(frame(spark, "order_id long, turn int", expected.items()))
+    for turn in range(1, 9):
+        batch = dict.fromkeys(range(turn, turn + (2 if turn < 7 else 80)), turn)
+        keyed.merge(frame(spark, "order_id long, turn int", batch.items()))
+        expected |= batch
+        assert len(Manifest(spark, keyed.path).required().folders) <= 3
+        assert turn >= 7 or rows_written(keyed.path) < 140
+    assert values(keyed.read()) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("write", [ParquetTable.replace, ParquetTable.append, upsert])
+def test_a_write_that_dies_before_its_commit_leaves_the_table_whole(spark, zone, tmp_path, write):
+    undisturbed = ParquetTable(spark, str(tmp_path / "undisturbed"), "order_date")
+    undisturbed.replace(opened := zone.read())
+    before, incoming = values(opened), frame(spark, DATED, [(3, FRIDAY, "c")])
+    with patch.object(Manifest, "commit", side_effect=ConnectionError), pytest.raises(OSError):
+        write(zone, incoming)
+    assert values(zone.read()) == before
+    assert len(Manifest(spark, zone.path).unused()) == 1
+
+    for table in zone, undisturbed:
+        write(table, incoming)
+    assert values(zone.read()) == values(undisturbed.read()) != before
+    assert values(opened) == before
 
 
 def test_merge_carries_all_rows_over_into_a_new_shape(spark, keyed):

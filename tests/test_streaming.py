@@ -1,15 +1,19 @@
 """The streaming jobs across restarts, repeated micro-batches and late rows."""
 
+import time
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from ordertide.operators.keyed_table import KeyedTable
 from ordertide.queries.streams import stream_bounded_lateness
 from ordertide.schemas import LOG_EVENT, ORDER, ORDER_CHANGE, RAW_LINE
 from ordertide.sources.inbox import LineInbox, ParquetInbox
+from ordertide.sources.manifest import Manifest
 from ordertide.streaming import deduplication, routing, totals, upserts
 from ordertide.streaming.job import StreamJob
 from tests.comparing import run_sql
@@ -54,7 +58,43 @@ def test_a_failed_micro_batch_comes_again_and_a_finished_one_does_not(spark, tmp
         job.for_each_batch(arrive(order(2)), apply)
     job.for_each_batch(arrive(order(3)), apply)
     assert [ids for _, ids in seen] == [[1], [2], [2], [3]]
-    assert seen[0][0] < seen[1][0] == seen[2][0] < seen[3][0]
+    assert [batch_id for batch_id, _ in seen] == [0, 1, 1, 2]
+
+
+def test_a_backlog_comes_in_batches_of_bounded_size_and_leaves_no_journal(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("ordertide.streaming.job.MAX_LEAD", 2)
+    inbox = ParquetInbox(spark, str(tmp_path / "inbox"), ORDER_CHANGE)
+    inbox.deliver(changes(spark, *map(order, range(12))).selectExpr("*", "order_id AS n"), "n")
+    job, seen, was_running = StreamJob(spark, str(tmp_path / "job")), {}, []
+
+    def apply(rows, batch_id):
+        while not Path(job.folder, "journal/_spark_metadata/3").exists() and spark.streams.active:
+            time.sleep(0.01)
+        was_running.append(bool(spark.streams.active))
+        seen[batch_id] = values(rows, "order_id"), rows.inputFiles()
+
+    job.for_each_batch(inbox.stream(batch_bytes=1), apply)
+    assert list(seen) == list(range(12)) and not was_running[1]
+    assert sorted(ids for ids, _ in seen.values()) == [[order_id] for order_id in range(12)]
+    assert not any(Path(file.removeprefix("file://")).exists() for _, [file] in seen.values())
+
+
+@pytest.mark.parametrize("table", ["daily_revenue", "orders"])
+def test_a_job_that_dies_before_a_commit_ends_like_an_undisturbed_one(job, arrive, table):
+    totals.keep_daily_revenue(job, arrive(order(1), order(2)))
+    stream, commit = arrive(order(1, quantity=10, updated_at=day(5))), Manifest.commit
+
+    def dying(manifest, version):
+        if manifest.path.endswith(table):
+            raise ConnectionError
+        commit(manifest, version)
+
+    with patch.object(Manifest, "commit", dying), pytest.raises(ConnectionError):
+        totals.keep_daily_revenue(job, stream)
+    assert values(KeyedTable(job.spark, f"{job.folder}/orders").read(), "quantity") == [2, 2]
+    assert values(totals.keep_daily_revenue(job, stream), "daily_revenue") == [Decimal("119.88")]
 
 
 def test_a_job_with_an_interval_picks_up_files_until_it_is_stopped(spark, tmp_path, arrive):
