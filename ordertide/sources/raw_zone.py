@@ -7,9 +7,10 @@
 
 The zone is its current generation. A full load clears it by landing in a new generation and then
 switching over, so the earlier batches leave the zone in one step, and only once their replacement
-is complete. Retired generations are left to the storage's retention policy.
+is complete. They are then moved out of the root, and kept in the archive ``<root>_archive``.
 """
 
+import re
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -21,9 +22,10 @@ from pyspark.sql.types import StringType, StructType, TimestampType
 from ordertide.functions.times import COMPACT_FORMAT, compact_stamp, day_of, from_instant
 from ordertide.schemas import ORDER, ORDER_COLUMNS, schema_of
 from ordertide.session import no_rows
-from ordertide.sources.filesystem import RecordLog, holds_data
+from ordertide.sources.filesystem import RecordLog, entry_names, holds_data, move
 
 _FIRST_GENERATION = "initial"
+_GENERATION = re.compile(rf"{_FIRST_GENERATION}|\d{{8}}T\d{{6}}Z-[0-9a-f]{{8}}")
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
 # Read as instants, the times go through Spark's fast ISO-8601 parser and need no pattern.
@@ -53,12 +55,17 @@ class RawZone:
 
     def land_full(self, orders: DataFrame, batch_ts: datetime) -> str:
         """Make a full extract the only batch of the zone and return its location."""
-        generation = f"{batch_ts:{COMPACT_FORMAT}}-{uuid.uuid4().hex[:8]}"
+        generation = _new_generation(batch_ts)
         location = f"{self.root}/{generation}/full_load/batch=full_{batch_ts:{COMPACT_FORMAT}}"
         _writer(orders.select(*ORDER_COLUMNS)).json(location)
-        self._generations.append({"generation": generation})
+        self._switch_to(generation)
         return location
 
+    def clear(self, batch_ts: datetime) -> None:
+        """Leave the zone without any batch, as a full extract of no orders does."""
+        if holds_data(self.spark, self.root):
+            self._switch_to(_new_generation(batch_ts))
+
     def land_batches(self, changes: DataFrame) -> None:
         """Land one batch per ``batch_ts`` in a single job. Landing a batch again replaces it."""
         located = changes.select(
@@ -90,10 +97,20 @@ class RawZone:
     def _generations(self) -> RecordLog:
         return RecordLog(self.spark, f"{self.root}/_generations")
 
+    def _switch_to(self, generation: str) -> None:
+        self._generations.append({"generation": generation})
+        for name in entry_names(self.spark, self.root):
+            if name != generation and _GENERATION.fullmatch(name):
+                move(self.spark, f"{self.root}/{name}", f"{self.root}_archive/{name}")
+
     def _reader(self, schema: StructType) -> DataFrameReader:
         return self.spark.read.schema(schema).options(recursiveFileLookup=True, timeZone="UTC")
 
 
+def _new_generation(batch_ts: datetime) -> str:
+    return f"{batch_ts:{COMPACT_FORMAT}}-{uuid.uuid4().hex[:8]}"
+
+
 def _in_utc(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: from_instant(F.col(name)) for name in _TIMES})
 

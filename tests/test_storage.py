@@ -40,6 +40,16 @@ def test_a_half_saved_state_is_ignored(spark, tmp_path):
     assert store.load().watermark == day(1)
 
 
+@pytest.mark.parametrize("hint", ["", "1"], ids=["half-written", "stale"])
+def test_the_last_state_is_found_whatever_the_hint_says(spark, tmp_path, hint):
+    store = ControlStore(spark, str(tmp_path))
+    for number in 1, 2, 3:
+        store.update(watermark=day(number))
+    (tmp_path / "._hint.crc").unlink()
+    (tmp_path / "_hint").write_text(hint)
+    assert store.load().watermark == day(3)
+
+
 def test_override_beats_stored_watermark_beats_default():
     assert ControlState().watermark_to_use() == DEFAULT_WATERMARK
     assert ControlState(watermark=day(2)).watermark_to_use() == day(2)
@@ -79,6 +89,7 @@ def test_a_full_load_clears_the_raw_zone(spark, lake):
         (3, "date=2025-03-05", "batch_20250305T030000Z"),
         (4, "date=2025-03-05", "batch_20250305T040000Z"),
     ]
+    assert values(spark.read.json(lake.raw.root, recursiveFileLookup=True), "order_id") == [2, 3, 4]
 
 
 def test_a_partitioned_table_without_rows_keeps_its_columns(spark, tmp_path):
