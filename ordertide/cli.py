@@ -27,10 +27,10 @@ from ordertide.plans.reports import REPORTS
 from ordertide.plans.run import Refresh, RunOptions, reload_everything, run
 from ordertide.plans.warehouse import reload_warehouse, zones_as_warehouse
 from ordertide.queries.catalog import QUERIES
-from ordertide.schemas import ORDER_CHANGE
+from ordertide.schemas import LOG_EVENT, ORDER_CHANGE
 from ordertide.session import build_session
 from ordertide.sources.control import LoadMode
-from ordertide.sources.inbox import ParquetInbox
+from ordertide.sources.inbox import BATCH_BYTES, LineInbox, ParquetInbox
 from ordertide.sources.operational import DatabaseSource, OrderSource, SnapshotSource
 from ordertide.streaming import deduplication, routing, totals, upserts
 from ordertide.streaming.job import StreamJob
@@ -81,8 +81,8 @@ def _curate(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Reload the warehouse's order table and reject table from the zones."""
-    for report in reload_warehouse(Lakehouse(spark, args.lake), args.at):
-        _print(report)
+    loads = reload_warehouse(Lakehouse(spark, args.lake), args.at)
+    _print({table: asdict(report) for table, report in loads.items()})
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
@@ -106,8 +106,8 @@ def _check(spark: SparkSession, args: Arguments) -> int:
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Apply the late changes, silent edits and deletes that capture missed to the curated zone."""
-    lake = Lakehouse(spark, args.lake)
-    _print(repair(lake, _source(spark, args), _run_id(args), args.at, args.max_dropped))
+    lake, source = Lakehouse(spark, args.lake), _source(spark, args)
+    _print(repair(lake, source, _run_id(args), args.at, args.max_dropped, args.allow_empty))
 
 
 def _release(spark: SparkSession, args: Arguments) -> None:
@@ -117,8 +117,25 @@ def _release(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from Parquet files of order changes, as they arrive."""
-    job = StreamJob(spark, args.folder, timedelta(seconds=args.every) if args.every else None)
-    _deliver(STREAMS[args.name](job, ParquetInbox(spark, args.inbox, ORDER_CHANGE).stream()), args)
+    changes = ParquetInbox(spark, args.inbox, ORDER_CHANGE).stream(args.batch_bytes)
+    _deliver(STREAMS[args.name](_stream_job(spark, args), changes), args)
+
+
+def _replicate(spark: SparkSession, args: Arguments) -> None:
+    """Keep a replica of the order table current from Parquet files of its commit log."""
+    events = ParquetInbox(spark, args.inbox, LOG_EVENT).stream(args.batch_bytes)
+    _deliver(upserts.replicate(_stream_job(spark, args), _source(spark, args).read(), events), args)
+
+
+def _route(spark: SparkSession, args: Arguments) -> None:
+    """Sort arriving JSON-lines files into accepted and quarantined rows; show the accepted ones."""
+    lines = LineInbox(spark, args.inbox).stream(args.batch_bytes)
+    _deliver(routing.route_lines(_stream_job(spark, args), lines)[0], args)
+
+
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that no table needs any more. Nothing is deleted."""
+    _print({"unused_folders": Lakehouse(spark, args.lake).unused_folders()})
 
 
 def _state(spark: SparkSession, args: Arguments) -> None:
@@ -147,8 +164,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     now = as_utc(datetime.now(UTC))
-    lake, timed, named, source, capture, result = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    lake, timed, named, source, capture, streamed, result = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     lake.add_argument("--lake", required=True, help="root folder of the lakehouse")
     timed.add_argument("--at", type=as_utc, default=now, help="ISO-8601 time to use instead of now")
@@ -165,6 +182,11 @@ def _parser() -> argparse.ArgumentParser:
     capture.add_argument("--watermark", type=as_utc, help="use this instead of the stored one")
     capture.add_argument("--lookback-hours", type=float, default=0, help="overlap for late commits")
 
+    streamed.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    streamed.add_argument("--folder", required=True, help="folder for the progress and the tables")
+    streamed.add_argument("--every", type=float, metavar="SECONDS", help="keep running")
+    streamed.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="per micro-batch")
+
     result.add_argument("--output", help="new folder for the whole result, as Parquet")
     result.add_argument("--show", type=int, default=40, help="rows to print if there is no output")
 
@@ -198,13 +220,14 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, lake, timed)
     option = add("repair", _repair, lake, source, named, timed)
     option("--max-dropped", type=int, help="change nothing if more orders would be dropped")
+    option("--allow-empty", action="store_true", help="accept a source without any order")
     option = add("release", _release, lake, named, timed)
     option("--status", nargs=2, action="append", required=True, metavar=("REFUSED", "MEANING"))
-    option = add("stream", _stream, result)
+    option = add("stream", _stream, streamed, result)
     option("name", choices=STREAMS)
-    option("--inbox", required=True, help="folder in which the files arrive")
-    option("--folder", required=True, help="folder for the job's progress and tables")
-    option("--every", type=float, metavar="SECONDS", help="keep running instead of catching up")
+    add("replicate", _replicate, source, streamed, result)
+    add("route", _route, streamed, result)
+    add("unused", _unused, lake)
     option = add("state", _state, lake)
     option("--mode", type=LoadMode, choices=list(LoadMode), help="set the next run's mode")
     option("--watermark", type=as_utc, help="set the watermark")
@@ -227,6 +250,10 @@ def _source(spark: SparkSession, args: Arguments) -> OrderSource:
     return DatabaseSource(spark, args.jdbc_url, args.jdbc_table, options, args.connections)
 
 
+def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
+    return StreamJob(spark, args.folder, timedelta(seconds=args.every) if args.every else None)
+
+
 def _extract_options(args: Arguments) -> ExtractOptions:
     mode = LoadMode.FULL if args.full else None
     return ExtractOptions(mode, args.watermark, timedelta(hours=args.lookback_hours))

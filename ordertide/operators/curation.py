@@ -78,21 +78,29 @@ def delivered_rows(rows: DataFrame, known_orders: DataFrame | None = None) -> Da
     )
 
 
-def batch_summary(rows: DataFrame, delivered: DataFrame, *batch: str) -> DataFrame:
+def batch_summary(
+    rows: DataFrame, delivered: DataFrame, *batch: str, with_reasons: bool = False
+) -> DataFrame:
     """Account for every row of each batch: quarantined, superseded, inserted or updated.
 
-    ``batch`` names the columns that identify a batch in both ``rows`` and ``delivered``.
+    ``batch`` names the columns that identify a batch in both ``rows`` and ``delivered``. With
+    reasons, ``rejections`` maps each of them to its number of rows.
     """
     arrivals = with_rejection_reason(rows).select(
-        *batch, F.when(F.isnull("rejection_reason"), "valid").otherwise("invalid").alias("kind")
+        *batch,
+        "rejection_reason",
+        F.when(F.isnull("rejection_reason"), "valid").otherwise("invalid").alias("kind"),
     )
     deliveries = delivered.select(*batch, F.col("record_type").alias("kind"))
+    rejection = F.when(F.isnotnull("rejection_reason"), F.struct("rejection_reason", "count"))
 
     def count(*kinds: str) -> Column:
-        return F.count_if(F.col("kind").isin(*kinds))
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
 
-    return (
-        arrivals.unionByName(deliveries)
+    summary = (
+        arrivals.unionByName(deliveries, allowMissingColumns=True)
+        .groupBy(*arrivals.columns)
+        .count()
         .groupBy(*batch)
         .agg(
             count("valid", "invalid").alias("input_rows"),
@@ -101,8 +109,10 @@ def batch_summary(rows: DataFrame, delivered: DataFrame, *batch: str) -> DataFra
             count(*orders.RECORD_TYPES).alias("curated_rows"),
             count(orders.INSERT).alias("insert_rows"),
             count(orders.UPDATE).alias("update_rows"),
+            F.map_from_entries(F.collect_list(rejection)).alias("rejections"),
         )
     )
+    return summary if with_reasons else summary.drop("rejections")
 
 
 def _is_malformed(rows: DataFrame) -> Column:

@@ -77,6 +77,12 @@ def is_recorded(lake: Lakehouse, run_id: str) -> bool:
     return lake.audit.exists() and not lake.audit.read().where(F.col("run_id") == run_id).isEmpty()
 
 
+def require_new_id(lake: Lakehouse, run_id: str) -> None:
+    """Other rows under a finished run's id would go unrecorded, or take the place of its own."""
+    if is_recorded(lake, run_id):
+        raise ValueError(f"Run {run_id} has already finished; give this one an id of its own")
+
+
 def record_run(lake: Lakehouse, report: CurationReport, test_status: str, at: datetime) -> None:
     """Record a finished run, unless an earlier attempt at it already did."""
     if is_recorded(lake, report.run_id):

@@ -1,8 +1,8 @@
 """The curation job: from landed batches to the curated and quarantine zones."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
@@ -18,6 +18,7 @@ from ordertide.operators.curation import (
     valid_rows,
 )
 from ordertide.operators.merge import locate, replace_keys, replace_runs
+from ordertide.plans.deletions import note_deletions
 from ordertide.plans.lakehouse import Lakehouse
 from ordertide.session import concurrently, materialize
 from ordertide.sources.order_lines import parse_orders, read_lines
@@ -38,7 +39,10 @@ class FileBatch:
 
 @dataclass(frozen=True)
 class CurationReport:
-    """Where a run's input went: ``input_rows`` = quarantine + superseded + curated."""
+    """Where a run's input went: ``input_rows`` = quarantine + superseded + curated.
+
+    ``rejections`` divides the quarantined rows by reason.
+    """
 
     run_id: str
     input_rows: int = 0
@@ -47,6 +51,7 @@ class CurationReport:
     curated_rows: int = 0
     insert_rows: int = 0
     update_rows: int = 0
+    rejections: Mapping[str, int] = field(default_factory=dict)
 
 
 def curate(
@@ -80,9 +85,12 @@ def curate(
             else:
                 replace_keys(lake.curated, stored, outgoing, current, "order_id")
 
-        (outgoing, delivered), _ = concurrently(
-            lake.spark, deliver, lambda: quarantine(lake, rows, run_ids)
-        )
+        def set_aside() -> None:
+            if rebuild:
+                note_deletions(lake, existing=rows)
+            quarantine(lake, rows, run_ids)
+
+        (outgoing, delivered), _ = concurrently(lake.spark, deliver, set_aside)
         if after_quarantine:
             after_quarantine()
         _, reports = concurrently(
@@ -188,7 +196,7 @@ def _with_run_ids(changes: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def _reports(rows: DataFrame, delivered: DataFrame, run_ids: Sequence[str]) -> list[CurationReport]:
     reports = {run_id: CurationReport(run_id) for run_id in run_ids}
-    for counts in batch_summary(rows, delivered, "run_id").collect():
+    for counts in batch_summary(rows, delivered, "run_id", with_reasons=True).collect():
         reports[counts.run_id] = CurationReport(**counts.asDict())
     for report in reports.values():
         log.info("%s", report)

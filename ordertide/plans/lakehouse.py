@@ -7,6 +7,7 @@ from ordertide.models.staging import stage
 from ordertide.operators.keyed_table import KeyedTable
 from ordertide.session import concurrently
 from ordertide.sources.control import ControlStore
+from ordertide.sources.manifest import Manifest
 from ordertide.sources.parquet import ParquetTable
 from ordertide.sources.raw_zone import RawZone
 
@@ -23,6 +24,7 @@ class Lakehouse:
         self.curated = ParquetTable(spark, f"{root}/curated", "order_date")
         self.curated_history = ParquetTable(spark, f"{root}/curated_history", "order_date")
         self.quarantine = ParquetTable(spark, f"{root}/quarantine", "order_date")
+        self.deleted_orders = ParquetTable(spark, f"{root}/deleted_orders")
 
         self.warehouse_orders = ParquetTable(spark, f"{root}/warehouse/orders")
         self.warehouse_rejects = ParquetTable(spark, f"{root}/warehouse/rejects")
@@ -36,14 +38,12 @@ class Lakehouse:
         self.audit = ParquetTable(spark, f"{root}/audit/runs")
         self.audit_json = f"{root}/audit/json"
 
-    def register_views(self) -> list[str]:
-        """Make each table written so far a view of the session, for SQL, and return their names.
-
-        A view shows the files of this moment; register again after a run.
-        """
+    def tables(self) -> dict[str, ParquetTable | KeyedTable]:
+        """The tables written so far, by the names that they have in SQL."""
         tables = {
             "orders_curated": self.curated,
             "orders_quarantine": self.quarantine,
+            "deleted_orders": self.deleted_orders,
             "warehouse_orders": self.warehouse_orders,
             "warehouse_rejects": self.warehouse_rejects,
             "fact_orders": self.fact_orders,
@@ -53,10 +53,17 @@ class Lakehouse:
             "order_status_history": self.status_history,
             "run_audit": self.audit,
         }
-        written = [name for name, table in tables.items() if table.exists()]
-        for name in written:
-            tables[name].read().createOrReplaceTempView(name)
-        return written
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def register_views(self) -> None:
+        """Make each table a view of the session, for SQL. Register again to see a later run."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table needs any more, provided that no job is running."""
+        manifests = (Manifest(self.spark, table.path) for table in self.tables().values())
+        return [folder for manifest in manifests for folder in manifest.unused()]
 
     def adopt(self, loaded: DataFrame, rejects: DataFrame) -> None:
         """Start the curated and quarantine zones from an existing warehouse's raw tables."""

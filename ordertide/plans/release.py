@@ -6,10 +6,13 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from ordertide.functions.orders import INVALID_STATUS, STATUSES, normal_status
+from ordertide.operators.checks import SKIPPED
 from ordertide.operators.curation import as_batch, valid_rows
 from ordertide.operators.latest import latest_rows
 from ordertide.operators.merge import locate
+from ordertide.plans import audit
 from ordertide.plans.curate import CurationReport, curate
+from ordertide.plans.deletions import without_deleted
 from ordertide.plans.lakehouse import Lakehouse
 from ordertide.schemas import ORDER_COLUMNS
 from ordertide.sources.scratch import scratch_tables
@@ -22,11 +25,13 @@ def release(
 
     ``meanings`` maps refused statuses, in their normal form, to accepted ones. An order's latest
     such row is taken only if it is newer than all that the curated zone holds of the order, so a
-    release never undoes a later change and a second one does nothing. The quarantine is a history
-    and keeps the rows.
+    release never undoes a later change and a second one does nothing. Nor does it bring back an
+    order that a repair or a full reload found deleted. The quarantine is a history and keeps the
+    rows. The release is audited.
     """
     if unknown := set(meanings.values()) - set(STATUSES):
         raise ValueError(f"Not an accepted status: {', '.join(sorted(unknown))}")
+    audit.require_new_id(lake, run_id)
     corrected = (
         lake.quarantine.read()
         .where((F.col("rejection_reason") == INVALID_STATUS) & F.isnotnull("updated_at"))
@@ -36,10 +41,11 @@ def release(
         .select(*ORDER_COLUMNS)
     )
     with scratch_tables(lake.spark) as store:
-        candidates = store(latest_rows(valid_rows(corrected)))
+        candidates = store(without_deleted(lake, latest_rows(valid_rows(corrected))))
         held = locate(lake.curated.read().select("order_id", "updated_at"), candidates, "order_id")
         newest = held.groupBy("order_id").agg(F.max("updated_at").alias("curated_until"))
         is_news = F.isnull("curated_until") | (F.col("updated_at") > F.col("curated_until"))
         news = candidates.join(newest, "order_id", "left").where(is_news).drop("curated_until")
         (report,) = curate(lake, as_batch(news, run_id, load_time), [run_id])
+    audit.record_run(lake, report, SKIPPED, load_time)
     return report

@@ -7,8 +7,12 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from ordertide.analytics.capture import LAKE_IS_BEHIND, lake_discrepancies
+from ordertide.operators.checks import SKIPPED
 from ordertide.operators.curation import as_batch, delivered_rows
 from ordertide.operators.merge import locate, replace_keys
+from ordertide.plans import audit
+from ordertide.plans.curate import CurationReport
+from ordertide.plans.deletions import note_deletions
 from ordertide.plans.lakehouse import Lakehouse
 from ordertide.session import concurrently
 from ordertide.sources.operational import OrderSource
@@ -31,6 +35,7 @@ def repair(
     run_id: str,
     load_time: datetime,
     max_dropped: int | None = None,
+    allow_empty: bool = False,
 ) -> RepairReport:
     """Apply what watermark capture missed: late changes, silent edits and deletes.
 
@@ -38,15 +43,20 @@ def repair(
     from the source are dropped. Only the dates concerned are rewritten. An order stays as it is if
     its source row is invalid or older than the zone's.
 
-    If more than ``max_dropped`` orders would go, the source is taken to be incomplete and nothing
-    changes. The watermark stays where it is; the next run rebuilds the fact table.
+    Deletes come from a scan of all ids, because a live source's rows leave out the orders that
+    change while they are read. If the source is empty and that is not allowed, or if more than
+    ``max_dropped`` orders would go, it is taken to be incomplete and nothing changes. The repair is
+    audited. The watermark stays where it is; the next run rebuilds the fact table.
     """
     source.check()
+    audit.require_new_id(lake, run_id)
     stored = lake.curated.read()
     with scratch_tables(lake.spark) as store:
-        orders = store(source.read())
+        orders, existing = store(source.read()), store(source.order_ids())
+        if not allow_empty and existing.isEmpty() and not stored.isEmpty():
+            raise ValueError("The source has no orders, so the repair would drop them all")
         behind = lake_discrepancies(orders, stored).where(F.col("finding").isin(*LAKE_IS_BEHIND))
-        gone = stored.select("order_id").distinct().join(orders, "order_id", "left_anti")
+        gone = stored.select("order_id").distinct().join(existing, "order_id", "left_anti")
         corrected, dropped = concurrently(
             lake.spark,
             lambda: store(orders.join(behind, "order_id", "left_semi")),
@@ -55,6 +65,7 @@ def repair(
         report = RepairReport(corrected.count(), dropped.count())
         if max_dropped is not None and report.dropped_orders > max_dropped:
             raise ValueError(f"The repair would drop {report.dropped_orders} orders")
+        note_deletions(lake, existing)
         if report.corrected_orders or report.dropped_orders:
             changed = corrected.select("order_id").union(dropped)
             outgoing = store(locate(stored.select("order_id", "order_date"), changed, "order_id"))
@@ -62,5 +73,7 @@ def repair(
             incoming = store(delivered.drop("is_last_delivery"))
             lake.control.update(marts_as_of=None)
             replace_keys(lake.curated, stored, outgoing, incoming, "order_id")
+    counts = CurationReport(run_id, curated_rows=report.corrected_orders)
+    audit.record_run(lake, counts, SKIPPED, load_time)
     log.info("%s", report)
     return report

@@ -16,7 +16,7 @@ from ordertide.plans import audit, marts
 from ordertide.plans.curate import CurationReport, FileBatch, curate_landed
 from ordertide.plans.extract import ExtractOptions, ExtractReport, land, save_progress
 from ordertide.plans.lakehouse import Lakehouse
-from ordertide.plans.warehouse import reload_warehouse, zones_as_warehouse
+from ordertide.plans.warehouse import LoadReport, reload_warehouse, zones_as_warehouse
 from ordertide.sources.control import DEFAULT_WATERMARK, LoadMode, PendingBatch
 from ordertide.sources.operational import OrderSource
 
@@ -67,13 +67,17 @@ class RunOptions:
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run did. One that finished its own pending batch has no ``extract``."""
+    """What a run did. One that finished its own pending batch has no ``extract``.
+
+    ``loads`` has the loaded and skipped rows of each warehouse table that the run reloaded.
+    """
 
     run_id: str
     extract: ExtractReport | None
     curation: CurationReport
     test_status: str = SKIPPED
     failed_checks: Mapping[str, int] = field(default_factory=dict)
+    loads: Mapping[str, LoadReport] = field(default_factory=dict)
 
     @property
     def skipped(self) -> bool:
@@ -100,7 +104,7 @@ def run(
             return _finish(lake, pending, options)
         _finish(lake, pending, replace(options, stop_after=None))
 
-    _require_new_id(lake, run_id)
+    audit.require_new_id(lake, run_id)
     extracted = land(lake, source, load_time, options.extract)
     _completed(Stage.LANDING, options)
     save_progress(lake, extracted, run_id)
@@ -125,17 +129,11 @@ def reload_everything(
     """
     pending = lake.control.load().pending
     if pending is None or (pending.run_id, pending.mode) != (run_id, LoadMode.FULL):
-        _require_new_id(lake, run_id)
+        audit.require_new_id(lake, run_id)
         lake.control.update(mode=LoadMode.FULL, watermark=DEFAULT_WATERMARK, pending=None)
     return run(lake, source, run_id, load_time, options)
 
 
-def _require_new_id(lake: Lakehouse, run_id: str) -> None:
-    """Another batch under a finished run's id would take the place of its quarantined rows."""
-    if audit.is_recorded(lake, run_id):
-        raise ValueError(f"Run {run_id} has already finished; give this one an id of its own")
-
-
 def _finish(lake: Lakehouse, pending: PendingBatch, options: RunOptions) -> RunReport:
     is_full, load_time = pending.mode == LoadMode.FULL, pending.load_time
     counts = curate_landed(
@@ -152,6 +150,9 @@ def _finish(lake: Lakehouse, pending: PendingBatch, options: RunOptions) -> RunR
         # This batch is still to be merged, even if an earlier run had the same or a later time.
         marts_as_of = min(marts_as_of, load_time - timedelta.resolution)
     if options.refresh != Refresh.NONE:
+        if options.refresh == Refresh.RELOAD:
+            report = replace(report, loads=reload_warehouse(lake, load_time))
+            _completed(Stage.WAREHOUSE, options)
         checked = marts.check(_refresh(lake, pending, marts_as_of, options))
         report = replace(report, test_status=checked.status, failed_checks=checked.failures)
         marts_as_of = load_time
@@ -172,8 +173,6 @@ def _refresh(
         how = replace(how, rebuild_fact=marts_as_of is None, loaded_after=marts_as_of)
         return marts.build(lake, *zones_as_warehouse(lake), how)
 
-    reload_warehouse(lake, pending.load_time)
-    _completed(Stage.WAREHOUSE, options)
     # The reload stamps every row anew, so a merge would replace every fact row anyway.
     how = replace(how, rebuild_fact=True)
     return marts.build(lake, lake.warehouse_orders.read(), lake.warehouse_rejects.read(), how)

@@ -46,14 +46,15 @@ def load_table(
     return report
 
 
-def reload_warehouse(lake: Lakehouse, load_time: datetime) -> list[LoadReport]:
-    """Reload the order and the reject table from their zones, and report in that order."""
+def reload_warehouse(lake: Lakehouse, load_time: datetime) -> dict[str, LoadReport]:
+    """Reload the ``orders`` and the ``rejects`` table from their zones, and report on each."""
     orders, rejects = lake.warehouse_orders, lake.warehouse_rejects
-    return concurrently(
+    reports = concurrently(
         lake.spark,
         lambda: load_table(orders, lake.curated.read(), WAREHOUSE_ORDER, load_time),
         lambda: load_table(rejects, lake.quarantine.read(), WAREHOUSE_REJECT, load_time),
     )
+    return dict(zip(("orders", "rejects"), reports, strict=True))
 
 
 def zones_as_warehouse(lake: Lakehouse) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ import pytest
 
 from ordertide.cli import CHECKS_FAILED, main
 from ordertide.plans.reports import REPORTS
-from ordertide.schemas import ORDER
+from ordertide.schemas import LOG_EVENT, ORDER
 from tests.rows import changes, frame, order, values
 
 AT = "--at", "2025-03-02T01:00"
@@ -70,8 +70,10 @@ def test_a_run_takes_its_mode_from_the_stored_state(snapshot, tmp_path):
     done = report_of("run", *lake, *snapshot, *AT, "--refresh", "none")
     assert (done["run_id"], done["extract"]["rows_extracted"]) == ("run_20250302T010000Z", 4)
     assert report_of("state", *lake)["mode"] == "incremental"
-    assert report_of("repair", *lake, *snapshot) == {"corrected_orders": 0, "dropped_orders": 0}
+    repaired = report_of("repair", *lake, *snapshot, "--run-id", "repair")
+    assert repaired == {"corrected_orders": 0, "dropped_orders": 0}
     assert report_of("release", *lake, "--status", "lost", "cancelled")["insert_rows"] == 1
+    assert report_of("unused", *lake)["unused_folders"][0].startswith(f"{tmp_path}/curated/commit=")
 
 
 def test_a_stream_catches_up_with_its_inbox(spark, tmp_path):
@@ -80,6 +82,20 @@ def test_a_stream_catches_up_with_its_inbox(spark, tmp_path):
     assert "19.98" in command("stream", "daily-revenue", *folders)[1]
 
 
+def test_a_commit_log_is_applied_to_a_snapshot(spark, snapshot, tmp_path):
+    frame(spark, LOG_EVENT, [(1, None, "d", 2, None)]).write.parquet(str(tmp_path / "inbox"))
+    folders = "--inbox", tmp_path / "inbox", "--folder", tmp_path / "job"
+    command("replicate", *snapshot, *folders, "--output", tmp_path / "replica")
+    assert values(spark.read.parquet(str(tmp_path / "replica")), "order_id") == [1, 3, 4]
+
+
+def test_json_files_are_routed_from_a_plain_folder(spark, tmp_path):
+    frame(spark, ORDER, [order(41), order(42, quantity=0)]).write.json(str(tmp_path / "inbox"))
+    folders = "--inbox", tmp_path / "inbox", "--folder", tmp_path / "job"
+    command("route", *folders, "--output", tmp_path / "accepted")
+    assert values(spark.read.parquet(str(tmp_path / "accepted")), "order_id") == ["41"]
+
+
 def test_a_ready_made_query_prints_its_rows(spark, data_root):
     assert "delivered" in command("query", "status_breakdown", "--data", data_root / "sf0.001")[1]
 

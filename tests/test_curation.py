@@ -66,6 +66,7 @@ def test_every_row_is_accounted_for_and_a_second_attempt_changes_nothing(lake):
             curated_rows=2,
             insert_rows=1,
             update_rows=1,
+            rejections={"invalid_quantity_or_price": 1, "missing_order_id": 1},
         )
         assert values(lake.curated.read(), "order_id", "record_type", "run_id") == [
             (1, "UPDATE", "run_2"),
