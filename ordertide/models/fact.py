@@ -11,46 +11,51 @@ from ordertide.models.staging import enrich, enrichments, quality_flags
 from ordertide.operators.latest import latest_rows, version_rank
 
 
-def current_orders(staged: DataFrame, through: str = "extracted_at") -> DataFrame:
+def current_orders(
+    staged: DataFrame, through: str = "extracted_at", **summaries: Column
+) -> DataFrame:
     """Each order's latest staged row, with the columns up to ``through`` and ``total_amount``.
 
     Ties are broken by the columns in table order, so later columns cannot change the earlier
     ones. A report that names the last column it needs neither reads nor shuffles the rest.
+    ``summaries`` add aggregates over all of an order's rows.
     """
     wanted = staged.columns[: staged.columns.index(through) + 1]
     columns = dict.fromkeys([*wanted, "quantity", "unit_price", "updated_at"])
-    return latest_rows(staged.select(*columns)).withColumn("total_amount", orders.amount())
+    rows = staged.select(*columns, *(F.lit(None).alias(name) for name in summaries))
+    return latest_rows(rows, **summaries).withColumn("total_amount", orders.amount())
 
 
 def fact_rows(
-    staged: DataFrame, duplicates: DataFrame, loaded_after: datetime | None = None
+    staged: DataFrame,
+    duplicates: DataFrame,
+    loaded_after: datetime | None = None,
+    since_first_load: bool = False,
 ) -> DataFrame:
     """``fact_orders``: measures, calendar attributes, change metadata and quality flags.
 
     ``duplicates`` are the duplicate rows among all staged ones. With ``loaded_after``, only rows
-    loaded after that time compete.
+    loaded after that time compete. ``first_seen_at`` is the load time of the winning row or, with
+    ``since_first_load``, of the order's earliest competing row.
 
     Versions rank by their time and then their business key, so an order's latest row is a duplicate
     exactly if its latest duplicate row ranks the same. That is a join by order, for which the wide
     rows need no second shuffle.
     """
+    loaded = F.col("extracted_at")
     if loaded_after is not None:
-        is_new = F.col("extracted_at") > utc_literal(loaded_after)
+        is_new = loaded > utc_literal(loaded_after)
         staged, duplicates = staged.where(is_new), duplicates.where(is_new)
     rank = version_rank(("updated_at", *orders.BUSINESS_KEY))
     latest_duplicates = duplicates.groupBy("order_id").agg(F.max(rank).alias("latest_duplicate"))
-    flagged = (
-        enrich(current_orders(staged).join(latest_duplicates, "order_id", "left"))
+    current = current_orders(staged, first_load=F.min(loaded))
+    first_seen = F.col("first_load") if since_first_load else loaded
+    return (
+        enrich(current.join(latest_duplicates, "order_id", "left"))
         .withColumns(quality_flags(F.col("latest_duplicate") == rank))
-        .drop("latest_duplicate")
+        .withColumns(_change_kinds() | {"first_seen_at": first_seen, "last_updated_at": loaded})
+        .drop("latest_duplicate", "first_load")
     )
-    return with_change_metadata(flagged)
-
-
-def with_change_metadata(rows: DataFrame) -> DataFrame:
-    """Add what kind of change brought each row, and when it was loaded."""
-    loaded = F.col("extracted_at")
-    return rows.withColumns(_change_kinds() | {"first_seen_at": loaded, "last_updated_at": loaded})
 
 
 def keep_newest_version(rows: DataFrame) -> DataFrame:

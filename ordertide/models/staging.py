@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions import orders
-from ordertide.operators.skew import with_group_value
+from ordertide.operators.skew import broadcast_if_small, with_group_value
 from ordertide.schemas import WAREHOUSE_ORDER
 
+_MAX_BROADCAST_HASHES = 5_000_000
+
 
 def stage(loaded: DataFrame) -> DataFrame:
     """``stg_orders``: fixed types and tidy status and record type, without business logic."""
@@ -49,6 +51,17 @@ def duplicate_rows(flagged: DataFrame) -> DataFrame:
     return flagged.where("is_duplicate").select(*needed)
 
 
+def duplicates_around(staged: DataFrame, new: DataFrame) -> DataFrame:
+    """The duplicate rows of ``staged`` that have the business key of one of the ``new`` rows.
+
+    A few new rows' key hashes are broadcast, so that all other rows stop at the scan.
+    """
+    purchase = F.xxhash64(*orders.BUSINESS_KEY).alias("purchase")
+    wanted = broadcast_if_small(new.select(purchase).distinct(), max_rows=_MAX_BROADCAST_HASHES)
+    related = staged.select("*", purchase).join(wanted, "purchase", "left_semi")
+    return duplicate_rows(flag_quality(related))
+
+
 def quality_flags(is_duplicate: Column) -> dict[str, Column]:
     """The quality columns of a row. None of the flags is ever null."""
     good_quantity = orders.holds(orders.has_valid_quantity())

@@ -2,18 +2,19 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.times import utc_literal
 from ordertide.models.dimensions import date_dimension, product_dimension
 from ordertide.models.expectations import SUITE
 from ordertide.models.fact import fact_rows, keep_newest_version
 from ordertide.models.quality import run_quality
-from ordertide.models.staging import duplicate_rows, enrich, flag_quality, stage
+from ordertide.models.staging import duplicate_rows, duplicates_around, enrich, flag_quality, stage
 from ordertide.operators.checks import FAILED, PASSED, Models, run_checks
 from ordertide.operators.keyed_table import KeyedTable
 from ordertide.plans.lakehouse import Lakehouse
@@ -125,28 +126,56 @@ def add_new_runs(table: ParquetTable, runs: DataFrame) -> None:
     table.append(runs)
 
 
+def merge_facts(
+    fact: KeyedTable, staged: DataFrame, duplicates: DataFrame, options: BuildOptions
+) -> None:
+    """Bring the fact table up to date with the staged rows, as ``options`` say."""
+    guards, since = options.guard_versions, _merged_since(fact, options)
+    rows = fact_rows(staged, duplicates, since, since_first_load=guards)
+    if since is None:
+        fact.replace(rows)
+    else:
+        fact.merge(rows, keep_newest_version if guards else None)
+
+
+def _merged_since(fact: KeyedTable, options: BuildOptions) -> datetime | None:
+    """The load time after which rows are new to the fact table, or None if all of them are."""
+    if options.rebuild_fact or not fact.exists():
+        return None
+    return options.loaded_after or newest_load(fact)
+
+
 def _build_growing_marts(
     lake: Lakehouse, unstored: Models, rejects: DataFrame, options: BuildOptions
 ) -> None:
-    """The fact and the quality table both need the duplicate rows, which are sought only once."""
-    staged, fact, quality = unstored["stg_orders"], lake.fact_orders, lake.data_quality
-
-    def build_fact(duplicates: DataFrame) -> None:
-        if options.rebuild_fact or not fact.exists():
-            fact.replace(fact_rows(staged, duplicates))
-        else:
-            new_rows = fact_rows(staged, duplicates, options.loaded_after or newest_load(fact))
-            fact.merge(new_rows, keep_newest_version if options.guard_versions else None)
+    """The fact and the quality table both need the duplicate rows, which are sought only once.
 
-    def build_quality(duplicates: DataFrame) -> None:
-        if options.rebuild_quality:
-            quality.replace(run_quality(staged, duplicates, rejects))
-        else:
-            add_new_runs(quality, run_quality(staged, duplicates, rejects))
+    If both tables only grow, the search covers just the business keys of their new rows.
+    """
+    staged, fact, quality = unstored["stg_orders"], lake.fact_orders, lake.data_quality
+    since = _merged_since(fact, options)
+    adds_runs = quality.exists() and not options.rebuild_quality
+    is_unrecorded = _in_unrecorded_run(staged, quality) if adds_runs else F.lit(True)
+    if since and adds_runs:
+        is_new = is_unrecorded | (F.col("extracted_at") > utc_literal(since))
+        duplicates = duplicates_around(staged, staged.where(is_new))
+    else:
+        duplicates = duplicate_rows(unstored["int_orders_quality_flags"])
 
     with scratch_tables(lake.spark) as store:
-        found = store(duplicate_rows(unstored["int_orders_quality_flags"]))
-        concurrently(lake.spark, partial(build_fact, found), partial(build_quality, found))
+        found = store(duplicates)
+        runs = run_quality(*(rows.where(is_unrecorded) for rows in (staged, found, rejects)))
+        concurrently(
+            lake.spark,
+            lambda: merge_facts(fact, staged, found, replace(options, loaded_after=since)),
+            lambda: quality.append(runs) if adds_runs else quality.replace(runs),
+        )
+
+
+def _in_unrecorded_run(staged: DataFrame, quality: ParquetTable) -> Column:
+    """A filter, which reaches the scans, for the runs that have no row in the quality table."""
+    runs = staged.select("run_id").dropna().distinct().join(quality.read(), "run_id", "left_anti")
+    return F.col("run_id").isin([run_id for (run_id,) in runs.collect()])
 
 
 def _row_models(staged: DataFrame) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from ordertide.models.fact import fact_rows
-from ordertide.models.staging import duplicate_rows, flag_quality
+from ordertide.models.staging import duplicate_rows, duplicates_around, flag_quality
 from ordertide.queries.catalog import QUERIES
 from ordertide.queries.common import order_source, staged_orders
 from tests.plans import physical_plan
@@ -58,6 +58,13 @@ def test_the_wide_fact_rows_are_shuffled_once(session, data_dir):
     assert shuffle_keys == ["order_id", "order_id", "customer_id"]
 
 
+def test_a_merge_shuffles_only_the_rows_that_share_a_business_key_with_its_batch(session, data_dir):
+    staged = staged_orders(session, data_dir)
+    plan = physical_plan(duplicates_around(staged, staged.where("extracted_at > '2025-01-14'")))
+    steps = re.findall(r"Exchange hashpartitioning|BroadcastHashJoin|FileScan", plan)
+    assert steps == ["Exchange hashpartitioning", "BroadcastHashJoin", "FileScan"]
+
+
 def test_the_watermark_reaches_the_scan(session, data_dir):
     plan = physical_plan(order_source(session, data_dir).read(datetime(2025, 4, 15)))
     assert "GreaterThan(updated_at,2025-04-15T00:00)" in plan

@@ -12,6 +12,8 @@ from ordertide.plans.warehouse import LoadReport, load_table
 from ordertide.schemas import WAREHOUSE_ORDER, WAREHOUSE_REJECT
 from tests.rows import day, frame, order, values
 
+GUARDED = marts.BuildOptions(guard_versions=True)
+
 
 def loaded(spark, *rows):
     defaults = {"record_type": "INSERT", "run_id": "a", "extracted_at": day(2)}
@@ -42,7 +44,7 @@ def test_a_later_build_merges_facts_and_runs_and_replaces_dimensions(spark, lake
     marts.build(lake, loaded(spark, *first), rejects(spark))
     later = [order(1), order(2, updated_at=day(3)), order(3, product_id=60, run_id="b")]
     everything = loaded(spark, *first, *(row | {"extracted_at": day(4)} for row in later))
-    models = marts.build(lake, everything, rejects(spark), marts.BuildOptions(guard_versions=True))
+    models = marts.build(lake, everything, rejects(spark), GUARDED)
 
     assert values(models["fact_orders"], "order_id", "status", "first_seen_at", "extracted_at") == [
         (1, "shipped", day(2), day(2)),
@@ -55,6 +57,18 @@ def test_a_later_build_merges_facts_and_runs_and_replaces_dimensions(spark, lake
     assert spark.table("stg_orders").count() == 5
 
 
+def test_a_guarded_build_keeps_the_first_load_time_of_versions_that_come_together(spark, lake):
+    def versions(order_id, *days):
+        return [order(order_id, updated_at=day(n), extracted_at=day(n)) for n in days]
+
+    for rows in versions(1, 2, 3), [*versions(1, 2, 3), *versions(2, 4, 5)]:
+        marts.build(lake, loaded(spark, *rows), rejects(spark), GUARDED)
+    assert values(lake.fact_orders.read(), "order_id", "first_seen_at", "last_updated_at") == [
+        (1, day(2), day(3)),
+        (2, day(4), day(5)),
+    ]
+
+
 def test_the_calendar_ends_before_the_same_date_next_year(spark):
     calendar = date_dimension(loaded(spark, order(1, extracted_at=datetime(2024, 2, 29, 23))))
     first, last, days = calendar.agg(F.min("date_id"), F.max("date_id"), F.count("*")).first()
