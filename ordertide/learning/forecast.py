@@ -5,6 +5,7 @@ are pooled over the categories, because a single category's days are too noisy.
 aggregated once; every window here runs over one row per category and day.
 """
 
+import sys
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,23 +15,25 @@ from ordertide.functions.orders import amount, is_sale, product_category
 from ordertide.functions.times import day_of
 from ordertide.operators.series import fill_missing_days
 
-_MIN_DAYS_FOR_TREND = 28
+# A trend is believed by half if the days that show it have this standard deviation.
+_TREND_DOUBT_DAYS = 7
 
 
 def category_forecast(
-    orders: DataFrame, start: date, days: int = 14, history_weeks: int = 12
+    orders: DataFrame, start: date, days: int = 14, half_life_days: float = 42
 ) -> DataFrame:
     """Forecast ``days`` days from ``start`` for each category with earlier sales in valid orders.
 
-    Only the ``history_weeks`` before ``start`` are learned from; ``actual_revenue`` is merely set
-    beside the forecast.
+    Every day before ``start`` is learned from, with a weight that halves each ``half_life_days``.
+    ``actual_revenue`` is merely set beside the forecast.
     """
     day = F.datediff("order_date", F.lit(start))
-    history = F.when(day.between(-7 * history_weeks, -1), F.col("actual_revenue").cast("double"))
-    series = (
-        _daily_revenue(orders, through=start + timedelta(days - 1))
-        .where(day >= -7 * history_weeks)
-        .withColumns({"day": day, "history": history})
+    series = _daily_revenue(orders, through=start + timedelta(days - 1)).withColumns(
+        {
+            "day": day,
+            "revenue": F.col("actual_revenue").cast("double"),
+            "weight": F.when(day < 0, F.pow(F.lit(2), day / half_life_days) + sys.float_info.min),
+        }
     )
     forecast = F.greatest(F.col("level") * F.col("season") * F.col("trend"), F.lit(0.0))
     return (
@@ -55,31 +58,24 @@ def _daily_revenue(orders: DataFrame, through: date) -> DataFrame:
 def _with_level(series: DataFrame) -> DataFrame:
     """Each category's mean daily revenue, and the day on which that mean is centred."""
     category = Window.partitionBy("product_category")
-    means = {"level": F.avg("history"), "centre": F.avg(_in_history(F.col("day")))}
-    fitted = series.withColumns({name: mean.over(category) for name, mean in means.items()})
-    return fitted.where(F.isnotnull("level"))
+    level, centre = (_ratio(F.col(name), F.lit(1), category) for name in ("revenue", "day"))
+    return series.withColumns({"level": level, "centre": centre}).where(F.isnotnull("level"))
 
 
 def _with_season(series: DataFrame) -> DataFrame:
-    weekday = Window.partitionBy(F.weekday("order_date"))
-    season = _ratio_of_sums(F.col("history"), _in_history(F.col("level")), weekday)
+    season = _ratio(F.col("revenue"), F.col("level"), Window.partitionBy(F.weekday("order_date")))
     return series.withColumn("season", F.coalesce(season, F.lit(1.0)))
 
 
 def _with_trend(series: DataFrame) -> DataFrame:
-    """Fit history = expected * (1 + slope * distance), with a variance that grows as expected."""
-    everything = Window.partitionBy()
-    distance = F.col("day") - F.col("centre")
-    expected = _in_history(F.col("level") * F.col("season"))
-    excess = F.col("history") - expected
-    slope = _ratio_of_sums(excess * distance, expected * distance * distance, everything)
-    has_trend = F.min("day").over(everything) <= -_MIN_DAYS_FOR_TREND
-    return series.withColumn("trend", 1 + F.zeroifnull(F.when(has_trend, slope)) * distance)
+    """Fit revenue = expected * (1 + slope * distance); a ridge shrinks a short history's slope."""
+    distance, expected = F.col("day") - F.col("centre"), F.col("level") * F.col("season")
+    spread = expected * (distance * distance + _TREND_DOUBT_DAYS**2)
+    slope = _ratio((F.col("revenue") - expected) * distance, spread, Window.partitionBy())
+    return series.withColumn("trend", 1 + F.zeroifnull(slope) * distance)
 
 
-def _in_history(value: Column) -> Column:
-    return F.when(F.isnotnull("history"), value)
-
-
-def _ratio_of_sums(numerator: Column, denominator: Column, window: WindowSpec) -> Column:
-    return F.try_divide(F.sum(numerator).over(window), F.sum(denominator).over(window))
+def _ratio(numerator: Column, denominator: Column, window: WindowSpec) -> Column:
+    """The ratio of two weighted sums over the history; days to be forecast have no weight."""
+    above, below = (F.sum(F.col("weight") * part).over(window) for part in (numerator, denominator))
+    return F.try_divide(above, below)

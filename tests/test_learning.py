@@ -119,6 +119,15 @@ def test_the_forecast_repeats_a_weekly_pattern_whatever_happens_later(spark):
     ]
 
 
+def test_an_order_of_long_ago_still_moves_the_forecast(spark):
+    def forecast(old_quantity):
+        old = order(0, created_at=day(1) - timedelta(weeks=30), quantity=old_quantity)
+        history = changes(spark, old, *(order(n, created_at=day(n)) for n in range(1, 29)))
+        return values(category_forecast(history, date(2025, 3, 29), days=1), "forecast_revenue")
+
+    assert forecast(1) != forecast(20)
+
+
 def test_equal_customers_share_a_segment(spark):
     segments = value_segments(changes(spark, order(1), order(2)), date(2025, 4, 1))
     assert values(segments, "recency_days", "segment") == [(31, 0), (31, 0)]
