@@ -3,11 +3,13 @@
 Results depend only on the versions in the feed, not on when or how often they were delivered.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.orders import NEXT_STATUSES, OPEN_STATUSES, amount
-from ordertide.functions.times import SECONDS_PER_HOUR, day_of, seconds_between
+from ordertide.functions.times import SECONDS_PER_HOUR, day_of, seconds_between, utc_literal
 from ordertide.operators.ranking import exact_medians
 from ordertide.operators.series import fill_missing_days
 from ordertide.operators.versions import AddNeighbours, over_versions
@@ -99,15 +101,18 @@ def waiting_times(changes: DataFrame) -> DataFrame:
     )
 
 
-def overdue_orders(changes: DataFrame, patience: int = 3) -> DataFrame:
+def overdue_orders(
+    changes: DataFrame, patience: int = 3, as_of: datetime | None = None
+) -> DataFrame:
     """The open orders that have been in their status for over ``patience`` times its median stay.
 
-    Stays are measured up to the feed's latest status change. Those still going on don't enter the
-    median, and a status that no order has left yet has no overdue orders.
+    Stays are measured up to ``as_of``. By default that is the time of the feed's last batch, since
+    the orders' own clocks may be wrong. Stays still going on don't enter the median, and a status
+    that no order has left yet has no overdue orders.
     """
     spells = materialize(status_spells(changes).drop("spell_no", "is_current", "version_count"))
     stays = spells.where(F.col("status").isin(*OPEN_STATUSES))
-    now = spells.agg(F.max("valid_from")).scalar()
+    now = utc_literal(as_of) if as_of else changes.agg(F.max("batch_ts")).scalar()
     length, median = F.col("length"), F.col("median")
     ended = stays.withColumn("length", seconds_between(F.col("valid_from"), F.col("valid_to")))
     one_per_status = exact_medians(ended, ["status"], "length", band_width=10)

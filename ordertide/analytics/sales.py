@@ -82,22 +82,24 @@ def best_sellers(orders: DataFrame, count: int = 10) -> DataFrame:
 
 
 def abc_classes(orders: DataFrame) -> DataFrame:
-    """Class every product that earned money by its place on the revenue curve.
+    """Class every product that was ever ordered by its place on the revenue curve.
 
     Class A are the best sellers that make the first 80 percent of revenue, B those up to 95, and C
-    the long tail. ``pct_above`` is the share of the products that earned strictly more, so
-    products with equal revenue get the same class.
+    the long tail, with all products that earned nothing. ``pct_above`` is the share of the products
+    that earned strictly more, so products with equal revenue get the same class. Shares are of the
+    positive revenues.
     """
     revenue, above = F.col("total_revenue"), F.col("revenue_above")
+    sold = F.zeroifnull(F.sum(F.when(is_sale(), F.col("total_amount"))))
     products = materialize(
-        _product_sales(orders)
-        .groupBy("product_id", "product_category")
-        .agg(F.sum("total_amount").cast("decimal(24,2)").alias("total_revenue"))
-        .where(revenue > 0)
+        orders.where(F.isnotnull("product_id"))
+        .groupBy("product_id", product_category().alias("product_category"))
+        .agg(sold.cast("decimal(24,2)").alias("total_revenue"))
     )
-    total = products.agg(F.sum(revenue)).scalar()
+    earned = F.greatest(revenue, F.lit(0))
+    total = products.agg(F.sum(earned)).scalar()
     classes = [F.when(above * 100 < total * limit, name) for name, limit in ABC_LIMITS.items()]
-    return with_total_above(products, "total_revenue", revenue, "revenue_above", 100).select(
+    return with_total_above(products, "total_revenue", earned, "revenue_above", 100).select(
         *products.columns,
         rounded_percent(above, total).alias("pct_above"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),

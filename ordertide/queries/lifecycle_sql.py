@@ -46,7 +46,7 @@ FROM moves GROUP BY from_status, to_status
 STALLED_ORDERS = f"""
 WITH {_SPELLS}, stays AS (
     SELECT *, lead(valid_from) OVER (PARTITION BY order_id ORDER BY spell_no) AS valid_to,
-        epoch_us(max(valid_from) OVER ()) - epoch_us(valid_from) AS waiting
+        epoch_us((SELECT max(batch_ts) FROM order_changes)) - epoch_us(valid_from) AS waiting
     FROM spells
 ), medians AS (
     SELECT status, median(epoch_us(valid_to) - epoch_us(valid_from)) AS usual FROM stays

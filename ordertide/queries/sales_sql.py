@@ -29,12 +29,13 @@ ORDER BY sum(amount) DESC NULLS LAST, product_id LIMIT 10
 """
 
 PRODUCT_ABC_CLASSES = f"""
-WITH {_SALES}, products AS (
-    SELECT product_id, product_category, sum(amount) AS revenue FROM product_sales
-    GROUP BY ALL HAVING sum(amount) > 0
+WITH {sql.CURRENT_ORDERS}, products AS (
+    SELECT product_id, {sql.CATEGORY} AS product_category,
+        coalesce(sum(amount) FILTER (status <> 'cancelled'), 0) AS revenue
+    FROM current_orders WHERE product_id IS NOT NULL GROUP BY product_id
 ), placed AS (
-    SELECT *, sum(revenue) OVER () AS total,
-        sum(revenue) OVER () - sum(revenue) OVER (ORDER BY revenue) AS above
+    SELECT *, sum(greatest(revenue, 0)) OVER () AS total,
+        total - sum(greatest(revenue, 0)) OVER (ORDER BY revenue) AS above
     FROM products)
 SELECT product_id, product_category, revenue::DOUBLE AS total_revenue,
     {sql.rounded("100 * above", "total")} AS pct_above,
