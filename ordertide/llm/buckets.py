@@ -27,18 +27,22 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     return with_group_value(entries, ["bucket"], "crowd", F.count("*")).where("crowd > 1")
 
 
-def form_teams(members: DataFrame, verify: Verifier, store: Store) -> tuple[DataFrame, DataFrame]:
+def form_teams(
+    members: DataFrame, nodes: DataFrame, verify: Verifier, store: Store
+) -> tuple[DataFrame, DataFrame]:
     """Return the verified links to pivots, and ``members`` with ``team`` and ``settled``.
 
     ``verify`` keeps the similar ones of stored pairs (``node``, ``other``). Nodes of one team are
-    connected. A member is settled if it is on the team of its bucket's pivot. The pivot is the
-    member whose buckets are the most crowded, which is the one nearest to its family's original.
+    connected. A member is settled if it is on the team of its bucket's pivot. The best pivot is a
+    family's original: the member whose buckets are the most crowded and, among those, the one with
+    the most ``copies`` in ``nodes``.
     """
     crowded = members.where(F.col("crowd") > SMALL_BUCKET)
     pivots = store(
         crowded.groupBy("node")
         .agg(F.sum("crowd").alias("centrality"), F.collect_list("bucket").alias("buckets"))
-        .select(F.explode("buckets").alias("bucket"), F.struct("centrality", "node").alias("pivot"))
+        .join(nodes.select("node", "copies"), "node")
+        .selectExpr("explode(buckets) AS bucket", "struct(centrality, copies, node) AS pivot")
         .groupBy("bucket")
         .agg(F.max("pivot").alias("pivot"), F.count("*").alias("led"))
     )

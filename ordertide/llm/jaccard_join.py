@@ -119,7 +119,7 @@ def _classes(documents: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
         verify = partial(
             _verified, documents=documents, texts=texts, similarity=similarity, store=store
         )
-        to_pivots, teams = buckets.form_teams(members, verify, store)
+        to_pivots, teams = buckets.form_teams(members, texts, verify, store)
         others = verify(_candidates(store(teams), texts, similarity.percent, store))
         components = store(least_ids(texts, to_pivots.union(others.drop("jaccard")), store))
         classes = profiles.join(components, "node", "left").select(

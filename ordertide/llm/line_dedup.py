@@ -121,7 +121,7 @@ def _links(
     members = store(buckets.shared_buckets(entries))
     contents = store(_contents(texts, lines, members))
     verify = partial(_alike, contents=contents, similarity=similarity)
-    to_pivots, teams = buckets.form_teams(members, verify, store)
+    to_pivots, teams = buckets.form_teams(members, contents, verify, store)
 
     parities = _parities(contents.where(F.col("crowd") > buckets.SMALL_BUCKET), similarity.width)
     teams = store(teams.join(parities, "node", "left"))
@@ -130,13 +130,14 @@ def _links(
 
 
 def _contents(texts: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member's ``content``, read from one of its places, and its greatest ``crowd``."""
+    """Per member: its ``content`` from one of its places, ``copies`` and greatest ``crowd``."""
+    place = F.min("document").alias("document"), F.min_by("number", "document").alias("number")
     wanted = (
         lines.groupBy("node")
-        .agg(F.min("document").alias("document"), F.min_by("number", "document").alias("number"))
+        .agg(*place, F.count("*").alias("copies"))
         .join(members.groupBy("node").agg(F.max("crowd").alias("crowd")), "node")
         .groupBy("document")
-        .agg(F.collect_list(F.struct("node", "crowd", "number")).alias("wanted"))
+        .agg(F.collect_list(F.struct("node", "crowd", "copies", "number")).alias("wanted"))
     )
 
     def picked(folded: Column) -> Column:
