@@ -19,6 +19,8 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Texts need not be sorted to meet a side that is measured to be small in every partition.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The steps' tables are mostly hashes, for which a dictionary would be built in vain.
+    "parquet.enable.dictionary": "false",
 }
 
 
