@@ -69,18 +69,17 @@ def estimate(counts: Mapping[str, np.ndarray]) -> list[Level]:
     unlisted n-grams weigh goes to the backoff of both classes alike. The second class is the one
     that has ``marked`` of the ``count``.
     """
-    class_weights = counts["weight"][:, None] * _lifts(counts)
+    discounted, lifts = counts["weight"] - DISCOUNT, _lifts(counts)
     levels: list[Level] = []
     for order in 1, 2:
         own = counts["order"] == order
-        grams, weights = counts["gram"][own], class_weights[own]
+        grams, weights = counts["gram"][own], discounted[own, None] * lifts[own]
         contexts, first, context = np.unique(context_of(grams, order), True, True)
 
-        totals = counts["context_weight"][own][first, None] * np.ones(2)
-        np.add.at(totals, context, weights - counts["weight"][own, None])
-        direct = np.maximum(weights - DISCOUNT, 0) / np.maximum(totals, DISCOUNT)[context]
-        backoffs = np.ones_like(totals)
-        np.subtract.at(backoffs, context, direct)
+        set_aside = counts["context_weight"][own][first] - np.bincount(context, discounted[own])
+        totals = set_aside[:, None] * np.ones(2)
+        np.add.at(totals, context, weights)
+        direct, backoffs = weights / totals[context], set_aside[:, None] / totals
 
         mixed = direct + backoffs[context] * np.exp(log_probabilities(levels, grams >> WORD_BITS))
         mixed, backoffs = (np.log(np.vstack([table, [1, 1]])) for table in (mixed, backoffs))
@@ -102,4 +101,6 @@ def _lifts(counts: Mapping[str, np.ndarray]) -> np.ndarray:
     rates = seen / [1 - share, share]
     evidence = count * (seen * np.log(np.maximum(rates, 1e-12))).sum(axis=1)
     doubt = np.exp(np.log1p(len(count) / _EXPECTED_TELLING) - evidence)
-    return 1 + np.maximum(1 - doubt, 0)[:, None] * (rates - 1)
+    # Half a count always stays shared, so no expression is impossible in either class.
+    trust = np.maximum(1 - doubt, 0) * count / (count + 0.5)
+    return 1 + trust[:, None] * (rates - 1)
