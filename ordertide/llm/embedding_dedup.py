@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.frames import stored_steps
+from ordertide.llm.frames import join_counted, stored_steps
 from ordertide.llm.texts import scramble
 from ordertide.llm.union_find import least_ids
 from ordertide.llm.vectors import as_matrix, is_finite
@@ -93,7 +93,7 @@ def near_duplicate_vectors(
         links = own_copies.union(found.drop("other")).groupBy("node").agg(F.sum("links").alias("n"))
         summary = store(links.join(least_ids(nodes, found, store), "node", "left"))
         component = F.coalesce("component_id", "vec_id").cast("long")
-        result = rows.join(summary, "node", "left").select(
+        result = join_counted(rows, summary, "node", "copies", "left").select(
             "vec_id",
             F.zeroifnull("n").alias("n_links"),
             component.alias("component_id"),

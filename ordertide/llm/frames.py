@@ -40,14 +40,16 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
-    """Inner join with a stored ``table`` whose ``count`` tells how many ``rows`` have each key.
+def join_counted(
+    rows: DataFrame, table: DataFrame, key: str, count: str, how: str = "inner"
+) -> DataFrame:
+    """Join with a stored ``table`` whose ``count`` tells how many ``rows`` have each key.
 
     Rows of the few keys that would fill a shuffle partition on their own stay where they are.
     """
     limit = hot_threshold(rows.sparkSession, table.agg(F.sum(count)).scalar())
     hot = [row[key] for row in table.where(F.col(count) >= limit).select(key).collect()]
-    return lookup(rows, table, [key], F.col(key).isin(hot) if hot else None, "inner")
+    return lookup(rows, table, [key], F.col(key).isin(hot) if hot else None, how)
 
 
 def commonest(table: DataFrame, count: str, limit: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm import buckets
-from ordertide.llm.frames import document_key, stored_steps
+from ordertide.llm.frames import document_key, join_counted, stored_steps
 from ordertide.llm.tallies import tally
 from ordertide.llm.texts import folded_chunks, shingle_set, word_hashes
 from ordertide.llm.union_find import least_ids
@@ -122,7 +122,7 @@ def _classes(documents: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
         to_pivots, teams = buckets.form_teams(members, texts, verify, store)
         others = verify(_candidates(store(teams), texts, similarity.percent, store))
         components = store(least_ids(texts, to_pivots.union(others.drop("jaccard")), store))
-        classes = profiles.join(components, "node", "left").select(
+        classes = join_counted(profiles, components, "node", "copies", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("component_id", "doc_id").alias("component_id"),

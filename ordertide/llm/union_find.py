@@ -56,7 +56,7 @@ def find_roots(links: DataFrame, store: Store) -> DataFrame:
 
 
 def least_ids(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    """Return ``node`` and ``component_id``, the least ``first_id`` that the node reaches.
+    """Return ``node``, ``copies`` and ``component_id``, the least ``first_id`` that it reaches.
 
     Each of ``nodes`` stands for as many rows as it has ``copies``. One that stands for a single row
     and has no link is left out.
@@ -64,11 +64,12 @@ def least_ids(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     rooted = store(
         nodes.join(find_roots(links, store), "node", "left")
         .where("copies > 1 OR root IS NOT NULL")
-        .select("node", "first_id", F.coalesce("root", "node").alias("root"))
+        .select("node", "copies", "first_id", F.coalesce("root", "node").alias("root"))
     )
     least = F.min("first_id").alias("component_id")
     components = store(rooted.groupBy("root").agg(least, F.count("*").alias("nodes")))
-    return join_counted(rooted, components, "root", "nodes").select("node", "component_id")
+    named = join_counted(rooted, components, "root", "nodes")
+    return named.select("node", "copies", "component_id")
 
 
 def _store_links(links: DataFrame, store: Store) -> tuple[DataFrame, int]:

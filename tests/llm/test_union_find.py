@@ -22,4 +22,4 @@ def test_components_equal_those_of_plain_merging(spark, monkeypatch, broadcast_l
     nodes = frame(spark, "node long, first_id long, copies long", [(end, end, 2) for end in ends])
     with stored_steps(spark) as store:
         found = union_find.least_ids(nodes, frame(spark, "node long, other long", links), store)
-        assert dict(values(found)) == least_reachable(ends, links)
+        assert dict(values(found, "node", "component_id")) == least_reachable(ends, links)
