@@ -93,3 +93,8 @@ def test_very_long_lines_are_compared_to_their_ends(spark):
     texts = [f"{start} {end}", f"{start} {other_end}", edited(draw, f"{start} {end}", 200)]
     found = drop_repeated_lines(documents(spark, texts))
     assert values(found, "doc_id", "lines_removed") == [(0, 0), (1, 0), (2, 1)]
+
+
+def test_long_lines_of_very_few_shingles_are_found_too(spark):
+    texts = [f"{word * 400}\n{word * 3000}" for word in ("the ", "a ", "buy now! ", "=", "-*")]
+    assert values(drop_repeated_lines(documents(spark, texts)), "lines_removed") == [1] * 5
