@@ -56,7 +56,8 @@ def test_an_empty_table_stays_empty(spark, folder):
 
 
 def test_a_run_packs_most_of_the_sample_and_hardly_a_toxic_document(spark, data_root):
-    packed = set(values(corpus_pipeline.run(spark, str(data_root / "sf0.01")), "doc_id"))
-    known = pq.read_table(data_root / "sf0.01" / "labels.parquet").to_pylist()
+    # The smaller samples have too few labels to show every language's toxic words.
+    packed = set(values(corpus_pipeline.run(spark, str(data_root / "sf0.1")), "doc_id"))
+    known = pq.read_table(data_root / "sf0.1" / "labels.parquet").to_pylist()
     toxic = {row["doc_id"] for row in known if row["toxic"]}
-    assert len(packed) > 500 and len(packed & toxic) <= 0.05 * len(toxic)
+    assert len(packed) > 5000 and len(packed & toxic) <= 0.05 * len(toxic)
