@@ -1,33 +1,36 @@
 """Scoring texts by online logistic context mixing (Mahoney, 2005).
 
-Each bit of a text is predicted from hashed contexts of several lengths, by counts taken over all
-training texts. A mixer adds the predictions' log odds with weights that a gate selects, and an
-adaptive map refines the result. Mixer and map learn while they read a text, block by block and only
-from bits already paid for. They start afresh with each text, so a score never depends on the rows
-around it.
-
-The four bits of a half byte share one slot of 16 cells. A trained cell holds the log odds of the
-four bits that spell its half byte, so a context costs two lookups per byte rather than eight.
+Each bit of a text is predicted from contexts of several lengths, by counts taken over all training
+texts. A mixer adds the predictions' log odds with weights that a gate selects, and an adaptive map
+refines the result. Mixer and map learn while they read a text, block by block and only from bits
+already paid for. They start afresh with each text, so a score never depends on the rows around it.
+
+A gram is a byte with its longest context. Its seven bytes are its key, so no two contexts share a
+count, and the table of counts grows with the corpus. A gram decides the log odds of all its bits in
+all orders, so a byte costs one lookup.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.tallies import tally
-from ordertide.llm.texts import (
-    BEFORE_TEXT,
-    END_OF_TEXT,
-    byte_windows,
-    folded_chunks,
-    ranges,
-    scramble,
+from ordertide.llm.entries import (
+    Entries,
+    broadcast_entries,
+    listed_entries,
+    packed,
+    scored_with_entries,
 )
+from ordertide.llm.frames import commonest, stored_steps
+from ordertide.llm.texts import BEFORE_TEXT, END_OF_TEXT, byte_windows, folded_chunks
+from ordertide.session import materialize, shuffle_partitions
 
 # The contexts' lengths in bytes, and the weight that the mixer gives each at the start of a text.
 ORDERS = (1, 2, 4, 6)
@@ -45,55 +48,106 @@ GATE_OF_BYTE[ord("a") : ord("z") + 1] = 1
 GATE_OF_BYTE[0x80:] = 3
 
 _LANES = 48
-_COUNT_BYTES = 1 << 14
 _HISTORY = 8
+_CONTEXT_BITS = 8 * ORDERS[-1]
+# The alphabet bounds the counts of the short orders: there are under 2 ** 24 triples of bytes.
+_SHORT_ORDERS, _LONG_ORDERS = ORDERS[:2], ORDERS[2:]
+_COUNT_BYTES = 1 << 22
+_FLUSH_GRAMS = 1 << 21
+_SHARD_GRAMS = 1 << 18
+
+
+@dataclass(frozen=True)
+class ContextCounts:
+    """The ``count`` of every gram by its ``key``, and the running totals of the short orders."""
+
+    grams: DataFrame
+    size: int
+    short: Broadcast
+
+    def log_odds(self, wanted: DataFrame, orders: tuple[int, ...] = ORDERS) -> DataFrame:
+        """For each gram's ``key``, seen or not, the log odds of each order and bit as ``value``.
+
+        Grams that share a long context meet in one shard, and the shards multiply with the grams.
+        """
+        short = self.short
+
+        def predict(shard: pa.Table) -> pa.Table:
+            grams, counts = shard["key"].to_numpy(), shard["count"].to_numpy()
+            totals = {n: short.value.get(n) or _running_totals(grams, counts, n) for n in orders}
+            asked = grams[counts == 0]
+            return pa.table({"key": asked, "value": packed(_gram_odds(totals, asked))})
+
+        least_shards = 4 * shuffle_partitions(wanted.sparkSession)
+        shards = max(least_shards, (self.size + wanted.count()) // _SHARD_GRAMS)
+        shared_bits = 8 * _LONG_ORDERS[0]
+        context = F.shiftright("key", _CONTEXT_BITS - shared_bits) % (1 << shared_bits)
+        return (
+            self.grams.unionByName(wanted.select("key", F.lit(0).alias("count")))
+            .withColumn("shard", F.pmod(F.xxhash64(context), F.lit(shards)))
+            .groupBy("shard")
+            .applyInArrow(predict, "key long, value binary")
+        )
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The trained cells of all predictors."""
+    """The counts of all contexts, and the ready log odds of the commonest grams."""
 
-    cells: Broadcast
+    counts: ContextCounts
+    common: Broadcast
 
-    def score(self, text: Column | str) -> Column:
-        """A struct of a whole text's ``bits``, ``bits_per_byte`` and ``log10_probability``.
+    def with_scores(self, documents: DataFrame) -> DataFrame:
+        """Replace each whole ``text`` by its ``bits``, ``bits_per_byte`` and ``log10_probability``.
 
         A-Z are lower-cased and a null text is empty. The end of the text is coded as one more byte,
-        so the probabilities of all texts add up to at most one.
+        so the probabilities of all texts add up to at most one. Every row gives one row. Other
+        columns pass through, unless they have the name of a result.
         """
-        cells = self.cells
+        common, short = self.common, self.counts.short
+
+        def log_odds_with(rare: pa.Array) -> Callable[[np.ndarray], np.ndarray]:
+            grams, long_odds = listed_entries(rare, np.int8, 8 * len(_LONG_ORDERS))
+            odds = np.hstack([_gram_odds(short.value, grams), long_odds])
+            return common.value.completed_by(Entries(grams, odds))
 
         @F.arrow_udf("bits double, bits_per_byte double, log10_probability double")
-        def code_length(column: pa.Array) -> pa.Array:
+        def code_length(column: pa.Array, rare: pa.Array) -> pa.Array:
             texts = [text for chunk in folded_chunks(column) for text in chunk]
             sizes, bits = np.array([len(text) + 1 for text in texts]), np.zeros(len(texts))
             longest_first = np.argsort(-sizes)
             for start in range(0, len(texts), _LANES):
                 lanes = longest_first[start : start + _LANES]
-                bits[lanes] = code_lengths(cells.value, [texts[lane] for lane in lanes])
+                log_odds = log_odds_with(rare.take(lanes))
+                bits[lanes] = code_lengths(log_odds, [texts[lane] for lane in lanes])
             names = ["bits", "bits_per_byte", "log10_probability"]
             return pa.StructArray.from_arrays([bits, bits / sizes, -bits * math.log10(2)], names)
 
-        return code_length(text)
+        long_odds_for = partial(self.counts.log_odds, orders=_LONG_ORDERS)
+        return scored_with_entries(documents, grams_of, common, long_odds_for, code_length)
 
 
-def fit_context_mixing(training: DataFrame, slot_bits: int = 19) -> ContextMixingModel:
-    """Count every bit of every ``text`` into ``2 ** slot_bits`` slots of 64 bytes.
+def fit_context_mixing(
+    training: DataFrame, max_broadcast_grams: int = 1_000_000
+) -> ContextMixingModel:
+    """Count every byte of every ``text`` in each of its contexts.
 
-    A null text is empty, repeated rows count as often as they occur, and other columns are ignored.
-    A model of an empty table spends eight bits on every byte.
+    Up to ``max_broadcast_grams`` of the commonest grams are broadcast, at 40 bytes each, and the
+    rest joined; scores do not depend on that number. A null text is empty, repeated rows count as
+    often as they occur, and other columns are ignored. A model of an empty table spends eight bits
+    on every byte.
     """
-
-    def count(counters: np.ndarray, texts: list[bytes]) -> None:
-        data, histories, starts, sizes = lay_out(texts)
-        positions = ranges(starts, sizes)
-        for done in range(0, len(positions), _COUNT_BYTES):
-            at = positions[done : done + _COUNT_BYTES]
-            cells = cells_of(histories[at], data[at], len(counters))
-            np.add.at(counters, cells.ravel(), np.int32(1))
-
-    cells = tally(training, 16 << slot_bits, count, _path_odds)
-    return ContextMixingModel(training.sparkSession.sparkContext.broadcast(cells))
+    spark = training.sparkSession
+    with stored_steps(spark) as store:
+        grams = store(_gram_counts(training))
+        older_bits = _CONTEXT_BITS - 8 * _SHORT_ORDERS[-1]
+        endings = grams.groupBy(F.col("key").bitwiseAND(-1 << older_bits)).agg(F.sum("count"))
+        keys, sums = (column.to_numpy() for column in endings.toArrow().columns)
+        short = {order: _running_totals(keys, sums, order) for order in _SHORT_ORDERS}
+        shared = spark.sparkContext.broadcast(short)
+        counts = ContextCounts(materialize(grams), grams.count(), shared)
+        common = counts.log_odds(commonest(grams, "count", max_broadcast_grams))
+        return ContextMixingModel(counts, broadcast_entries(common, np.int8, 8 * len(ORDERS)))
 
 
 def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -104,34 +158,75 @@ def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return np.frombuffer(joined, np.uint8, offset=_HISTORY), byte_windows(joined), starts, sizes
 
 
-def cells_of(histories: np.ndarray, data: np.ndarray, table_size: int) -> np.ndarray:
-    """The cell of each order, half byte and position, in an array with those three axes."""
-    cells = np.empty((len(ORDERS), 2, len(data)), np.int64)
-    high = (data >> 4).astype(np.int64)
-    # The second half of a byte has the first in its context, which moves it to another slot.
-    moved_low = (high + 1) * 0x9E3779B0 & (table_size - 16) | data & 15
-    for (first, second), order in zip(cells, ORDERS, strict=True):
-        multiplier = scramble(np.array([order], np.uint64)) | 1
-        hashed = ((histories >> 8 * (_HISTORY - order)) + 1) * multiplier
-        slot = (hashed >> 65 - table_size.bit_length()).view(np.int64) & -16
-        np.bitwise_or(slot, high, out=first)
-        np.bitwise_xor(slot, moved_low, out=second)
-    return cells
-
-
-def _path_odds(counts: np.ndarray) -> np.ndarray:
-    """Turn counts of half bytes into the log odds of each one's four bits, a byte per bit."""
-    odds = []
-    for depth in range(4):
-        branches = counts.reshape(-1, 2, 8 >> depth).sum(axis=2) + 0.4
-        odds.append(np.repeat(np.log(branches / branches[:, ::-1]), 8 >> depth))
-    quantised = np.clip(np.rint(np.column_stack(odds) / ODDS_UNIT), -127, 127)
-    return quantised.astype(np.int8).view(np.uint32)
-
-
-def code_lengths(cells: np.ndarray, texts: list[bytes]) -> np.ndarray:
+def grams_of(texts: list[bytes]) -> list[np.ndarray]:
+    """For each text, the gram of each byte and of its end."""
+    _, histories, starts, sizes = lay_out(texts)
+    grams = _grams(histories[1:])
+    return [grams[start : start + size] for start, size in zip(starts, sizes, strict=True)]
+
+
+def _grams(windows: np.ndarray) -> np.ndarray:
+    """The grams in which windows of eight bytes end: the context lowest, its next byte above."""
+    return (windows >> 8 * (_HISTORY - 1) - _CONTEXT_BITS).view(np.int64)
+
+
+def _gram_counts(training: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = counts = nothing = np.empty(0, np.int64)
+        for batch in batches:
+            for texts in folded_chunks(batch["text"], _COUNT_BYTES):
+                found, times = np.unique(np.concatenate(grams_of(texts)), return_counts=True)
+                grams, counts = _summed(np.append(grams, found), np.append(counts, times))
+                if len(grams) >= _FLUSH_GRAMS:
+                    yield pa.record_batch([grams, counts], ["key", "count"])
+                    grams = counts = nothing
+        yield pa.record_batch([grams, counts], ["key", "count"])
+
+    # The tasks have added up their own counts, so the rows are dealt out before they are summed.
+    counted = training.select("text").mapInArrow(count, "key long, count long").repartition("key")
+    return counted.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    in_order = np.argsort(keys, kind="stable")
+    keys = keys[in_order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[firsts], np.add.reduceat(counts[in_order], firsts)
+
+
+def _paths(grams: np.ndarray, order: int) -> np.ndarray:
+    """Each gram's context of one order above its byte, so that equal first bits sort together."""
+    context = (grams & (1 << _CONTEXT_BITS) - 1) >> _CONTEXT_BITS - 8 * order
+    return context << 8 | grams >> _CONTEXT_BITS
+
+
+def _running_totals(
+    grams: np.ndarray, counts: np.ndarray, order: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct paths of one order, sorted, and the total count before each and after all."""
+    paths, sums = _summed(_paths(grams, order), counts)
+    return paths, np.append(0, np.cumsum(sums))
+
+
+def _gram_odds(totals: dict[int, tuple[np.ndarray, np.ndarray]], grams: np.ndarray) -> np.ndarray:
+    """Per gram, eight log odds for each order whose running totals are given."""
+    return np.hstack([_path_odds(*own, _paths(grams, order)) for order, own in totals.items()])
+
+
+def _path_odds(paths: np.ndarray, totals: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The log odds of the eight bits of each asked path, a byte per bit."""
+    asked, places = np.unique(asked, return_inverse=True)
+    spans = 256 >> np.arange(9)[:, None]
+    firsts = asked & -spans
+    reached = totals[paths.searchsorted(firsts + spans)] - totals[paths.searchsorted(firsts)]
+    odds = np.log((reached[1:] + 0.4) / (reached[:-1] - reached[1:] + 0.4))
+    return np.clip(np.rint(odds / ODDS_UNIT), -127, 127).astype(np.int8).T[places]
+
+
+def code_lengths(log_odds: Callable[[np.ndarray], np.ndarray], texts: list[bytes]) -> np.ndarray:
     """The bits that each of ``texts``, given longest first, costs. They are read side by side."""
-    data, histories, starts, sizes = lay_out(texts)
+    _, histories, starts, sizes = lay_out(texts)
     weights = np.tile(np.float32(FIRST_WEIGHTS).repeat(8), (len(texts), GATES, 1))
     gains = np.ones((len(texts), MAP_KNOTS), np.float32)
     weight_squares, gain_squares = (np.full_like(part, RATE_DAMPING) for part in (weights, gains))
@@ -145,9 +240,9 @@ def code_lengths(cells: np.ndarray, texts: list[bytes]) -> np.ndarray:
         steps = np.arange(done, done + BLOCK_BYTES)
         at = (starts[:live, None] + np.minimum(steps, sizes[:live, None] - 1)).ravel()
         past = histories[at]
-        found = cells.take(cells_of(past, data[at], len(cells)).reshape(-1, len(at)))
-        found *= (steps < sizes[:live, None]).ravel()
-        inputs = found.T.copy().view(np.int8).astype(np.float32).reshape(live, BLOCK_BYTES, -1)
+        found = log_odds(_grams(histories[at + 1])).reshape(live, BLOCK_BYTES, -1)
+        found[steps >= sizes[:live, None]] = 0
+        inputs = found.astype(np.float32)
         gates = gate_of.take((past >> 56).view(np.int64), axis=0).reshape(live, BLOCK_BYTES, -1)
 
         # All log odds are those of the bit that came. The map sees only their size, not their sign.

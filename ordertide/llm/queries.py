@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordertide.llm.context_mixing import fit_context_mixing
 from ordertide.llm.credentials import RULES, find_credentials
 from ordertide.llm.embedding_dedup import near_duplicate_vectors
+from ordertide.llm.frames import document_key
 from ordertide.llm.impact_search import integer_vectors, top_k
 from ordertide.llm.jaccard_join import ShingleSimilarity, similarity_classes
 from ordertide.llm.line_dedup import drop_repeated_lines
@@ -96,13 +97,14 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing and by unigrams, a seventh held out."""
     documents, is_held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
-    mixed = fit_context_mixing(documents.where(~is_held_out)).score("text")
-    scored = documents.select("doc_id", "text", is_held_out.alias("held_out"), mixed.alias("mixed"))
-    return with_unigram_scores(scored, ~F.col("held_out")).select(
+    keyed = documents.select("doc_id", "text", document_key().alias("document"))
+    mixed = fit_context_mixing(documents.where(~is_held_out)).with_scores(keyed)
+    unigrams = with_unigram_scores(keyed.withColumn("held_out", is_held_out), ~F.col("held_out"))
+    return unigrams.join(mixed.drop("doc_id").dropDuplicates(["document"]), "document").select(
         *("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"),
-        F.col("mixed.log10_probability").alias("score"),
-        "mixed.bits",
-        "mixed.bits_per_byte",
+        F.col("log10_probability").alias("score"),
+        "bits",
+        "bits_per_byte",
     )
 
 

@@ -9,33 +9,47 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.llm import context_mixing as mixing
+from ordertide.llm.entries import broadcast_entries
+from ordertide.llm.queries import language_model_scores
+from ordertide.llm.texts import BEFORE_TEXT, END_OF_TEXT
 from ordertide.llm.unigram import with_unigram_scores
 from tests.llm.corpora import documents, prose, with_clashing_columns, words_of
 from tests.rows import values
 
-SLOT_BITS = 14
 TRAINING = [prose(random.Random(seed), 150) for seed in range(80)] + ["Ünï, 42!", "", None]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return mixing.fit_context_mixing(with_clashing_columns(documents(spark, TRAINING)), SLOT_BITS)
+    return mixing.fit_context_mixing(with_clashing_columns(documents(spark, TRAINING)))
 
 
 def scores(spark, model, texts, field):
-    scored = documents(spark, texts).select("doc_id", model.score("text")[field].alias("score"))
-    return [score for _, score in values(scored)]
+    scored = model.with_scores(with_clashing_columns(documents(spark, texts)))
+    return [score for _, score in values(scored, "doc_id", field)]
+
+
+def log_odds_for(spark, model, texts):
+    grams = np.unique(np.concatenate(mixing.grams_of(texts)))
+    wanted = spark.createDataFrame([(gram,) for gram in grams.tolist()], "key long")
+    entries = broadcast_entries(model.counts.log_odds(wanted), np.int8, 32).value
+    return lambda keys: entries.values[entries.find(keys)]
 
 
 def bits_of(text):
     """For each bit: its byte's index, its gate, each predictor's counter, and its value."""
-    data, histories, _, (size,) = mixing.lay_out([(text or "").encode().lower()])
-    slots = mixing.cells_of(histories[:size], data, 16 << SLOT_BITS) // 16
-    for at in range(size):
-        digits, gate = f"{data[at]:08b}", mixing.GATE_OF_BYTE[int(histories[at]) >> 56]
+    data = BEFORE_TEXT * 8 + (text or "").encode().lower() + END_OF_TEXT
+    for at, byte in enumerate(data[8:]):
+        digits, past = f"{byte:08b}", data[at : at + 8]
         for bit, digit in enumerate(digits):
-            counters = [(slot, digits[bit // 4 * 4 : bit]) for slot in slots[:, bit // 4, at]]
-            yield at, (gate, bit), counters, int(digit)
+            counters = [(past[-order:], digits[:bit]) for order in mixing.ORDERS]
+            yield at, (mixing.GATE_OF_BYTE[past[-1]], bit), counters, int(digit)
+
+
+def counted_bit_by_bit(texts):
+    return Counter(
+        (counter, bit) for text in texts for *_, found, bit in bits_of(text) for counter in found
+    )
 
 
 def coded_bit_by_bit(text, counts):
@@ -61,21 +75,43 @@ def coded_bit_by_bit(text, counts):
 
 
 def test_code_lengths_equal_those_of_a_bit_by_bit_coder(spark, model):
-    counts = Counter(
-        (counter, bit) for text in TRAINING for *_, found, bit in bits_of(text) for counter in found
-    )
+    counts = counted_bit_by_bit(TRAINING)
     texts = [None, "", "Ünï", "x" * 127, prose(random.Random(-1), 200).upper(), "?!, é" * 150]
     expected = [coded_bit_by_bit(text, counts) for text in texts]
     assert scores(spark, model, texts, "bits") == pytest.approx(expected, rel=1e-3)
 
 
-def test_no_text_is_told_its_own_bits(model):
+@pytest.mark.parametrize("max_broadcast_grams", [0, 500])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, max_broadcast_grams, monkeypatch):
+    monkeypatch.setattr("ordertide.llm.entries._WAVE_ENTRIES", 1000)
+    joining = mixing.fit_context_mixing(documents(spark, TRAINING), max_broadcast_grams)
+    assert len(joining.common.value.values) <= max_broadcast_grams
+    texts = [None, "", *TRAINING[:3], prose(random.Random(-1), 200), (9, "twice"), (9, "twice")]
+    assert scores(spark, joining, texts, "bits") == scores(spark, model, texts, "bits")
+
+
+def test_millions_of_other_contexts_leave_a_score_as_it_is(spark, tmp_path):
+    # Made-up noise that shares no byte with the prose.
+    draw = random.Random(7)
+    noise = ["".join(draw.choices("0123456789!#$%&()*+,-./:;<=>?@", k=50_000)) for _ in range(30)]
+    rows = [(None, text) for text in TRAINING[:20] + noise] + [(0, TRAINING[20])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    scored = language_model_scores(spark, str(tmp_path))
+    assert scored.count() == len(rows)
+
+    found = scored.where("doc_id = 0").first()
+    counts = counted_bit_by_bit(TRAINING[: 21 - found.held_out] + [text[:1] for text in noise])
+    assert found.bits == pytest.approx(coded_bit_by_bit(TRAINING[20], counts), rel=1e-3)
+
+
+def test_no_text_is_told_its_own_bits(spark, model):
     start = prose(random.Random(5), 60).encode()
     alternatives = [start + bytes([byte]) for byte in range(256)]
-    bits = mixing.code_lengths(model.cells.value, alternatives)
-    assert bits.min() > 2 * len(start.split())
     every_short_text = [bytes([byte]) for byte in range(255)] + [b""]
-    assert (2.0 ** -mixing.code_lengths(model.cells.value, every_short_text)).sum() <= 1
+    log_odds = log_odds_for(spark, model, alternatives + every_short_text)
+    bits = mixing.code_lengths(log_odds, alternatives)
+    assert bits.min() > 2 * len(start.split())
+    assert (2.0 ** -mixing.code_lengths(log_odds, every_short_text)).sum() <= 1
 
 
 def test_unseen_prose_costs_far_less_than_its_shuffled_letters(spark, model):
@@ -91,14 +127,15 @@ def test_the_mixer_learns_while_it_reads_a_very_long_foreign_text(spark, model):
     assert overall < 0.9 * early
 
 
-def test_a_score_does_not_depend_on_the_rows_beside_it(model):
+def test_a_score_does_not_depend_on_the_rows_beside_it(spark, model):
     texts = sorted((text.encode() for text in TRAINING[:9]), key=len, reverse=True)
-    alone = [mixing.code_lengths(model.cells.value, [text])[0] for text in texts]
-    assert mixing.code_lengths(model.cells.value, texts).tolist() == alone
+    log_odds = log_odds_for(spark, model, texts)
+    alone = [mixing.code_lengths(log_odds, [text])[0] for text in texts]
+    assert mixing.code_lengths(log_odds, texts).tolist() == alone
 
 
 def test_a_model_of_nothing_spends_eight_bits_on_each_byte(spark):
-    untrained = mixing.fit_context_mixing(documents(spark, []), SLOT_BITS)
+    untrained = mixing.fit_context_mixing(documents(spark, []))
     assert scores(spark, untrained, ["abc"], "bits") == pytest.approx([32], abs=1e-3)
 
 
