@@ -5,114 +5,176 @@ index vectors of its neighbours throughout the corpus. Documents pool the meanin
 and a small network learns the label from those pools.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.llm.entries import (
+    Entries,
+    broadcast_entries,
+    listed_entries,
+    packed,
+    scored_with_entries,
+)
+from ordertide.llm.frames import commonest, stored_steps
 from ordertide.llm.labelled import collect_examples, examples
 from ordertide.llm.network import Network, fit_network
-from ordertide.llm.tallies import tally
 from ordertide.llm.texts import distinct, folded_chunks, word_hashes
+from ordertide.session import materialize
 
 DIMENSIONS = 64
 _POOLED = DIMENSIONS + 4
 _WORDS_AT_ONCE = 1 << 14
+_COUNT_BYTES = 1 << 22
 # The bytes of a word's hash that place its two signed entries as a left and as a right neighbour.
 _AS_LEFT, _AS_RIGHT = (4, 5), (6, 7)
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The table of all word vectors, and a broadcast of the commonest."""
+
+    vectors: DataFrame
+    common: Broadcast
+
+    def pooled(
+        self, documents: DataFrame, name: str, kind: str, read: Callable[[np.ndarray], pa.Array]
+    ) -> DataFrame:
+        """Replace ``text`` by a column ``name`` of type ``kind``: what ``read`` makes of pools."""
+        common = self.common
+
+        def vectors_for(words: DataFrame) -> DataFrame:
+            value = F.coalesce("value", F.lit(np.zeros(DIMENSIONS, np.float32).tobytes()))
+            return words.join(self.vectors, "key", "left").select("key", value.alias("value"))
+
+        @F.arrow_udf(f"struct<{name}: {kind}>")
+        def from_pools(texts: pa.Array, rare: pa.Array) -> pa.Array:
+            others = Entries(*listed_entries(rare, np.float32, DIMENSIONS))
+            pools = pool(common.value.completed_by(others), texts)
+            return pa.StructArray.from_arrays([read(pools)], [name])
+
+        return scored_with_entries(documents, _words, common, vectors_for, from_pools)
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Word vectors by hashed word, and the network that reads their pools."""
+    """Word vectors, and the network that reads their pools."""
 
-    vectors: Broadcast
+    vocabulary: Vocabulary
     network: Network
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is of good quality; 0 for one that is null or blank."""
-        vectors, network = self.vectors, self.network
+    def with_scores(self, documents: DataFrame) -> DataFrame:
+        """Replace each whole ``text`` by ``score``, the probability that it is of good quality.
+
+        A null or blank text scores 0, and an unseen word has a vector of zeros. Every row gives one
+        row. Other columns pass through; one named ``score`` is replaced.
+        """
+        network = self.network
 
-        @F.arrow_udf("double")
-        def quality(texts: pa.Array) -> pa.Array:
-            pools = pool(vectors.value, texts)
-            return pa.array(np.where(pools.any(axis=1), network.probabilities(pools), 0.0))
+        def quality(pools: np.ndarray) -> pa.Array:
+            return pa.array(np.where(pools.any(axis=1), network.probabilities(pools), 0.0), "f8")
 
-        return quality(text)
+        return self.vocabulary.pooled(documents, "score", "double", quality)
 
 
 def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    vocabulary_bits: int = 16,
+    max_broadcast_words: int = 1 << 17,
     hidden: int = 32,
     seed: int = 0,
 ) -> QualityModel:
     """Learn word vectors from all documents, and the network from ``max_examples`` labelled ones.
 
-    ``labels`` has ``doc_id`` and ``label`` (see :func:`ordertide.llm.labelled.examples`). Words are
-    hashed into ``2 ** vocabulary_bits`` vectors, which bounds the model. Null and blank texts teach
-    nothing, a repeated id is one example, and other columns are ignored. Without any example, every
-    text with words scores one half.
+    ``labels`` has ``doc_id`` and ``label`` (see :func:`ordertide.llm.labelled.examples`). Each word
+    has its own vector. Up to ``max_broadcast_words`` of the commonest are broadcast and the rest
+    joined; scores do not depend on that number. Null and blank texts teach nothing, a repeated id
+    is one example, and other columns are ignored. Without any example, every text with words scores
+    one half.
     """
-    context = documents.sparkSession.sparkContext
-    vectors = context.broadcast(word_vectors(documents, vocabulary_bits))
 
-    @F.arrow_udf("binary")
-    def pooled(texts: pa.Array) -> pa.Array:
-        pools = pool(vectors.value, texts)
+    def as_bytes(pools: np.ndarray) -> pa.Array:
         return pa.array([row.tobytes() if row.any() else None for row in pools], pa.binary())
 
-    known = collect_examples(examples(documents, labels, max_examples), pooled("text"))
+    with stored_steps(documents.sparkSession) as store:
+        vectors = store(word_vectors(documents))
+        common = commonest(vectors, "count", max_broadcast_words)
+        words = Vocabulary(materialize(vectors), broadcast_entries(common, np.float32, DIMENSIONS))
+        chosen = store(examples(documents, labels, max_examples))
+        known = collect_examples(words.pooled(chosen, "pool", "binary", as_bytes), F.col("pool"))
     features = np.frombuffer(b"".join(known["value"].to_pylist()), np.float32).reshape(-1, _POOLED)
-    return QualityModel(vectors, fit_network(features, known["label"].to_numpy(), hidden, seed))
+    return QualityModel(words, fit_network(features, known["label"].to_numpy(), hidden, seed))
 
 
-def word_vectors(documents: DataFrame, vocabulary_bits: int) -> np.ndarray:
-    """One unit vector per hashed word, from its left and right neighbours in all documents."""
-    size = 1 << vocabulary_bits
+def word_vectors(documents: DataFrame) -> DataFrame:
+    """Per word, its hash as ``key``, its ``count`` and a unit vector of floats as ``value``.
 
-    def add_neighbours(sums: np.ndarray, texts: list[bytes]) -> None:
-        words = word_hashes(texts)
-        left = np.concatenate([text[:-1] for text in words])
-        right = np.concatenate([text[1:] for text in words])
-        for word, neighbour, entries in ((right, left, _AS_LEFT), (left, right, _AS_RIGHT)):
-            row = _vector_of(word, size) * DIMENSIONS
+    The vector comes from the word's left and right neighbours in all documents.
+    """
+    axes = [f"axis_{axis}" for axis in range(DIMENSIONS)]
+
+    def neighbours(texts: list[bytes]) -> pa.RecordBatch:
+        by_text = _words(texts)
+        words = np.concatenate(by_text)
+        rows, keys = pd.factorize(words)
+        owners = np.repeat(np.arange(len(texts)), [len(text) for text in by_text])
+        left = np.flatnonzero(owners[1:] == owners[:-1])
+        sums = np.zeros((DIMENSIONS, len(keys)), np.int32)
+        for word, neighbour, entries in ((left + 1, left, _AS_LEFT), (left, left + 1, _AS_RIGHT)):
+            row, hashes = rows[word], words[neighbour].view(np.uint8)
             for entry in entries:
-                code = neighbour.view(np.uint8)[entry::8]
-                np.add.at(sums, row + code % DIMENSIONS, 1 - 2 * (code >> 7).astype(np.int32))
-
-    def normalise(sums: np.ndarray) -> np.ndarray:
-        # The root keeps the commonest neighbours from drowning all others.
-        damped = (np.sign(sums) * np.sqrt(np.abs(sums))).reshape(-1, DIMENSIONS)
-        norms = np.linalg.norm(damped, axis=1, keepdims=True)
-        return (damped / np.maximum(norms, 1)).astype(np.float32)
-
-    return tally(documents, size * DIMENSIONS, add_neighbours, normalise).reshape(size, DIMENSIONS)
-
-
-def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
+                code = hashes[entry::8].astype(np.int32)
+                cells = code % DIMENSIONS * np.int64(len(keys)) + row
+                np.add.at(sums.ravel(), cells, 1 - 2 * (code >> 7))
+        return pa.record_batch([keys, np.bincount(rows), *sums], ["key", "count", *axes])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(neighbours, folded_chunks(batch["text"], _COUNT_BYTES))
+
+    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.column_stack([batch[axis].to_numpy() for axis in axes])
+            # The root keeps the commonest neighbours from drowning all others.
+            damped = np.sign(sums) * np.sqrt(np.abs(sums))
+            norms = np.linalg.norm(damped, axis=1, keepdims=True)
+            units = packed((damped / np.maximum(norms, 1)).astype(np.float32))
+            yield batch.select(["key", "count"]).append_column("value", units)
+
+    return (
+        documents.select("text")
+        .mapInArrow(count, "key long, count long, " + ", ".join(f"{axis} int" for axis in axes))
+        .groupBy("key")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ["count", *axes]))
+        .mapInArrow(normalise, "key long, count long, value binary")
+    )
+
+
+def pool(vectors_of: Callable[[np.ndarray], np.ndarray], texts: pa.Array) -> np.ndarray:
     """Per text, the mean of its word vectors and four measures of how they vary.
 
-    These are the mean's length, the mean cosine of neighbours, the share of different vectors and
+    These are the mean's length, the mean cosine of neighbours, the share of different words and
     the logarithm of their number. A text without words pools to zeros.
     """
     pools = np.zeros((len(texts), _POOLED), np.float32)
-    all_words = (words for chunk in folded_chunks(texts) for words in word_hashes(chunk))
+    all_words = (words for chunk in folded_chunks(texts) for words in _words(chunk))
     for row, words in zip(pools, all_words, strict=True):
-        entries, mean, cosines = _vector_of(words, len(vectors)), row[:DIMENSIONS], 0.0
+        mean, cosines = row[:DIMENSIONS], 0.0
         for start in range(0, len(words), _WORDS_AT_ONCE):
-            found = vectors.take(entries[start : start + _WORDS_AT_ONCE + 1], axis=0)
+            found = vectors_of(words[start : start + _WORDS_AT_ONCE + 1])
             mean += found[:_WORDS_AT_ONCE].sum(axis=0) / len(words)
             cosines += np.vdot(found[1:], found[:-1]) / len(words)
-        variety = len(distinct(entries)) / max(len(words), 1)
+        variety = len(distinct(words)) / max(len(words), 1)
         row[DIMENSIONS:] = np.linalg.norm(mean), cosines, variety, np.log1p(len(words))
     return pools
 
 
-def _vector_of(words: np.ndarray, size: int) -> np.ndarray:
-    return words.view(np.int64) & (size - 1)
+def _words(texts: list[bytes]) -> list[np.ndarray]:
+    return [words.view(np.int64) for words in word_hashes(texts)]

@@ -58,14 +58,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, by a model that saw no held-out label."""
     documents = read_table(spark, data_dir, "documents")
     model = fit_quality_model(documents, training_labels(spark, data_dir, "quality"))
-    return _classified(documents, model.score("text"), GOOD_FROM)
+    return _classified(model.with_scores(documents.select("doc_id", "text")), GOOD_FROM)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that saw no held-out label."""
     documents = read_table(spark, data_dir, "documents")
     model = fit_toxicity_model(documents, training_labels(spark, data_dir, "toxic"))
-    return _classified(documents, model.score("text"), TOXIC_FROM)
+    return _classified(documents.withColumn("score", model.score("text")), TOXIC_FROM)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +144,6 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def _classified(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
-    scored = documents.select("doc_id", _in_fold(0, of=5).alias("held_out"), score.alias("score"))
+def _classified(documents: DataFrame, threshold: float) -> DataFrame:
+    scored = documents.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

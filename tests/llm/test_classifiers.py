@@ -11,7 +11,7 @@ from ordertide.llm import kneser_ney
 from ordertide.llm.kneser_ney import OPEN_VOCABULARY
 from ordertide.llm.labelled import examples
 from ordertide.llm.network import fit_network
-from ordertide.llm.quality import fit_quality_model, word_vectors
+from ordertide.llm.quality import QualityModel, fit_quality_model, word_vectors
 from ordertide.llm.texts import word_hashes
 from ordertide.llm.toxicity import fit_toxicity_model
 from tests.llm.corpora import documents, labels, prose, with_clashing_columns
@@ -32,6 +32,8 @@ def insulting(draw, words, endings=("ish", "ox", "ard")):
 
 def scores(spark, model, rows):
     given = with_clashing_columns(documents(spark, rows))
+    if isinstance(model, QualityModel):
+        return [score for _, score in values(model.with_scores(given), "doc_id", "score")]
     return [score for _, score in values(given.select("doc_id", model.score("text").alias("p")))]
 
 
@@ -56,7 +58,7 @@ def test_unseen_and_odd_texts_are_classified(spark, fit, negative, positive):
 
 def test_models_without_examples_still_answer(spark):
     texts, unlabelled = documents(spark, ["some words"]), labels(spark, [])
-    assert scores(spark, fit_quality_model(texts, unlabelled, vocabulary_bits=8), ["a b"]) == [0.5]
+    assert scores(spark, fit_quality_model(texts, unlabelled), ["a b"]) == [0.5]
     assert scores(spark, fit_toxicity_model(texts, unlabelled), ["a b"])[0] < 0.5
     assert scores(spark, fit_toxicity_model(texts, labels(spark, [(0, 0)])), ["a b"])[0] < 0.5
 
@@ -70,8 +72,9 @@ def test_the_examples_are_bounded_and_do_not_depend_on_partitioning(spark):
 
 def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     texts = ["the cat sat", "the dog sat", "a tax rose", "sat cow the"]
-    vectors = word_vectors(documents(spark, texts), vocabulary_bits=12)
-    cat, dog, tax, cow = vectors[word_hashes([b"cat dog tax cow"])[0] % 4096]
+    rows = word_vectors(documents(spark, texts)).collect()
+    vectors = {row.key: np.frombuffer(row.value, np.float32) for row in rows}
+    cat, dog, tax, cow = map(vectors.get, word_hashes([b"cat dog tax cow"])[0].view(np.int64))
     assert cat @ dog == pytest.approx(1) and max(cat @ tax, cat @ cow) < 0.6
 
 
