@@ -21,7 +21,6 @@ from ordertide.session import materialize
 from ordertide.sources.scratch import Store
 
 _SHINGLES_PER_ROW = 8
-_DONORS = 8
 _PARITY_WORDS = 16
 
 
@@ -85,7 +84,7 @@ def _signed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per line that is not blank: where it stands, its hash as ``node``, and its band ``buckets``.
 
     One permutation serves the whole signature (Li, Owen and Zhang, 2012): each shingle competes for
-    the minimum of one slot only, and an empty slot borrows from random others of its own choice.
+    the minimum of one slot only, and an empty slot borrows from all others in an order of its own.
     Shingles are exploded and aggregated at once, which runs as generated code where a lambda over
     an array would be interpreted.
     """
@@ -96,7 +95,7 @@ def _signed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     size, rows, draw = 2 * similarity.width, similarity.band_rows, random.Random(similarity.seed)
     slots = [f"slot_{slot}" for slot in range(similarity.bands * rows)]
-    filled = [F.coalesce(slot, *draw.choices(slots, k=_DONORS), "least") for slot in slots]
+    filled = [F.coalesce(slot, *draw.sample(slots, len(slots))) for slot in slots]
     bands = [F.xxhash64(F.lit(at), *filled[at : at + rows]) for at in range(0, len(slots), rows)]
     starts = F.sequence(F.lit(1), F.greatest(F.length("units") - size + 1, F.lit(1)), F.lit(2))
     minima = (f"min(hash) FILTER (WHERE slot = {at}) AS {name}" for at, name in enumerate(slots))
@@ -108,7 +107,7 @@ def _signed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumn("hash", F.hash(F.substring("units", "start", size), F.lit(similarity.seed)))
         .withColumn("slot", F.shiftrightunsigned("hash", 1) % len(slots))
         .groupBy(*where)
-        .agg(*map(F.expr, minima), F.min("hash").alias("least"))
+        .agg(*map(F.expr, minima))
         .select(*where, F.array(*bands).alias("buckets"))
     )
 

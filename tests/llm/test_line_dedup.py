@@ -98,3 +98,11 @@ def test_very_long_lines_are_compared_to_their_ends(spark):
 def test_long_lines_of_very_few_shingles_are_found_too(spark):
     texts = [f"{word * 400}\n{word * 3000}" for word in ("the ", "a ", "buy now! ", "=", "-*")]
     assert values(drop_repeated_lines(documents(spark, texts)), "lines_removed") == [1] * 5
+
+
+def test_the_usual_bands_find_nearly_all_short_lines_at_the_threshold(spark):
+    # Twelve letters have five shingles, four of which stay when the last letter goes.
+    draw = random.Random(6)
+    lines = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(3000)]
+    found = drop_repeated_lines(documents(spark, [f"{line}\n{line[:-1]}" for line in lines]))
+    assert found.where("lines_removed = 1").count() >= 0.97 * len(lines)
