@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm import kneser_ney
-from ordertide.llm.frames import commonest, stored_steps
+from ordertide.llm.frames import commonest, document_key, stored_steps
+from ordertide.llm.jaccard_join import ShingleSimilarity, similarity_classes
 from ordertide.llm.labelled import collect_examples, examples, fit_logistic
-from ordertide.llm.texts import distinct, folded_chunks, shingle_set, word_hashes
+from ordertide.llm.texts import distinct, folded_chunks
 from ordertide.sources.scratch import Store
 
 # Margins are calibrated on a scale that is linear up to about this size and logarithmic beyond.
 _MARGIN_UNIT = 0.03
-_SKETCH_WORDS = 3
+_NEAR_COPIES = ShingleSimilarity(width=3, percent=80)
 
 
 @dataclass(frozen=True)
@@ -66,12 +67,12 @@ def fit_toxicity_model(
     ``labels`` has ``doc_id`` and ``label`` (see :func:`ordertide.llm.labelled.examples`). The
     models list up to ``max_ngrams`` of the commonest words and bigrams that reach ``min_counts``;
     all others count towards the backoff. A bigram counts once per text, and repeated rows, copies
-    and most near copies as one text. Texts without words teach nothing, and other columns are
-    ignored. Without examples nothing is called toxic.
+    and near copies (80% of their three-word shingles alike) as one text per label. Texts without
+    words teach nothing, and other columns are ignored. Without examples nothing is called toxic.
     """
     spark = documents.sparkSession
     with stored_steps(spark) as store:
-        chosen = store(_without_copies(examples(documents, labels, max_examples)))
+        chosen = store(_without_copies(examples(documents, labels, max_examples), store))
         counts = _weighted_ngrams(store(_bigram_counts(chosen)), min_counts, store)
         table = commonest(counts, "count", max_ngrams).toArrow().sort_by("gram")
         levels = kneser_ney.estimate({name: table[name].to_numpy() for name in table.column_names})
@@ -84,18 +85,14 @@ def fit_toxicity_model(
     return ToxicityModel(model.levels, float(slope), float(intercept))
 
 
-def _without_copies(chosen: DataFrame) -> DataFrame:
-    """One example per label and MinHash, or a family's own words would pass for its label's."""
-
-    @F.arrow_udf("long")
-    def min_hash(column: pa.Array) -> pa.Array:
-        texts = (words for chunk in folded_chunks(column) for words in word_hashes(chunk))
-        least = [shingle_set(words, _SKETCH_WORDS)[:1].view(np.int64).sum() for words in texts]
-        return pa.array(least, pa.int64())
-
+def _without_copies(chosen: DataFrame, store: Store) -> DataFrame:
+    """One example per label and class of near copies, or their words would pass for the label's."""
+    # Different texts may share an id, so the classes are named by the key of both.
+    keyed = store(chosen.withColumn("document", document_key()))
+    classes = similarity_classes(keyed.selectExpr("document AS doc_id", "text"), _NEAR_COPIES)
+    members = keyed.join(classes.withColumnRenamed("doc_id", "document").distinct(), "document")
     first = F.min(F.struct("doc_id", "text")).alias("first")
-    families = chosen.withColumn("family", min_hash("text")).groupBy("family", "label")
-    return families.agg(first).select("first.*", "label")
+    return members.groupBy("component_id", "label").agg(first).select("first.*", "label")
 
 
 def _bigram_counts(chosen: DataFrame) -> DataFrame:
