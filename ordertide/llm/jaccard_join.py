@@ -5,11 +5,14 @@ global order, rare ones first, two sets that overlap in ``o`` shingles share at
 first ``size - o + m``. Each document picks the ``m`` for which its estimated cost is lowest. Pairs
 meet at their first match, and are verified only if their lengthened prefixes have as many matches
 as the smaller ``m`` of the two demands.
+
+Chance meetings grow faster than the corpus. So a pair is given prefixes and texts only if two small
+bitmaps cannot prove it too different, and pairs are compared in waves of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm import buckets
-from ordertide.llm.frames import document_key, join_counted, stored_steps
+from ordertide.llm.frames import document_key, join_counted, screened, stored_steps
 from ordertide.llm.tallies import tally
 from ordertide.llm.texts import folded_chunks, shingle_set, word_hashes
 from ordertide.llm.union_find import least_ids
@@ -26,6 +29,12 @@ from ordertide.sources.scratch import Store
 
 # Per shingle, fetching and verifying a whole set costs this many times a comparison of prefixes.
 _VERIFY_COST = 3
+# A bitmap has at least so many bits for each shingle in which two linked sets may differ.
+_BITS_PER_DIFFERENCE = 3
+# About how large a bitmap and a prefix are beside their text.
+_BITMAP_SHARE, _PREFIX_SHARE = 1 / 32, 1 / 2
+# However small the corpus, a wave may carry the texts of so many shingles.
+_WAVE_SHINGLES = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -85,7 +94,7 @@ def similar_pairs(
     with stored_steps(documents.sparkSession) as store:
         _, texts, members = _index(documents, similarity, store)
         candidates = _candidates(buckets.without_teams(members), texts, similarity.percent, store)
-        links = store(_verified(candidates, documents, texts, similarity, store))
+        links = _verified(candidates, documents, texts, similarity, store)
         ids = texts.selectExpr("node", "first_id AS content")
         named = buckets.with_contents(links, ids).selectExpr(
             "least(left, right) AS doc_id", "greatest(left, right) AS other_id", "jaccard"
@@ -119,7 +128,11 @@ def _classes(documents: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
         verify = partial(
             _verified, documents=documents, texts=texts, similarity=similarity, store=store
         )
-        to_pivots, teams = buckets.form_teams(members, texts, verify, store)
+
+        def accepted(proposals: DataFrame) -> DataFrame:
+            return verify(store(_plausible(proposals, texts, similarity.percent)))
+
+        to_pivots, teams = buckets.form_teams(members, texts, accepted, store)
         others = verify(_candidates(store(teams), texts, similarity.percent, store))
         components = store(least_ids(texts, to_pivots.union(others.drop("jaccard")), store))
         classes = join_counted(profiles, components, "node", "copies", "left").select(
@@ -143,7 +156,7 @@ def _index(
     )
     texts = store(
         profiles.where("size > 0")
-        .groupBy("node", "size", "matches", "prefix")
+        .groupBy("node", "size", "matches", "prefix", "parity")
         .agg(
             F.min("doc_id").alias("first_id"),
             F.min("document").alias("document"),
@@ -174,14 +187,22 @@ def _frequencies(documents: DataFrame, similarity: ShingleSimilarity) -> np.ndar
     return np.maximum(counts - max(np.quantile(counts, 0.1), 1), 0)
 
 
+def _parity(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit. Its number of words is a power of two."""
+    differences = 2 * len(shingles) * (100 - percent) // (100 + percent)
+    bits = max(1 << (_BITS_PER_DIFFERENCE * differences).bit_length(), 64)
+    flips = np.bincount((shingles >> 32).view(np.int64) & (bits - 1), minlength=bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 def _prefix_column(
     frequencies: np.ndarray, documents: DataFrame, similarity: ShingleSimilarity
 ) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(frequencies)
 
-    @F.arrow_udf("size long, matches int, prefix array<long>")
+    @F.arrow_udf("size long, matches int, prefix array<long>, parity array<long>")
     def prefix_of(texts: pa.Array) -> pa.Array:
-        sizes, demands, prefixes = [], [], []
+        sizes, demands, prefixes, parities = [], [], [], []
         for chunk in folded_chunks(texts):
             for shingles in _shingle_sets(chunk, similarity.width):
                 frequency = shared.value[_counter_of(shingles, similarity)]
@@ -189,8 +210,10 @@ def _prefix_column(
                 sizes.append(len(shingles))
                 demands.append(matches)
                 prefixes.append(prefix.view(np.int64))
-        fields = sizes, pa.array(demands, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays(fields, ["size", "matches", "prefix"])
+                parities.append(_parity(shingles, similarity.percent))
+        lists = (pa.array(rows, pa.list_(pa.int64())) for rows in (prefixes, parities))
+        fields = sizes, pa.array(demands, pa.int32()), *lists
+        return pa.StructArray.from_arrays(fields, ["size", "matches", "prefix", "parity"])
 
     return prefix_of("text")
 
@@ -202,7 +225,8 @@ def _candidates(teams: DataFrame, texts: DataFrame, percent: int, store: Store)
         return F.expr(f"({percent} * ({one}.size + {other}.size + 1) + 99) div {100 + percent}")
 
     has_room = F.expr("least(a.size - a.position, b.size - b.position)") >= overlap("a", "b")
-    met = store(buckets.open_pairs(teams, has_room).select(*buckets.pair_ends()).distinct())
+    total = F.expr("a.size + b.size AS total")
+    met = store(buckets.open_pairs(teams, has_room).select(*buckets.pair_ends(), total).distinct())
 
     demanded = F.least("left.matches", "right.matches")
     left, right = (
@@ -211,7 +235,40 @@ def _candidates(teams: DataFrame, texts: DataFrame, percent: int, store: Store)
     )
     prefixes = texts.select("node", F.struct("size", "matches", "prefix").alias("content"))
     is_candidate = F.size(F.array_intersect(left, right)) >= demanded
-    return store(buckets.with_contents(met, prefixes).where(is_candidate).select("node", "other"))
+
+    def matching(wave: DataFrame) -> DataFrame:
+        compared = buckets.with_contents(wave, screened(prefixes, _ends(wave), "node"))
+        return compared.where(is_candidate).select("node", "other", "total")
+
+    plausible = partial(_plausible, texts=texts, percent=percent)
+    remaining = _in_waves(met, plausible, _BITMAP_SHARE, texts, store)
+    return _in_waves(remaining, matching, _PREFIX_SHARE, texts, store)
+
+
+def _plausible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The stored pairs that their bitmaps do not rule out, with the ``total`` of their two sizes.
+
+    Folded to the length of the shorter bitmap, each unequal bit takes a shingle that one set lacks.
+    """
+    words = F.least(F.size("left.parity"), F.size("right.parity"))
+
+    def folded(parity: Column, word: Column) -> Column:
+        later = F.sequence(word, F.size(parity) - 1, words)
+        return F.aggregate(later, F.expr("0L"), lambda bits, at: bits.bitwiseXOR(parity[at]))
+
+    def count(unequal: Column, word: Column) -> Column:
+        left, right = (folded(F.col(f"{side}.parity"), word) for side in ("left", "right"))
+        return unequal + F.bit_count(left.bitwiseXOR(right))
+
+    unequal = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), count)
+    differences = F.greatest(unequal, F.expr("abs(left.size - right.size)"))
+    total = F.col("left.size") + F.col("right.size")
+    bitmaps = texts.select("node", F.struct("size", "parity").alias("content"))
+    return (
+        buckets.with_contents(pairs, bitmaps)
+        .where((100 + percent) * differences <= (100 - percent) * total)
+        .select("node", "other", total.alias("total"))
+    )
 
 
 def _verified(
@@ -223,28 +280,53 @@ def _verified(
 ) -> DataFrame:
     """The stored ``pairs`` whose whole sets are similar enough, with their ``jaccard``."""
 
-    @F.arrow_udf("array<long>")
-    def set_of(column: pa.Array) -> pa.Array:
-        chunks = (_shingle_sets(chunk, similarity.width) for chunk in folded_chunks(column))
-        sets = [shingles.view(np.int64) for chunk in chunks for shingles in chunk]
-        return pa.array(sets, pa.list_(pa.int64()))
-
-    paired = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    sets = store(
-        documents.select(document_key().alias("document"), "text")
-        .join(texts.join(paired, "node").select("document", "node"), "document")
-        .distinct()
-        .select("node", set_of("text").alias("content"))
-    )
+    def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
+        for chunk in folded_chunks(column):
+            different = list(set(chunk))
+            sets = dict(zip(different, _shingle_sets(different, similarity.width), strict=True))
+            yield from map(sets.get, chunk)
+
+    @F.arrow_udf("long")
+    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
+        sets = zip(sets_of(left), sets_of(right), strict=True)
+        return pa.array([len(np.intersect1d(*two, assume_unique=True)) for two in sets], pa.int64())
+
+    def compared(wave: DataFrame) -> DataFrame:
+        wanted = texts.join(_ends(wave).distinct(), "node").select("document")
+        contents = (
+            screened(documents.select(document_key().alias("document"), "text"), wanted, "document")
+            .select(F.xxhash64("text").alias("node"), F.col("text").alias("content"))
+            .dropDuplicates(["node"])
+        )
+        both = buckets.with_contents(wave, contents)
+        return both.select("node", "other", "total", overlap("left", "right").alias("common"))
+
     common, total = F.col("common"), F.col("total")
     return (
-        buckets.with_contents(pairs, sets)
-        .select(
-            "node",
-            "other",
-            F.size(F.array_intersect("left", "right")).cast("long").alias("common"),
-            (F.size("left").cast("long") + F.size("right")).alias("total"),
-        )
+        _in_waves(pairs, compared, 1, texts, store)
         .where((100 + similarity.percent) * common >= similarity.percent * total)
         .select("node", "other", (common / (total - common)).alias("jaccard"))
     )
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("node", "other")).alias("node"))
+
+
+def _in_waves(
+    pairs: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    share: float,
+    texts: DataFrame,
+    store: Store,
+) -> DataFrame:
+    """Store what ``step`` makes of stored pairs, when it shuffles a ``share`` of their texts' size.
+
+    A wave carries about as much as the corpus holds, and its shuffle files go before the next.
+    """
+    load = share * pairs.agg(F.zeroifnull(F.sum("total"))).first()[0]
+    if load <= _WAVE_SHINGLES:
+        return store(step(pairs))
+    waves = 1 + int(load // max(texts.agg(F.sum("size")).first()[0], _WAVE_SHINGLES))
+    wave = F.pmod(F.xxhash64("node", "other"), F.lit(waves))
+    return reduce(DataFrame.union, [store(step(pairs.where(wave == at))) for at in range(waves)])

@@ -22,6 +22,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
+from tests.llm.traffic import largest_shuffle
 from tests.rows import values
 
 SMALL = ShingleSimilarity(counter_bits=12)
@@ -112,3 +113,22 @@ def test_one_row_of_each_class_is_kept_with_its_columns(odd_documents):
     kept = drop_near_duplicates(odd_documents, SMALL)
     assert kept.dtypes == odd_documents.dtypes
     assert values(kept, "doc_id") == [1, 2, 3, 4, 5, 6, 8, 9, 11]
+
+
+def test_texts_that_only_share_a_passage_are_not_shuffled_once_per_pair(spark):
+    # One counter tells rare from common shingles as badly as the crowded ones of a huge corpus.
+    draw = random.Random(8)
+    passage = prose(draw, 200, vocabulary=10**7)
+    quoting = [f"{passage} {prose(draw, 200, vocabulary=10**7)}" for _ in range(120)]
+    given, blurred = documents(spark, quoting), ShingleSimilarity(counter_bits=0)
+    found, shuffled = largest_shuffle(spark, lambda: similarity_classes(given, blurred))
+    assert values(found, "component_id") == list(range(120))
+    assert shuffled < 200 * len(list(combinations(quoting, 2)))
+
+
+def test_waves_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("ordertide.llm.jaccard_join._WAVE_SHINGLES", 1)
+    words = prose(random.Random(9), 130, vocabulary=10**7).split()
+    growing = [" ".join(words[:size]) for size in range(70, 130, 7)]
+    expected = [(*pair, share) for pair, share in all_links(growing, SMALL).items()]
+    assert values(similar_pairs(documents(spark, growing), SMALL)) == expected
