@@ -5,7 +5,9 @@ from itertools import combinations
 
 from ordertide.llm import buckets
 from ordertide.llm.line_dedup import LineSimilarity, drop_repeated_lines
+from ordertide.session import default_settings
 from tests.llm.corpora import documents, edited, least_reachable, prose, with_clashing_columns
+from tests.llm.traffic import largest_shuffle
 from tests.rows import values
 
 # With so many bands that no alike pair is missed, the result can be compared exactly.
@@ -106,3 +108,13 @@ def test_the_usual_bands_find_nearly_all_short_lines_at_the_threshold(spark):
     lines = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(3000)]
     found = drop_repeated_lines(documents(spark, [f"{line}\n{line[:-1]}" for line in lines]))
     assert found.where("lines_removed = 1").count() >= 0.97 * len(lines)
+
+
+def test_texts_that_keep_all_lines_are_not_shuffled_for_the_rewrite(spark):
+    draw = random.Random(7)
+    texts = [prose(draw, 300, vocabulary=10**7) for _ in range(200)]
+    found = drop_repeated_lines(documents(spark, [*texts, "twice\ntwice"]))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows, shuffled = largest_shuffle(spark, lambda: values(found, "doc_id", "text"))
+    assert rows == list(enumerate([*texts, "twice"]))
+    assert shuffled < sum(map(len, texts)) / 10
