@@ -1,8 +1,8 @@
 """Giving every text the entries that it needs from a model that grows with the corpus.
 
-An entry is a 64-bit ``key`` with a binary ``value`` of fixed width. The commonest entries are
-broadcast, and all others are joined to the documents that need them. The size of the broadcast
-therefore chooses a plan, never a result.
+An entry is a 64-bit ``key`` with a binary ``value``. The commonest entries are broadcast, and all
+others are joined to the documents that need them. The size of the broadcast therefore chooses a
+plan, never a result.
 """
 
 from collections.abc import Callable
@@ -23,6 +23,8 @@ from ordertide.session import materialize
 _SPREAD = np.int64(0x2545F4914F6CDD1D)
 # Many entries are joined in several waves, so that only one wave's shuffle files take up disk.
 _WAVE_ENTRIES, _MAX_WAVES = 1 << 21, 4
+# The number of waves can be told from one document in so many.
+_PROBE_ONE_IN = 64
 
 
 class Entries:
@@ -60,11 +62,17 @@ def packed(values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(row, len(values), buffers).cast(pa.binary())
 
 
-def listed_entries(rare: pa.Array, dtype: type, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in some texts' lists of entries, and a row of values for each."""
+def listed_values(rare: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The distinct keys in some texts' lists of entries, and the binary value of each."""
     listed = rare.flatten()
     keys, firsts = np.unique(listed.field("key").to_numpy(), return_index=True)
-    return keys, _unpacked(listed.field("value").take(firsts), dtype, width)
+    return keys, listed.field("value").take(firsts)
+
+
+def listed_entries(rare: pa.Array, dtype: type, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in some texts' lists of entries, and a row of values for each."""
+    keys, values = listed_values(rare)
+    return keys, _unpacked(values, dtype, width)
 
 
 def broadcast_entries(entries: DataFrame, dtype: type, width: int) -> Broadcast:
@@ -78,13 +86,14 @@ def scored_with_entries(
     documents: DataFrame,
     keys_of: Callable[[list[bytes]], list[np.ndarray]],
     common: Broadcast,
-    entries_for: Callable[[DataFrame], DataFrame],
+    entries: DataFrame | Callable[[DataFrame], DataFrame],
     score: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Replace ``text`` by the fields of the struct ``score(text, rare)``, in every row.
 
     ``rare`` lists the entries for those of a text's keys that ``common`` lacks, or is null.
-    ``entries_for`` gets a table with each missing ``key`` once, and returns an entry for each.
+    ``entries`` is a stored table, where an absent key has a null value, or a function that gets a
+    table with each missing ``key`` once and returns an entry for each.
     """
 
     def lacking(texts: list[bytes]) -> list[np.ndarray]:
@@ -95,11 +104,21 @@ def scored_with_entries(
         lists = [keys for texts in folded_chunks(column) for keys in lacking(texts)]
         return pa.array(lists, pa.list_(pa.int64()))
 
+    def lists_of(chosen: Column) -> DataFrame:
+        if lists is not None:
+            return lists.where(chosen)
+        # Otherwise the filter that Spark infers from an explode would find the keys a second time.
+        keys = rare_keys.asNondeterministic()("text").alias("keys")
+        return documents.select("text", document).where(chosen).select("document", keys).distinct()
+
+    def count_keys(listed: DataFrame) -> int:
+        return listed.agg(F.zeroifnull(F.sum(F.size("keys")))).first()[0]
+
     def scored(wave: Column) -> DataFrame:
         rare = (
-            lists.where(wave)
+            lists_of(wave)
             .select("document", key)
-            .join(entries, "key")
+            .join(entries, "key", "left")
             .repartition("document")
             .groupBy("document")
             .agg(F.collect_list(F.struct("key", "value")).alias("rare"))
@@ -109,9 +128,13 @@ def scored_with_entries(
 
     document, key = document_key().alias("document"), F.explode("keys").alias("key")
     with stored_steps(documents.sparkSession) as store:
-        lists = store(documents.select(document, rare_keys("text").alias("keys")).distinct())
-        entries = store(entries_for(store(lists.select(key).distinct())))
-        wanted = lists.agg(F.zeroifnull(F.sum(F.size("keys")))).first()[0]
+        if isinstance(entries, DataFrame):
+            # No key is needed before its wave, so none is stored.
+            lists, probe = None, F.pmod("document", F.lit(_PROBE_ONE_IN)) == 0
+            wanted = _PROBE_ONE_IN * count_keys(lists_of(probe))
+        else:
+            lists = store(documents.select(document, rare_keys("text").alias("keys")).distinct())
+            entries, wanted = store(entries(store(lists.select(key).distinct()))), count_keys(lists)
         waves = min(1 + wanted // _WAVE_ENTRIES, _MAX_WAVES)
         parts = [store(scored(F.pmod("document", F.lit(waves)) == at)) for at in range(waves)]
         results = reduce(DataFrame.union, parts).dropDuplicates(["document"])

@@ -7,7 +7,10 @@ import pyarrow as pa
 import pytest
 
 from ordertide.llm.quality import DIMENSIONS, fit_quality_model, pool, word_vectors
+from ordertide.llm.short_sums import decode_sums, encode_sums
+from ordertide.session import default_settings
 from tests.llm.corpora import documents, labels, prose
+from tests.llm.traffic import largest_shuffle
 from tests.rows import values
 
 MANY_WORDS = " ".join(f"w{number}" for number in range(70_000))
@@ -33,3 +36,26 @@ def test_joined_words_score_like_broadcast_ones_and_unseen_ones_have_no_meaning(
     )
     assert joined == pytest.approx(broadcast, rel=1e-12, abs=0)
     assert joined[0] == pytest.approx(joined[1], rel=1e-12, abs=0)
+
+
+def test_a_rare_word_takes_few_bytes_in_a_shuffle(spark):
+    given, known = documents(spark, [MANY_WORDS]), labels(spark, [(0, 1)])
+    _, shuffled = largest_shuffle(
+        spark, lambda: fit_quality_model(given, known, max_broadcast_words=0)
+    )
+    assert shuffled < 40 * 70_000
+
+
+def test_sums_of_every_size_are_stored_without_loss():
+    sizes = [0, 1, 63, 64, 127, 128, 2**15 - 1, 2**15, 2**31 - 1, 2**31, 2**50]
+    alone = [sign * size * np.eye(DIMENSIONS, dtype=int) for size in sizes for sign in (1, -1)]
+    sums = np.vstack([*alone, np.random.default_rng(0).integers(-2, 2, (50, DIMENSIONS))])
+    assert (decode_sums(encode_sums(sums)) == sums).all()
+    assert (decode_sums(encode_sums(sums)[200:]) == sums[200:]).all()
+
+
+def test_a_word_is_summed_across_batches(spark):
+    given = documents(spark, [prose(random.Random(seed), 40, vocabulary=30) for seed in range(60)])
+    expected = values(word_vectors(given))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert values(word_vectors(given)) == expected
