@@ -7,29 +7,41 @@ already paid for. They start afresh with each text, so a score never depends on
 
 A gram is a byte with its longest context. Its seven bytes are its key, so no two contexts share a
 count, and the table of counts grows with the corpus. A gram decides the log odds of all its bits in
-all orders, so a byte costs one lookup.
+all orders, so a byte costs one lookup. The commonest grams are broadcast. For the others, each bundle
+of texts asks the shards of that table, in one row for each shard.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.entries import (
-    Entries,
-    broadcast_entries,
-    listed_entries,
-    packed,
-    scored_with_entries,
+from ordertide.llm.bundles import (
+    count_bundles,
+    dealt,
+    parcels,
+    scored_in_bundles,
+    unwrapped,
+    wrapped,
 )
+from ordertide.llm.entries import SlottedEntries, broadcast_entries, packed
 from ordertide.llm.frames import commonest, stored_steps
-from ordertide.llm.texts import BEFORE_TEXT, END_OF_TEXT, byte_windows, folded_chunks
+from ordertide.llm.texts import (
+    BEFORE_TEXT,
+    END_OF_TEXT,
+    byte_windows,
+    distinct,
+    folded_chunks,
+    scramble,
+)
 from ordertide.session import materialize, shuffle_partitions
 
 # The contexts' lengths in bytes, and the weight that the mixer gives each at the start of a text.
@@ -48,13 +60,17 @@ GATE_OF_BYTE[ord("a") : ord("z") + 1] = 1
 GATE_OF_BYTE[0x80:] = 3
 
 _LANES = 48
+_LOOKUP_BLOCKS = 512
 _HISTORY = 8
 _CONTEXT_BITS = 8 * ORDERS[-1]
 # The alphabet bounds the counts of the short orders: there are under 2 ** 24 triples of bytes.
 _SHORT_ORDERS, _LONG_ORDERS = ORDERS[:2], ORDERS[2:]
-_COUNT_BYTES = 1 << 22
+_SHARED_BITS = 8 * _LONG_ORDERS[0]
+_COUNT_BYTES, _ASK_BYTES = 1 << 22, 1 << 21
 _FLUSH_GRAMS = 1 << 21
 _SHARD_GRAMS = 1 << 18
+# The factor has 31 bits, so its product with a shared context cannot overflow.
+_SHARD_FACTOR, _SHARD_SHIFT = 0x5BD1E995, 24
 
 
 @dataclass(frozen=True)
@@ -80,15 +96,28 @@ class ContextCounts:
 
         least_shards = 4 * shuffle_partitions(wanted.sparkSession)
         shards = max(least_shards, (self.size + wanted.count()) // _SHARD_GRAMS)
-        shared_bits = 8 * _LONG_ORDERS[0]
-        context = F.shiftright("key", _CONTEXT_BITS - shared_bits) % (1 << shared_bits)
         return (
             self.grams.unionByName(wanted.select("key", F.lit(0).alias("count")))
-            .withColumn("shard", F.pmod(F.xxhash64(context), F.lit(shards)))
+            .withColumn("shard", _shard_column(shards))
             .groupBy("shard")
             .applyInArrow(predict, "key long, value binary")
         )
 
+    def answers(self, requests: DataFrame, shards: int) -> DataFrame:
+        """For the ``keys`` that a ``bundle`` asks of a ``shard``, the long orders' log ``odds``."""
+
+        def answer(asking: pa.Table, counted: pa.Table) -> pa.Table:
+            grams, counts = counted["key"].to_numpy(), counted["count"].to_numpy()
+            totals = {order: _running_totals(grams, counts, order) for order in _LONG_ORDERS}
+            places, asked = pd.factorize(unwrapped(asking["keys"]))
+            sizes = pc.binary_length(asking["keys"]).to_numpy() // asked.itemsize
+            odds = wrapped(_gram_odds(totals, asked).take(places, axis=0), sizes)
+            return asking.select(["bundle", "keys"]).append_column("odds", odds)
+
+        counted = dealt(self.grams.withColumn("shard", _shard_column(shards)), "shard")
+        meeting = dealt(requests, "shard").groupBy("shard").cogroup(counted.groupBy("shard"))
+        return meeting.applyInArrow(answer, "bundle int, keys binary, odds binary")
+
 
 @dataclass(frozen=True)
 class ContextMixingModel:
@@ -104,27 +133,42 @@ class ContextMixingModel:
         so the probabilities of all texts add up to at most one. Every row gives one row. Other
         columns pass through, unless they have the name of a result.
         """
-        common, short = self.common, self.counts.short
+        return scored_in_bundles(documents, self._results)
 
-        def log_odds_with(rare: pa.Array) -> Callable[[np.ndarray], np.ndarray]:
-            grams, long_odds = listed_entries(rare, np.int8, 8 * len(_LONG_ORDERS))
-            odds = np.hstack([_gram_odds(short.value, grams), long_odds])
-            return common.value.completed_by(Entries(grams, odds))
-
-        @F.arrow_udf("bits double, bits_per_byte double, log10_probability double")
-        def code_length(column: pa.Array, rare: pa.Array) -> pa.Array:
-            texts = [text for chunk in folded_chunks(column) for text in chunk]
+    def _results(self, bundled: DataFrame, bundles: int) -> DataFrame:
+        common, short = self.common, self.counts.short
+        shards = max(bundles, self.counts.size // _SHARD_GRAMS)
+
+        def ask(bundle: pa.Table) -> pa.Table:
+            chunks = folded_chunks(bundle["text"], _ASK_BYTES)
+            grams = (distinct(np.concatenate(grams_of(texts))) for texts in chunks)
+            rare = distinct(np.concatenate([own[common.value.find(own) < 0] for own in grams]))
+            requests = parcels(_shards_of(rare, shards), keys=rare)
+            return requests.append_column("bundle", pa.repeat(bundle["bundle"][0], len(requests)))
+
+        def code(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+            rare = unwrapped(answers["keys"])
+            long_odds = unwrapped(answers["odds"], np.int8).reshape(-1, 8 * len(_LONG_ORDERS))
+            odds = np.hstack([_gram_odds(short.value, rare), long_odds])
+            log_odds = common.value.completed_by(SlottedEntries(rare, odds))
+
+            texts = [text for chunk in folded_chunks(bundle["text"]) for text in chunk]
             sizes, bits = np.array([len(text) + 1 for text in texts]), np.zeros(len(texts))
             longest_first = np.argsort(-sizes)
             for start in range(0, len(texts), _LANES):
                 lanes = longest_first[start : start + _LANES]
-                log_odds = log_odds_with(rare.take(lanes))
                 bits[lanes] = code_lengths(log_odds, [texts[lane] for lane in lanes])
             names = ["bits", "bits_per_byte", "log10_probability"]
-            return pa.StructArray.from_arrays([bits, bits / sizes, -bits * math.log10(2)], names)
+            result = pa.StructArray.from_arrays([bits, bits / sizes, -bits * math.log10(2)], names)
+            return pa.table({"document": bundle["document"], "result": result})
 
-        long_odds_for = partial(self.counts.log_odds, orders=_LONG_ORDERS)
-        return scored_with_entries(documents, grams_of, common, long_odds_for, code_length)
+        # Aliases give the two readers of the texts different columns, as a cogroup demands.
+        asking = bundled.select(*(F.col(name).alias(name) for name in bundled.columns))
+        requests = asking.groupBy("bundle").applyInArrow(ask, "shard int, keys binary, bundle int")
+        answers = dealt(self.counts.answers(requests, shards), "bundle")
+        result = "struct<bits double, bits_per_byte double, log10_probability double>"
+        meeting = bundled.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+        return meeting.applyInArrow(code, f"document long, result {result}")
 
 
 def fit_context_mixing(
@@ -132,10 +176,10 @@ def fit_context_mixing(
 ) -> ContextMixingModel:
     """Count every byte of every ``text`` in each of its contexts.
 
-    Up to ``max_broadcast_grams`` of the commonest grams are broadcast, at 40 bytes each, and the
-    rest joined; scores do not depend on that number. A null text is empty, repeated rows count as
-    often as they occur, and other columns are ignored. A model of an empty table spends eight bits
-    on every byte.
+    Up to ``max_broadcast_grams`` of the commonest grams are broadcast, at about 60 bytes each, and
+    the rest joined; scores do not depend on that number. A null text is empty, repeated rows count
+    as often as they occur, and other columns are ignored. A model of an empty table spends eight
+    bits on every byte.
     """
     spark = training.sparkSession
     with stored_steps(spark) as store:
@@ -147,7 +191,8 @@ def fit_context_mixing(
         shared = spark.sparkContext.broadcast(short)
         counts = ContextCounts(materialize(grams), grams.count(), shared)
         common = counts.log_odds(commonest(grams, "count", max_broadcast_grams))
-        return ContextMixingModel(counts, broadcast_entries(common, np.int8, 8 * len(ORDERS)))
+        entries = broadcast_entries(common, np.int8, 8 * len(ORDERS), SlottedEntries)
+        return ContextMixingModel(counts, entries)
 
 
 def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -170,7 +215,25 @@ def _grams(windows: np.ndarray) -> np.ndarray:
     return (windows >> 8 * (_HISTORY - 1) - _CONTEXT_BITS).view(np.int64)
 
 
+def _shards_of(grams: np.ndarray, shards: int) -> np.ndarray:
+    """Each gram's shard, which depends only on the context that all long orders share."""
+    context = grams >> _CONTEXT_BITS - _SHARED_BITS & (1 << _SHARED_BITS) - 1
+    return (context * _SHARD_FACTOR >> _SHARD_SHIFT) % shards
+
+
+def _shard_column(shards: int) -> Column:
+    """:func:`_shards_of` for the column ``key``."""
+    context = F.shiftright("key", _CONTEXT_BITS - _SHARED_BITS) % (1 << _SHARED_BITS)
+    return (F.shiftright(context * _SHARD_FACTOR, _SHARD_SHIFT) % shards).cast("int")
+
+
 def _gram_counts(training: DataFrame) -> DataFrame:
+    shards = max(count_bundles(training), shuffle_partitions(training.sparkSession))
+
+    def flush(grams: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
+        places = (scramble(grams.view(np.uint64)) % shards).view(np.int64)
+        return parcels(places, keys=grams, counts=counts).to_batches()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = counts = nothing = np.empty(0, np.int64)
         for batch in batches:
@@ -178,13 +241,16 @@ def _gram_counts(training: DataFrame) -> DataFrame:
                 found, times = np.unique(np.concatenate(grams_of(texts)), return_counts=True)
                 grams, counts = _summed(np.append(grams, found), np.append(counts, times))
                 if len(grams) >= _FLUSH_GRAMS:
-                    yield pa.record_batch([grams, counts], ["key", "count"])
+                    yield from flush(grams, counts)
                     grams = counts = nothing
-        yield pa.record_batch([grams, counts], ["key", "count"])
+        yield from flush(grams, counts)
 
-    # The tasks have added up their own counts, so the rows are dealt out before they are summed.
-    counted = training.select("text").mapInArrow(count, "key long, count long").repartition("key")
-    return counted.groupBy("key").agg(F.sum("count").alias("count"))
+    def add_up(shard: pa.Table) -> pa.Table:
+        grams, counts = _summed(unwrapped(shard["keys"]), unwrapped(shard["counts"]))
+        return pa.table({"key": grams, "count": counts})
+
+    counted = training.select("text").mapInArrow(count, "shard int, keys binary, counts binary")
+    return dealt(counted, "shard").groupBy("shard").applyInArrow(add_up, "key long, count long")
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,46 +282,64 @@ def _gram_odds(totals: dict[int, tuple[np.ndarray, np.ndarray]], grams: np.ndarr
 
 def _path_odds(paths: np.ndarray, totals: np.ndarray, asked: np.ndarray) -> np.ndarray:
     """The log odds of the eight bits of each asked path, a byte per bit."""
-    asked, places = np.unique(asked, return_inverse=True)
+    places, asked = pd.factorize(asked, sort=True)
     spans = 256 >> np.arange(9)[:, None]
     firsts = asked & -spans
     reached = totals[paths.searchsorted(firsts + spans)] - totals[paths.searchsorted(firsts)]
     odds = np.log((reached[1:] + 0.4) / (reached[:-1] - reached[1:] + 0.4))
-    return np.clip(np.rint(odds / ODDS_UNIT), -127, 127).astype(np.int8).T[places]
+    return np.clip(np.rint(odds / ODDS_UNIT), -127, 127).astype(np.int8).T.take(places, axis=0)
+
+
+def _blocks(
+    log_odds: Callable[[np.ndarray], np.ndarray], texts: list[bytes]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, for the texts that reach it: each byte's log odds and the byte before it."""
+    _, histories, starts, sizes = lay_out(texts)
+    grams, done = _grams(histories[1:]), 0
+    while live := np.count_nonzero(sizes > done):
+        reach = min(done + BLOCK_BYTES * max(_LOOKUP_BLOCKS // live, 1), sizes[0])
+        firsts = np.arange(done, reach, BLOCK_BYTES)
+        turns, lanes = np.nonzero(firsts[:, None] < sizes)
+        steps, last = firsts[turns, None] + np.arange(BLOCK_BYTES), sizes[lanes, None] - 1
+        keys = grams.take(starts[lanes, None] + np.minimum(steps, last))
+        found = log_odds(keys.ravel()).reshape(*keys.shape, -1)
+        found[steps > last] = 0
+        before, cuts = keys >> _CONTEXT_BITS - 8 & 0xFF, np.cumsum(np.bincount(turns)).tolist()
+        yield from ((found[start:end], before[start:end]) for start, end in pairwise([0, *cuts]))
+        done = reach
 
 
 def code_lengths(log_odds: Callable[[np.ndarray], np.ndarray], texts: list[bytes]) -> np.ndarray:
     """The bits that each of ``texts``, given longest first, costs. They are read side by side."""
-    _, histories, starts, sizes = lay_out(texts)
+    sizes = np.array([len(text) + 1 for text in texts])
     weights = np.tile(np.float32(FIRST_WEIGHTS).repeat(8), (len(texts), GATES, 1))
     gains = np.ones((len(texts), MAP_KNOTS), np.float32)
     weight_squares, gain_squares = (np.full_like(part, RATE_DAMPING) for part in (weights, gains))
-    gate_of = np.eye(GATES, dtype=np.float32)[GATE_OF_BYTE]
+    one_hot = np.eye(GATES, dtype=np.float32)
     by_bit = np.tile(np.eye(8, dtype=np.float32) * np.float32(ODDS_UNIT), (len(ORDERS), 1))
-    first_knot = MAP_KNOTS * np.arange(len(texts))[:, None, None]
-    nats = np.zeros(len(texts))
-
-    for done in range(0, sizes[0], BLOCK_BYTES):
-        live = np.count_nonzero(sizes > done)
-        steps = np.arange(done, done + BLOCK_BYTES)
-        at = (starts[:live, None] + np.minimum(steps, sizes[:live, None] - 1)).ravel()
-        past = histories[at]
-        found = log_odds(_grams(histories[at + 1])).reshape(live, BLOCK_BYTES, -1)
-        found[steps >= sizes[:live, None]] = 0
-        inputs = found.astype(np.float32)
-        gates = gate_of.take((past >> 56).view(np.int64), axis=0).reshape(live, BLOCK_BYTES, -1)
+    by_order = np.arange(len(texts) * BLOCK_BYTES).repeat(len(ORDERS)).reshape(len(texts), -1)
+    first_gate = GATES * np.arange(len(texts))[:, None]
+    first_knot = MAP_KNOTS * np.arange(len(texts), dtype=np.int32)[:, None, None]
+    last_knot, nats = np.float32(MAP_KNOTS - 1), np.zeros(len(texts))
+
+    for found, before in _blocks(log_odds, texts):
+        live, inputs, gates = len(found), found.astype(np.float32), GATE_OF_BYTE.take(before)
 
         # All log odds are those of the bit that came. The map sees only their size, not their sign.
-        mixed = (gates @ weights[:live] * inputs) @ by_bit
-        np.clip(mixed, 1 - MAP_KNOTS, MAP_KNOTS - 1, out=mixed)
-        knots = np.abs(mixed).astype(np.int64) + first_knot[:live]
-        gain = gains.take(knots)
+        weighted = weights.reshape(-1, inputs.shape[2]).take(gates + first_gate[:live], axis=0)
+        weighted *= inputs
+        mixed = weighted @ by_bit
+        mixed.clip(-last_knot, last_knot, out=mixed)
+        knots = (np.abs(mixed).astype(np.int32) + first_knot[:live]).astype(np.int64)
+        gain = gains.take(knots, mode="wrap")
         inverse = 1 + np.exp(-gain * mixed)
         nats[:live] += np.log(inverse).reshape(live, -1).sum(axis=1)
 
         miss = 1 - 1 / inverse
         gain_slope = np.bincount(knots.ravel(), (miss * mixed).ravel(), live * MAP_KNOTS)
-        weight_slope = gates.swapaxes(1, 2) @ ((miss * gain) @ by_bit.T * inputs)
+        errors = (miss * gain * np.float32(ODDS_UNIT)).reshape(-1, 8)
+        inputs *= errors.take(by_order[:live], axis=0).reshape(inputs.shape)
+        weight_slope = one_hot.take(gates, axis=0).swapaxes(1, 2) @ inputs
         _learn(gains[:live], gain_squares[:live], gain_slope.reshape(live, -1), MAP_RATE)
         _learn(weights[:live], weight_squares[:live], weight_slope, MIXER_RATE)
 

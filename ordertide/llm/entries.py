@@ -55,6 +55,33 @@ class Entries:
         return look_up
 
 
+class SlottedEntries(Entries):
+    """Entries for very many lookups: most keys own a slot, which one probe finds.
+
+    The keys that lost their slot to another are kept in an ordinary index.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.keys, self.bits = keys, len(keys).bit_length() + 2
+        slots, rows = self._slots(keys), np.arange(len(keys))
+        self.owners = np.zeros(1 << self.bits, np.int32)
+        self.owners[slots] = rows
+        displaced = rows[self.owners[slots] != rows]
+        self.displaced = np.append(displaced, -1)
+        super().__init__(keys[displaced], values)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        rows = self.owners.take(self._slots(keys)).astype(np.int64)
+        others = np.flatnonzero(self.keys.take(rows) != keys)
+        rows[others] = self.displaced[super().find(keys[others])]
+        return rows
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * _SPREAD).view(np.uint64) >> 64 - self.bits).view(np.int64)
+
+
 def packed(values: np.ndarray) -> pa.Array:
     """Each row of a matrix as one binary value."""
     row = pa.binary(values.shape[1] * values.itemsize)
@@ -69,31 +96,26 @@ def listed_values(rare: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return keys, listed.field("value").take(firsts)
 
 
-def listed_entries(rare: pa.Array, dtype: type, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in some texts' lists of entries, and a row of values for each."""
-    keys, values = listed_values(rare)
-    return keys, _unpacked(values, dtype, width)
-
-
-def broadcast_entries(entries: DataFrame, dtype: type, width: int) -> Broadcast:
+def broadcast_entries(
+    entries: DataFrame, dtype: type, width: int, kind: type[Entries] = Entries
+) -> Broadcast:
     """Broadcast a table of bounded size, whose values hold ``width`` numbers each."""
     table = entries.select("key", "value").toArrow()
     values = _unpacked(table["value"].combine_chunks(), dtype, width)
-    return entries.sparkSession.sparkContext.broadcast(Entries(table["key"].to_numpy(), values))
+    return entries.sparkSession.sparkContext.broadcast(kind(table["key"].to_numpy(), values))
 
 
 def scored_with_entries(
     documents: DataFrame,
     keys_of: Callable[[list[bytes]], list[np.ndarray]],
     common: Broadcast,
-    entries: DataFrame | Callable[[DataFrame], DataFrame],
+    entries: DataFrame,
     score: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Replace ``text`` by the fields of the struct ``score(text, rare)``, in every row.
 
     ``rare`` lists the entries for those of a text's keys that ``common`` lacks, or is null.
-    ``entries`` is a stored table, where an absent key has a null value, or a function that gets a
-    table with each missing ``key`` once and returns an entry for each.
+    ``entries`` is a stored table, where an absent key has a null value.
     """
 
     def lacking(texts: list[bytes]) -> list[np.ndarray]:
@@ -105,8 +127,6 @@ def scored_with_entries(
         return pa.array(lists, pa.list_(pa.int64()))
 
     def lists_of(chosen: Column) -> DataFrame:
-        if lists is not None:
-            return lists.where(chosen)
         # Otherwise the filter that Spark infers from an explode would find the keys a second time.
         keys = rare_keys.asNondeterministic()("text").alias("keys")
         return documents.select("text", document).where(chosen).select("document", keys).distinct()
@@ -128,22 +148,21 @@ def scored_with_entries(
 
     document, key = document_key().alias("document"), F.explode("keys").alias("key")
     with stored_steps(documents.sparkSession) as store:
-        if isinstance(entries, DataFrame):
-            # No key is needed before its wave, so none is stored.
-            lists, probe = None, F.pmod("document", F.lit(_PROBE_ONE_IN)) == 0
-            wanted = _PROBE_ONE_IN * count_keys(lists_of(probe))
-        else:
-            lists = store(documents.select(document, rare_keys("text").alias("keys")).distinct())
-            entries, wanted = store(entries(store(lists.select(key).distinct()))), count_keys(lists)
+        # No key is needed before its wave, so none is stored.
+        probe = F.pmod("document", F.lit(_PROBE_ONE_IN)) == 0
+        wanted = _PROBE_ONE_IN * count_keys(lists_of(probe))
         waves = min(1 + wanted // _WAVE_ENTRIES, _MAX_WAVES)
         parts = [store(scored(F.pmod("document", F.lit(waves)) == at)) for at in range(waves)]
-        results = reduce(DataFrame.union, parts).dropDuplicates(["document"])
+        return with_results(documents, reduce(DataFrame.union, parts).dropDuplicates(["document"]))
+
 
-        row = F.col("row")
-        for name in results.schema["result"].dataType.names:
-            row = row.withField(name, F.col("result")[name])
-        rows = documents.select(F.struct("*").dropFields("text").alias("row"), document)
-        return materialize(rows.join(results, "document").select(row.alias("row")).select("row.*"))
+def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
+    """Replace ``text`` by the fields of the one ``result`` of its ``document``, and materialize."""
+    row, document = F.col("row"), document_key().alias("document")
+    for name in results.schema["result"].dataType.names:
+        row = row.withField(name, F.col("result")[name])
+    rows = documents.select(F.struct("*").dropFields("text").alias("row"), document)
+    return materialize(rows.join(results, "document").select(row.alias("row")).select("row.*"))
 
 
 def _unpacked(values: pa.Array, dtype: type, width: int) -> np.ndarray:

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.llm import context_mixing as mixing
-from ordertide.llm.entries import broadcast_entries
+from ordertide.llm.entries import Entries, SlottedEntries, broadcast_entries
 from ordertide.llm.queries import language_model_scores
 from ordertide.llm.texts import BEFORE_TEXT, END_OF_TEXT
 from ordertide.llm.unigram import with_unigram_scores
 from tests.llm.corpora import documents, prose, with_clashing_columns, words_of
+from tests.llm.traffic import most_shuffled_rows
 from tests.rows import values
 
 TRAINING = [prose(random.Random(seed), 150) for seed in range(80)] + ["Ünï, 42!", "", None]
@@ -104,6 +105,33 @@ def test_millions_of_other_contexts_leave_a_score_as_it_is(spark, tmp_path):
     assert found.bits == pytest.approx(coded_bit_by_bit(TRAINING[20], counts), rel=1e-3)
 
 
+def test_rare_grams_are_not_shuffled_one_by_one(spark):
+    # Made-up noise, in which hardly a gram occurs twice.
+    draw = random.Random(8)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=2000)) for _ in range(50)]
+    joining = mixing.fit_context_mixing(documents(spark, texts[:1]), max_broadcast_grams=0)
+    found, shuffled = most_shuffled_rows(spark, lambda: scores(spark, joining, texts, "bits"))
+    counts = counted_bit_by_bit(texts[:1])
+    expected = [coded_bit_by_bit(text, counts) for text in texts[:2]]
+    assert len(found) == len(texts) and found[:2] == pytest.approx(expected, rel=1e-3)
+    assert shuffled < sum(map(len, texts)) / 10
+
+
+def test_scores_do_not_depend_on_bundles_shards_or_waves(spark, model, monkeypatch):
+    texts = [*TRAINING, prose(random.Random(-1), 2000), (None, "twice"), (None, "twice")]
+    expected = scores(spark, model, texts, "bits")
+    monkeypatch.setattr("ordertide.llm.bundles._BUNDLE_BYTES", 200)
+    joining = mixing.fit_context_mixing(documents(spark, TRAINING), max_broadcast_grams=500)
+    assert scores(spark, joining, texts, "bits") == expected
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_slotted_entries_find_every_key_and_no_other(size):
+    keys = np.append(np.random.default_rng(0).integers(-(2**63), 2**63, 10_000), 0)
+    kept = keys[:size], np.zeros((size, 1))
+    assert SlottedEntries(*kept).find(keys).tolist() == Entries(*kept).find(keys).tolist()
+
+
 def test_no_text_is_told_its_own_bits(spark, model):
     start = prose(random.Random(5), 60).encode()
     alternatives = [start + bytes([byte]) for byte in range(256)]

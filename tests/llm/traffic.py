@@ -8,6 +8,19 @@ from pyspark.sql import SparkSession
 
 def largest_shuffle[Result](spark: SparkSession, job: Callable[[], Result]) -> tuple[Result, int]:
     """The result of ``job``, and the most bytes that one of its stages shuffled."""
+    result, stages = _with_stages(spark, job)
+    return result, max(stage.shuffleWriteBytes() for stage in stages)
+
+
+def most_shuffled_rows[Result](
+    spark: SparkSession, job: Callable[[], Result]
+) -> tuple[Result, int]:
+    """The result of ``job``, and the most rows that one of its stages shuffled."""
+    result, stages = _with_stages(spark, job)
+    return result, max(stage.shuffleWriteRecords() for stage in stages)
+
+
+def _with_stages[Result](spark: SparkSession, job: Callable[[], Result]) -> tuple[Result, list]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -19,4 +32,4 @@ def largest_shuffle[Result](spark: SparkSession, job: Callable[[], Result]) -> t
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for each in jobs for stage in tracker.getJobInfo(each).stageIds}
     known = filter(tracker.getStageInfo, stages)
-    return result, max(metrics.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+    return result, [metrics.lastStageAttempt(stage) for stage in known]
