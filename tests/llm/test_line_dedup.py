@@ -118,3 +118,13 @@ def test_texts_that_keep_all_lines_are_not_shuffled_for_the_rewrite(spark):
         rows, shuffled = largest_shuffle(spark, lambda: values(found, "doc_id", "text"))
     assert rows == list(enumerate([*texts, "twice"]))
     assert shuffled < sum(map(len, texts)) / 10
+
+
+def test_texts_without_a_candidate_are_not_shuffled_for_the_comparison(spark):
+    draw = random.Random(8)
+    texts, line = [prose(draw, 2000, vocabulary=10**7) for _ in range(40)], prose(draw, 50)
+    given = documents(spark, [*texts, f"{line}\n{line.upper()}!"])
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found, shuffled = largest_shuffle(spark, lambda: drop_repeated_lines(given))
+    assert values(found, "doc_id", "text") == list(enumerate([*texts, line]))
+    assert shuffled < sum(map(len, texts)) / 4
