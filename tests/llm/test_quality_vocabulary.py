@@ -1,11 +1,13 @@
 """Every word has a vector of its own. Words and junk are made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from ordertide.llm import quality
 from ordertide.llm.quality import DIMENSIONS, fit_quality_model, pool, word_vectors
 from ordertide.llm.short_sums import decode_sums, encode_sums
 from ordertide.session import default_settings
@@ -59,3 +61,23 @@ def test_a_word_is_summed_across_batches(spark):
     expected = values(word_vectors(given))
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert values(word_vectors(given)) == expected
+
+
+def test_texts_are_pooled_a_few_megabytes_at_a_time(spark):
+    text = "word " * 20_000
+    words = fit_quality_model(documents(spark, [text]), labels(spark, [(0, 1)])).vocabulary
+    given = documents(spark, [(0, text)] * 150).coalesce(1)
+    sizes = words.pooled(given, "rows", "long", lambda pools: pa.array([len(pools)] * len(pools)))
+    found = values(sizes, "rows")
+    assert len(found) == 150 and max(found) * len(text) < 5_000_000
+
+
+def test_counting_never_holds_a_full_vector_for_every_word():
+    texts = [" ".join(f"w{at}.{word}" for word in range(500)).encode() for at in range(600)]
+    tracemalloc.start()
+    try:
+        counted = quality.chunk_sums(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(counted) == 300_000 and peak < 4 * DIMENSIONS * len(counted)
