@@ -7,7 +7,7 @@ from ordertide.llm import buckets
 from ordertide.llm.line_dedup import LineSimilarity, drop_repeated_lines
 from ordertide.session import default_settings
 from tests.llm.corpora import documents, edited, least_reachable, prose, with_clashing_columns
-from tests.llm.traffic import largest_shuffle
+from tests.llm.traffic import all_shuffled_rows, largest_shuffle
 from tests.rows import values
 
 # With so many bands that no alike pair is missed, the result can be compared exactly.
@@ -128,3 +128,13 @@ def test_texts_without_a_candidate_are_not_shuffled_for_the_comparison(spark):
         found, shuffled = largest_shuffle(spark, lambda: drop_repeated_lines(given))
     assert values(found, "doc_id", "text") == list(enumerate([*texts, line]))
     assert shuffled < sum(map(len, texts)) / 4
+
+
+def test_copies_of_a_line_are_gathered_only_once(spark):
+    draw = random.Random(9)
+    lines = [prose(draw, 20, vocabulary=10**7) for _ in range(2000)]
+    given = documents(spark, ["\n".join(lines), lines[0]])
+    found, shuffled = all_shuffled_rows(spark, lambda: drop_repeated_lines(given))
+    assert values(found, "doc_id", "lines_removed") == [(0, 0), (1, 1)]
+    # A line travels with its signature, to its copies, and to each of its buckets.
+    assert shuffled < (LineSimilarity().bands + 3) * len(lines)

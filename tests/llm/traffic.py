@@ -20,6 +20,12 @@ def most_shuffled_rows[Result](
     return result, max(stage.shuffleWriteRecords() for stage in stages)
 
 
+def all_shuffled_rows[Result](spark: SparkSession, job: Callable[[], Result]) -> tuple[Result, int]:
+    """The result of ``job``, and the rows that all its stages shuffled together."""
+    result, stages = _with_stages(spark, job)
+    return result, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def _with_stages[Result](spark: SparkSession, job: Callable[[], Result]) -> tuple[Result, list]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
