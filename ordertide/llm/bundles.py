@@ -4,7 +4,7 @@ A bundle is a few megabytes of texts. All that it has for one shard travels as o
 columns hold arrays. Bundles and shards both multiply with the corpus, so no group grows with it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.entries import with_results
 from ordertide.llm.frames import document_key, stored_steps
+from ordertide.llm.texts import folded_chunks, scramble
 from ordertide.session import shuffle_partitions
 
+COUNT_PARCELS = "shard int, keys binary, counts binary"
+
 _BUNDLE_BYTES = 1 << 22
 # What a text takes up in a task besides its own bytes.
 _ROW_BYTES = 64
 # Many bundles are scored in several waves, so that only one wave's shuffle files take up disk.
 _WAVE_BUNDLES, _MAX_WAVES = 16, 3
+_SORT_KEYS, _FLUSH_KEYS = 1 << 22, 1 << 21
 
 
 def count_bundles(documents: DataFrame) -> int:
@@ -34,6 +38,58 @@ def dealt(rows: DataFrame, number: str) -> DataFrame:
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), number)
 
 
+def key_counts(documents: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """The ``count`` of each 64-bit ``key`` that ``keys_of`` finds in the folded texts."""
+    shards = max(count_bundles(documents), shuffle_partitions(documents.sparkSession))
+
+    def flush(keys: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
+        places = (scramble(keys.view(np.uint64)) % shards).view(np.int64)
+        return parcels(places, keys=keys, counts=counts).to_batches()
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        found, size = [], 0
+        for texts in (texts for batch in batches for texts in folded_chunks(batch["text"])):
+            found.append(keys_of(texts))
+            size += len(found[-1])
+            if size >= _SORT_KEYS:
+                run, found, size = np.concatenate(found), [], 0
+                yield run
+        if found:
+            yield np.concatenate(found)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = counts = nothing = np.empty(0, np.int64)
+        for run in runs(batches):
+            run.sort()
+            firsts = _firsts(run)
+            times = np.diff(firsts, append=len(run))
+            keys, counts = summed(np.append(keys, run.take(firsts)), np.append(counts, times))
+            if len(keys) >= _FLUSH_KEYS:
+                yield from flush(keys, counts)
+                keys = counts = nothing
+        yield from flush(keys, counts)
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        keys, counts = summed(unwrapped(shard["keys"]), unwrapped(shard["counts"]))
+        return pa.table({"key": keys, "count": counts})
+
+    counted = documents.select("text").mapInArrow(count, COUNT_PARCELS)
+    return dealt(counted, "shard").groupBy("shard").applyInArrow(add_up, "key long, count long")
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    in_order = np.argsort(keys, kind="stable")
+    keys, running = keys.take(in_order), np.append(0, np.cumsum(counts.take(in_order)))
+    firsts = _firsts(keys)
+    return keys.take(firsts), np.diff(running.take(firsts), append=running[-1])
+
+
+def _firsts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1]))
+
+
 def scored_in_bundles(
     documents: DataFrame, score: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:

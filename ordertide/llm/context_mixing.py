@@ -14,21 +14,25 @@ of texts asks the shards of that table, in one row for each shard.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.bundles import (
-    count_bundles,
+    COUNT_PARCELS,
     dealt,
+    key_counts,
     parcels,
     scored_in_bundles,
+    summed,
     unwrapped,
     wrapped,
 )
@@ -40,7 +44,7 @@ from ordertide.llm.texts import (
     byte_windows,
     distinct,
     folded_chunks,
-    scramble,
+    ranges,
 )
 from ordertide.session import materialize, shuffle_partitions
 
@@ -66,8 +70,6 @@ _CONTEXT_BITS = 8 * ORDERS[-1]
 # The alphabet bounds the counts of the short orders: there are under 2 ** 24 triples of bytes.
 _SHORT_ORDERS, _LONG_ORDERS = ORDERS[:2], ORDERS[2:]
 _SHARED_BITS = 8 * _LONG_ORDERS[0]
-_COUNT_BYTES, _ASK_BYTES = 1 << 22, 1 << 21
-_FLUSH_GRAMS = 1 << 21
 _SHARD_GRAMS = 1 << 18
 # The factor has 31 bits, so its product with a shared context cannot overflow.
 _SHARD_FACTOR, _SHARD_SHIFT = 0x5BD1E995, 24
@@ -82,7 +84,7 @@ class ContextCounts:
     short: Broadcast
 
     def log_odds(self, wanted: DataFrame, orders: tuple[int, ...] = ORDERS) -> DataFrame:
-        """For each gram's ``key``, seen or not, the log odds of each order and bit as ``value``.
+        """For each gram's ``key``, seen or not, its ``count`` and all its log odds as ``value``.
 
         Grams that share a long context meet in one shard, and the shards multiply with the grams.
         """
@@ -92,7 +94,9 @@ class ContextCounts:
             grams, counts = shard["key"].to_numpy(), shard["count"].to_numpy()
             totals = {n: short.value.get(n) or _running_totals(grams, counts, n) for n in orders}
             asked = grams[counts == 0]
-            return pa.table({"key": asked, "value": packed(_gram_odds(totals, asked))})
+            keys, times = summed(grams, counts)
+            odds = packed(_gram_odds(totals, asked))
+            return pa.table({"key": asked, "count": times[keys.searchsorted(asked)], "value": odds})
 
         least_shards = 4 * shuffle_partitions(wanted.sparkSession)
         shards = max(least_shards, (self.size + wanted.count()) // _SHARD_GRAMS)
@@ -100,23 +104,20 @@ class ContextCounts:
             self.grams.unionByName(wanted.select("key", F.lit(0).alias("count")))
             .withColumn("shard", _shard_column(shards))
             .groupBy("shard")
-            .applyInArrow(predict, "key long, value binary")
+            .applyInArrow(predict, "key long, count long, value binary")
         )
 
-    def answers(self, requests: DataFrame, shards: int) -> DataFrame:
-        """For the ``keys`` that a ``bundle`` asks of a ``shard``, the long orders' log ``odds``."""
+    def in_shards(self, shards: int) -> DataFrame:
+        """Materialize one row for each ``shard``, with the ``keys`` and ``counts`` of its grams."""
 
-        def answer(asking: pa.Table, counted: pa.Table) -> pa.Table:
-            grams, counts = counted["key"].to_numpy(), counted["count"].to_numpy()
-            totals = {order: _running_totals(grams, counts, order) for order in _LONG_ORDERS}
-            places, asked = pd.factorize(unwrapped(asking["keys"]))
-            sizes = pc.binary_length(asking["keys"]).to_numpy() // asked.itemsize
-            odds = wrapped(_gram_odds(totals, asked).take(places, axis=0), sizes)
-            return asking.select(["bundle", "keys"]).append_column("odds", odds)
+        def pack(shard: pa.Table) -> pa.Table:
+            grams, counts = shard["key"].to_numpy(), shard["count"].to_numpy()
+            # In the order of the longest paths, every later sort finds most of its work done.
+            at = np.argsort(_paths(grams, ORDERS[-1]))
+            return parcels(shard["shard"].to_numpy(), keys=grams[at], counts=counts[at])
 
         counted = dealt(self.grams.withColumn("shard", _shard_column(shards)), "shard")
-        meeting = dealt(requests, "shard").groupBy("shard").cogroup(counted.groupBy("shard"))
-        return meeting.applyInArrow(answer, "bundle int, keys binary, odds binary")
+        return materialize(counted.groupBy("shard").applyInArrow(pack, COUNT_PARCELS))
 
 
 @dataclass(frozen=True)
@@ -133,15 +134,16 @@ class ContextMixingModel:
         so the probabilities of all texts add up to at most one. Every row gives one row. Other
         columns pass through, unless they have the name of a result.
         """
-        return scored_in_bundles(documents, self._results)
+        return scored_in_bundles(documents, partial(self._results, cache(self.counts.in_shards)))
 
-    def _results(self, bundled: DataFrame, bundles: int) -> DataFrame:
+    def _results(
+        self, in_shards: Callable[[int], DataFrame], bundled: DataFrame, bundles: int
+    ) -> DataFrame:
         common, short = self.common, self.counts.short
         shards = max(bundles, self.counts.size // _SHARD_GRAMS)
 
         def ask(bundle: pa.Table) -> pa.Table:
-            chunks = folded_chunks(bundle["text"], _ASK_BYTES)
-            grams = (distinct(np.concatenate(grams_of(texts))) for texts in chunks)
+            grams = map(_all_grams, folded_chunks(bundle["text"]))
             rare = distinct(np.concatenate([own[common.value.find(own) < 0] for own in grams]))
             requests = parcels(_shards_of(rare, shards), keys=rare)
             return requests.append_column("bundle", pa.repeat(bundle["bundle"][0], len(requests)))
@@ -165,7 +167,7 @@ class ContextMixingModel:
         # Aliases give the two readers of the texts different columns, as a cogroup demands.
         asking = bundled.select(*(F.col(name).alias(name) for name in bundled.columns))
         requests = asking.groupBy("bundle").applyInArrow(ask, "shard int, keys binary, bundle int")
-        answers = dealt(self.counts.answers(requests, shards), "bundle")
+        answers = dealt(_answers(requests, in_shards(shards)), "bundle")
         result = "struct<bits double, bits_per_byte double, log10_probability double>"
         meeting = bundled.groupBy("bundle").cogroup(answers.groupBy("bundle"))
         return meeting.applyInArrow(code, f"document long, result {result}")
@@ -183,7 +185,7 @@ def fit_context_mixing(
     """
     spark = training.sparkSession
     with stored_steps(spark) as store:
-        grams = store(_gram_counts(training))
+        grams = store(key_counts(training, _all_grams))
         older_bits = _CONTEXT_BITS - 8 * _SHORT_ORDERS[-1]
         endings = grams.groupBy(F.col("key").bitwiseAND(-1 << older_bits)).agg(F.sum("count"))
         keys, sums = (column.to_numpy() for column in endings.toArrow().columns)
@@ -210,11 +212,30 @@ def grams_of(texts: list[bytes]) -> list[np.ndarray]:
     return [grams[start : start + size] for start, size in zip(starts, sizes, strict=True)]
 
 
+def _all_grams(texts: list[bytes]) -> np.ndarray:
+    return np.concatenate(grams_of(texts))
+
+
 def _grams(windows: np.ndarray) -> np.ndarray:
     """The grams in which windows of eight bytes end: the context lowest, its next byte above."""
     return (windows >> 8 * (_HISTORY - 1) - _CONTEXT_BITS).view(np.int64)
 
 
+def _answers(requests: DataFrame, shards: DataFrame) -> DataFrame:
+    """For the ``keys`` that a ``bundle`` asks of a ``shard``, the long orders' log ``odds``."""
+
+    def answer(asking: pa.Table, counted: pa.Table) -> pa.Table:
+        grams, counts = unwrapped(counted["keys"]), unwrapped(counted["counts"])
+        totals = {order: _running_totals(grams, counts, order) for order in _LONG_ORDERS}
+        places, asked = pd.factorize(unwrapped(asking["keys"]))
+        sizes = pc.binary_length(asking["keys"]).to_numpy() // asked.itemsize
+        odds = wrapped(_gram_odds(totals, asked).take(places, axis=0), sizes)
+        return asking.select(["bundle", "keys"]).append_column("odds", odds)
+
+    asking, counted = (dealt(rows, "shard").groupBy("shard") for rows in (requests, shards))
+    return asking.cogroup(counted).applyInArrow(answer, "bundle int, keys binary, odds binary")
+
+
 def _shards_of(grams: np.ndarray, shards: int) -> np.ndarray:
     """Each gram's shard, which depends only on the context that all long orders share."""
     context = grams >> _CONTEXT_BITS - _SHARED_BITS & (1 << _SHARED_BITS) - 1
@@ -227,40 +248,6 @@ def _shard_column(shards: int) -> Column:
     return (F.shiftright(context * _SHARD_FACTOR, _SHARD_SHIFT) % shards).cast("int")
 
 
-def _gram_counts(training: DataFrame) -> DataFrame:
-    shards = max(count_bundles(training), shuffle_partitions(training.sparkSession))
-
-    def flush(grams: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
-        places = (scramble(grams.view(np.uint64)) % shards).view(np.int64)
-        return parcels(places, keys=grams, counts=counts).to_batches()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = counts = nothing = np.empty(0, np.int64)
-        for batch in batches:
-            for texts in folded_chunks(batch["text"], _COUNT_BYTES):
-                found, times = np.unique(np.concatenate(grams_of(texts)), return_counts=True)
-                grams, counts = _summed(np.append(grams, found), np.append(counts, times))
-                if len(grams) >= _FLUSH_GRAMS:
-                    yield from flush(grams, counts)
-                    grams = counts = nothing
-        yield from flush(grams, counts)
-
-    def add_up(shard: pa.Table) -> pa.Table:
-        grams, counts = _summed(unwrapped(shard["keys"]), unwrapped(shard["counts"]))
-        return pa.table({"key": grams, "count": counts})
-
-    counted = training.select("text").mapInArrow(count, "shard int, keys binary, counts binary")
-    return dealt(counted, "shard").groupBy("shard").applyInArrow(add_up, "key long, count long")
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the sum of each one's counts."""
-    in_order = np.argsort(keys, kind="stable")
-    keys = keys[in_order]
-    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[firsts], np.add.reduceat(counts[in_order], firsts)
-
-
 def _paths(grams: np.ndarray, order: int) -> np.ndarray:
     """Each gram's context of one order above its byte, so that equal first bits sort together."""
     context = (grams & (1 << _CONTEXT_BITS) - 1) >> _CONTEXT_BITS - 8 * order
@@ -271,7 +258,7 @@ def _running_totals(
     grams: np.ndarray, counts: np.ndarray, order: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct paths of one order, sorted, and the total count before each and after all."""
-    paths, sums = _summed(_paths(grams, order), counts)
+    paths, sums = summed(_paths(grams, order), counts)
     return paths, np.append(0, np.cumsum(sums))
 
 
@@ -285,7 +272,14 @@ def _path_odds(paths: np.ndarray, totals: np.ndarray, asked: np.ndarray) -> np.n
     places, asked = pd.factorize(asked, sort=True)
     spans = 256 >> np.arange(9)[:, None]
     firsts = asked & -spans
-    reached = totals[paths.searchsorted(firsts + spans)] - totals[paths.searchsorted(firsts)]
+    before, after = np.empty((2, *firsts.shape), np.int64)
+    before[0], after[0] = totals[paths.searchsorted([firsts[0], firsts[0] + spans[0]])]
+    # Each bit halves a range of paths, so only the middle of that range is searched for.
+    for bit, middle in enumerate(totals[paths.searchsorted(firsts[:-1] + spans[1:])]):
+        is_set = firsts[bit + 1] != firsts[bit]
+        before[bit + 1] = np.where(is_set, middle, before[bit])
+        after[bit + 1] = np.where(is_set, after[bit], middle)
+    reached = after - before
     odds = np.log((reached[1:] + 0.4) / (reached[:-1] - reached[1:] + 0.4))
     return np.clip(np.rint(odds / ODDS_UNIT), -127, 127).astype(np.int8).T.take(places, axis=0)
 
@@ -295,16 +289,21 @@ def _blocks(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Block by block, for the texts that reach it: each byte's log odds and the byte before it."""
     _, histories, starts, sizes = lay_out(texts)
-    grams, done = _grams(histories[1:]), 0
+    grams, done = np.pad(_grams(histories[1:]), (0, BLOCK_BYTES)), 0
+    blocks = sliding_window_view(grams, BLOCK_BYTES)
     while live := np.count_nonzero(sizes > done):
         reach = min(done + BLOCK_BYTES * max(_LOOKUP_BLOCKS // live, 1), sizes[0])
         firsts = np.arange(done, reach, BLOCK_BYTES)
         turns, lanes = np.nonzero(firsts[:, None] < sizes)
-        steps, last = firsts[turns, None] + np.arange(BLOCK_BYTES), sizes[lanes, None] - 1
-        keys = grams.take(starts[lanes, None] + np.minimum(steps, last))
-        found = log_odds(keys.ravel()).reshape(*keys.shape, -1)
-        found[steps > last] = 0
-        before, cuts = keys >> _CONTEXT_BITS - 8 & 0xFF, np.cumsum(np.bincount(turns)).tolist()
+        keys = blocks[starts[lanes] + firsts[turns]].ravel()
+        spare = np.maximum(firsts[turns] + BLOCK_BYTES - sizes[lanes], 0)
+        beyond = ranges(BLOCK_BYTES * np.arange(1, len(lanes) + 1) - spare, spare)
+        keys[beyond] = keys[0]
+        found = log_odds(keys)
+        found[beyond] = 0
+        found = found.reshape(len(lanes), BLOCK_BYTES, -1)
+        before = (keys >> _CONTEXT_BITS - 8 & 0xFF).reshape(len(lanes), -1)
+        cuts = np.cumsum(np.bincount(turns)).tolist()
         yield from ((found[start:end], before[start:end]) for start, end in pairwise([0, *cuts]))
         done = reach
 
@@ -326,19 +325,27 @@ def code_lengths(log_odds: Callable[[np.ndarray], np.ndarray], texts: list[bytes
         live, inputs, gates = len(found), found.astype(np.float32), GATE_OF_BYTE.take(before)
 
         # All log odds are those of the bit that came. The map sees only their size, not their sign.
-        weighted = weights.reshape(-1, inputs.shape[2]).take(gates + first_gate[:live], axis=0)
+        rows = gates + first_gate[:live]
+        weighted = weights.reshape(-1, inputs.shape[2]).take(rows, axis=0, mode="wrap")
         weighted *= inputs
         mixed = weighted @ by_bit
         mixed.clip(-last_knot, last_knot, out=mixed)
         knots = (np.abs(mixed).astype(np.int32) + first_knot[:live]).astype(np.int64)
         gain = gains.take(knots, mode="wrap")
-        inverse = 1 + np.exp(-gain * mixed)
+        inverse = -gain
+        inverse *= mixed
+        np.exp(inverse, out=inverse)
+        inverse += 1
         nats[:live] += np.log(inverse).reshape(live, -1).sum(axis=1)
 
-        miss = 1 - 1 / inverse
-        gain_slope = np.bincount(knots.ravel(), (miss * mixed).ravel(), live * MAP_KNOTS)
-        errors = (miss * gain * np.float32(ODDS_UNIT)).reshape(-1, 8)
-        inputs *= errors.take(by_order[:live], axis=0).reshape(inputs.shape)
+        # Arrays that are done with hold the next results, so that a block stays in the cache.
+        miss = np.subtract(1, np.divide(1, inverse, out=inverse), out=inverse)
+        mixed *= miss
+        gain_slope = np.bincount(knots.ravel(), mixed.ravel(), live * MAP_KNOTS)
+        miss *= gain
+        miss *= np.float32(ODDS_UNIT)
+        miss.reshape(-1, 8).take(by_order[:live], 0, weighted.reshape(live, -1, 8), "wrap")
+        inputs *= weighted
         weight_slope = one_hot.take(gates, axis=0).swapaxes(1, 2) @ inputs
         _learn(gains[:live], gain_squares[:live], gain_slope.reshape(live, -1), MAP_RATE)
         _learn(weights[:live], weight_squares[:live], weight_slope, MIXER_RATE)

@@ -58,24 +58,30 @@ class Entries:
 class SlottedEntries(Entries):
     """Entries for very many lookups: most keys own a slot, which one probe finds.
 
-    The keys that lost their slot to another are kept in an ordinary index.
+    Earlier keys win a slot, so the commonest should come first. The losers are kept in an ordinary
+    index, which is asked only where the complement of the owner's row marks a slot as contested.
     """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.keys, self.bits = keys, len(keys).bit_length() + 2
-        slots, rows = self._slots(keys), np.arange(len(keys))
+        slots, rows = self._slots(keys), np.arange(len(keys), dtype=np.int32)
         self.owners = np.zeros(1 << self.bits, np.int32)
-        self.owners[slots] = rows
-        displaced = rows[self.owners[slots] != rows]
+        self.owners[slots[::-1]] = rows[::-1]
+        winners = self.owners.take(slots)
+        displaced = np.flatnonzero(winners != rows)
+        self.owners[slots[displaced]] = ~winners[displaced]
         self.displaced = np.append(displaced, -1)
         super().__init__(keys[displaced], values)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.keys):
             return np.full(len(keys), -1)
-        rows = self.owners.take(self._slots(keys)).astype(np.int64)
-        others = np.flatnonzero(self.keys.take(rows) != keys)
-        rows[others] = self.displaced[super().find(keys[others])]
+        owners = self.owners.take(self._slots(keys), mode="wrap")
+        rows = np.maximum(owners, ~owners).astype(np.int64)
+        others = np.flatnonzero(self.keys.take(rows, mode="wrap") != keys)
+        rows[others] = -1
+        contested = others[owners.take(others) < 0]
+        rows[contested] = self.displaced[super().find(keys[contested])]
         return rows
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
@@ -99,8 +105,11 @@ def listed_values(rare: pa.Array) -> tuple[np.ndarray, pa.Array]:
 def broadcast_entries(
     entries: DataFrame, dtype: type, width: int, kind: type[Entries] = Entries
 ) -> Broadcast:
-    """Broadcast a table of bounded size, whose values hold ``width`` numbers each."""
-    table = entries.select("key", "value").toArrow()
+    """Broadcast a table of bounded size, whose values hold ``width`` numbers each.
+
+    The entries with the greatest ``count`` come first, where they share the processor's cache.
+    """
+    table = entries.select("key", "count", "value").toArrow().sort_by([("count", "descending")])
     values = _unpacked(table["value"].combine_chunks(), dtype, width)
     return entries.sparkSession.sparkContext.broadcast(kind(table["key"].to_numpy(), values))
 

@@ -4,14 +4,13 @@ The commonest words are broadcast and scored where the texts lie. Only the rare
 can be a hot key, are joined with their counts.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.llm.bundles import key_counts
 from ordertide.llm.frames import commonest, stored_steps
 from ordertide.llm.texts import folded_chunks, word_hashes
 from ordertide.session import materialize
@@ -66,13 +65,8 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _token_counts(training: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = np.concatenate([_tokens(texts)[0] for texts in folded_chunks(batch["text"])])
-            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "count"])
-
-    counted = training.select("text").mapInArrow(count, "token long, count long")
-    return counted.groupBy("token").agg(F.sum("count").alias("count"))
+    counts = key_counts(training, lambda texts: _tokens(texts)[0])
+    return counts.withColumnRenamed("key", "token")
 
 
 def _common_part(common: DataFrame) -> Column:

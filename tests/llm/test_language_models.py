@@ -14,7 +14,7 @@ from ordertide.llm.queries import language_model_scores
 from ordertide.llm.texts import BEFORE_TEXT, END_OF_TEXT
 from ordertide.llm.unigram import with_unigram_scores
 from tests.llm.corpora import documents, prose, with_clashing_columns, words_of
-from tests.llm.traffic import most_shuffled_rows
+from tests.llm.traffic import all_shuffled_rows, most_shuffled_rows
 from tests.rows import values
 
 TRAINING = [prose(random.Random(seed), 150) for seed in range(80)] + ["Ünï, 42!", "", None]
@@ -125,6 +125,21 @@ def test_scores_do_not_depend_on_bundles_shards_or_waves(spark, model, monkeypat
     assert scores(spark, joining, texts, "bits") == expected
 
 
+def test_the_counts_are_dealt_out_once_for_all_waves(spark, model, monkeypatch):
+    expected = scores(spark, model, TRAINING[:9], "bits")
+    monkeypatch.setattr("ordertide.llm.bundles._BUNDLE_BYTES", 200)
+    found, shuffled = all_shuffled_rows(spark, lambda: scores(spark, model, TRAINING[:9], "bits"))
+    assert found == expected
+    assert shuffled < 1.5 * model.counts.size
+
+
+def test_words_are_not_shuffled_one_by_one_to_be_counted(spark):
+    given = documents(spark, [" ".join(f"w{number}" for number in range(20_000))])
+    scored, shuffled = most_shuffled_rows(spark, lambda: with_unigram_scores(given, F.lit(True)))
+    assert values(scored, "n_known", "train_tokens") == [(20_001, 20_001)]
+    assert shuffled < 200
+
+
 @pytest.mark.parametrize("size", [0, 1, 5000])
 def test_slotted_entries_find_every_key_and_no_other(size):
     keys = np.append(np.random.default_rng(0).integers(-(2**63), 2**63, 10_000), 0)
