@@ -287,7 +287,10 @@ def _path_odds(paths: np.ndarray, totals: np.ndarray, asked: np.ndarray) -> np.n
 def _blocks(
     log_odds: Callable[[np.ndarray], np.ndarray], texts: list[bytes]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Block by block, for the texts that reach it: each byte's log odds and the byte before it."""
+    """Block by block, for the texts that reach it: each byte's log odds and the byte before it.
+
+    The log odds are laid out by order, text, byte and bit, so that the mixer works on long runs.
+    """
     _, histories, starts, sizes = lay_out(texts)
     grams, done = np.pad(_grams(histories[1:]), (0, BLOCK_BYTES)), 0
     blocks = sliding_window_view(grams, BLOCK_BYTES)
@@ -301,42 +304,41 @@ def _blocks(
         keys[beyond] = keys[0]
         found = log_odds(keys)
         found[beyond] = 0
-        found = found.reshape(len(lanes), BLOCK_BYTES, -1)
+        by_order = np.ascontiguousarray(found.view(np.int64).T).view(np.int8)
+        found = by_order.reshape(len(ORDERS), len(lanes), BLOCK_BYTES, 8)
         before = (keys >> _CONTEXT_BITS - 8 & 0xFF).reshape(len(lanes), -1)
-        cuts = np.cumsum(np.bincount(turns)).tolist()
-        yield from ((found[start:end], before[start:end]) for start, end in pairwise([0, *cuts]))
+        cuts = pairwise([0, *np.cumsum(np.bincount(turns)).tolist()])
+        yield from ((found[:, start:end], before[start:end]) for start, end in cuts)
         done = reach
 
 
 def code_lengths(log_odds: Callable[[np.ndarray], np.ndarray], texts: list[bytes]) -> np.ndarray:
     """The bits that each of ``texts``, given longest first, costs. They are read side by side."""
     sizes = np.array([len(text) + 1 for text in texts])
-    weights = np.tile(np.float32(FIRST_WEIGHTS).repeat(8), (len(texts), GATES, 1))
+    weights = np.tile(np.float32(FIRST_WEIGHTS).reshape(-1, 1, 1, 1), (len(texts), GATES, 8))
     gains = np.ones((len(texts), MAP_KNOTS), np.float32)
     weight_squares, gain_squares = (np.full_like(part, RATE_DAMPING) for part in (weights, gains))
-    one_hot = np.eye(GATES, dtype=np.float32)
-    by_bit = np.tile(np.eye(8, dtype=np.float32) * np.float32(ODDS_UNIT), (len(ORDERS), 1))
-    by_order = np.arange(len(texts) * BLOCK_BYTES).repeat(len(ORDERS)).reshape(len(texts), -1)
+    one_hot, units = np.eye(GATES, dtype=np.float32), np.full(len(ORDERS), ODDS_UNIT, np.float32)
     first_gate = GATES * np.arange(len(texts))[:, None]
     first_knot = MAP_KNOTS * np.arange(len(texts), dtype=np.int32)[:, None, None]
     last_knot, nats = np.float32(MAP_KNOTS - 1), np.zeros(len(texts))
 
     for found, before in _blocks(log_odds, texts):
-        live, inputs, gates = len(found), found.astype(np.float32), GATE_OF_BYTE.take(before)
+        live, inputs, gates = len(before), found.astype(np.float32), GATE_OF_BYTE.take(before)
 
         # All log odds are those of the bit that came. The map sees only their size, not their sign.
         rows = gates + first_gate[:live]
-        weighted = weights.reshape(-1, inputs.shape[2]).take(rows, axis=0, mode="wrap")
+        weighted = weights.reshape(len(ORDERS), -1, 8).take(rows, axis=1, mode="wrap")
         weighted *= inputs
-        mixed = weighted @ by_bit
+        mixed = (units @ weighted.reshape(len(ORDERS), -1)).reshape(live, BLOCK_BYTES, 8)
         mixed.clip(-last_knot, last_knot, out=mixed)
-        knots = (np.abs(mixed).astype(np.int32) + first_knot[:live]).astype(np.int64)
-        gain = gains.take(knots, mode="wrap")
-        inverse = -gain
+        knots = (np.abs(mixed, weighted[0]).astype(np.int32) + first_knot[:live]).astype(np.int64)
+        gain = gains.take(knots, out=weighted[0], mode="wrap")
+        inverse = np.negative(gain, out=weighted[1])
         inverse *= mixed
         np.exp(inverse, out=inverse)
         inverse += 1
-        nats[:live] += np.log(inverse).reshape(live, -1).sum(axis=1)
+        nats[:live] += _summed_logs(inverse.reshape(live, -1))
 
         # Arrays that are done with hold the next results, so that a block stays in the cache.
         miss = np.subtract(1, np.divide(1, inverse, out=inverse), out=inverse)
@@ -344,16 +346,24 @@ def code_lengths(log_odds: Callable[[np.ndarray], np.ndarray], texts: list[bytes
         gain_slope = np.bincount(knots.ravel(), mixed.ravel(), live * MAP_KNOTS)
         miss *= gain
         miss *= np.float32(ODDS_UNIT)
-        miss.reshape(-1, 8).take(by_order[:live], 0, weighted.reshape(live, -1, 8), "wrap")
-        inputs *= weighted
+        inputs *= miss
         weight_slope = one_hot.take(gates, axis=0).swapaxes(1, 2) @ inputs
         _learn(gains[:live], gain_squares[:live], gain_slope.reshape(live, -1), MAP_RATE)
-        _learn(weights[:live], weight_squares[:live], weight_slope, MIXER_RATE)
+        _learn(weights[:, :live], weight_squares[:, :live], weight_slope, MIXER_RATE)
 
     # The rest of a last block has no inputs, so each of its bits was charged exactly one bit.
     return nats / math.log(2) - 8 * (-sizes % BLOCK_BYTES)
 
 
+def _summed_logs(factors: np.ndarray) -> np.ndarray:
+    """Per row of factors of at least one, the sum of their logarithms, taken eight at a time."""
+    with np.errstate(over="ignore"):
+        sums = np.log(factors.reshape(len(factors), 8, -1).prod(axis=1)).sum(axis=1)
+    for overflowed in np.flatnonzero(np.isinf(sums)):
+        sums[overflowed] = np.log(factors[overflowed]).sum()
+    return sums
+
+
 def _learn(values: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate: float) -> None:
     """One step of AdaGrad, in place."""
     squares += np.square(slope)

@@ -5,12 +5,12 @@ can be a hot key, are joined with their counts.
 """
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.bundles import key_counts
+from ordertide.llm.entries import SlottedEntries
 from ordertide.llm.frames import commonest, stored_steps
 from ordertide.llm.texts import folded_chunks, word_hashes
 from ordertide.session import materialize
@@ -71,13 +71,14 @@ def _token_counts(training: DataFrame) -> DataFrame:
 
 def _common_part(common: DataFrame) -> Column:
     """A struct with the sums over a text's common tokens, and a list of its other ones."""
-    table = common.toArrow()
+    table = common.toArrow().sort_by([("count", "descending")])
     logs = np.append(np.log10(table["count"].to_numpy() + 1), 0)
-    shared = common.sparkSession.sparkContext.broadcast((pd.Index(table["token"].to_numpy()), logs))
+    vocabulary = SlottedEntries(table["token"].to_numpy(), logs)
+    shared = common.sparkSession.sparkContext.broadcast(vocabulary)
 
     def score(texts: list[bytes]) -> pa.Array:
-        (vocabulary, log_counts), (tokens, sizes) = shared.value, _tokens(texts)
-        entry, starts = vocabulary.get_indexer(tokens), np.cumsum(sizes) - sizes
+        log_counts, (tokens, sizes) = shared.value.values, _tokens(texts)
+        entry, starts = shared.value.find(tokens), np.cumsum(sizes) - sizes
         known = np.add.reduceat(entry >= 0, starts, dtype=np.int64)
         rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes - known)), tokens[entry < 0])
         fields = sizes, known, np.add.reduceat(log_counts[entry], starts), rare

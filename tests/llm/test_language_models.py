@@ -177,6 +177,22 @@ def test_a_score_does_not_depend_on_the_rows_beside_it(spark, model):
     assert mixing.code_lengths(log_odds, texts).tolist() == alone
 
 
+def test_the_mixer_takes_one_logarithm_for_a_byte(monkeypatch):
+    log, taken = np.log, []
+    monkeypatch.setattr(np, "log", lambda factors: taken.append(factors.size) or log(factors))
+    size = 10 * mixing.BLOCK_BYTES
+    bits = mixing.code_lengths(lambda keys: np.zeros((len(keys), 32), "i1"), [b"x" * (size - 1)])
+    assert bits == pytest.approx([8 * size])
+    assert sum(taken) <= size
+
+
+def test_a_text_that_defies_every_prediction_pays_for_all_its_bits():
+    text = b"x" * (mixing.BLOCK_BYTES - 1)
+    bits = mixing.code_lengths(lambda keys: np.full((len(keys), 32), -127, "i1"), [text])
+    each = math.log2(1 + math.exp(127 * mixing.ODDS_UNIT * sum(mixing.FIRST_WEIGHTS)))
+    assert bits == pytest.approx([8 * mixing.BLOCK_BYTES * each])
+
+
 def test_a_model_of_nothing_spends_eight_bits_on_each_byte(spark):
     untrained = mixing.fit_context_mixing(documents(spark, []))
     assert scores(spark, untrained, ["abc"], "bits") == pytest.approx([32], abs=1e-3)
