@@ -1,10 +1,11 @@
 """Line deduplication against a comparison of all pairs of lines."""
 
 import random
+import re
 from itertools import combinations
 
 from ordertide.llm import buckets
-from ordertide.llm.line_dedup import LineSimilarity, drop_repeated_lines
+from ordertide.llm.line_dedup import LineSimilarity, _signed_lines, drop_repeated_lines
 from ordertide.session import default_settings
 from tests.llm.corpora import documents, edited, least_reachable, prose, with_clashing_columns
 from tests.llm.traffic import all_shuffled_rows, largest_shuffle
@@ -138,3 +139,16 @@ def test_copies_of_a_line_are_gathered_only_once(spark):
     assert values(found, "doc_id", "lines_removed") == [(0, 0), (1, 1)]
     # A line travels with its signature, to its copies, and to each of its buckets.
     assert shuffled < (LineSimilarity().bands + 3) * len(lines)
+
+
+def test_a_shingle_finds_its_line_by_a_single_key(spark, capsys):
+    text = "A line with several shingles\n\nok\na line with several shingles"
+    given = documents(spark, [(None, text), (1, text), (1, text)])
+    keyed = given.selectExpr("*", "xxhash64(doc_id, text) AS document")
+    signed = _signed_lines(keyed, LineSimilarity())
+    signed.explain()
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", capsys.readouterr().out)
+    assert keys and not any("," in listed for listed in keys)
+    places = [(doc_id, number) for doc_id in (None, 1) for number in (0, 2, 3)]
+    assert values(signed, "doc_id", "number") == places
+    assert signed.select("node", "buckets").distinct().count() == 2
