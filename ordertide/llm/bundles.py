@@ -38,9 +38,14 @@ def dealt(rows: DataFrame, number: str) -> DataFrame:
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), number)
 
 
-def key_counts(documents: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """The ``count`` of each 64-bit ``key`` that ``keys_of`` finds in the folded texts."""
-    shards = max(count_bundles(documents), shuffle_partitions(documents.sparkSession))
+def key_counts(
+    documents: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], needed: int | None = None
+) -> DataFrame:
+    """The ``count`` of each 64-bit ``key`` that ``keys_of`` finds in the folded texts.
+
+    The bundles ``needed`` are counted first, unless they are given.
+    """
+    shards = max(needed or count_bundles(documents), shuffle_partitions(documents.sparkSession))
 
     def flush(keys: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
         places = (scramble(keys.view(np.uint64)) % shards).view(np.int64)
@@ -91,14 +96,16 @@ def _firsts(keys: np.ndarray) -> np.ndarray:
 
 
 def scored_in_bundles(
-    documents: DataFrame, score: Callable[[DataFrame, int], DataFrame]
+    documents: DataFrame, score: Callable[[DataFrame, int], DataFrame], needed: int | None = None
 ) -> DataFrame:
     """Replace ``text`` by the fields of the struct ``result``, in every row.
 
     ``score`` gets distinct rows of ``bundle``, ``document`` and ``text``, and the number of their
-    bundles. It returns each ``document`` with its ``result``.
+    bundles. It returns each ``document`` with its ``result``. The bundles ``needed`` are counted
+    first, unless they are given.
     """
-    needed, partitions = count_bundles(documents), shuffle_partitions(documents.sparkSession)
+    needed = needed or count_bundles(documents)
+    partitions = shuffle_partitions(documents.sparkSession)
     waves = min(1 + needed // _WAVE_BUNDLES, _MAX_WAVES)
     bundles = partitions * max(round(needed / waves / partitions), 1)
     bundle = F.pmod(F.xxhash64("document"), F.lit(bundles)).cast("int")

@@ -64,7 +64,8 @@ GATE_OF_BYTE[ord("a") : ord("z") + 1] = 1
 GATE_OF_BYTE[0x80:] = 3
 
 _LANES = 48
-_LOOKUP_BLOCKS = 512
+_LOOKUP_BLOCKS = 2048
+_SORT_BYTES = 1 << 21
 _HISTORY = 8
 _CONTEXT_BITS = 8 * ORDERS[-1]
 # The alphabet bounds the counts of the short orders: there are under 2 ** 24 triples of bytes.
@@ -127,14 +128,16 @@ class ContextMixingModel:
     counts: ContextCounts
     common: Broadcast
 
-    def with_scores(self, documents: DataFrame) -> DataFrame:
+    def with_scores(self, documents: DataFrame, bundles: int | None = None) -> DataFrame:
         """Replace each whole ``text`` by its ``bits``, ``bits_per_byte`` and ``log10_probability``.
 
         A-Z are lower-cased and a null text is empty. The end of the text is coded as one more byte,
         so the probabilities of all texts add up to at most one. Every row gives one row. Other
-        columns pass through, unless they have the name of a result.
+        columns pass through, unless they have the name of a result. Giving the number of
+        ``bundles`` that the texts fill saves a pass over them.
         """
-        return scored_in_bundles(documents, partial(self._results, cache(self.counts.in_shards)))
+        score = partial(self._results, cache(self.counts.in_shards))
+        return scored_in_bundles(documents, score, bundles)
 
     def _results(
         self, in_shards: Callable[[int], DataFrame], bundled: DataFrame, bundles: int
@@ -143,8 +146,7 @@ class ContextMixingModel:
         shards = max(bundles, self.counts.size // _SHARD_GRAMS)
 
         def ask(bundle: pa.Table) -> pa.Table:
-            grams = map(_all_grams, folded_chunks(bundle["text"]))
-            rare = distinct(np.concatenate([own[common.value.find(own) < 0] for own in grams]))
+            rare = _rare_grams(common.value, bundle["text"])
             requests = parcels(_shards_of(rare, shards), keys=rare)
             return requests.append_column("bundle", pa.repeat(bundle["bundle"][0], len(requests)))
 
@@ -174,18 +176,18 @@ class ContextMixingModel:
 
 
 def fit_context_mixing(
-    training: DataFrame, max_broadcast_grams: int = 1_000_000
+    training: DataFrame, max_broadcast_grams: int = 1_000_000, bundles: int | None = None
 ) -> ContextMixingModel:
     """Count every byte of every ``text`` in each of its contexts.
 
     Up to ``max_broadcast_grams`` of the commonest grams are broadcast, at about 60 bytes each, and
     the rest joined; scores do not depend on that number. A null text is empty, repeated rows count
     as often as they occur, and other columns are ignored. A model of an empty table spends eight
-    bits on every byte.
+    bits on every byte. Giving the number of ``bundles`` that the texts fill saves a pass over them.
     """
     spark = training.sparkSession
     with stored_steps(spark) as store:
-        grams = store(key_counts(training, _all_grams))
+        grams = store(key_counts(training, _all_grams, bundles))
         older_bits = _CONTEXT_BITS - 8 * _SHORT_ORDERS[-1]
         endings = grams.groupBy(F.col("key").bitwiseAND(-1 << older_bits)).agg(F.sum("count"))
         keys, sums = (column.to_numpy() for column in endings.toArrow().columns)
@@ -216,6 +218,12 @@ def _all_grams(texts: list[bytes]) -> np.ndarray:
     return np.concatenate(grams_of(texts))
 
 
+def _rare_grams(common: SlottedEntries, texts: pa.Array) -> np.ndarray:
+    """The distinct grams that ``common`` lacks. Sorting out a repeat costs less than its lookup."""
+    grams = (distinct(_all_grams(chunk)) for chunk in folded_chunks(texts, _SORT_BYTES))
+    return distinct(np.concatenate([own.compress(common.find(own) < 0) for own in grams]))
+
+
 def _grams(windows: np.ndarray) -> np.ndarray:
     """The grams in which windows of eight bytes end: the context lowest, its next byte above."""
     return (windows >> 8 * (_HISTORY - 1) - _CONTEXT_BITS).view(np.int64)
@@ -318,9 +326,9 @@ def code_lengths(log_odds: Callable[[np.ndarray], np.ndarray], texts: list[bytes
     weights = np.tile(np.float32(FIRST_WEIGHTS).reshape(-1, 1, 1, 1), (len(texts), GATES, 8))
     gains = np.ones((len(texts), MAP_KNOTS), np.float32)
     weight_squares, gain_squares = (np.full_like(part, RATE_DAMPING) for part in (weights, gains))
-    one_hot, units = np.eye(GATES, dtype=np.float32), np.full(len(ORDERS), ODDS_UNIT, np.float32)
-    first_gate = GATES * np.arange(len(texts))[:, None]
-    first_knot = MAP_KNOTS * np.arange(len(texts), dtype=np.int32)[:, None, None]
+    one_hot, units = np.eye(GATES, dtype=np.float32), np.full(len(ORDERS), -ODDS_UNIT, np.float32)
+    first_gate = _first_places(len(texts), GATES, BLOCK_BYTES).astype(np.int64)
+    first_knot = _first_places(len(texts), MAP_KNOTS, BLOCK_BYTES, 8)
     last_knot, nats = np.float32(MAP_KNOTS - 1), np.zeros(len(texts))
 
     for found, before in _blocks(log_odds, texts):
@@ -330,24 +338,26 @@ def code_lengths(log_odds: Callable[[np.ndarray], np.ndarray], texts: list[bytes
         rows = gates + first_gate[:live]
         weighted = weights.reshape(len(ORDERS), -1, 8).take(rows, axis=1, mode="wrap")
         weighted *= inputs
-        mixed = (units @ weighted.reshape(len(ORDERS), -1)).reshape(live, BLOCK_BYTES, 8)
-        mixed.clip(-last_knot, last_knot, out=mixed)
-        knots = (np.abs(mixed, weighted[0]).astype(np.int32) + first_knot[:live]).astype(np.int64)
+        against = (units @ weighted.reshape(len(ORDERS), -1)).reshape(live, BLOCK_BYTES, 8)
+        against.clip(-last_knot, last_knot, out=against)
+        narrow = np.abs(against, weighted[0]).astype(first_knot.dtype)
+        narrow += first_knot[:live]
+        knots = weighted[2:].view(np.int64).reshape(narrow.shape)
+        knots[:] = narrow
         gain = gains.take(knots, out=weighted[0], mode="wrap")
-        inverse = np.negative(gain, out=weighted[1])
-        inverse *= mixed
+        inverse = np.multiply(gain, against, out=weighted[1])
         np.exp(inverse, out=inverse)
         inverse += 1
         nats[:live] += _summed_logs(inverse.reshape(live, -1))
 
         # Arrays that are done with hold the next results, so that a block stays in the cache.
         miss = np.subtract(1, np.divide(1, inverse, out=inverse), out=inverse)
-        mixed *= miss
-        gain_slope = np.bincount(knots.ravel(), mixed.ravel(), live * MAP_KNOTS)
+        against *= miss
         miss *= gain
         miss *= np.float32(ODDS_UNIT)
+        gain_slope = -np.bincount(knots.ravel(), against.ravel(), live * MAP_KNOTS)
         inputs *= miss
-        weight_slope = one_hot.take(gates, axis=0).swapaxes(1, 2) @ inputs
+        weight_slope = (inputs.swapaxes(2, 3) @ one_hot.take(gates, axis=0)).swapaxes(2, 3).copy()
         _learn(gains[:live], gain_squares[:live], gain_slope.reshape(live, -1), MAP_RATE)
         _learn(weights[:, :live], weight_squares[:, :live], weight_slope, MIXER_RATE)
 
@@ -355,11 +365,17 @@ def code_lengths(log_odds: Callable[[np.ndarray], np.ndarray], texts: list[bytes
     return nats / math.log(2) - 8 * (-sizes % BLOCK_BYTES)
 
 
+def _first_places(texts: int, places: int, *shape: int) -> np.ndarray:
+    """Where each text's ``places`` begin in a flat table, in narrow numbers that fill ``shape``."""
+    firsts = (places * np.arange(texts)).astype(np.min_scalar_type(-places * texts))
+    return firsts.repeat(math.prod(shape)).reshape(texts, *shape)
+
+
 def _summed_logs(factors: np.ndarray) -> np.ndarray:
     """Per row of factors of at least one, the sum of their logarithms, taken eight at a time."""
     with np.errstate(over="ignore"):
         sums = np.log(factors.reshape(len(factors), 8, -1).prod(axis=1)).sum(axis=1)
-    for overflowed in np.flatnonzero(np.isinf(sums)):
+    for overflowed in np.isinf(sums).nonzero()[0]:
         sums[overflowed] = np.log(factors[overflowed]).sum()
     return sums
 

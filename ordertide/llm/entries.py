@@ -73,6 +73,11 @@ class SlottedEntries(Entries):
         self.displaced = np.append(displaced, -1)
         super().__init__(keys[displaced], values)
 
+    def __setstate__(self, state: dict) -> None:
+        """Copy the tables, as only numpy's own memory gets the large pages that speed up probes."""
+        vars(self).update(state)
+        self.owners, self.keys, self.values = map(np.copy, (self.owners, self.keys, self.values))
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.keys):
             return np.full(len(keys), -1)

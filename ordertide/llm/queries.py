@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.llm.bundles import count_bundles
 from ordertide.llm.context_mixing import fit_context_mixing
 from ordertide.llm.credentials import RULES, find_credentials
 from ordertide.llm.embedding_dedup import near_duplicate_vectors
@@ -98,8 +99,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing and by unigrams, a seventh held out."""
     documents, is_held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
     keyed = documents.select("doc_id", "text", document_key().alias("document"))
-    mixed = fit_context_mixing(documents.where(~is_held_out)).with_scores(keyed)
-    unigrams = with_unigram_scores(keyed.withColumn("held_out", is_held_out), ~F.col("held_out"))
+    marked, bundles = keyed.withColumn("held_out", is_held_out), count_bundles(documents)
+    model = fit_context_mixing(documents.where(~is_held_out), bundles=bundles)
+    mixed = model.with_scores(keyed, bundles=bundles)
+    unigrams = with_unigram_scores(marked, ~F.col("held_out"), bundles=bundles)
     return unigrams.join(mixed.drop("doc_id").dropDuplicates(["document"]), "document").select(
         *("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"),
         F.col("log10_probability").alias("score"),

@@ -44,7 +44,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order. Sorting beats the hash table of ``np.unique`` on hashes."""
     values = np.sort(values)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+    return np.concatenate([values[:1], values[1:].compress(values[1:] != values[:-1])])
 
 
 def word_hashes(texts: list[bytes]) -> list[np.ndarray]:

@@ -20,7 +20,10 @@ _PARTIAL = "n_tokens long, n_known long, log_counts double, rare array<long>"
 
 
 def with_unigram_scores(
-    documents: DataFrame, is_training: Column, max_broadcast_words: int = 1_000_000
+    documents: DataFrame,
+    is_training: Column,
+    max_broadcast_words: int = 1_000_000,
+    bundles: int | None = None,
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
@@ -28,10 +31,11 @@ def with_unigram_scores(
     ``base_score`` sums ``log10((c + 1) / (N + V + 1))`` over them, where the rows that
     ``is_training`` selects hold the token ``c`` times among ``N`` tokens, ``V`` of them distinct.
     Every row gives one row, and repeated rows count as often as they occur. Other columns pass
-    through, unless they have the name of a result.
+    through, unless they have the name of a result. Giving the number of ``bundles`` that the texts
+    fill saves a pass over them.
     """
     with stored_steps(documents.sparkSession) as store:
-        counts = store(_token_counts(documents.where(is_training)))
+        counts = store(_token_counts(documents.where(is_training), bundles))
         total, different = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         common_part = _common_part(commonest(counts, "count", max_broadcast_words))
         others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text")
@@ -64,8 +68,8 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens.view(np.int64), np.array([len(text) + 1 for text in words])
 
 
-def _token_counts(training: DataFrame) -> DataFrame:
-    counts = key_counts(training, lambda texts: _tokens(texts)[0])
+def _token_counts(training: DataFrame, bundles: int | None) -> DataFrame:
+    counts = key_counts(training, lambda texts: _tokens(texts)[0], bundles)
     return counts.withColumnRenamed("key", "token")
 
 

@@ -1,10 +1,12 @@
 """Context mixing against a bit-by-bit coder, and the unigram scores against plain counting."""
 
 import math
+import pickle
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +149,31 @@ def test_slotted_entries_find_every_key_and_no_other(size):
     assert SlottedEntries(*kept).find(keys).tolist() == Entries(*kept).find(keys).tolist()
 
 
+def test_slotted_entries_own_their_tables_after_a_broadcast():
+    sent = SlottedEntries(np.arange(50), np.arange(100).reshape(50, 2))
+    entries = pickle.loads(pickle.dumps(sent, pickle.HIGHEST_PROTOCOL))
+    assert entries.values[entries.find(np.array([7, 0]))].tolist() == [[14, 15], [0, 1]]
+    assert all(table.flags.owndata for table in (entries.owners, entries.keys, entries.values))
+
+
+def test_a_repeated_gram_is_looked_up_once_to_tell_whether_it_is_rare(monkeypatch):
+    known, wanted = map(np.unique, mixing.grams_of([b"again and ", b"again and " * 500 + b"anew"]))
+    common, asked = SlottedEntries(known, np.zeros((len(known), 32), "i1")), []
+    find = common.find
+    monkeypatch.setattr(common, "find", lambda keys: asked.append(len(keys)) or find(keys))
+    rare = mixing._rare_grams(common, pa.array(["Again and " * 500 + "anew"] * 3))
+    assert rare.tolist() == np.setdiff1d(wanted, known).tolist()
+    assert sum(asked) == len(wanted)
+
+
+def test_the_models_share_one_pass_that_measures_the_texts(spark, tmp_path, monkeypatch):
+    length, measured = F.octet_length, []
+    monkeypatch.setattr(F, "octet_length", lambda text: measured.append(text) or length(text))
+    documents(spark, TRAINING).write.parquet(str(tmp_path / "documents.parquet"))
+    assert language_model_scores(spark, str(tmp_path)).count() == len(TRAINING)
+    assert len(measured) == 1
+
+
 def test_no_text_is_told_its_own_bits(spark, model):
     start = prose(random.Random(5), 60).encode()
     alternatives = [start + bytes([byte]) for byte in range(256)]
