@@ -4,7 +4,9 @@ import random
 import re
 from itertools import combinations
 
-from ordertide.llm import buckets
+from pyspark.sql import functions as F
+
+from ordertide.llm import buckets, line_dedup
 from ordertide.llm.line_dedup import LineSimilarity, _signed_lines, drop_repeated_lines
 from ordertide.session import default_settings
 from tests.llm.corpora import documents, edited, least_reachable, prose, with_clashing_columns
@@ -152,3 +154,23 @@ def test_a_shingle_finds_its_line_by_a_single_key(spark, capsys):
     places = [(doc_id, number) for doc_id in (None, 1) for number in (0, 2, 3)]
     assert values(signed, "doc_id", "number") == places
     assert signed.select("node", "buckets").distinct().count() == 2
+
+
+def test_all_signing_code_is_short_enough_to_be_compiled(spark, capsys):
+    keyed = documents(spark, ["one line"]).selectExpr("*", "xxhash64(doc_id, text) AS document")
+    with default_settings(spark, line_dedup._SIGNING_SETTINGS):
+        signed = _signed_lines(keyed, LineSimilarity())
+        assert [len(row.buckets) for row in signed.collect()] == [LineSimilarity().bands]
+        signed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert len(sizes) >= 2 and max(map(int, sizes)) <= 8000
+
+
+def test_only_lines_with_a_blank_at_one_end_are_trimmed(spark, monkeypatch):
+    given = documents(spark, ["A \tÜ", " A", "A ", "\tA", "A\t", "\rA", "A\r"])
+    assert values(given.select(line_dedup._folded(given.text).alias("line")), "line") == [
+        *["a"] * 6,
+        "a \tü",
+    ]
+    monkeypatch.setattr(F, "btrim", lambda *_: F.lit("trimmed"))
+    assert values(given.where(line_dedup._folded(given.text) != "trimmed"), "doc_id") == [0]
